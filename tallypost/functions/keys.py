@@ -1,4 +1,4 @@
-"""Hash keys: readable ones to store, and compact ones that stand in for long text in a shuffle."""
+"""Keys made from several columns: to store, to stand in for long text in a shuffle, and to sort by."""
 
 from __future__ import annotations
 
@@ -35,3 +35,15 @@ def digest(text: ColumnLike) -> Column:
 def row_digest(columns: Sequence[Column]) -> Column:
     """:func:`digest` of several text columns, which tells null from empty and respects field borders."""
     return digest(F.to_json(F.array(*columns)))
+
+
+def sort_key(columns: Sequence[ColumnLike]) -> Column:
+    """A struct that compares as the columns do in ascending order, with null as the greatest value.
+
+    Columns that are given by name can be read back from it under that name.
+    """
+    fields = []
+    for position, column in enumerate(columns):
+        name = column if isinstance(column, str) else f"value_{position}"
+        fields += [as_column(column).isNull().alias(f"{name}_is_null"), as_column(column).alias(name)]
+    return F.struct(*fields)

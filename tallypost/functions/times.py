@@ -50,6 +50,12 @@ def instant(moment: date) -> Column:
     return F.timestamp_micros(F.lit(in_micros(as_utc(moment) - EPOCH)))
 
 
+def is_within(timestamp: ColumnLike, start: date, end: date) -> Column:
+    """True from ``start`` up to but not including ``end``, in a form that scans can skip files by."""
+    timestamp = as_column(timestamp)
+    return (timestamp >= instant(start)) & (timestamp < instant(end))
+
+
 def as_instant(column: ColumnLike, data_type: DataType) -> Column:
     """A date or zoneless timestamp column as an instant, reading it as UTC."""
     column = as_column(column)

@@ -1,29 +1,30 @@
 """Window functions for groups of any size, including a whole table as one group.
 
-A plain window sends each group to one task. Here only groups that fit go that way. The others are
-cut into slices by a range partitioning on their order, and each slice is worked on separately.
-What a slice needs from those before it (how many rows they hold, or their last value) is one
-small row, which is broadcast back.
-
-``keys`` are column names, in which nulls match each other. ``order`` holds sort expressions;
-rows that tie on all of them come in any order. Building the plan runs jobs: one to find large
-groups and, if there are any, one to pin their slices.
+A plain window sends each group to one task. Here a group that is too large for that is cut into
+slices, and the window runs over each slice. What a slice needs from the others (how many rows come
+before it, or the value next to its edge) is one small row, which is broadcast.
+
+``keys`` are column names, in which nulls match each other. ``order`` lists columns, all ascending
+with nulls last; it should leave ties only between interchangeable rows. The input is read more than
+once, so it must be deterministic, and building the plan runs a job to look for large groups. If the
+input is costly, pass as ``upstream`` a scan that has every key at least as often, to look there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallypost.functions.arguments import ColumnLike, all_of, as_column, named
-from tallypost.operators.skew import find_hot_keys
+from tallypost.functions.keys import sort_key
+from tallypost.operators.skew import HotKeys, find_hot_keys
+from tallypost.operators.slices import SLICE, with_slice
 from tallypost.scratch import pin
 
-_SLICE, _POSITION, _CARRY, _WHOLE_TABLE = "_slice", "_position", "_carry", "_whole_table"
-# monotonically_increasing_id keeps the partition number above this many bits of row number.
-_ROW_NUMBER_BITS = 33
+_CARRY, _CARRY_TO = "_carry", "_carry_to"
 
 
 def ascending(*columns: ColumnLike) -> list[Column]:
@@ -36,137 +37,102 @@ def descending(*columns: ColumnLike) -> list[Column]:
     return [as_column(column).desc_nulls_first() for column in columns]
 
 
-def with_row_number(df: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Add the 64-bit number 1, 2, 3 and so on of each row within its group."""
-
-    def across_slices(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        # A slice of a whole table has one group, so its positions serve without a second shuffle.
-        in_slice = F.row_number().over(_slice_window(group)) if keys else F.col(_POSITION) + 1
-        numbered = _with_carry(rows, group, F.count("*"), F.sum).withColumn(name, in_slice)
-        return numbered.withColumn(name, named(name) + F.coalesce(_CARRY, F.lit(0)))
-
-    return _add_column(df, name, keys, order, lambda window: F.row_number().over(window).cast("long"), across_slices)
-
-
-def with_previous(
-    df: DataFrame, name: str, value: ColumnLike, keys: Sequence[str], order: Sequence[Column]
-) -> DataFrame:
-    """Add ``value`` of the row before; null for a group's first row.
-
-    Pass a struct to fetch several columns, or to tell a first row from one that follows a null.
-    """
-
-    def across_slices(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        return _previous_across_slices(rows, name, value, group)
-
-    return _add_column(df, name, keys, order, lambda window: F.lag(value).over(window), across_slices)
-
-
-def with_next(df: DataFrame, name: str, value: ColumnLike, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Add ``value`` of the row after; null for a group's last row."""
-
-    def across_slices(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        backwards = rows.withColumns({_SLICE: -F.col(_SLICE), _POSITION: -F.col(_POSITION)})
-        return _previous_across_slices(backwards, name, value, group)
-
-    return _add_column(df, name, keys, order, lambda window: F.lead(value).over(window), across_slices)
-
-
-def with_last_seen(
-    df: DataFrame, name: str, value: ColumnLike, keys: Sequence[str], order: Sequence[Column]
-) -> DataFrame:
-    """Add the last non-null ``value`` among the rows before. Over a union, this is an as-of join."""
-    value = as_column(value)
-
-    def across_slices(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        return _last_seen_across_slices(rows, name, value, group)
-
-    return _add_column(df, name, keys, order, lambda window: _last_before(value, window), across_slices)
-
-
-def _add_column(
-    df: DataFrame,
-    name: str,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    over_window: Callable[[WindowSpec], Column],
-    across_slices: Callable[[DataFrame, Sequence[str]], DataFrame],
-) -> DataFrame:
-    """Add a column by a plain window for the groups that fit a task, and by slices for the rest."""
-
-    def windowed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(name, over_window(Window.partitionBy(*map(named, keys)).orderBy(*order)))
-
-    def sliced(rows: DataFrame) -> DataFrame:
-        result = across_slices(_cut_into_slices(rows, keys, order), keys or [_WHOLE_TABLE])
-        return result.drop(_SLICE, _POSITION, _CARRY, _WHOLE_TABLE)
-
+def in_order(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], upstream: DataFrame | None = None
+) -> OrderedGroups:
+    """Prepare the groups of ``df`` for one of the window functions of :class:`OrderedGroups`."""
+    key_columns, order = [named(key) for key in keys], [as_column(column) for column in order]
     if not keys:
-        return sliced(df)
-    hot = find_hot_keys(df, keys)
-    if not hot:
-        return windowed(df)
-    if hot.may_be_incomplete:
-        return sliced(df)
-    is_hot = hot.contain([named(key) for key in keys])
-    return windowed(df.where(~is_hot)).unionByName(sliced(df.where(is_hot)))
-
-
-def _cut_into_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Label each row with its slice and its position in it.
-
-    The input partition breaks ties, so that even copies of one row spread over slices, and do so
-    in the same way when a lost task runs again. Range bounds come from a sample, hence the pin.
-    """
-    ordering = [*map(named, keys), *order]
-    sorted_slices = (
-        df.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(*ordering, _SLICE)
-        .sortWithinPartitions(*ordering)
-    )
-    labels = {
-        _SLICE: F.spark_partition_id(),
-        _POSITION: F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS),
-        _WHOLE_TABLE: F.lit(True),
-    }
-    return pin(sorted_slices.withColumns(labels))
-
-
-def _with_carry(
-    rows: DataFrame, group: Sequence[str], summary: Column, combine: Callable[[Column], Column]
-) -> DataFrame:
-    """Add what the group's earlier slices hand on: ``combine`` over each one's ``summary``.
-
-    Slices are ranges, so only one group can continue into each. That bounds the broadcast to a
-    row per slice, and the window over summaries to as many rows per group.
-    """
-    earlier = Window.partitionBy(*map(named, group)).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried_names = {column: f"{_CARRY}_{position}" for position, column in enumerate([_SLICE, *group])}
-    carries = (
-        rows.groupBy(_SLICE, *map(named, group))
-        .agg(summary.alias(_CARRY))
-        .withColumn(_CARRY, combine(F.col(_CARRY)).over(earlier))
-        .where(F.col(_CARRY).isNotNull())
-        .withColumnsRenamed(carried_names)
-    )
-    same_place = all_of(named(column).eqNullSafe(F.col(carried)) for column, carried in carried_names.items())
-    return rows.join(F.broadcast(carries), same_place, "left").drop(*carried_names.values())
-
-
-def _last_seen_across_slices(rows: DataFrame, name: str, value: Column, group: Sequence[str]) -> DataFrame:
-    last_in_slice = F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION)))
-    carried = _with_carry(rows, group, last_in_slice, lambda summary: F.last(summary, ignorenulls=True))
-    return carried.withColumn(name, F.coalesce(_last_before(value, _slice_window(group)), _CARRY))
-
-
-def _previous_across_slices(rows: DataFrame, name: str, value: ColumnLike, group: Sequence[str]) -> DataFrame:
-    never_null = F.struct(as_column(value).alias("value"))
-    return _last_seen_across_slices(rows, name, never_null, group).withColumn(name, named(name)["value"])
-
-
-def _last_before(value: Column, window: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _slice_window(group: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(_SLICE, *map(named, group)).orderBy(_POSITION)
+        return OrderedGroups(with_slice(df, order, F.lit(True), df.count()), [], order)
+    hot = HotKeys()
+    if upstream is None:
+        hot = find_hot_keys(df, keys)
+    elif find_hot_keys(upstream, keys):
+        df = pin(df)
+        hot = find_hot_keys(df, keys)
+    if hot:
+        group = [F.xxhash64(*key_columns)] if len(hot.hashes) > 1 else []
+        df = with_slice(df, [*group, *order], hot.contain(key_columns), hot.rows)
+    return OrderedGroups(df, keys, order, hot)
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows in ordered groups, of which the large ones are sliced. Each method adds the column ``name``."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[Column]
+    hot: HotKeys = HotKeys()
+
+    def with_row_number(self, name: str) -> DataFrame:
+        """The 64-bit number 1, 2, 3 and so on of each row within its group."""
+        numbered = self.rows.withColumn(name, F.row_number().over(self._window).cast("long"))
+        if not self._is_sliced:
+            return numbered
+        carried = self._with_carry(numbered, F.count("*"), lambda rows, window: F.sum(rows).over(window) - rows)
+        return carried.withColumn(name, named(name) + F.coalesce(_CARRY, F.lit(0))).drop(_CARRY)
+
+    def with_previous(self, name: str, value: ColumnLike) -> DataFrame:
+        """``value`` of the row before; null for a group's first row.
+
+        Pass a struct to fetch several columns, or to tell a first row from one that follows a null.
+        """
+        return self._with_neighbour(name, as_column(value), F.lag, F.max_by)
+
+    def with_next(self, name: str, value: ColumnLike) -> DataFrame:
+        """``value`` of the row after; null for a group's last row."""
+        return self._with_neighbour(name, as_column(value), F.lead, F.min_by)
+
+    def with_last_seen(self, name: str, value: ColumnLike) -> DataFrame:
+        """The last non-null ``value`` among the rows before. Over two kinds of rows, this is an as-of join."""
+
+        def last_before(column: Column, window: WindowSpec) -> Column:
+            return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        value = as_column(value)
+        seen = self.rows.withColumn(name, last_before(value, self._window))
+        if not self._is_sliced:
+            return seen
+        last_of_slice = F.max_by(value, F.when(value.isNotNull(), sort_key(self.order)))
+        carried = self._with_carry(seen, last_of_slice, last_before)
+        return carried.withColumn(name, F.coalesce(named(name), _CARRY)).drop(_CARRY)
+
+    @property
+    def _is_sliced(self) -> bool:
+        return bool(self.hot) or not self.keys
+
+    @property
+    def _window(self) -> WindowSpec:
+        partition = [*self.keys, SLICE] if self._is_sliced else self.keys
+        return Window.partitionBy(*map(named, partition)).orderBy(*ascending(*self.order))
+
+    def _with_neighbour(
+        self, name: str, value: Column, step: Callable[[Column], Column], edge: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        if not self._is_sliced:
+            return self.rows.withColumn(name, step(value).over(self._window))
+        never_null = F.struct(value.alias("value"))
+        stepped = self.rows.withColumn(name, step(never_null).over(self._window))
+        edge_of_slice = edge(never_null, sort_key(self.order))
+        carried = self._with_carry(stepped, edge_of_slice, lambda edges, window: step(edges).over(window))
+        return carried.withColumn(name, F.coalesce(named(name), _CARRY)["value"]).drop(_CARRY)
+
+    def _with_carry(
+        self, result: DataFrame, summary: Column, hand_on: Callable[[Column, WindowSpec], Column]
+    ) -> DataFrame:
+        """Add what the group's other slices hand on to each slice, from an aggregate ``summary`` of each.
+
+        There is a summary per slice and at most one more per hot key. That bounds both the window
+        over them and the broadcast, whatever the number of rows.
+        """
+        key_columns, place = [named(key) for key in self.keys], [*self.keys, SLICE]
+        sliced = self.rows.where(self.hot.contain(key_columns)) if self.hot else self.rows
+        in_group = Window.partitionBy(*key_columns or [F.col(SLICE) >= 0]).orderBy(SLICE)
+        carries = (
+            sliced.groupBy(*key_columns, SLICE)
+            .agg(summary.alias(_CARRY))
+            .select(F.struct(*key_columns, SLICE).alias(_CARRY_TO), hand_on(F.col(_CARRY), in_group).alias(_CARRY))
+        )
+        same_place = all_of(named(column).eqNullSafe(F.col(_CARRY_TO)[column]) for column in place)
+        return result.join(F.broadcast(carries), same_place, "left").drop(_CARRY_TO, SLICE)

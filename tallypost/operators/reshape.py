@@ -47,20 +47,22 @@ def pivot_columns(
     ]
 
 
-def pivot_discovered(df: DataFrame, keys: Sequence[str], column_name: ColumnLike) -> DataFrame:
-    """Row counts per key, in one column for each value that the text ``column_name`` takes.
+def pivot_discovered(df: DataFrame, keys: Sequence[str], column: str, name: Column | None = None) -> DataFrame:
+    """Row counts per key, in one column for each value that ``column`` is found to have.
 
-    Rows where it is null count in no column. The table is scanned once: the values are read from
-    the counts. More than ``MAX_PIVOT_COLUMNS`` of them is an error.
+    ``name`` is an expression over ``column`` that names a value's column; by default that is the value.
+    Values with one name share a column, and a null name counts nowhere. The table is scanned once:
+    the names are read from the counts. More than ``MAX_PIVOT_COLUMNS`` of them is an error.
     """
     key_columns = [named(key) for key in keys]
-    counts = pin(df.groupBy(*key_columns, as_column(column_name).alias("_name")).agg(F.count("*").alias("_rows")))
+    counts = df.groupBy(*key_columns, named(column)).agg(F.count("*").alias("_rows"))
+    counts = pin(counts.withColumn("_name", named(column).cast("string") if name is None else name))
     names = column_values(counts.where(F.col("_name").isNotNull()), "_name", max_values=MAX_PIVOT_COLUMNS)
     if not names:
         return counts.select(*key_columns).distinct()
     names.sort()
     wide = counts.groupBy(*key_columns).pivot("_name", names).sum("_rows")
-    return wide.select(*key_columns, *(F.coalesce(named(name), F.lit(0)).alias(name) for name in names))
+    return wide.select(*key_columns, *(F.coalesce(named(found), F.lit(0)).alias(found) for found in names))
 
 
 def unpivot(

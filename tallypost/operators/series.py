@@ -28,6 +28,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.range(0, 1, numPartitions=1).select(F.inline(constants.cast(ArrayType(row_type))))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table with the given columns that the optimizer knows to be empty."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     """The numbers 1 to ``upper_bound`` in ``generated_number``."""
     if upper_bound <= 0:

@@ -5,64 +5,74 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypost.functions.arguments import all_of, named
 
-MAX_GROUP_ROWS_SETTING = "spark.tallypost.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
-MAX_HOT_KEYS = 1_000
+MIN_HOT_ROWS_SETTING = "spark.tallypost.minHotRows"
+DEFAULT_MIN_HOT_ROWS = 100_000
 
-# A group at the limit contributes this many rows to the sample, which sizes it to about 10%.
-_SAMPLED_ROWS_AT_LIMIT = 100
-# With this size per row, the default limit is 4 MB: an input that Spark reads in one task anyway.
-_LEAST_BYTES_PER_ROW = 16
+# The smallest hot key has this many rows in the sample, which tells its size to about 10%.
+_SAMPLED_ROWS_PER_HOT_KEY = 100
+# An input that is too small to hold a hot key at this many bytes per row is not sampled.
+_LEAST_BYTES_PER_ROW = 32
 
-_SALT = "_salt"
+_SALT, _LOOKUP_SALT = "_salt", "_lookup_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the most frequent keys of a table.
+    """The hashes of the most frequent keys of a table, and about how many ``rows`` they have together.
 
     They only steer rows to tasks, so a missed key or a hash collision never changes a result.
     """
 
     hashes: tuple[int, ...] = ()
+    rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    @property
-    def may_be_incomplete(self) -> bool:
-        """Whether the list is full, so that there may be further hot keys."""
-        return len(self.hashes) >= MAX_HOT_KEYS
-
     def contain(self, key: Sequence[Column]) -> Column:
         """True for the rows of a hot key. ``key`` must have the types that it was found with."""
         return F.xxhash64(*key).isin(*self.hashes)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def min_hot_rows(spark: SparkSession) -> int:
+    """The number of rows below which a group is never worth splitting."""
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys with more rows than ``spark.tallypost.maxGroupRows``, judged from a sample.
+    """The keys that have more than one task's share of the rows, and at least :func:`min_hot_rows`.
 
-    This runs a job over the key columns, so ``df`` should be a scan or be pinned.
+    By that definition there are fewer hot keys than tasks. They are judged from a sample of the
+    key columns, which takes a job, so ``df`` should be a scan or be pinned.
     """
-    limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    if _estimated_bytes(df) <= limit * _LEAST_BYTES_PER_ROW:
+    least, tasks = min_hot_rows(df.sparkSession), shuffle_tasks(df.sparkSession)
+    if _estimated_bytes(df) < least * _LEAST_BYTES_PER_ROW:
         return HotKeys()
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least)
     heaviest = (
         df.select(F.xxhash64(*map(named, keys)).alias("hash"))
         .sample(fraction, seed=0)
-        .groupBy("hash")
+        .rollup("hash")
         .count()
-        .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"), "hash")
-        .limit(MAX_HOT_KEYS)
+        .where(F.col("count") >= least * fraction)
+        .orderBy(F.desc("count"))
+        .limit(tasks + 1)
     )
-    return HotKeys(tuple(row.hash for row in heaviest.collect()))
+    counts = dict(heaviest.collect())
+    fair_share = counts.pop(None, 0) / tasks
+    hot = {key: count for key, count in counts.items() if count > fair_share}
+    return HotKeys(tuple(sorted(hot)), int(sum(hot.values()) / fraction))
 
 
 def join_lookup(
@@ -76,8 +86,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows``, where a key may be very frequent, to ``lookup``, which has one row per key.
 
-    The rows of a hot key are spread over all tasks, and its lookup row is copied to each. Past
-    ``MAX_HOT_KEYS`` a key holds under a thousandth of the rows and is left to adaptive execution.
+    The rows of a hot key are spread over all tasks, and its lookup row is copied to each. Adaptive
+    execution cannot do that where the lookup comes straight from an aggregation, as most do.
     Pass ``hot`` if the hot keys are known already or cheaper to find further upstream.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -91,15 +101,15 @@ def join_lookup(
         for key, other in lookup_names.items()
     ]
     if hot:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = shuffle_tasks(rows.sparkSession)
         lookup_key = [F.col(other).try_cast(rows.schema[key].dataType) for key, other in lookup_names.items()]
         copies = F.when(hot.contain(lookup_key), salts).otherwise(1)
-        lookup = lookup.withColumn(f"{_SALT}_lookup", F.explode(F.sequence(F.lit(0), copies - 1)))
+        lookup = lookup.withColumn(_LOOKUP_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
         # Unlike a random number, the input partition is the same when a lost task runs again.
         salt = F.when(hot.contain([named(key) for key in keys]), F.spark_partition_id() % salts).otherwise(0)
         rows = rows.withColumn(_SALT, salt)
-        matches.append(F.col(_SALT) == F.col(f"{_SALT}_lookup"))
-    return rows.join(lookup, all_of(matches), how).drop(*lookup_names.values(), _SALT, f"{_SALT}_lookup")
+        matches.append(F.col(_SALT) == F.col(_LOOKUP_SALT))
+    return rows.join(lookup, all_of(matches), how).drop(*lookup_names.values(), _SALT, _LOOKUP_SALT)
 
 
 def _estimated_bytes(df: DataFrame) -> int:

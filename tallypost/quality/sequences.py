@@ -5,13 +5,13 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypost.functions.arguments import ColumnLike, as_column, named
 from tallypost.functions.text import slugify_name
-from tallypost.functions.times import add_parts, as_instant
-from tallypost.operators.ordered import ascending, with_next, with_previous
+from tallypost.functions.times import add_parts, as_instant, utc_date
+from tallypost.operators.ordered import in_order
 
 # For each setting of ``gaps``, how a range's end must compare with the next one's start.
 GAP_RULES = {"allowed": operator.le, "not_allowed": operator.eq, "required": operator.lt}
@@ -32,7 +32,20 @@ def sequential_values(
     else:
         follows = value.eqNullSafe(F.try_add(previous, F.lit(interval)))
     values = df.select(*map(named, group_by), value).where(value.isNotNull())
-    return with_previous(values, previous_name, value, group_by, ascending(value)).where(previous.isNotNull() & ~follows)
+    paired = in_order(values, group_by, [value]).with_previous(previous_name, value)
+    return paired.where(previous.isNotNull() & ~follows)
+
+
+def consecutive_days(df: DataFrame, column: str, group_by: Sequence[str] = ()) -> DataFrame:
+    """Each UTC ``day`` with rows that does not directly follow the group's ``previous_day`` with rows.
+
+    Rows are first reduced to their distinct days, so the calendar bounds the size of a group.
+    """
+    groups = [named(name) for name in group_by]
+    day = utc_date(as_instant(named(column), df.schema[column].dataType))
+    days = df.where(named(column).isNotNull()).select(*groups, day.alias("day")).distinct()
+    previous = F.lag("day").over(Window.partitionBy(*groups).orderBy("day"))
+    return days.withColumn("previous_day", previous).where(F.datediff("day", "previous_day") > 1)
 
 
 def exclusive_ranges(
@@ -65,7 +78,8 @@ def exclusive_ranges(
     ]
     is_well_formed = lower <= upper if zero_length_allowed else lower < upper
     return (
-        with_next(ranges, "_next", F.struct(lower), group_by, ascending(lower, upper))
+        in_order(ranges, group_by, [lower, upper])
+        .with_next("_next", F.struct(lower))
         .select(
             *map(named, ranges.columns),
             following["lower_bound"].alias("next_lower_bound"),

@@ -40,6 +40,7 @@ TABLE_RULES: Mapping[str, Callable[..., DataFrame]] = {
     "not_null_proportion": groups.not_null_proportion,
     "recency": groups.recency,
     "sequential_values": sequences.sequential_values,
+    "consecutive_days": sequences.consecutive_days,
     "exclusive_ranges": sequences.exclusive_ranges,
     "relationships": tables.relationships,
     "cardinality_equality": tables.cardinality_equality,

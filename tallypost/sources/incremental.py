@@ -18,10 +18,13 @@ from tallypost.functions.numbers import floor_divide
 from tallypost.functions.times import part_number
 from tallypost.operators.lookups import fetch
 from tallypost.operators.skew import join_lookup
+from tallypost.scratch import pin
 from tallypost.sources.stored import StoredTable, partition_label
 
 DEFAULT_IDS_PER_RANGE = 1 << 22
 MAX_PARTITIONS = 4_096
+# A partition that appends have left in this many pieces is written as one again.
+MAX_PIECES = 32
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,14 @@ class TimeRanges:
     days: int = 7
 
     def partition(self) -> Column:
-        return F.pmod(floor_divide(part_number("day", named(self.column)), self.days), MAX_PARTITIONS)
+        return self.partition_at(named(self.column))
+
+    def partition_at(self, moment: Column) -> Column:
+        return F.pmod(floor_divide(part_number("day", moment), self.days), MAX_PARTITIONS)
+
+    def with_neighbours(self, partitions: Sequence[str]) -> list[str]:
+        """The given partitions of dated rows, and those just before and after them."""
+        return sorted({str((int(label) + step) % MAX_PARTITIONS) for label in partitions for step in (-1, 0, 1)})
 
 
 class IncrementalTable:
@@ -61,40 +71,42 @@ class IncrementalTable:
         if stored_layout != repr(layout):
             raise ValueError(f"the table at {path} is laid out as {stored_layout}, not as {layout}")
 
-    def has_applied(self, batch_id: int) -> bool:
-        return self.stored.exists and batch_id <= self.stored.notes["batch"]
-
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        return self.stored.read(partitions)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which ``rows`` belong."""
-        labels = rows.select(partition_label(self.layout.partition())).distinct()
-        return [row[0] for row in fetch(labels, MAX_PARTITIONS + 1)]
+    @property
+    def last_batch(self) -> int:
+        """The number of the last batch that was applied; -1 before the first."""
+        return self.stored.notes.get("batch", -1)
 
     @property
     def last_changed_partitions(self) -> list[str]:
-        """The partitions that the last batch changed, which tables derived from this one must follow."""
         return self.stored.notes["changed"]
 
+    def has_applied(self, batch_id: int) -> bool:
+        return batch_id <= self.last_batch
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        return self.stored.read(partitions)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add rows without reading or rewriting any."""
-        self.rewrite((), rows, batch_id)
+        """Add rows. No stored row is rewritten, except to join up a partition that is in many pieces."""
+        scattered = [label for label in self.stored.partitions if self.stored.pieces(label) >= MAX_PIECES]
+        self._rewrite(scattered, rows.unionByName(self.read(scattered)) if scattered else rows, batch_id)
 
-    def rewrite(self, partitions: Sequence[str], rows: DataFrame, batch_id: int) -> None:
-        """Empty the given partitions and add ``rows``."""
+    def add_distinct(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the distinct rows that the table does not hold yet. Null equals null."""
         if self.has_applied(batch_id):
             return
-        staged = self.stored.stage(rows, self.layout.partition(), cluster=True)
-        changed = sorted({*partitions, *staged.folders})
-        self.stored.publish(staged, partitions, {"layout": repr(self.layout), "batch": batch_id, "changed": changed})
+        rows = rows.distinct()
+        if self.stored.exists:
+            rows = pin(rows)
+            rows = rows.subtract(self.read(self._touched_by(rows)))
+        self.append(rows, batch_id)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
         """Replace the partitions that the batch touches by ``combine`` of their rows and the batch's."""
         if self.has_applied(batch_id):
             return
-        touched, stored = self._touched_by(batch)
-        self.rewrite(touched, combine(stored.unionByName(batch) if touched else batch), batch_id)
+        touched = self._touched_by(batch)
+        self._rewrite(touched, combine(self.read(touched).unionByName(batch) if touched else batch), batch_id)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Delete the stored rows whose layout column has a value of the batch, then insert the batch.
@@ -104,19 +116,30 @@ class IncrementalTable:
         if self.has_applied(batch_id):
             return
         key = self.layout.column
-        touched, stored = self._touched_by(batch)
-        if touched:
-            batch = join_lookup(stored, batch.select(named(key)).distinct(), [key], "left_anti").unionByName(batch)
-        self.rewrite(touched, batch, batch_id)
-
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows that the table does not hold yet. Null equals null."""
-        touched, stored = self._touched_by(rows)
-        return rows.distinct().subtract(stored) if touched else rows.distinct()
-
-    def _touched_by(self, rows: DataFrame) -> tuple[list[str], DataFrame]:
-        """The stored partitions in which ``rows`` belong, and what they hold."""
+        if touched := self._touched_by(batch):
+            kept = join_lookup(self.read(touched), batch.select(named(key)).distinct(), [key], "left_anti")
+            batch = kept.unionByName(batch)
+        self._rewrite(touched, batch, batch_id)
+
+    def follow(self, base: IncrementalTable, derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Derive anew the partitions that the last batch of ``base`` changed. Call it after every batch.
+
+        A derived row must belong in the partition that its source rows are in.
+        """
+        changed = base.last_changed_partitions
+        self._rewrite(changed, derive(base.read(changed)), base.last_batch)
+
+    def _rewrite(self, partitions: Sequence[str], rows: DataFrame, batch_id: int) -> None:
+        """Empty the given partitions and add ``rows``."""
+        if self.has_applied(batch_id):
+            return
+        staged = self.stored.stage(rows, self.layout.partition(), cluster=True)
+        changed = sorted({*partitions, *staged.folders})
+        self.stored.publish(staged, partitions, {"layout": repr(self.layout), "batch": batch_id, "changed": changed})
+
+    def _touched_by(self, rows: DataFrame) -> list[str]:
+        """The stored partitions in which ``rows`` belong."""
         if not self.stored.exists:
-            return [], rows.limit(0)
-        touched = sorted(set(self.partitions_of(rows)) & set(self.stored.partitions))
-        return touched, self.read(touched)
+            return []
+        labels = fetch(rows.select(partition_label(self.layout.partition())).distinct(), MAX_PARTITIONS + 1)
+        return sorted({row[0] for row in labels} & set(self.stored.partitions))

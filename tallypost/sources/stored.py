@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallypost.operators.series import no_rows
 from tallypost.sources.files import Files
 
 PARTITION = "_part"
@@ -75,6 +76,10 @@ class StoredTable:
     def partitions(self) -> list[str]:
         return sorted(self._manifest["folders"])
 
+    def pieces(self, partition: str) -> int:
+        """The number of separate writes that make up a partition."""
+        return len(self._manifest["folders"][partition])
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other file is listed or opened."""
         if not self.exists:
@@ -82,7 +87,7 @@ class StoredTable:
         schema, folders = StructType.fromJson(self._manifest["schema"]), self._manifest["folders"]
         labels = folders if partitions is None else set(partitions)
         paths = [f"{self.path}/{folder}" for label in sorted(labels) for folder in folders.get(label, [])]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def replace(self, rows: DataFrame, partition: Column | None = None, notes: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole table."""
