@@ -22,6 +22,8 @@ CELL_DEGREES = (16, 2, 1 / 4, 1 / 16)
 # Sites go down the grids in bundles, which bounds the size of a row for any number of sites.
 SITES_PER_BUNDLE = 5_000
 
+_ROUNDING = 1e-12
+
 
 def nearest_site(
     points: DataFrame, sites: DataFrame, label: str, unit: str = "km", cell_degrees: Sequence[float] = CELL_DEGREES
@@ -79,22 +81,28 @@ def _candidates_per_cell(occupied: DataFrame, sites: DataFrame, label: str, cell
 
 
 def _pruned(cells: DataFrame, side: float) -> DataFrame:
-    """Drop the sites that are farther from a cell's centre than the closest one plus the cell's diagonal.
+    """Drop the sites that lose, everywhere in a cell, to the one that is closest to its centre.
 
-    By the triangle inequality, such a site loses to the closest one everywhere in the cell.
+    That is so if the plane halfway between the two passes farther from the centre than any corner lies.
     """
     centre = _in_space((F.col("_row") + 0.5) * side - 90, (F.col("_column") + 0.5) * side - 180)
-    diagonal = math.radians(side) * math.sqrt(2) * 1.001
+    half_diagonal = math.radians(side) / math.sqrt(2)
 
-    def chord(site: Column) -> Column:
-        x, y, z = (site[axis] - F.col(f"_centre.{axis}") for axis in "xyz")
-        return F.sqrt(x * x + y * y + z * z)
+    def lead(site: Column, other: Column) -> Column:
+        return sum((site[axis] - other[axis]) * F.col(axis) for axis in "xyz")
 
-    return (
-        cells.withColumn("_centre", F.struct(*centre))
-        .withColumn("_reach", F.array_min(F.transform("_sites", chord)) + diagonal)
-        .select("_row", "_column", F.filter("_sites", lambda site: chord(site) <= F.col("_reach")).alias("_sites"))
-    )
+    def closer(best: Column, site: Column) -> Column:
+        return F.when(lead(site, best) > 0, site).otherwise(best)
+
+    def rivals(closest: Column) -> Column:
+        def can_win(site: Column) -> Column:
+            apart = F.sqrt(sum(F.pow(site[axis] - closest[axis], 2) for axis in "xyz"))
+            return lead(closest, site) <= apart * half_diagonal + _ROUNDING
+
+        return F.filter("_sites", can_win)
+
+    kept = F.aggregate("_sites", F.get("_sites", 0), closer, rivals)
+    return cells.select("*", *centre).select("_row", "_column", kept.alias("_sites"))
 
 
 def _in_space(latitude: Column, longitude: Column) -> list[Column]:

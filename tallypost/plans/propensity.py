@@ -20,7 +20,7 @@ from tallypost.operators.lookups import single_value
 from tallypost.operators.series import literal_rows
 from tallypost.operators.skew import join_lookup
 from tallypost.plans.history import latest_versions, receipt_times
-from tallypost.scratch import pin
+from tallypost.scratch import pin, pin_as_table
 
 CONTEXT = ("message_type", "source_type", "author_type", "template", "service", "hour")
 CONTEXT_FEATURES = 1 << 16
@@ -72,36 +72,17 @@ class ReadModel:
     contacts: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> ReadModel:
-        """Learn from :func:`labelled_sendings`, which are read twice. Without any, all odds are even."""
-        counts = examples.groupBy(*CONTEXT, F.col("was_read").cast("double").alias("label")).count()
-        # Half a message of each outcome keeps the odds finite when all examples went the same way.
-        prior = literal_rows(examples.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, count double")
-        counts = pin(counts.unionByName(prior, allowMissingColumns=True))
-        regression = LogisticRegression(
-            weightCol="count",
-            regParam=1 / (CONTEXT_PRIOR**2 * single_value(counts.agg(F.sum("count")))),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=1e-4,
-        ).fit(_with_features(counts))
-
-        # One Newton step from zero, which the prior shortens for a contact with few messages.
-        expected = _probability(F.col("log_odds"))
-        surprise = F.sum(F.col("was_read").cast("double") - expected)
-        certainty = F.sum(expected * (1 - expected)) + 1 / CONTACT_PRIOR**2
-        addressed = _with_log_odds(examples.where(F.trim("contact") != ""), regression)
-        return cls(regression, addressed.groupBy("contact").agg((surprise / certainty).alias("leaning")))
+    def train(cls, examples: DataFrame, path: str) -> ReadModel:
+        """Learn from :func:`labelled_sendings`, which are read twice, and store the model in a new folder."""
+        _fit_context(examples).save(f"{path}/regression")
+        # As fitted, the regression holds on to the session, which cannot be sent to executors.
+        regression = LogisticRegressionModel.load(f"{path}/regression")
+        return cls(regression, pin_as_table(_leanings(examples, regression), f"{path}/contacts"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ReadModel:
         return cls(LogisticRegressionModel.load(f"{path}/regression"), spark.read.parquet(f"{path}/contacts"))
 
-    def save(self, path: str) -> None:
-        """Store the model in a folder that does not hold one yet."""
-        self.regression.save(f"{path}/regression")
-        self.contacts.write.parquet(f"{path}/contacts")
-
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``read_probability`` to :func:`sendings`. A new contact has no leaning."""
         leaning = join_lookup(rows, self.contacts, ["contact"])
@@ -109,6 +90,29 @@ class ReadModel:
         return _with_log_odds(leaning, self.regression).select(*rows.columns, probability.alias("read_probability"))
 
 
+def _fit_context(examples: DataFrame) -> LogisticRegressionModel:
+    counts = examples.groupBy(*CONTEXT, F.col("was_read").cast("double").alias("label")).count()
+    # Half a message of each outcome gives even odds without examples, and finite ones if all went one way.
+    prior = literal_rows(examples.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, count double")
+    counts = pin(counts.unionByName(prior, allowMissingColumns=True))
+    return LogisticRegression(
+        weightCol="count",
+        regParam=1 / (CONTEXT_PRIOR**2 * single_value(counts.agg(F.sum("count")))),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=1e-4,
+    ).fit(_with_features(counts))
+
+
+def _leanings(examples: DataFrame, regression: LogisticRegressionModel) -> DataFrame:
+    """One Newton step from zero per contact, which the prior shortens for one with few messages."""
+    expected = _probability(F.col("log_odds"))
+    surprise = F.sum(F.col("was_read").cast("double") - expected)
+    certainty = F.sum(expected * (1 - expected)) + 1 / CONTACT_PRIOR**2
+    addressed = _with_log_odds(examples.where(F.trim("contact") != ""), regression)
+    return addressed.groupBy("contact").agg((surprise / certainty).alias("leaning"))
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
     return FeatureHasher(numFeatures=CONTEXT_FEATURES, inputCols=list(CONTEXT), outputCol="features").transform(rows)
 

@@ -47,12 +47,10 @@ def read_propensity_model(
 
     Each comes with ``was_read``, so the result doubles as a held-out test of the model.
     """
-    path = output or new_work_folder(spark, "read-model")
     examples = pin(labelled_sendings(*loaded_tables(spark, folder)))
     is_past = F.col("inserted_at") < instant(training_end)
-    ReadModel.fit(examples.where(is_past)).save(path)
-    scored = ReadModel.load(spark, path).score(examples.where(~is_past))
-    return scored.select("original_id", "was_read", "read_probability")
+    model = ReadModel.train(examples.where(is_past), output or new_work_folder(spark, "read-model"))
+    return model.score(examples.where(~is_past)).select("original_id", "was_read", "read_probability")
 
 
 def volume_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
