@@ -9,46 +9,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallypost.functions.arguments import ColumnLike
+from tallypost.functions.arguments import ColumnLike, as_column
 
 # The accepted spellings of each type.
 TRUE_WORDS = ("true", "t", "yes", "1")
 FALSE_WORDS = ("false", "f", "no", "0")
-INTEGER_PATTERN = r"[+-]?[0-9]+"
-UUID_PATTERN = r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
-DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-CLOCK_PATTERN = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
-ZONE_PATTERN = r"Z|[+-][0-9]{2}(?::[0-9]{2})?"
+INTEGER_PATTERN = r"[+-]?\d+"
+UUID_PATTERN = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
+DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
+CLOCK_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+OFFSET_PATTERN = r"[+-]\d\d(?::\d\d)?"
+
+_DATE_AND_SECONDS_LENGTH = len("YYYY-MM-DD HH:MM:SS")
 
 
 def parse_integer(cell: ColumnLike) -> Column:
     """An optional sign and digits, within 64 bits."""
-    return _matching(INTEGER_PATTERN, cell).try_cast("long")
+    return F.when(_matches(INTEGER_PATTERN, cell), as_column(cell)).try_cast("long")
 
 
 def parse_boolean(cell: ColumnLike) -> Column:
     """One of :data:`TRUE_WORDS` or :data:`FALSE_WORDS`."""
-    word = F.trim(cell)
-    return F.when(_matches("|".join(TRUE_WORDS), word), True).when(_matches("|".join(FALSE_WORDS), word), False)
+    return F.when(_matches("|".join(FALSE_WORDS), cell), False).when(_matches("|".join(TRUE_WORDS), cell), True)
 
 
 def parse_uuid(cell: ColumnLike) -> Column:
     """8-4-4-4-12 hex digits, returned in lower case."""
-    return F.translate(_matching(UUID_PATTERN, cell), "ABCDEF", "abcdef")
+    return F.when(_matches(UUID_PATTERN, cell), F.lower(F.trim(cell)))
 
 
 def parse_timestamp(cell: ColumnLike) -> Column:
     """A real date, a space or T, a time with up to six decimals, and optionally a zone (else UTC)."""
-    text = F.trim(cell)
-    local_time = f"{DATE_PATTERN}[ T]{CLOCK_PATTERN}"
-    zone = F.when(_matches(local_time, text), "Z").when(_matches(f"{local_time}(?:{ZONE_PATTERN})", text), "")
-    return F.concat(F.translate(text, "tz", "TZ"), zone).try_cast("timestamp")
-
-
-def _matches(pattern: str, text: Column) -> Column:
-    return text.rlike(rf"(?i)\A(?:{pattern})\z")
+    is_valid = _matches(f"{DATE_PATTERN}[ T]{CLOCK_PATTERN}(?:Z|{OFFSET_PATTERN})?", cell)
+    text = F.upper(F.trim(cell))
+    has_zone = F.substr(text, F.lit(_DATE_AND_SECONDS_LENGTH + 1)).rlike("[Z+-]")
+    return F.when(is_valid, F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))).try_cast("timestamp")
 
 
-def _matching(pattern: str, cell: ColumnLike) -> Column:
-    text = F.trim(cell)
-    return F.when(_matches(pattern, text), text)
+def _matches(pattern: str, cell: ColumnLike) -> Column:
+    return as_column(cell).rlike(rf"(?i)\A *(?:{pattern}) *\z")

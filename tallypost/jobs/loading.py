@@ -90,9 +90,8 @@ def load_newest(warehouse: Warehouse, sheet: Sheet) -> LoadReport:
 def _stage(warehouse: Warehouse, export: Export, table: StoredTable) -> tuple[LoadReport, StagedRows]:
     sheet, seen = export.sheet, Observation()
     faults = [*sheet.typed_columns, MALFORMED]
-    rows = parse_cells(warehouse.landing.read(sheet, [export]), sheet).observe(
-        seen, F.count("*").alias("rows"), *(F.count_if(F.array_contains(BAD_COLUMNS, name)).alias(name) for name in faults)
-    )
-    staged = table.stage(rows.select(*sheet.columns))
+    fault_counts = [F.count_if(F.array_contains(BAD_COLUMNS, name)).alias(name) for name in faults]
+    rows = parse_cells(warehouse.landing.read(sheet, [export]), sheet)
+    staged = table.stage(rows.observe(seen, F.count("*").alias("rows"), *fault_counts).select(*sheet.columns))
     counts = seen.get
     return LoadReport(export.name, counts["rows"], {name: counts[name] for name in faults if counts[name]}), staged

@@ -132,8 +132,9 @@ def _attempt(build: Build, model: Model) -> ModelResult:
 
 def _materialize(build: Build, model: Model) -> DataFrame:
     if model.kind == "view":
-        model.rows(build).createOrReplaceTempView(model.name)
-        return build.warehouse.spark.table(model.name)
+        rows = model.rows(build)
+        rows.createOrReplaceTempView(model.name)
+        return rows
     table = build.warehouse.table(model.name)
     if build.has_written(model.name):
         log.info("%s is left as this run wrote it before", model.name)

@@ -55,4 +55,6 @@ def refresh(
         loads = load_exports(warehouse, exports, build.notes)
         if any(load.refused for load in loads):
             return RefreshReport("refused", loads)
-    return RefreshReport("refreshed", loads, build_models(build, last_layer))
+    models = build_models(build, last_layer)
+    warehouse.write_source_list()
+    return RefreshReport("refreshed", loads, models)

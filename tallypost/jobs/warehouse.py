@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -9,12 +10,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypost.scratch import new_work_folder
+from tallypost.sources.files import Files
 from tallypost.sources.landing import LandingZone
 from tallypost.sources.registry import STORED_PREFIX, Sources
 from tallypost.sources.schemas import SHEETS
 from tallypost.sources.stored import StoredTable
 
 HISTORY, DIMENSION, AUDIT_LOG = "message_history", "message_dimension", "audit_log"
+SOURCE_LIST = "sources.json"
 
 # The area of each table that is not published for use. All others are marts.
 _AREAS = {**{sheet.table: "raw" for sheet in SHEETS}, HISTORY: "intermediate"}
@@ -42,6 +45,13 @@ class Warehouse:
         names = [*_AREAS, DIMENSION, AUDIT_LOG]
         return Sources(self.spark, locations={name: STORED_PREFIX + self.path(name) for name in names})
 
+    def write_source_list(self) -> None:
+        """Leave :attr:`sources` in a file at the root, which any query can then take as its input."""
+        path = f"{self.root}/{SOURCE_LIST}"
+        files = Files(self.spark, path)
+        if not files.exists(path):
+            files.publish(path, json.dumps({"locations": self.sources.locations}, indent=1))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{_AREAS.get(name, 'marts')}/{name}"
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypost.functions.arguments import ColumnLike, all_of, as_column, named
-from tallypost.functions.numbers import WIDE_INTEGER
+from tallypost.functions.numbers import WIDE_INTEGER, safe_divide
 from tallypost.scratch import pin
 
 # Medians are narrowed down to a block of 2**16 neighbouring values, then found within it.
@@ -34,8 +34,8 @@ def histogram(df: DataFrame, value: ColumnLike, bins: int) -> DataFrame:
     def edge(number: Column) -> Column:
         return F.try_divide((span * number + F.lit(low).cast(WIDE_INTEGER) * bins).cast("double"), F.lit(bins))
 
-    offset = (F.col("value").cast(WIDE_INTEGER) - low) * bins
-    number = F.when(F.col("value") == high, bins).otherwise(F.call_function("div", offset, F.greatest(span, F.lit(1))) + 1)
+    bins_below = safe_divide((F.col("value").cast(WIDE_INTEGER) - low) * bins, span, integral=True)
+    number = F.when(F.col("value") == high, bins).otherwise(bins_below + 1)
     counts = values.groupBy(number.alias("bin")).agg(F.count("*").alias("row_count"))
     return (
         df.sparkSession.range(1, bins + 1)

@@ -61,7 +61,8 @@ def _candidates_per_cell(occupied: DataFrame, sites: DataFrame, label: str, cell
     """``_sites`` for each of the occupied cells of the finest grid."""
     coarsest, finest = cell_degrees[0], cell_degrees[-1]
     bundles = math.ceil(sites.count() / SITES_PER_BUNDLE) or 1
-    site = F.struct(named(label).alias("label"), "latitude", "longitude", *_in_space(F.col("latitude"), F.col("longitude")))
+    position = F.col("latitude"), F.col("longitude")
+    site = F.struct(named(label).alias("label"), *position, *_in_space(*position))
     cells = (
         sites.groupBy(F.pmod(F.xxhash64(named(label), "latitude", "longitude"), F.lit(bundles)))
         .agg(F.collect_set(site).alias("_sites"))
@@ -74,7 +75,8 @@ def _candidates_per_cell(occupied: DataFrame, sites: DataFrame, label: str, cell
         in_parent = [
             F.floor(F.col(axis) * side / parent_side) == F.col(f"_parent{axis}") for axis in ("_row", "_column")
         ]
-        cells = _pruned(children.distinct().join(cells.toDF("_parent_row", "_parent_column", "_sites"), in_parent), side)
+        parents = cells.toDF("_parent_row", "_parent_column", "_sites")
+        cells = _pruned(children.distinct().join(parents, in_parent), side)
     if bundles == 1:
         return cells
     return _pruned(cells.groupBy("_row", "_column").agg(F.flatten(F.collect_list("_sites")).alias("_sites")), finest)

@@ -22,13 +22,15 @@ def active_per_day(
     if end <= start:
         raise ValueError("the calendar must end after it starts")
     first = F.when(named(valid_from).isNotNull(), F.greatest(named(valid_from), F.lit(start)))
+    last = F.least(named(valid_to), F.lit(end))
     clipped = (
-        periods.select(named(group), named(entity), first.alias("_from"), F.least(named(valid_to), F.lit(end)).alias("_to"))
+        periods.select(named(group), named(entity), first.alias("_from"), last.alias("_to"))
         .where(F.col("_from") < F.col("_to"))
         .groupBy(named(group), named(entity), "_from")
         .agg(F.max("_to").alias("_to"))
     )
-    earlier = Window.partitionBy(named(group), named(entity)).orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(named(group), named(entity)).orderBy("_from")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     disjoint = clipped.withColumn("_from", F.greatest("_from", F.max("_to").over(earlier))).where("_from < _to")
 
     up, down = (

@@ -31,7 +31,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
             F.max(F.length(value)).alias("max_length"),
         )
     )
-    listed = [(position, field.name, isinstance(field.dataType, StringType)) for position, field in enumerate(df.schema)]
+    listed = [(index, field.name, isinstance(field.dataType, StringType)) for index, field in enumerate(df.schema)]
     columns = literal_rows(df.sparkSession, listed, "position int, column_name string, is_text boolean")
     is_text = F.col("is_text")
     return (

@@ -69,11 +69,12 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     # Tracking 20 times as many items as can qualify keeps the sketch's error far below the share.
     reported, tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
     top = F.call_function("approx_top_k", F.col("_hash"), F.lit(reported), F.lit(tracked))
+    plausible = F.filter("top", lambda entry: entry["count"] >= F.col("rows") * min_share / 2)
     groups = (
         values.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS)
         .groupBy("_group")
         .agg(top.alias("top"), F.count("*").alias("rows"))
-        .select("rows", F.filter("top", lambda entry: entry["count"] >= F.col("rows") * min_share / 2)["item"].alias("hashes"))
+        .select("rows", plausible["item"].alias("hashes"))
         .collect()
     )
     total_rows = sum(group.rows for group in groups)

@@ -8,6 +8,8 @@ numbers do not raise alarms over a handful of receipts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,8 +99,8 @@ def _with_habits(daily: DataFrame) -> DataFrame:
         {
             "usual_receipts": _quantile("volumes", 0.5),
             "usual_failure_share": F.least(pooled_share, high_share),
-            "volume_spread": (_steadied(_quantile("volumes", 0.9)) - _steadied(_quantile("volumes", 0.1))) / _DECILE_RANGE,
-            "share_spread": (_angle(_quantile("shares", 0.9)) - _angle(_quantile("shares", 0.1))) / _DECILE_RANGE,
+            "volume_spread": _spread("volumes", _steadied),
+            "share_spread": _spread("shares", _angle),
         }
     ).drop("volumes", "shares")
 
@@ -115,6 +117,11 @@ def _quantile(sorted_values: str, share: float) -> Column:
     return F.get(sorted_values, (F.array_size(sorted_values) * share).cast("int"))
 
 
+def _spread(sorted_values: str, scale: Callable[[Column], Column]) -> Column:
+    """A standard deviation on the given scale that a few outliers do not move."""
+    return (scale(_quantile(sorted_values, 0.9)) - scale(_quantile(sorted_values, 0.1))) / _DECILE_RANGE
+
+
 def _steadied(count: Column) -> Column:
     """Anscombe's transform, under which a Poisson count has a standard deviation of 1."""
     return 2 * F.sqrt(count + 3 / 8)

@@ -39,6 +39,7 @@ def completeness_report(messages: DataFrame, statuses: DataFrame, run_time: date
     issues = {issue: F.col(issue) for issue in field_issues}
     issues["MISSING_STATUS_RECORDS"] = is_outbound & F.col("has_receipt").isNull()
     issue_count = F.array_size("issues")
+    severity = F.element_at(F.lit(list(SEVERITY_LADDER)), F.least(issue_count, F.lit(len(SEVERITY_LADDER))))
     return (
         join_lookup(suspects, receipted, ["message_uuid"], hot=find_hot_keys(judged, ["message_uuid"]))
         .where(any_of(issues.values()))
@@ -46,7 +47,7 @@ def completeness_report(messages: DataFrame, statuses: DataFrame, run_time: date
         .withColumns(
             {
                 "issue_count": issue_count,
-                "severity": F.element_at(F.lit(list(SEVERITY_LADDER)), F.least(issue_count, F.lit(len(SEVERITY_LADDER)))),
+                "severity": severity,
                 "issue_description": F.array_join("issues", ", "),
                 "validation_timestamp": instant(run_time),
             }

@@ -78,7 +78,8 @@ def _turns(history: DataFrame) -> DataFrame:
     """Dated messages by their two parties instead of by sender and addressee. An empty address is null."""
     is_inbound = F.col("direction") == "inbound"
     sender, addressee = empty_to_null("masked_sender"), empty_to_null("masked_addressees")
-    return history.where(F.col("direction").isin("inbound", "outbound") & F.col("message_created_at").isNotNull()).select(
+    is_turn = F.col("direction").isin("inbound", "outbound") & F.col("message_created_at").isNotNull()
+    return history.where(is_turn).select(
         F.when(is_inbound, sender).otherwise(addressee).alias("contact"),
         F.when(is_inbound, addressee).otherwise(sender).alias("service"),
         F.col("message_created_at").alias("at"),

@@ -22,7 +22,7 @@ from tallypost.operators.skew import join_lookup
 from tallypost.plans.history import latest_versions, receipt_times
 from tallypost.scratch import pin, pin_as_table
 
-CONTEXT = ("message_type", "source_type", "author_type", "template", "service", "hour")
+CONTEXT = ("message_type", "author_type", "template", "service", "hour")
 CONTEXT_FEATURES = 1 << 16
 MAX_ITERATIONS = 25
 # The standard deviations, in log-odds, that an effect is believed to have before any data is seen.
@@ -32,7 +32,6 @@ CONTACT_PRIOR = 0.7
 _KNOWN_WHEN_SENT = (
     "direction",
     "message_type",
-    "source_type",
     "author_type",
     "content",
     "masked_from_addr",
@@ -49,7 +48,6 @@ def sendings(messages: DataFrame) -> DataFrame:
         "inserted_at",
         F.col("masked_addressees").alias("contact"),
         "message_type",
-        "source_type",
         "author_type",
         F.when(F.col("message_type") == "template", F.xxhash64("content").cast("string")).alias("template"),
         F.col("masked_from_addr").alias("service"),

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
-import operator
 import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from operator import eq, ge, gt, le, lt, ne
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,7 +57,7 @@ DEFAULT_SCORES = {
 # From best to worst. "error" is for a check that could not be run.
 OUTCOMES = ("pass", "warn", "fail", "error")
 
-_COMPARISONS = {"<=": operator.le, ">=": operator.ge, "!=": operator.ne, "=": operator.eq, "<": operator.lt, ">": operator.gt}
+_COMPARISONS = {"<=": le, ">=": ge, "!=": ne, "=": eq, "<": lt, ">": gt}
 _CHECK_NAME = "_check_name"
 
 
@@ -121,7 +121,8 @@ class SuiteResult:
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row per check: ``check_name``, ``failures`` and ``outcome``."""
-        return literal_rows(spark, [result[:3] for result in self.results], "check_name string, failures long, outcome string")
+        outcomes = [(result.check_name, result.failures, result.outcome) for result in self.results]
+        return literal_rows(spark, outcomes, "check_name string, failures long, outcome string")
 
 
 def read_checks(spark: SparkSession, path: str) -> list[Check]:
@@ -150,7 +151,9 @@ def run_suite(sources: Sources, checks: Sequence[Check], folder: str, run_time:
     return suite
 
 
-def _run_isolated(sources: Sources, checks: Sequence[Check], folder: str, place: str, run_time: datetime) -> list[CheckResult]:
+def _run_isolated(
+    sources: Sources, checks: Sequence[Check], folder: str, place: str, run_time: datetime
+) -> list[CheckResult]:
     """Run checks together. If that breaks, run each alone, so that only the one at fault is lost."""
     try:
         store = StoredTable(sources.spark, f"{folder}/{place}")
@@ -174,7 +177,9 @@ def _store_row_failures(sources: Sources, checks: Sequence[Check], store: Stored
     return {check.name: store.read([check.name]).drop(_CHECK_NAME) for check in checks}
 
 
-def _store_table_failures(sources: Sources, check: Check, store: StoredTable, run_time: datetime) -> dict[str, DataFrame]:
+def _store_table_failures(
+    sources: Sources, check: Check, store: StoredTable, run_time: datetime
+) -> dict[str, DataFrame]:
     arguments = dict(check.arguments)
     if "other" in arguments:
         arguments["other"] = sources.read(arguments["other"], declared=False)

@@ -63,7 +63,8 @@ def equality(
 def equal_rowcount(df: DataFrame, other: DataFrame, group_by: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Every group's two counts and their ``diff_count``. Scored by :data:`EQUAL_ROWCOUNT_FAILURES`.
 
-    A group that only one side has, as is any group with a null key, passes unless ``strict`` is set.
+    A group that only one side has passes unless ``strict`` is set. That goes for any group with a null
+    key, and for the whole table if the other is empty.
     """
     count_a, count_b = _counts(strict)
     return _counts_side_by_side(df, other, group_by, strict).withColumn("diff_count", F.abs(count_a - count_b))

@@ -4,3 +4,24 @@ Those that store tables take an ``output`` folder too; without it they work in a
 ``spark.checkpoint.dir``. Beside each module, ``<module>_sql`` states the same results in plain DuckDB
 SQL, as a second opinion that the tests hold them against.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = ("ingest", "models", "audits", "reports", "estimates", "checks", "streams", "toolkit")
+
+
+def queries_by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the modules in :data:`TOPICS`."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

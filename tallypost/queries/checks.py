@@ -36,7 +36,11 @@ STANDARD_CHECKS = (
         error_if="> 10",
     ),
     Check(
-        "status_accepted", "statuses", "accepted_values", {"column": "status", "values": KNOWN_STATUSES}, error_if="> 10"
+        "status_accepted",
+        "statuses",
+        "accepted_values",
+        {"column": "status", "values": KNOWN_STATUSES},
+        error_if="> 10",
     ),
     Check(
         "receipt_has_message",

@@ -39,7 +39,8 @@ CHECK_ACCEPTED_VALUES = f"""
 
 CHECK_NOT_EMPTY_STRING = """
     SELECT * FROM (
-        SELECT id, uuid, unnest(['masked_addressees', 'masked_from_addr', 'content', 'rendered_content']) AS column_name,
+        SELECT id, uuid,
+               unnest(['masked_addressees', 'masked_from_addr', 'content', 'rendered_content']) AS column_name,
                unnest([masked_addressees, masked_from_addr, content, rendered_content]) AS value
         FROM messages)
     WHERE if(column_name = 'rendered_content', value, trim(value, ' ')) = ''"""

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallypost.jobs.warehouse import HISTORY
 from tallypost.plans.history import latest_messages, message_history
 from tallypost.sources.registry import Sources
 from tallypost.sources.sheets import export_dates, export_of
@@ -28,13 +29,17 @@ def loaded_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 
 
 def history_with(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
-    """The message history with only the given message fields."""
-    return message_history(*loaded_tables(spark, folder), fields)
+    """The stored message history if the sources list one, and else one built with just these message fields."""
+    sources = Sources.at(spark, folder)
+    if HISTORY in sources.locations:
+        return sources.read(HISTORY)
+    return message_history(sources.read("messages"), sources.read("statuses"), fields)
 
 
 def latest_with(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
-    """Like :func:`history_with`, but without the receipt times."""
-    return latest_messages(table(spark, folder, "messages"), fields)
+    """Like :func:`history_with`, for readers that need no receipt times."""
+    sources = Sources.at(spark, folder)
+    return sources.read(HISTORY) if HISTORY in sources.locations else latest_messages(sources.read("messages"), fields)
 
 
 def last_two_exports(spark: SparkSession, folder: str, source: str) -> tuple[DataFrame, DataFrame]:

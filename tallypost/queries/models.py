@@ -98,7 +98,7 @@ def clean_messages(spark: SparkSession, folder: str, output: str | None = None)
 
 def _as_view(rows: DataFrame, name: str) -> DataFrame:
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def _batches(borders: Sequence[datetime]) -> list[Column]:

@@ -34,7 +34,8 @@ BUILD_MODELS = f"""
     UNION ALL SELECT 'stage_statuses', 'view', count(status) FROM statuses
     UNION ALL SELECT 'message_history', 'table', count(*) FROM (SELECT DISTINCT id FROM messages)
     UNION ALL SELECT 'message_dimension', 'table', count(*) FROM (SELECT DISTINCT id FROM messages)
-    UNION ALL SELECT 'audit_log', 'incremental', count(*) FROM {audit_log(findings("messages", "statuses", RUN_TIME))}"""
+    UNION ALL SELECT 'audit_log', 'incremental', count(*)
+              FROM {audit_log(findings("messages", "statuses", RUN_TIME))}"""
 
 STAGE_MESSAGES = """
     SELECT id AS message_id, uuid AS message_uuid, message_type, masked_addressees, masked_author,

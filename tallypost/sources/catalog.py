@@ -62,10 +62,8 @@ def relations_by_prefix(
 def union_relations(spark: SparkSession, relations: Sequence[Relation], **options: Any) -> DataFrame:
     """Stack relations with :func:`union_aligned`. They are named with their schema only if it varies."""
     one_schema = len({relation.schema for relation in relations}) == 1
-    inputs = {
-        (relation.name if one_schema else f"{relation.schema}.{relation.name}").lower(): spark.table(relation.identifier)
-        for relation in relations
-    }
+    names = [relation.name if one_schema else f"{relation.schema}.{relation.name}" for relation in relations]
+    inputs = {name.lower(): spark.table(relation.identifier) for name, relation in zip(names, relations)}
     return union_aligned(inputs, **options)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +38,12 @@ class Files:
         finally:
             stream.close()
 
+    def publish(self, path: str, text: str) -> None:
+        """Like :meth:`create`, but the file only shows once it is complete."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self.create(draft, text)
+        self.rename(draft, path)
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if self.exists(target):

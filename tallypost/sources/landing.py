@@ -93,8 +93,8 @@ class LandingZone:
         reader = self._spark.readStream.schema(_landed_schema(sheet)).options(**_READ_OPTIONS)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        files = reader.csv(f"{self.path}/{sheet.table}_{'[0-9]' * 8}*", recursiveFileLookup=True, pathGlobFilter="*.tsv")
-        return _with_origin(files, sheet)
+        any_export = f"{self.path}/{sheet.table}_{'[0-9]' * 8}*"
+        return _with_origin(reader.csv(any_export, recursiveFileLookup=True, pathGlobFilter="*.tsv"), sheet)
 
     def _publish(self, sheet: Sheet, day: date, written: str) -> Export:
         folder = f"{self.path}/{export_name(sheet, day)}"
@@ -133,4 +133,4 @@ def _with_origin(cells: DataFrame, sheet: Sheet) -> DataFrame:
         F.coalesce(revision.try_cast("int"), F.lit(0)).alias(REVISION),
         *sheet.columns,
         MALFORMED,
-    ).where(any_of(F.col(name).isNotNull() for name in sheet.columns))
+    ).where(any_of(F.col(name).isNotNull() for name in [*sheet.columns, MALFORMED]))

@@ -21,10 +21,12 @@ class Sources:
     A name without an entry is looked for as ``<folder>/<name>.parquet``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, locations: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, locations: Mapping[str, str] | None = None
+    ) -> None:
         self.spark = spark
+        self.locations = dict(locations or {})
         self._folder = folder
-        self._locations = dict(locations or {})
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Sources:
@@ -34,10 +36,10 @@ class Sources:
         return cls(spark, path)
 
     def location(self, name: str) -> str:
-        if name in self._locations:
-            return self._locations[name]
+        if name in self.locations:
+            return self.locations[name]
         if self._folder is None:
-            raise MissingTable(f"no source is named {name!r}; there are {sorted(self._locations)}")
+            raise MissingTable(f"no source is named {name!r}; there are {sorted(self.locations)}")
         return f"{self._folder.rstrip('/')}/{name}.parquet"
 
     def read(self, name: str, declared: bool = True) -> DataFrame:

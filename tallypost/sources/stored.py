@@ -123,10 +123,8 @@ class StoredTable:
         for label, folder in staged.folders.items():
             folders.setdefault(label, []).append(folder)
         manifest = {"schema": staged.schema.jsonValue(), "folders": folders, "notes": {**self.notes, **(notes or {})}}
-        draft = f"{self.path}/versions/{uuid.uuid4().hex}.draft"
-        self._files.create(draft, json.dumps(manifest, indent=1))
         try:
-            self._files.rename(draft, self._manifest_path(self.version + 1))
+            self._files.publish(self._manifest_path(self.version + 1), json.dumps(manifest, indent=1))
         except FileExistsError as error:
             raise ConcurrentWrite(f"the table at {self.path} changed after version {self.version}") from error
         self.version, self._manifest = self.version + 1, manifest
