@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -23,22 +26,32 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order. Floats may differ by rounding."""
     got, wanted = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert _columns(got) == _columns(wanted)
-    got_rows, wanted_rows = Counter(rows_of(got)), Counter(rows_of(wanted))
-    extra, missing = (sorted(rows.elements(), key=_sortable) for rows in (got_rows - wanted_rows, wanted_rows - got_rows))
+    got_rows, wanted_rows = Counter(_tuples(got)), Counter(_tuples(wanted))
+    extra = sorted((got_rows - wanted_rows).elements(), key=_sortable)
+    missing = sorted((wanted_rows - got_rows).elements(), key=_sortable)
     assert len(extra) == len(missing), f"{len(extra)} extra, {len(missing)} missing: {extra[:3]} / {missing[:3]}"
     for one, other in zip(extra, missing):
         assert all(map(_is_close, one, other)), f"{one} is not {other}"
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as sorted tuples, with instants in UTC and lists as tuples."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    columns = ([_plain(value) for value in column.to_pylist()] for column in table.columns)
-    return sorted(zip(*columns), key=_sortable)
+    """The rows as sorted tuples, with nulls last, instants in UTC and lists as tuples."""
+    return sorted(_tuples(table.toArrow() if isinstance(table, DataFrame) else table), key=_sortable)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def _tuples(table: pa.Table) -> Iterator[tuple]:
+    return zip(*(map(_plain, column.to_pylist()) for column in table.columns))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
