@@ -1,4 +1,4 @@
-"""Counting what is running on each day, from periods with a start and an end."""
+"""What is running on each day, from periods with a start and an end."""
 
 from __future__ import annotations
 
@@ -42,3 +42,25 @@ def active_per_day(
     daily = steps.unionByName(calendar).groupBy(named(group), "date_day").agg(F.sum("_step").alias("_step"))
     running = F.sum("_step").over(Window.partitionBy(named(group)).orderBy("date_day"))
     return daily.select(named(group), "date_day", running.alias("active"))
+
+
+def mark_covered(
+    daily: DataFrame, periods: DataFrame, key: str, day: str, valid_from: str, valid_to: str, name: str
+) -> DataFrame:
+    """Add to ``daily``, which has a row per key and day, whether a period of that key covers the day.
+
+    Days and periods go into one order that carries the latest end so far, so no day is joined to all
+    its key's periods. The window sees at most two rows per day of the calendar.
+    """
+    starts = (
+        periods.where(named(key).isNotNull() & named(valid_from).isNotNull())
+        .groupBy(named(key), named(valid_from).alias(day))
+        .agg(F.max(F.coalesce(named(valid_to), F.lit(date.max))).alias("_until"))
+    )
+    covered_until = F.max("_until").over(Window.partitionBy(named(key)).orderBy(named(day)))
+    return (
+        daily.unionByName(starts, allowMissingColumns=True)
+        .withColumn(name, F.coalesce(named(day) < covered_until, F.lit(False)))
+        .where(F.col("_until").isNull())
+        .drop("_until")
+    )

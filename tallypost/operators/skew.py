@@ -84,9 +84,9 @@ def join_lookup(
     nulls_match: bool = False,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join ``rows``, where a key may be very frequent, to ``lookup``, which has one row per key.
+    """Join ``rows``, where a key may be very frequent, to ``lookup``, which has few rows per key.
 
-    The rows of a hot key are spread over all tasks, and its lookup row is copied to each. Adaptive
+    The rows of a hot key are spread over all tasks, and its lookup rows are copied to each. Adaptive
     execution cannot do that where the lookup comes straight from an aggregation, as most do.
     Pass ``hot`` if the hot keys are known already or cheaper to find further upstream.
     """

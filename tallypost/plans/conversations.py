@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypost.functions.text import empty_to_null
@@ -17,6 +17,9 @@ from tallypost.plans.history import as_message_fields, latest_messages, latest_v
 
 # A message answers or continues another for this long.
 CONVERSATION_GAP = timedelta(hours=24)
+# The whole messages by which a contact stops and restarts automated sendings, in any letter case.
+OPT_OUT_WORDS = ("stop", "unsubscribe")
+OPT_IN_WORDS = ("start", "subscribe")
 
 _FIELDS = ("direction", "masked_addressees", "masked_sender", "message_created_at")
 _PAIR = ("contact", "service")
@@ -57,6 +60,32 @@ def conversation_sessions(messages: DataFrame, max_gap: timedelta = CONVERSATION
     return sessions.withColumnsRenamed({"first_at": "started_at", "last_at": "ended_at"})
 
 
+def sendings_after_opt_out(messages: DataFrame) -> DataFrame:
+    """Each template that a service number sent to a contact whose last wish to it was to stop.
+
+    Only templates count, since a contact who has opted out may still be given an answer.
+    """
+    word = F.lower(F.trim("content"))
+    wants_out = F.when(word.isin(*OPT_OUT_WORDS), True).when(word.isin(*OPT_IN_WORDS), False).alias("wants_out")
+    is_inbound = F.col("is_inbound")
+    matters = F.when(is_inbound, F.col("wants_out").isNotNull()).otherwise(F.col("message_type") == "template")
+    latest = latest_messages(messages, [*_FIELDS, "message_type", "content"])
+    turns = _turns(latest, wants_out, F.col("message_type")).dropna(subset=[*_PAIR, "id"]).where(matters)
+    # At one instant templates come first, because they cannot have known of the wish.
+    in_pairs = in_order(turns, _PAIR, ["at", is_inbound, "id"], upstream=_turns(as_message_fields(messages)))
+    return (
+        in_pairs.with_last_seen("wish", F.when(is_inbound, F.struct("wants_out", "id", "at")))
+        .where(~is_inbound & F.col("wish.wants_out"))
+        .select(
+            F.col("id").alias("message_id"),
+            *_PAIR,
+            F.col("at").alias("inserted_at"),
+            F.col("wish.id").alias("opt_out_id"),
+            F.col("wish.at").alias("opted_out_at"),
+        )
+    )
+
+
 def campaign_links(link_visits: DataFrame, messages: DataFrame) -> DataFrame:
     """Visits, visitors and messages per link campaign and type of the message that carried the link."""
     campaign = url_parameter("url", "utm_campaign").alias("campaign")
@@ -74,7 +103,7 @@ def campaign_links(link_visits: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _turns(history: DataFrame) -> DataFrame:
+def _turns(history: DataFrame, *details: Column) -> DataFrame:
     """Dated messages by their two parties instead of by sender and addressee. An empty address is null."""
     is_inbound = F.col("direction") == "inbound"
     sender, addressee = empty_to_null("masked_sender"), empty_to_null("masked_addressees")
@@ -85,4 +114,5 @@ def _turns(history: DataFrame) -> DataFrame:
         F.col("message_created_at").alias("at"),
         is_inbound.alias("is_inbound"),
         F.col("original_id").alias("id"),
+        *details,
     )

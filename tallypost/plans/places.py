@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypost.functions.geo import haversine_distance, is_on_globe, ring_centre
+from tallypost.operators.containment import points_in_areas
 from tallypost.operators.nearest import nearest_site
 from tallypost.operators.ordered import in_order
 
@@ -34,3 +35,14 @@ def nearest_postal_area(shares: DataFrame, postal_areas: DataFrame) -> DataFrame
     centres = postal_areas.select("pincode", centre).where("centre IS NOT NULL").select("pincode", "centre.*")
     located = nearest_site(shares.select("share_id", *_POSITION), centres, "pincode", "km")
     return located.select("share_id", "pincode", F.col("distance").alias("distance_km"))
+
+
+def postal_area_reach(shares: DataFrame, postal_areas: DataFrame) -> DataFrame:
+    """For every ``pincode``, the ``pins`` that lie within its borders and the ``contacts`` who sent them."""
+    areas = postal_areas.select("pincode", F.col("geometry.coordinates").alias("rings"))
+    inside = points_in_areas(shares.select("share_id", "masked_contact", *_POSITION), areas, "rings")
+    return (
+        inside.unionByName(areas.select("pincode"), allowMissingColumns=True)
+        .groupBy("pincode")
+        .agg(F.count_distinct("share_id").alias("pins"), F.count_distinct("masked_contact").alias("contacts"))
+    )

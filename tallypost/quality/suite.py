@@ -18,7 +18,7 @@ from tallypost.functions.arguments import any_of
 from tallypost.functions.text import labels_where
 from tallypost.operators.series import literal_rows
 from tallypost.parallel import map_concurrently
-from tallypost.quality import groups, rows, sequences, tables
+from tallypost.quality import drift, groups, rows, sequences, tables
 from tallypost.sources.files import Files
 from tallypost.sources.registry import Sources
 from tallypost.sources.stored import StoredTable
@@ -39,6 +39,7 @@ TABLE_RULES: Mapping[str, Callable[..., DataFrame]] = {
     "not_constant": groups.not_constant,
     "not_null_proportion": groups.not_null_proportion,
     "recency": groups.recency,
+    "distribution_drift": drift.distribution_drift,
     "sequential_values": sequences.sequential_values,
     "consecutive_days": sequences.consecutive_days,
     "exclusive_ranges": sequences.exclusive_ranges,

@@ -96,10 +96,13 @@ def _counts_side_by_side(a: DataFrame, b: DataFrame, group_by: Sequence[str], nu
 
     Each key comes as ``<key>_a`` and ``<key>_b``, and a side without the group has nulls.
     """
-    is_unmatchable = F.lit(False) if nulls_match else any_of(named(key).isNull() for key in group_by)
-    a, b = (df.withColumn("_own_side", F.when(is_unmatchable, side)) for df, side in ((a, "a"), (b, "b")))
+    keys = list(group_by)
+    if not nulls_match:
+        has_null_key = any_of(named(key).isNull() for key in group_by)
+        a, b = (df.withColumn("_own_side", F.when(has_null_key, side)) for df, side in ((a, "a"), (b, "b")))
+        keys.append("_own_side")
     has_rows = {"a": F.col(COUNT_A) > 0, "b": F.col(COUNT_B) > 0}
-    return count_both_sides(a, b, [*group_by, "_own_side"]).select(
+    return count_both_sides(a, b, keys).select(
         *(F.when(has_rows[side], named(key)).alias(f"{key}_{side}") for side in "ab" for key in group_by),
         F.when(has_rows["a"], F.col(COUNT_A)).alias(COUNT_A),
         F.when(has_rows["b"], F.col(COUNT_B)).alias(COUNT_B),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallypost.functions.times import instant
 from tallypost.jobs.audit_log import AuditLog
 from tallypost.jobs.warehouse import AUDIT_LOG, Warehouse
-from tallypost.plans import audit, completeness, duplicates
+from tallypost.plans import audit, completeness, conversations, duplicates
 from tallypost.queries.common import BATCH_BORDERS, RUN_TIME, history_with, latest_with, loaded_tables, table
 
 
@@ -60,6 +60,11 @@ def audit_routing(spark: SparkSession, folder: str) -> DataFrame:
     return audit.broken_rules(latest_with(spark, folder, *audit.AUDITED_FIELDS), audit.routing_rules()).drop("rule")
 
 
+def audit_opt_outs(spark: SparkSession, folder: str) -> DataFrame:
+    """The templates that went to a contact who had told that service number to stop."""
+    return conversations.sendings_after_opt_out(table(spark, folder, "messages"))
+
+
 def completeness_report(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from tallypost.queries.common_sql import (
     findings,
     gaps,
     history,
+    latest,
     micros,
     order_faults,
     routing_faults,
@@ -76,3 +77,16 @@ MESSAGE_IDENTITY_CLUSTERS = """
              UNION SELECT b, origin FROM reached JOIN edges ON a = id)
     SELECT id, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
     FROM reached GROUP BY id"""
+
+AUDIT_OPT_OUTS = f"""
+    WITH kept AS (
+        SELECT *, lower(trim(content, ' ')) AS word FROM {latest()}
+        WHERE id IS NOT NULL AND masked_from_addr <> '' AND masked_addressees <> '')
+    SELECT sent.id AS message_id, sent.masked_addressees AS contact, sent.masked_from_addr AS service,
+           sent.inserted_at, wish.id AS opt_out_id, wish.inserted_at AS opted_out_at
+    FROM kept AS sent JOIN kept AS wish
+        ON wish.masked_from_addr = sent.masked_addressees AND wish.masked_addressees = sent.masked_from_addr
+    WHERE sent.direction = 'outbound' AND sent.message_type = 'template' AND wish.direction = 'inbound'
+      AND wish.word IN ('stop', 'unsubscribe', 'start', 'subscribe') AND wish.inserted_at < sent.inserted_at
+    QUALIFY row_number() OVER (PARTITION BY sent.id ORDER BY wish.inserted_at DESC, wish.id DESC) = 1
+        AND wish.word IN ('stop', 'unsubscribe')"""

@@ -13,7 +13,7 @@ from tallypost.functions.times import utc_date
 from tallypost.jobs.warehouse import Warehouse
 from tallypost.operators.union import union_aligned
 from tallypost.plans.completeness import stale_last_statuses
-from tallypost.quality import groups, rows, sequences, tables
+from tallypost.quality import drift, groups, rows, sequences, tables
 from tallypost.quality.suite import Check, run_suite
 from tallypost.queries.common import RUN_TIME, last_two_exports, loaded_tables, table
 from tallypost.sources.registry import Sources
@@ -131,6 +131,11 @@ def check_recency(spark: SparkSession, folder: str, run_time: datetime = RUN_TIM
     return stale.withColumn("stale_by_date", utc_date("most_recent") < utc_date("threshold"))
 
 
+def check_distribution_drift(spark: SparkSession, folder: str, max_distance: float = 0.05) -> DataFrame:
+    """The mix of message types should not shift by more than ``max_distance`` from one week to the next."""
+    return drift.distribution_drift(table(spark, folder, "messages"), "message_type", "inserted_at", max_distance)
+
+
 def check_sequential_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Receipt ids should rise in steps of one, without gaps or repeats."""
     return sequences.sequential_values(table(spark, folder, "statuses"), "id")

@@ -135,3 +135,20 @@ CHECK_COLUMN_SET = """
                          'UPDATED_AT', 'ERROR_CODE']) AS expected)
     FULL JOIN (SELECT upper(column_name) AS actual FROM (DESCRIBE status_sheet)) ON actual = expected
     WHERE actual IS NULL OR expected IS NULL"""
+
+CHECK_DISTRIBUTION_DRIFT = """
+    WITH dated AS (
+             SELECT date_trunc('week', inserted_at) AS week, message_type FROM messages WHERE inserted_at IS NOT NULL),
+         counts AS (
+             SELECT period, message_type, count(*) FILTER (week = period) AS later,
+                    count(*) FILTER (week < period) AS earlier
+             FROM (SELECT DISTINCT week AS period FROM dated)
+             JOIN dated ON week BETWEEN period - INTERVAL 7 DAY AND period GROUP BY period, message_type),
+         changes AS (
+             SELECT period, message_type, sum(later) OVER pair::BIGINT AS row_count,
+                    sum(earlier) OVER pair::BIGINT AS previous_rows,
+                    abs(later * previous_rows - earlier * row_count) AS change
+             FROM counts WINDOW pair AS (PARTITION BY period))
+    SELECT period, row_count, previous_rows, sum(change) / (2 * row_count * previous_rows) AS distance,
+           first(message_type ORDER BY change DESC, message_type DESC NULLS LAST) AS most_changed
+    FROM changes WHERE previous_rows > 0 GROUP BY period, row_count, previous_rows HAVING distance > 0.05"""

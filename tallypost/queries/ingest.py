@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallypost.jobs.archive import ExportArchive, upsert_exports
 from tallypost.jobs.loading import land_all_exports, land_export, load_newest
+from tallypost.jobs.snapshot import snapshot_exports
 from tallypost.jobs.warehouse import Warehouse
 from tallypost.operators.columns import nullify_empty_text
 from tallypost.operators.compare import changed_keys
@@ -50,6 +51,12 @@ def upsert_exports_by_key(spark: SparkSession, folder: str, output: str | None =
     return upsert_exports(table(spark, folder, MESSAGES.source), MESSAGES, path)
 
 
+def export_snapshots(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Keep every distinct row that the message sheet ever had, from the export that brought it to the one without."""
+    path = Warehouse.at(spark, output).path("message_snapshots")
+    return snapshot_exports(table(spark, folder, MESSAGES.source), MESSAGES, path)
+
+
 def export_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The message ids that the newest export added, removed or changed."""
     older, newer = map(nullify_empty_text, last_two_exports(spark, folder, MESSAGES.source))

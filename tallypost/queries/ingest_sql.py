@@ -52,3 +52,15 @@ EXPORT_CHANGES = f"""
     FROM (SELECT id, (SELECT count(*) FROM older WHERE older.id = differing.id) AS old_rows,
                  (SELECT count(*) FROM newer WHERE newer.id = differing.id) AS new_rows
           FROM differing)"""
+
+_MESSAGE_CELLS = ", ".join(MESSAGES.columns)
+
+EXPORT_SNAPSHOTS = f"""
+    WITH days AS (
+             SELECT export_date, row_number() OVER in_order AS position, lead(export_date) OVER in_order AS next_date
+             FROM (SELECT DISTINCT export_date FROM message_sheet) WINDOW in_order AS (ORDER BY export_date)),
+         runs AS (
+             SELECT *, position - row_number() OVER (PARTITION BY {_MESSAGE_CELLS} ORDER BY position) AS run
+             FROM (SELECT DISTINCT * FROM {tidy(MESSAGES)}) JOIN days USING (export_date))
+    SELECT {_MESSAGE_CELLS}, min(export_date) AS valid_from, last(next_date ORDER BY position) AS valid_to
+    FROM runs GROUP BY {_MESSAGE_CELLS}, run"""

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypost.operators.periods import active_per_day
-from tallypost.plans import audience, conversations, delivery, places
+from tallypost.plans import audience, contacts, conversations, delivery, places
 from tallypost.queries.common import PERIOD_END, PERIOD_START, history_with, latest_with, loaded_tables, table
 
 
@@ -79,6 +79,17 @@ def conversation_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return conversations.conversation_sessions(table(spark, folder, "messages"))
 
 
+def unreachable_contacts(spark: SparkSession, folder: str, min_failures: int = 3) -> DataFrame:
+    """The contacts whose last few messages all failed, so that they can be taken off the sending lists."""
+    return contacts.unreachable_contacts(history_with(spark, folder, *contacts.CONTACT_FIELDS), min_failures)
+
+
+def subscription_coverage_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each week's templates went to subscribers and to others, and how often each kind was read."""
+    history = history_with(spark, folder, *contacts.CONTACT_FIELDS)
+    return contacts.subscription_coverage(history, table(spark, folder, "subscriptions"))
+
+
 def campaign_link_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which link campaigns are followed, and from which types of message."""
     return conversations.campaign_links(table(spark, folder, "link_visits"), table(spark, folder, "messages"))
@@ -92,3 +103,8 @@ def haversine_between_shares(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_postal_area(spark: SparkSession, folder: str) -> DataFrame:
     """For each map pin, the postal area whose centre is nearest."""
     return places.nearest_postal_area(table(spark, folder, "location_shares"), table(spark, folder, "postal_areas"))
+
+
+def postal_area_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """How many map pins, and from how many contacts, lie within the borders of each postal area."""
+    return places.postal_area_reach(table(spark, folder, "location_shares"), table(spark, folder, "postal_areas"))

@@ -136,3 +136,40 @@ NEAREST_POSTAL_AREA = f"""
              FROM (FROM location_shares WHERE {_ON_GLOBE}), centres
              QUALIFY row_number() OVER (PARTITION BY share_id ORDER BY distance_km, pincode) = 1)
     SELECT share_id, pincode, distance_km FROM location_shares LEFT JOIN nearest USING (share_id)"""
+
+_ADDRESSED = f"""(
+    SELECT *, masked_addressees AS contact, delivered_at IS NOT NULL OR read_at IS NOT NULL AS arrived
+    FROM {history()}
+    WHERE direction = 'outbound' AND message_created_at IS NOT NULL AND trim(masked_addressees, ' ') <> '')"""
+
+UNREACHABLE_CONTACTS = f"""
+    SELECT contact, last_reached_at, min(message_created_at) AS failing_since, count(*) AS failures
+    FROM (SELECT *, max(message_created_at) FILTER (arrived) OVER (PARTITION BY contact) AS last_reached_at
+          FROM {_ADDRESSED})
+    WHERE failed_at IS NOT NULL AND NOT arrived AND coalesce(message_created_at > last_reached_at, true)
+    GROUP BY contact, last_reached_at HAVING failures >= 3"""
+
+SUBSCRIPTION_COVERAGE_WEEKLY = f"""
+    SELECT week, subscribed, count(*) AS message_count, count(read_at) AS read_count,
+           read_count / message_count AS read_fraction
+    FROM (SELECT read_at, date_trunc('week', message_created_at)::DATE AS week, EXISTS (
+              FROM subscriptions WHERE masked_contact = contact AND valid_from <= message_created_at::DATE
+                                   AND coalesce(valid_to > message_created_at::DATE, true)) AS subscribed
+          FROM {_ADDRESSED} WHERE message_type = 'template')
+    GROUP BY week, subscribed"""
+
+POSTAL_AREA_REACH = f"""
+    WITH areas AS MATERIALIZED (
+             SELECT row_number() OVER () AS area, pincode, geometry.coordinates AS rings FROM postal_areas
+             WHERE list_bool_and([coalesce(abs(p[1]) <= 180 AND abs(p[2]) <= 90, false) FOR p IN flatten(rings)])),
+         edges AS (
+             SELECT area, pincode, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b
+             FROM (SELECT *, unnest(rings) AS ring FROM areas)),
+         inside AS (
+             SELECT pincode, share_id, masked_contact
+             FROM (FROM location_shares WHERE {_ON_GLOBE})
+             JOIN edges ON latitude >= least(a[2], b[2]) AND latitude < greatest(a[2], b[2])
+             WHERE longitude < a[1] + (b[1] - a[1]) * (latitude - a[2]) / (b[2] - a[2])
+             GROUP BY area, pincode, share_id, masked_contact HAVING count(*) % 2 = 1)
+    SELECT pincode, count(DISTINCT share_id) AS pins, count(DISTINCT masked_contact) AS contacts
+    FROM postal_areas LEFT JOIN inside USING (pincode) GROUP BY pincode"""

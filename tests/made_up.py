@@ -167,6 +167,9 @@ def odd_rows(seed: int = 0) -> dict[str, list[Row]]:
     }
     broadcast = {"masked_from_addr": "n1", "masked_addressees": "c1", "content": "hello", "direction": "outbound"}
     messages = draw(300, message_choices, broadcast, {"id": 7, "uuid": uuid_of(7)})
+    answer = {"direction": "inbound", "masked_from_addr": "c1", "masked_addressees": "n1"}
+    wishes = enumerate(zip(days[1:], ["STOP", "Start", " stop "]), start=200)
+    messages += [message(number, day, content=word, **answer) for number, (day, word) in wishes]
     receipt_choices = {
         **storage,
         "status": statuses,

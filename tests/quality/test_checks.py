@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallypost.quality import groups, rows, sequences, tables
+from tallypost.quality import drift, groups, rows, sequences, tables
 from tests.comparing import rows_of
 from tests.made_up import at
 
@@ -160,3 +160,11 @@ def test_equality_may_look_at_some_columns_only(frame):
 
 def test_column_sets_ignore_case_and_order(frame):
     assert rows_of(tables.column_set(frame(GROUPED, []), ["Value", "size"])) == [("SIZE", "missing"), ("TEAM", "extra")]
+
+
+def test_drift_compares_shares_with_the_period_just_before(frame):
+    days = {0: "aab", 1: "aaaabb", 2: ["a", "b", None, None, None, None], 4: "zz"}
+    table = frame("at timestamp, label string", [(at(days=day), label) for day in days for label in days[day]])
+    drifted = drift.distribution_drift(table, "label", "at", 0.1, "day")
+    assert rows_of(drifted) == [(at(days=1.5), 6, 6, pytest.approx(2 / 3), None)]
+    assert drift.distribution_drift(table, "label", "at", 0.1, "day", min_rows=7).isEmpty()
