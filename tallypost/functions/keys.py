@@ -34,7 +34,8 @@ def digest(text: ColumnLike) -> Column:
 
 def row_digest(columns: Sequence[Column]) -> Column:
     """:func:`digest` of several text columns, which tells null from empty and respects field borders."""
-    return digest(F.to_json(F.array(*columns)))
+    lengths = [F.coalesce(F.octet_length(column), F.lit(-1)) for column in columns]
+    return digest(F.concat_ws(":", *lengths, *columns))
 
 
 def sort_key(columns: Sequence[ColumnLike]) -> Column:

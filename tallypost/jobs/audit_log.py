@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypost.functions.times import as_utc, instant
-from tallypost.operators.spans import covering_spans
+from tallypost.operators.spans import cover_ids
 from tallypost.plans.audit import AUDITED_FIELDS, audit_entries
 from tallypost.plans.duplicates import DUPLICATE_GAP
 from tallypost.plans.history import message_history
@@ -62,10 +62,10 @@ def _stored_since(rows: DataFrame, moment: datetime) -> DataFrame:
 
 
 def _touched_since(messages: DataFrame, statuses: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
-    """All rows, old and new, of the messages that have a new version or receipt, and of their neighbours.
+    """All rows, old and new, of the messages that have a new version or receipt, and perhaps of some others.
 
-    A neighbour that has not changed only yields entries that are logged already.
+    A message that has not changed only yields entries that are logged already.
     """
     new_versions, new_receipts = (_stored_since(rows, moment) for rows in (messages, statuses))
-    touched = covering_spans(new_versions.select("id").union(new_receipts.select("message_id")), "id")
-    return messages.where(touched.contain("id") | F.col("id").isNull()), statuses.where(touched.contain("message_id"))
+    touched = cover_ids(new_versions.select("id").union(new_receipts.select("message_id")), "id")
+    return touched.narrow(messages, "id"), touched.narrow(statuses, "message_id")

@@ -33,7 +33,7 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
         """The warehouse in ``root`` or, without one, a new and empty one in the shared work folder."""
-        return cls(spark, root.rstrip("/") if root else new_work_folder(spark, "warehouse"))
+        return cls(spark, Files(spark, root).absolute(root) if root else new_work_folder(spark, "warehouse"))
 
     @property
     def landing(self) -> LandingZone:

@@ -7,7 +7,8 @@ before it, or the value next to its edge) is one small row, which is broadcast.
 ``keys`` are column names, in which nulls match each other. ``order`` lists columns, all ascending
 with nulls last; it should leave ties only between interchangeable rows. The input is read more than
 once, so it must be deterministic, and building the plan runs a job to look for large groups. If the
-input is costly, pass as ``upstream`` a scan that has every key at least as often, to look there.
+input is costly, pass a cheap scan as ``upstream``, with columns that form groups at least as large.
+The search then starts there, and only if it finds something is the input computed, once, and pinned.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def in_order(
     hot = HotKeys()
     if upstream is None:
         hot = find_hot_keys(df, keys)
-    elif find_hot_keys(upstream, keys):
+    elif find_hot_keys(upstream, upstream.columns):
         df = pin(df)
         hot = find_hot_keys(df, keys)
     if hot:

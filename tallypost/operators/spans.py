@@ -1,45 +1,65 @@
-"""A few ranges that cover a set of ids, as a filter that lets a scan skip the rest of a table."""
+"""Narrowing a large table down to a set of ids before it is shuffled."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypost.functions.arguments import ColumnLike, any_of, as_column, named
+from tallypost.functions.arguments import any_of, named
 from tallypost.operators.lookups import TooManyRows, fetch
 
 MAX_SPANS = 32
+MAX_BROADCAST_IDS = 4_000_000
 # Ids are first gathered into blocks of 2**24 neighbours.
 _BLOCK_BITS = 24
+_MAX_BLOCKS = 100_000
+
+Span = tuple[int, int]
 _EVERY_ID = (-(1 << 63), (1 << 63) - 1)
 
 
 @dataclass(frozen=True)
-class Spans:
-    """Ranges of ids, each with both its bounds."""
+class IdCover:
+    """A few ``spans`` that hold a set of ids, and the ``ids`` themselves if they are few enough to broadcast."""
 
-    bounds: tuple[tuple[int, int], ...]
+    spans: list[Span]
+    has_null: bool
+    ids: DataFrame | None = None
 
-    def contain(self, column: ColumnLike) -> Column:
-        return any_of(as_column(column).between(low, high) for low, high in self.bounds)
+    def narrow(self, df: DataFrame, column: str) -> DataFrame:
+        """All rows of the covered ids, and perhaps all rows of some others. This needs no shuffle."""
+        key = named(column)
+        in_spans = any_of(key.between(low, high) for low, high in self.spans)
+        rows = df.where(in_spans | key.isNull() if self.has_null else in_spans)
+        if self.ids is None:
+            return rows
+        covered = self.ids.select(F.coalesce("id", F.lit(0)).alias("_covered"))
+        return rows.join(F.broadcast(covered), F.coalesce(key, F.lit(0)) == F.col("_covered"), "left_semi")
 
 
-def covering_spans(df: DataFrame, column: str) -> Spans:
-    """At most :data:`MAX_SPANS` ranges that hold every non-null id of ``column``, and some others.
+def cover_ids(df: DataFrame, column: str) -> IdCover:
+    """The cover of a column's integer ids, among which null counts as one.
 
-    Ids rise over time, so recent ones lie in few files. A stray old id costs only a range of its own.
+    Ids rise over time, so recent ones lie in few files, and the spans let a scan skip the others.
     """
-    ids = named(column)
-    blocks = df.where(ids.isNotNull()).groupBy(F.shiftright(ids, _BLOCK_BITS)).agg(F.min(ids), F.max(ids))
+    ids = df.select(named(column).alias("id"))
+    per_block = ids.groupBy(F.shiftright("id", _BLOCK_BITS))
     try:
-        spans = sorted((low, high) for _, low, high in fetch(blocks))
+        blocks = fetch(per_block.agg(F.min("id"), F.max("id"), F.count("*")), _MAX_BLOCKS)
     except TooManyRows:
-        return Spans((_EVERY_ID,))
-    if not spans:
-        return Spans(())
+        return IdCover([_EVERY_ID], has_null=True)
+    spans = sorted((low, high) for block, low, high, _ in blocks if block is not None)
+    are_few = sum(rows for *_, rows in blocks) <= MAX_BROADCAST_IDS
+    return IdCover(_joined_up(spans), len(spans) < len(blocks), ids if are_few else None)
+
+
+def _joined_up(spans: list[Span]) -> list[Span]:
+    """Close all but the widest gaps between sorted spans, until at most :data:`MAX_SPANS` are left."""
+    if len(spans) <= MAX_SPANS:
+        return spans
     gaps = [(before[1], after[0]) for before, after in zip(spans, spans[1:])]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SPANS - 1])
     edges = [spans[0][0], *(edge for gap in widest for edge in gap), spans[-1][1]]
-    return Spans(tuple(zip(edges[::2], edges[1::2])))
+    return list(zip(edges[::2], edges[1::2]))

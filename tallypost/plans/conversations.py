@@ -35,7 +35,7 @@ def reply_latency(messages: DataFrame, max_wait: timedelta = CONVERSATION_GAP) -
     can_be_answered = ~is_inbound & F.col("contact").isNotNull() & F.col("service").isNotNull()
     # At one instant inbound messages come first, because a reply is strictly later.
     order = ["at", ~is_inbound, "id"]
-    in_pairs = in_order(turns, _PAIR, order, upstream=_turns(as_message_fields(messages)))
+    in_pairs = in_order(turns, _PAIR, order, upstream=_parties(messages))
     wait = micros_between("prompt.at", "at")
     in_time = wait <= in_micros(max_wait)
     return (
@@ -72,7 +72,7 @@ def sendings_after_opt_out(messages: DataFrame) -> DataFrame:
     latest = latest_messages(messages, [*_FIELDS, "message_type", "content"])
     turns = _turns(latest, wants_out, F.col("message_type")).dropna(subset=[*_PAIR, "id"]).where(matters)
     # At one instant templates come first, because they cannot have known of the wish.
-    in_pairs = in_order(turns, _PAIR, ["at", is_inbound, "id"], upstream=_turns(as_message_fields(messages)))
+    in_pairs = in_order(turns, _PAIR, ["at", is_inbound, "id"], upstream=_parties(messages))
     return (
         in_pairs.with_last_seen("wish", F.when(is_inbound, F.struct("wants_out", "id", "at")))
         .where(~is_inbound & F.col("wish.wants_out"))
@@ -103,6 +103,11 @@ def campaign_links(link_visits: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def _parties(messages: DataFrame) -> DataFrame:
+    """The two parties of every version of every message, which takes only a scan."""
+    return _turns(as_message_fields(messages)).select(*_PAIR)
+
+
 def _turns(history: DataFrame, *details: Column) -> DataFrame:
     """Dated messages by their two parties instead of by sender and addressee. An empty address is null."""
     is_inbound = F.col("direction") == "inbound"

@@ -14,8 +14,8 @@ from tallypost.operators.distribution import histogram, lower_median
 from tallypost.operators.lookups import single_value
 from tallypost.operators.ordered import in_order
 from tallypost.operators.reshape import unpivot
-from tallypost.operators.spans import covering_spans
-from tallypost.plans.history import TIMED_STATUSES, message_history, receipt_times
+from tallypost.operators.spans import cover_ids
+from tallypost.plans.history import TIMED_STATUSES, latest_versions, message_history, receipt_times
 from tallypost.scratch import pin
 
 # The words in front of the percentage in the read report.
@@ -65,16 +65,23 @@ def recent_history(messages: DataFrame, statuses: DataFrame, span: timedelta, fi
     A version without a time is a message's latest, so such a message is neither the newest nor recent.
     """
     stored = F.col("inserted_at")
-    dated = messages.groupBy("id").agg(F.when(F.count(stored) == F.count("*"), F.max(stored)).alias("inserted_at"))
-    newest = single_value(dated.agg(F.unix_micros(F.max(stored)))) or 0
-    cutoff = F.timestamp_micros(F.lit(newest - in_micros(span)))
-    recent_ids = covering_spans(messages.where(stored >= cutoff), "id")
-    history = message_history(
-        messages.where((stored >= cutoff) | stored.isNull()),
-        statuses.where(recent_ids.contain("message_id")),
-        [*fields, "message_created_at"],
-    )
-    return history.where(F.col("message_created_at") >= cutoff)
+
+    def last_time(rows: DataFrame) -> int | None:
+        return single_value(rows.agg(F.unix_micros(F.max(stored))))
+
+    def cutoff(newest: int | None) -> Column:
+        return F.timestamp_micros(F.lit(newest).cast("long") - in_micros(span))
+
+    def versions_near(newest: int | None) -> DataFrame:
+        return messages.where((stored >= cutoff(newest)) | stored.isNull())
+
+    # The newest message is all but always close to the newest row, so the rest is searched only if not.
+    newest = last_time(latest_versions(versions_near(last_time(messages)), ["inserted_at"]))
+    if newest is None:
+        newest = last_time(latest_versions(messages, ["inserted_at"]))
+    receipts = cover_ids(messages.where(stored >= cutoff(newest)), "id").narrow(statuses, "message_id")
+    history = message_history(versions_near(newest), receipts, [*fields, "message_created_at"])
+    return history.where(F.col("message_created_at") >= cutoff(newest))
 
 
 def outbound_status_counts(history: DataFrame) -> DataFrame:

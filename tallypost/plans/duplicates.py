@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypost.functions.keys import row_digest, sort_key
+from tallypost.functions.numbers import floor_divide
 from tallypost.functions.text import empty_to_null
 from tallypost.functions.times import in_micros, micros_between, seconds_text
 from tallypost.operators.components import link_clusters
@@ -18,6 +19,8 @@ from tallypost.operators.sessions import Measure, sessionize
 IDENTITY = ("masked_from_addr", "content", "direction")
 DUPLICATE_GAP = timedelta(seconds=10)
 
+_SLOT = timedelta(minutes=10)
+
 
 def sightings(messages: DataFrame) -> DataFrame:
     """The little that the duplicate check needs of a row: a digest stands in for sender and body."""
@@ -25,9 +28,15 @@ def sightings(messages: DataFrame) -> DataFrame:
     return _comparable(messages).select(fingerprint, "inserted_at", "id", "uuid")
 
 
-def repeated_sightings(seen: DataFrame) -> DataFrame:
-    """The :func:`sightings` that follow an identical one too closely, with the gap between them."""
-    paired = in_order(seen, ["fingerprint"], ["inserted_at", "id", "uuid"]).with_previous("previous_at", "inserted_at")
+def repeated_sightings(seen: DataFrame, upstream: DataFrame | None = None) -> DataFrame:
+    """The :func:`sightings` that follow an identical one too closely, with the gap between them.
+
+    Rows are ordered within short time slots, which splits up a body that is sent for months. A row
+    at the very end of its slot is shown to the next one too. ``upstream`` is as in :func:`in_order`.
+    """
+    slotted = seen.withColumn("slot", F.explode(F.sequence(_slot(), _slot(DUPLICATE_GAP))))
+    groups = in_order(slotted, ["fingerprint", "slot"], ["inserted_at", "id", "uuid"], upstream)
+    paired = groups.with_previous("previous_at", "inserted_at").where(F.col("slot") == _slot())
     return paired.select(
         F.col("id").alias("message_id"),
         F.col("uuid").alias("related_uuid"),
@@ -39,7 +48,8 @@ def repeated_sightings(seen: DataFrame) -> DataFrame:
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Each row stored within ten seconds after an identical one. Versions and repeats count too."""
     details = F.concat(F.lit("Identical message found within "), seconds_text("gap_micros"), F.lit(" seconds"))
-    return repeated_sightings(sightings(messages)).withColumn("issue_details", details)
+    senders = messages.where(F.col("inserted_at").isNotNull()).select("masked_from_addr", _slot().alias("slot"))
+    return repeated_sightings(sightings(messages), upstream=senders).withColumn("issue_details", details)
 
 
 def duplicate_bursts(messages: DataFrame) -> DataFrame:
@@ -61,3 +71,7 @@ def identity_clusters(messages: DataFrame) -> DataFrame:
 
 def _comparable(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("content").isNotNull() & F.col("inserted_at").isNotNull())
+
+
+def _slot(ahead: timedelta = timedelta()) -> Column:
+    return floor_divide(F.unix_micros("inserted_at") + in_micros(ahead), in_micros(_SLOT))

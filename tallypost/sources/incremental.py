@@ -25,6 +25,8 @@ DEFAULT_IDS_PER_RANGE = 1 << 22
 MAX_PARTITIONS = 4_096
 # A partition that appends have left in this many pieces is written as one again.
 MAX_PIECES = 32
+# Rows for so few partitions are written by the tasks that hold them, without another shuffle.
+FEW_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ class IncrementalTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows. No stored row is rewritten, except to join up a partition that is in many pieces."""
         scattered = [label for label in self.stored.partitions if self.stored.pieces(label) >= MAX_PIECES]
-        self._rewrite(scattered, rows.unionByName(self.read(scattered)) if scattered else rows, batch_id)
+        self._rewrite(scattered, rows.unionByName(self.read(scattered)) if scattered else rows, batch_id, cluster=True)
 
     def add_distinct(self, rows: DataFrame, batch_id: int) -> None:
         """Add the distinct rows that the table does not hold yet. Null equals null."""
@@ -106,7 +108,9 @@ class IncrementalTable:
         if self.has_applied(batch_id):
             return
         touched = self._touched_by(batch)
-        self._rewrite(touched, combine(self.read(touched).unionByName(batch) if touched else batch), batch_id)
+        if self.stored.exists:
+            batch = self.read(touched).unionByName(batch)
+        self._rewrite(touched, combine(batch), batch_id)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Delete the stored rows whose layout column has a value of the batch, then insert the batch.
@@ -115,8 +119,8 @@ class IncrementalTable:
         """
         if self.has_applied(batch_id):
             return
-        key = self.layout.column
-        if touched := self._touched_by(batch):
+        key, touched = self.layout.column, self._touched_by(batch)
+        if self.stored.exists:
             kept = join_lookup(self.read(touched), batch.select(named(key)).distinct(), [key], "left_anti")
             batch = kept.unionByName(batch)
         self._rewrite(touched, batch, batch_id)
@@ -129,17 +133,15 @@ class IncrementalTable:
         changed = base.last_changed_partitions
         self._rewrite(changed, derive(base.read(changed)), base.last_batch)
 
-    def _rewrite(self, partitions: Sequence[str], rows: DataFrame, batch_id: int) -> None:
-        """Empty the given partitions and add ``rows``."""
+    def _rewrite(self, partitions: Sequence[str], rows: DataFrame, batch_id: int, cluster: bool = False) -> None:
+        """Empty the given partitions and add ``rows``. Set ``cluster`` if those may belong in others too."""
         if self.has_applied(batch_id):
             return
-        staged = self.stored.stage(rows, self.layout.partition(), cluster=True)
+        staged = self.stored.stage(rows, self.layout.partition(), cluster or len(partitions) > FEW_PARTITIONS)
         changed = sorted({*partitions, *staged.folders})
         self.stored.publish(staged, partitions, {"layout": repr(self.layout), "batch": batch_id, "changed": changed})
 
     def _touched_by(self, rows: DataFrame) -> list[str]:
-        """The stored partitions in which ``rows`` belong."""
-        if not self.stored.exists:
-            return []
+        """The partitions in which ``rows`` belong."""
         labels = fetch(rows.select(partition_label(self.layout.partition())).distinct(), MAX_PARTITIONS + 1)
-        return sorted({row[0] for row in labels} & set(self.stored.partitions))
+        return sorted(row[0] for row in labels)

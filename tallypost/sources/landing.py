@@ -25,6 +25,7 @@ from tallypost.sources.schemas import EXPORT_DATE, Sheet
 from tallypost.sources.sheets import MALFORMED, export_dates, tidy_cells
 
 REVISION = "revision"
+ROWS_PER_FILE = 100_000
 
 _COMPLETE = "_SUCCESS"
 _READ_OPTIONS = {**TSV_DIALECT, **READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
@@ -69,7 +70,8 @@ class LandingZone:
             return []
         incoming = f"{self.path}/_incoming/{uuid.uuid4().hex}"
         rows = tidy_cells(exports.where(F.col(EXPORT_DATE).isin(*days)).select(EXPORT_DATE, *sheet.columns), sheet)
-        rows.write.options(**TSV_DIALECT, extension="tsv").partitionBy(EXPORT_DATE).csv(incoming)
+        writer = rows.write.options(**TSV_DIALECT, extension="tsv", maxRecordsPerFile=ROWS_PER_FILE)
+        writer.partitionBy(EXPORT_DATE).csv(incoming)
         return [self._publish(sheet, day, f"{incoming}/{EXPORT_DATE}={day}") for day in days]
 
     def exports(self, sheet: Sheet) -> list[Export]:

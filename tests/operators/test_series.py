@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallypost.operators.lookups import TooManyRows, column_values, columns_as_dict, single_value, top_values
 from tallypost.operators.series import date_spine, generate_series, intervals_between
-from tallypost.operators.spans import MAX_SPANS, covering_spans
 from tests.comparing import rows_of
 from tests.made_up import at
 
@@ -54,11 +53,3 @@ def test_a_fetched_result_is_whole_or_an_error(letters):
     assert columns_as_dict(letters.where("position > 4"), 2) == {"position": (5, 6), "letter": ("a", "c")}
     with pytest.raises(TooManyRows):
         columns_as_dict(letters, max_rows=6)
-
-
-def test_few_spans_cover_all_ids_and_leave_the_widest_gap_out(frame):
-    ids = [-(2**63), *(number << 30 for number in range(100)), 2**62]
-    spans = covering_spans(frame("id long", [(number,) for number in [None, *ids]]), "id").bounds
-    assert len(spans) == MAX_SPANS
-    assert all(any(low <= number <= high for low, high in spans) for number in ids)
-    assert not any(low <= 2**61 <= high for low, high in spans)
