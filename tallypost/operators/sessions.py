@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tallypost.functions.arguments import named
 from tallypost.functions.numbers import floor_divide
-from tallypost.functions.times import in_micros, micros_between
+from tallypost.functions.times import DAY, in_micros, micros_between, part_number
+
+# With gaps shorter than an hour, a key can have too many slots for one task. It is then taken day by day.
+_SHORT_GAP = timedelta(hours=1)
 
 
 class Measure(NamedTuple):
@@ -22,16 +25,37 @@ class Measure(NamedTuple):
 
 
 def sessionize(
-    df: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta, measures: Mapping[str, Measure]
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    max_gap: timedelta,
+    measures: Mapping[str, Measure],
+    having: str = "true",
 ) -> DataFrame:
     """One row per run in which no gap exceeds ``max_gap``: keys, ``first_at``, ``last_at`` and measures.
 
-    Rows without a time are ignored. Rows in one time slot the width of the gap always share a
-    session, so they are aggregated before any shuffle. What remains of a key is one row per slot,
-    which the calendar bounds however much traffic the key has.
+    Rows without a time are ignored, and only the runs that meet the SQL ``having`` are returned.
+    Rows in one time slot the width of the gap always share a session, so they are aggregated before
+    any shuffle. What remains of a key is one row per slot, however much traffic it has.
     """
     gap = in_micros(max_gap)
     key_columns = [named(key) for key in keys]
+
+    def joined_up(stretches: DataFrame, *within: str) -> DataFrame:
+        in_time_order = Window.partitionBy(*key_columns, *within).orderBy("first_at")
+        after_pause = micros_between(F.lag("last_at").over(in_time_order), "first_at") > gap
+        return (
+            stretches.withColumn("_after_pause", after_pause)
+            .withColumn("_session", F.count_if("_after_pause").over(in_time_order))
+            .groupBy(*key_columns, *within, "_session")
+            .agg(
+                F.min("first_at").alias("first_at"),
+                F.max("last_at").alias("last_at"),
+                *(measure.combine(name).alias(name) for name, measure in measures.items()),
+            )
+            .drop(*within, "_session")
+        )
+
     slots = (
         df.where(named(time).isNotNull())
         .groupBy(*key_columns, floor_divide(F.unix_micros(named(time)), gap + 1).alias("_slot"))
@@ -41,16 +65,13 @@ def sessionize(
             *(measure.over_rows.alias(name) for name, measure in measures.items()),
         )
     )
-    in_time_order = Window.partitionBy(*key_columns).orderBy("_slot")
-    after_pause = micros_between(F.lag("last_at").over(in_time_order), "first_at") > gap
-    return (
-        slots.withColumn("_after_pause", after_pause)
-        .withColumn("_session", F.count_if("_after_pause").over(in_time_order))
-        .groupBy(*key_columns, "_session")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            *(measure.combine(name).alias(name) for name, measure in measures.items()),
-        )
-        .drop("_session")
-    )
+    if max_gap >= _SHORT_GAP:
+        return joined_up(slots).where(having)
+
+    daily = joined_up(slots.withColumn("_day", part_number("day", "first_at")), "_day")
+    # Only runs near midnight can go on in another day, whose last slot may itself reach a gap into this one.
+    reach_back, reach_ahead = F.unix_micros("first_at") - 2 * gap, F.unix_micros("last_at") + gap
+    is_complete = floor_divide(reach_back, DAY) == floor_divide(reach_ahead, DAY)
+    undecided_or_wanted = daily.where(~is_complete | F.expr(having))
+    apart = undecided_or_wanted.withColumn("_apart", F.when(is_complete, F.col("first_at")))
+    return joined_up(apart, "_apart").where(having)

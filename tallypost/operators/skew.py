@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tallypost.functions.arguments import all_of, named
 
@@ -105,12 +106,24 @@ def join_lookup(
         lookup_key = [F.col(other).try_cast(rows.schema[key].dataType) for key, other in lookup_names.items()]
         copies = F.when(hot.contain(lookup_key), salts).otherwise(1)
         lookup = lookup.withColumn(_LOOKUP_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
-        # Unlike a random number, the input partition is the same when a lost task runs again.
-        salt = F.when(hot.contain([named(key) for key in keys]), F.spark_partition_id() % salts).otherwise(0)
-        rows = rows.withColumn(_SALT, salt)
+        rows = _dealt_out(rows, hot.contain([named(key) for key in keys]), salts)
         matches.append(F.col(_SALT) == F.col(_LOOKUP_SALT))
     return rows.join(lookup, all_of(matches), how).drop(*lookup_names.values(), _SALT, _LOOKUP_SALT)
 
 
+def _dealt_out(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
+    """Give each task's hot rows the salts in turn, which spreads even exact copies. Other rows get 0.
+
+    The rows are sorted first, so that a lost task deals the same hands when it runs again.
+    """
+    sortable = [
+        named(field.name) if isinstance(field.dataType, AtomicType) else named(field.name).cast("string")
+        for field in rows.schema
+    ]
+    turn = (F.monotonically_increasing_id() + F.spark_partition_id()) % salts
+    in_order = rows.sortWithinPartitions(is_hot, *(F.when(is_hot, column) for column in sortable))
+    return in_order.withColumn(_SALT, F.when(is_hot, turn).otherwise(0).cast("int"))
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

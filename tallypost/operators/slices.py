@@ -31,24 +31,22 @@ _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_PLACE, _COPY = "_place", "_copy"
+_PLACE = "_place"
 
 
 def with_slice(df: DataFrame, order: Sequence[Column], among: Column, rows: int) -> DataFrame:
     """Add a number ``_slice`` that never falls along ``order`` (ascending, nulls last).
 
     Only the about ``rows`` rows that meet ``among`` are cut; all others are in slice 0. If very many
-    rows tie on the whole order, they are first told apart by a number, which has to be pinned.
+    rows tie on the whole order, they are dealt out over several slices, and the outcome is pinned.
     """
     for depth in sorted({min(_LEADING_COLUMNS, len(order)), len(order)}):
         placed = df.withColumn(_PLACE, F.when(among, sort_key(order[:depth])))
         cuts = _sample_cuts(placed, rows)
         repeats = max(Counter(cuts).values(), default=1) - 1
         if repeats * rows / (len(cuts) + 1) < min_hot_rows(df.sparkSession):
-            return _search(placed, cuts)
-    numbered = pin(df.withColumn(_COPY, F.monotonically_increasing_id()))
-    placed = numbered.withColumn(_PLACE, F.when(among, sort_key([*order, _COPY]))).drop(_COPY)
-    return _search(placed, _sample_cuts(placed, rows))
+            return _search(placed, cuts).drop(_PLACE)
+    return pin(_with_ties_dealt_out(_search(placed, cuts), cuts).drop(_PLACE))
 
 
 def _sample_cuts(placed: DataFrame, rows: int) -> list[str]:
@@ -69,13 +67,24 @@ def _sample_cuts(placed: DataFrame, rows: int) -> list[str]:
 
 
 def _search(placed: DataFrame, cuts: Sequence[str]) -> DataFrame:
-    """A binary search, one projection per step, each of which adds a bit to the slice number."""
-    cuts_type = ArrayType(placed.schema[_PLACE].dataType)
+    """Count the cuts below each row by a binary search, in which each projection adds a bit."""
     placed = placed.withColumn(SLICE, F.lit(0))
     step = (len(cuts) + 1) // 2
     while step:
-        middles = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cuts_type, _JSON_OPTIONS)
-        is_above = F.get(middles, SLICE) < F.col(_PLACE)
+        is_above = F.get(_as_constant(cuts[step - 1 :: 2 * step], placed), SLICE) < F.col(_PLACE)
         placed = placed.withColumn(SLICE, F.col(SLICE) * 2 + F.when(is_above, 1).otherwise(0))
         step //= 2
-    return placed.drop(_PLACE)
+    return placed
+
+
+def _with_ties_dealt_out(sliced: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """The slices between equal cuts are empty, so the rows that equal those cuts can take them in turn."""
+    repeats = Counter(cuts)
+    turns = F.from_json(F.lit(str([repeats[cut] for cut in cuts])), "array<int>")
+    is_tied = F.col(_PLACE) == F.get(_as_constant(cuts, sliced), SLICE)
+    turn = (F.monotonically_increasing_id() + F.spark_partition_id()) % F.get(turns, SLICE)
+    return sliced.withColumn(SLICE, F.col(SLICE) + F.when(is_tied, turn).otherwise(0).cast("int"))
+
+
+def _as_constant(cuts: Sequence[str], placed: DataFrame) -> Column:
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(placed.schema[_PLACE].dataType), _JSON_OPTIONS)

@@ -59,8 +59,8 @@ def duplicate_bursts(messages: DataFrame) -> DataFrame:
         "first_row": Measure(F.min(sort_key(["inserted_at", "id"])), F.min),
     }
     longest_gap = DUPLICATE_GAP - timedelta.resolution
-    runs = sessionize(_comparable(messages), IDENTITY, "inserted_at", longest_gap, measures)
-    return runs.where("row_count > 1").withColumn("keep_id", F.col("first_row.id")).drop("first_row")
+    runs = sessionize(_comparable(messages), IDENTITY, "inserted_at", longest_gap, measures, having="row_count > 1")
+    return runs.withColumn("keep_id", F.col("first_row.id")).drop("first_row")
 
 
 def identity_clusters(messages: DataFrame) -> DataFrame:

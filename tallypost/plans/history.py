@@ -74,7 +74,7 @@ def message_history(
 
 def history_updates(messages: DataFrame, statuses: DataFrame) -> DataFrame:
     """Message versions and receipts as one kind of row, keyed by ``id``. Works on streams too."""
-    versions = messages.select("id", sort_key(VERSION_ORDER).alias("version"))
+    versions = messages.select("id", F.lit(True).alias("has_message"), *VERSION_ORDER)
     receipts = statuses.where(F.col("message_id").isNotNull() & F.col("status").isin(*KNOWN_STATUSES)).select(
         F.col("message_id").alias("id"), *(fact.alias(name) for name, fact in _receipt_facts().items())
     )
@@ -84,15 +84,19 @@ def history_updates(messages: DataFrame, statuses: DataFrame) -> DataFrame:
 def fold_updates(updates: DataFrame) -> DataFrame:
     """One update per id that stands for all of its updates.
 
-    Every column is a maximum, so neither order, repeats nor folding in stages changes the result.
+    Every part of it is a maximum, so neither order, repeats nor folding in stages changes the result.
     """
-    return updates.groupBy("id").agg(*(F.max(name).alias(name) for name in updates.columns if name != "id"))
+    facts = list(_receipt_facts())
+    latest = F.max(F.when(F.col("has_message"), sort_key(VERSION_ORDER)))
+    folded = updates.groupBy("id").agg(latest.alias("latest"), *(F.max(name).alias(name) for name in facts))
+    has_message = F.col("latest").isNotNull().alias("has_message")
+    return folded.select("id", has_message, *(f"latest.{name}" for name in VERSION_ORDER), *facts)
 
 
 def history_of_folded(folded: DataFrame) -> DataFrame:
     """The history that folded updates amount to. Receipts that still wait for their message do not show."""
-    fields = {field: F.col(name if name == "id" else f"version.{name}") for field, name in MESSAGE_FIELDS.items()}
-    return _as_history(folded.where(F.col("version").isNotNull()).withColumns(fields), list(fields))
+    fields = {field: F.col(name) for field, name in MESSAGE_FIELDS.items()}
+    return _as_history(folded.where("has_message").withColumns(fields), list(fields))
 
 
 def _receipt_facts() -> dict[str, Column]:

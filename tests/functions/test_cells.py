@@ -2,10 +2,20 @@
 
 from datetime import UTC, datetime
 
+import pytest
+
 from tallypost.functions.cells import parse_boolean, parse_integer, parse_timestamp, parse_uuid
 from tests.made_up import uuid_of
 
 
+@pytest.fixture(params=["UTC", "America/St_Johns"])
+def any_session_zone(spark, request):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_integers_are_a_sign_and_digits_within_64_bits(evaluate):
     accepted = {"7": 7, " +007 ": 7, "-9223372036854775808": -(2**63)}
     refused = [None, " ", "6.0E+09", "7.0", "7L", "1 2", "7\n", "\t7", "٧", "9223372036854775808", "#REF!"]
@@ -24,6 +34,7 @@ def test_uuids_come_back_in_lower_case(evaluate):
     assert evaluate(parse_uuid("cell"), "cell string", cells) == [uuid, None, None, None, None]
 
 
+@pytest.mark.usefixtures("any_session_zone")
 def test_every_spelling_of_a_timestamp_gives_the_same_instant(evaluate):
     cells = [
         "2025-03-09 02:30:00",
@@ -35,6 +46,7 @@ def test_every_spelling_of_a_timestamp_gives_the_same_instant(evaluate):
     assert set(evaluate(parse_timestamp("cell"), "cell string", cells)) == {datetime(2025, 3, 9, 2, 30, tzinfo=UTC)}
 
 
+@pytest.mark.usefixtures("any_session_zone")
 def test_timestamps_that_a_plain_cast_might_accept_are_refused(evaluate):
     cells = [
         "2025",

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallypost.operators.skew import MIN_HOT_ROWS_SETTING, find_hot_keys, join_lookup
+from tallypost.scratch import pin
 from tests.comparing import assert_same_table
 
 ROWS = 30_000
@@ -46,11 +47,19 @@ def test_a_salted_join_equals_a_plain_one(rows, lookup, how, nulls_match):
     assert_same_table(join_lookup(rows, lookup, ["key"], how, nulls_match=nulls_match), plain)
 
 
-def test_a_hot_key_is_joined_by_several_tasks(rows, lookup):
-    tasks = join_lookup(rows, lookup, ["key"]).select("key", F.spark_partition_id()).distinct()
+def test_exact_copies_from_one_input_partition_are_joined_by_several_tasks(rows, lookup):
+    copies = rows.select("key", F.create_map(F.lit("unsortable"), "key")).coalesce(1)
+    tasks = join_lookup(copies, lookup, ["key"]).select("key", F.spark_partition_id()).distinct()
     assert sum(row.key == 7 for row in tasks.collect()) >= 4
 
 
+def test_a_task_that_gets_its_rows_in_another_order_sends_them_to_the_same_places(rows, lookup):
+    def destinations(order):
+        return join_lookup(pin(rows.sortWithinPartitions(order)), lookup, ["key"]).select("id", F.spark_partition_id())
+
+    assert_same_table(destinations(F.asc("id")), destinations(F.desc("id")))
+
+
 def test_joins_that_would_repeat_lookup_rows_are_refused(rows, lookup):
     with pytest.raises(ValueError, match="full"):
         join_lookup(rows, lookup, ["key"], "full")

@@ -46,9 +46,16 @@ def test_the_median_is_the_lower_middle_value(frame):
     assert dict(rows_of(medians)) == {key: statistics.median_low(values) for key, values in groups.items()}
 
 
-def test_sessions_equal_a_walk_through_the_sorted_times(frame):
-    chance, max_gap = random.Random(3), timedelta(seconds=10)
-    rows = [(chance.choice("aab"), at(chance.randrange(300) * 5 + chance.choice([0, 1e-6]))) for _ in range(400)]
+@pytest.mark.parametrize("least_rows", [1, 2])
+@pytest.mark.parametrize("max_gap", [timedelta(seconds=10), timedelta(seconds=14), timedelta(hours=5)], ids=str)
+def test_sessions_around_midnight_equal_a_walk_through_the_sorted_times(frame, max_gap, least_rows):
+    chance = random.Random(3)
+
+    def moment_near_midnight(steps):
+        return at(chance.choice([0, 1e-6]), days=0.5) + chance.randrange(-steps, steps) * max_gap / 4
+
+    rows = [("hot", moment_near_midnight(300)) for _ in range(300)]
+    rows += [(str(chance.randrange(200)), moment_near_midnight(10)) for _ in range(600)]
     runs = defaultdict(list)
     for key, moment in sorted(rows):
         if not runs[key] or moment - runs[key][-1][-1] > max_gap:
@@ -56,8 +63,9 @@ def test_sessions_equal_a_walk_through_the_sorted_times(frame):
         runs[key][-1].append(moment)
 
     table = frame("key string, at timestamp", [*rows, ("a", None)])
-    sessions = sessionize(table, ["key"], "at", max_gap, {"rows": Measure(F.count("*"), F.sum)})
-    assert rows_of(sessions) == [(key, run[0], run[-1], len(run)) for key in runs for run in runs[key]]
+    sessions = sessionize(table, ["key"], "at", max_gap, {"size": Measure(F.count("*"), F.sum)}, f"size >= {least_rows}")
+    expected = [(key, run[0], run[-1], len(run)) for key in runs for run in runs[key] if len(run) >= least_rows]
+    assert rows_of(sessions) == expected
 
 
 def test_overlapping_periods_of_one_entity_count_once(frame):
