@@ -49,13 +49,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each pass every node joins the one around it with the least hash. The graph
     shrinks by a constant factor whatever its shape, so a chain takes logarithmically many passes,
-    and all passes together cost about as much as a few of the first.
+    and all passes together cost about as much as a few of the first. Each hash serves two passes,
+    which is enough to fold up a hub with any number of neighbours.
     """
     folder = new_work_folder(edges.sparkSession, "components")
     passes: list[tuple[DataFrame, HotKeys]] = []
     edges = pin_as_table(_in_both_directions(edges), f"{folder}/edges-0")
     while not edges.isEmpty():
-        leaders, hubs = _leaders(edges, seed=len(passes)), find_hot_keys(edges, ["node"])
+        leaders, hubs = _leaders(edges, seed=len(passes) // 2), find_hot_keys(edges, ["node"])
         passes.append((leaders, hubs))
         contracted = edges.where("node < neighbour")
         for end in ("node", "neighbour"):

@@ -11,7 +11,7 @@ from tallypost.functions.arguments import any_of, named
 from tallypost.operators.lookups import TooManyRows, fetch
 
 MAX_SPANS = 32
-MAX_BROADCAST_IDS = 4_000_000
+MAX_BROADCAST_IDS = 1_000_000
 # Ids are first gathered into blocks of 2**24 neighbours.
 _BLOCK_BITS = 24
 _MAX_BLOCKS = 100_000

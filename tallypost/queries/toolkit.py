@@ -37,10 +37,12 @@ def column_profile(spark: SparkSession, folder: str, source: str = "messages") -
     return profile_columns(table(spark, folder, source))
 
 
-def select_columns_except(spark: SparkSession, folder: str) -> DataFrame:
-    """The receipts without their own UUID and change time, under names that mark them as raw."""
+def select_columns_except(
+    spark: SparkSession, folder: str, excluded: Sequence[str] = ("UUID", "Updated_At", "no_such_column")
+) -> DataFrame:
+    """The receipts under names that mark them as raw, without those ``excluded`` columns that they have."""
     statuses = Sources.at(spark, folder).read("statuses", declared=False)
-    return statuses.select(*star(statuses, ["UUID", "Updated_At", "no_such_column"], prefix="src_", suffix="_raw"))
+    return statuses.select(*star(statuses, excluded, prefix="src_", suffix="_raw"))
 
 
 def empty_text_to_null(spark: SparkSession, folder: str) -> DataFrame:

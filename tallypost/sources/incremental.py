@@ -33,16 +33,15 @@ FEW_PARTITIONS = 4
 class IdRanges:
     """Partitions of neighbouring ids. Ids rise over time, so new rows fall into the last few.
 
-    Set ``width`` to about a day's ids. Ranges wrap around, which bounds the number of partitions,
-    and a key that is not a number is hashed.
+    Set ``width`` to about a day's ids. Ranges wrap around, which bounds the number of partitions.
+    Keys that are null or not numbers share one more.
     """
 
     column: str
     width: int = DEFAULT_IDS_PER_RANGE
 
     def partition(self) -> Column:
-        key = named(self.column)
-        return F.pmod(F.coalesce(floor_divide(key.try_cast("long"), self.width), F.xxhash64(key)), MAX_PARTITIONS)
+        return F.pmod(floor_divide(named(self.column).try_cast("long"), self.width), MAX_PARTITIONS)
 
 
 @dataclass(frozen=True)

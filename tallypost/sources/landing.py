@@ -29,8 +29,6 @@ ROWS_PER_FILE = 100_000
 
 _COMPLETE = "_SUCCESS"
 _READ_OPTIONS = {**TSV_DIALECT, **READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
-# The date and, for a folder, the revision in the path of a landed file.
-_FILE_PATTERN = r"_([0-9]{8})(?:\.tsv|/r([0-9]+)/[^/]+)$"
 
 
 class NoExport(LookupError):
@@ -129,9 +127,12 @@ def _landed_schema(sheet: Sheet) -> StructType:
 
 def _with_origin(cells: DataFrame, sheet: Sheet) -> DataFrame:
     """Add where each row was read from, and drop the blank rows that another tool may have left."""
-    day, revision = (F.regexp_extract("_metadata.file_path", _FILE_PATTERN, group) for group in (1, 2))
+    # Either "20250722.tsv" or "20250722/r0001/<file>". It is cut by position, since this runs for every row.
+    origin = F.substring_index("_metadata.file_path", f"/{sheet.table}_", -1)
+    year, month, day = (origin.substr(start, length).cast("int") for start, length in ((1, 4), (5, 2), (7, 2)))
+    revision = F.substring_index(F.substr(origin, F.lit(11)), "/", 1)
     return cells.select(
-        F.to_date(day, "yyyyMMdd").alias(EXPORT_DATE),
+        F.make_date(year, month, day).alias(EXPORT_DATE),
         F.coalesce(revision.try_cast("int"), F.lit(0)).alias(REVISION),
         *sheet.columns,
         MALFORMED,

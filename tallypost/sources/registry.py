@@ -7,18 +7,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallypost.sources.delimited import read_cells
 from tallypost.sources.files import Files
 from tallypost.sources.schemas import DECLARED_SCHEMAS
 from tallypost.sources.stored import MissingTable, StoredTable
 
 CATALOG_PREFIX = "table:"
 STORED_PREFIX = "stored:"
+CSV_PREFIX = "csv:"
 
 
 class Sources:
-    """Names mapped to locations: a Parquet path, ``table:<catalog name>`` or ``stored:<path>``.
+    """Names mapped to locations: a Parquet path, ``table:<catalog name>``, ``stored:<path>`` or ``csv:<path>``.
 
-    A name without an entry is looked for as ``<folder>/<name>.parquet``.
+    A name without an entry is looked for as ``<folder>/<name>.parquet``. CSV downloads of a sheet go
+    into subfolders such as ``export_date=2025-07-22``.
     """
 
     def __init__(
@@ -51,6 +54,8 @@ class Sources:
         location = self.location(name)
         if location.startswith(STORED_PREFIX):
             return StoredTable(self.spark, location.removeprefix(STORED_PREFIX)).read()
+        if location.startswith(CSV_PREFIX):
+            return read_cells(self.spark, location.removeprefix(CSV_PREFIX))
         if location.startswith(CATALOG_PREFIX):
             table = location.removeprefix(CATALOG_PREFIX)
             if self.spark.catalog.tableExists(table):
@@ -70,8 +75,8 @@ class Sources:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         if location.startswith(CATALOG_PREFIX):
             return reader.table(location.removeprefix(CATALOG_PREFIX))
-        if location.startswith(STORED_PREFIX):
-            raise ValueError(f"{name!r} is a stored table, whose files are replaced and so make no stream")
+        if location.startswith((STORED_PREFIX, CSV_PREFIX)):
+            raise ValueError(f"only Parquet files and catalog tables can be read as a stream, not {location}")
         parent, _, leaf = location.rstrip("/").rpartition("/")
         # As a pattern, the path may name a single file as well as a folder.
         return reader.schema(self.read(name).schema).parquet(f"{parent or '.'}/{{{leaf}}}")

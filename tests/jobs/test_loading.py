@@ -1,17 +1,19 @@
-"""Strict loads and the archive with its quarantine. The corrupted cells and lines are made up for the test."""
+"""Strict loads, the archive and snapshots. The corrupted cells and lines are made up for the test."""
 
 import pytest
 
 from tallypost.jobs.archive import ExportArchive
-from tallypost.jobs.loading import load_newest
+from tallypost.jobs.loading import land_export, load_newest
+from tallypost.jobs.snapshot import Snapshot
 from tallypost.jobs.warehouse import Warehouse
 from tallypost.sources.landing import NoExport
+from tallypost.sources.registry import Sources
 from tallypost.sources.schemas import STATUSES
 from tallypost.sources.sheets import MALFORMED
 from tests.comparing import rows_of
 from tests.made_up import EXPORT_DAYS, exported
 
-FIRST, SECOND, _ = EXPORT_DAYS
+FIRST, SECOND, THIRD = EXPORT_DAYS
 COLUMNS = list(STATUSES.columns)
 
 
@@ -30,6 +32,17 @@ def test_loading_needs_a_landed_export(spark, tmp_path):
         load_newest(Warehouse.at(spark, str(tmp_path)), STATUSES)
 
 
+def test_the_newest_csv_download_is_landed_and_loaded(spark, tmp_path):
+    for day, line in ((FIRST, "1,sent,,,,,,,"), (SECOND, '2,"a ""quote"",\nand a line",,,,,,,')):
+        download = tmp_path / "downloads" / f"export_date={day}" / "sheet.csv"
+        download.parent.mkdir(parents=True)
+        download.write_bytes("\r\n".join([",".join(COLUMNS), line, "," * 8]).encode())
+    warehouse = Warehouse.at(spark, str(tmp_path))
+    land_export(Sources(spark, locations={"status_sheet": f"csv:{tmp_path}/downloads"}), warehouse, STATUSES)
+    assert not load_newest(warehouse, STATUSES).refused
+    assert rows_of(warehouse.table("statuses").read().select("id", "status")) == [(2, 'a "quote",\nand a line')]
+
+
 def test_lines_with_too_few_or_too_many_cells_refuse_an_export(spark, load_file, tmp_path):
     report = load_file(COLUMNS, ["1", *[""] * 8], ["2", "sent"], ["3", *[""] * 8, "surplus"], [*[""] * 9, "surplus"])
     assert (report.rows, report.invalid_cells) == (4, {MALFORMED: 3})
@@ -54,3 +67,13 @@ def test_a_backfill_sets_bad_rows_aside_and_replaces_only_its_dates(spark, frame
     assert rows_of(archive().loaded().select("export_date", "id")) == [(FIRST, 1), (SECOND, 3)]
     assert archive().loaded([FIRST]).count() == 1
     assert archive().quarantined().isEmpty()
+
+
+def test_a_snapshot_gives_back_every_copy_and_stores_a_row_once_per_stay(spark, frame, tmp_path):
+    copies = {FIRST: ["back", "stays", None], SECOND: ["stays", None], THIRD: ["back", "stays"]}
+    for day in (FIRST, SECOND, FIRST, THIRD, THIRD):
+        snapshot = Snapshot(spark, str(tmp_path))
+        snapshot.record(frame("cell string", zip(copies[day] * 2)), day)
+    assert {day: [cell for (cell,) in rows_of(snapshot.as_of(day))] for day in copies} == copies
+    stays = [("back", FIRST, SECOND), ("back", THIRD, None), ("stays", FIRST, None), (None, FIRST, THIRD)]
+    assert rows_of(snapshot.table.read()) == stays

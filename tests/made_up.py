@@ -126,7 +126,9 @@ def write_tables(folder: Path, **tables: Iterable[Row]) -> Path:
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(as_arrow(SCHEMAS[name], rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(as_arrow(SCHEMAS[name], rows), table / "_hidden")
+        (table / "_hidden").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
     return folder
 
 
@@ -179,6 +181,9 @@ def odd_rows(seed: int = 0) -> dict[str, list[Row]]:
         "number_id": [None, 1, 2, 3],
     }
     receipts = draw(600, receipt_choices, {"message_id": 7, "message_uuid": uuid_of(7)}, {"id": 5})
+    for number in (300, 301, 302):
+        messages.append(message(number, at(number), masked_from_addr="n-retired", masked_addressees="c-gone"))
+        receipts.append(receipt(number, "failed", number_id=9))
 
     def sheet(rows: list[Row]) -> list[Row]:
         spellings = [{"id": " +7 ", "uuid": uuid_of(7).upper(), "inserted_at": "2025-03-09t05:30:00.5+05:30"}]

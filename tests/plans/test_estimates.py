@@ -65,6 +65,7 @@ def test_frequent_contents_are_exactly_those_over_the_share(spark, folder):
 
 
 def test_frequent_values_are_found_among_far_more_than_a_sketch_tracks(spark):
-    value = "CASE WHEN id < 1000 THEN 'bunched' WHEN id % 150 = 0 THEN '' WHEN id % 300 = 1 THEN 'rare' ELSE id || '' END"
-    values = spark.range(200_000).select(F.expr(value).alias("value"))
+    number = F.col("id")
+    value = F.when(number < 1_000, "bunched").when(number % 150 == 0, "").when(number % 300 == 1, "too rare")
+    values = spark.range(200_000).select(value.otherwise(number.cast("string")).alias("value"))
     assert rows_of(frequent_values(values, "value", 0.005)) == [("", 1_327, 200_000), ("bunched", 1_000, 200_000)]

@@ -72,6 +72,20 @@ def test_an_issue_closes_when_a_later_version_clears_it(feed):
     assert feed(LiveIssues, messages=[message(1, at(days=20))], statuses=[]).read().isEmpty()
 
 
+def test_a_running_stream_keeps_a_receipt_until_its_message_comes(spark, tmp_path):
+    sources = Sources.at(spark, str(write_tables(tmp_path, messages=[], statuses=[receipt(1, "read")])))
+    live = LiveHistory(spark, str(tmp_path / "live"))
+    running = live.start(*(sources.read_stream(name, max_files_per_batch=1) for name in BOTH), every="1 second")
+    try:
+        running.processAllAvailable()
+        assert live.read().isEmpty()
+        write_tables(tmp_path, messages=[message(1)])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(live.read().select("original_id", "read_at")) == [(1, at())]
+
+
 def test_an_alert_falls_due_with_time_and_a_late_receipt_withdraws_it(feed):
     live = feed(LiveUndelivered, messages=[message(1), message(2)], statuses=[receipt(2, "read", at(1, days=1))])
     assert live.overdue(at(-1, days=1)).isEmpty()
