@@ -1,4 +1,4 @@
-"""Exact histograms and medians of integer columns."""
+"""Exact histograms, medians and survival curves of integer columns."""
 
 from __future__ import annotations
 
@@ -82,3 +82,21 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: ColumnLike, name: st
         .groupBy(*key_columns)
         .agg(F.min("_value").alias(name))
     )
+
+
+def survival_curve(df: DataFrame, keys: Sequence[str], age: Column, has_event: Column, horizon: int) -> DataFrame:
+    """The Kaplan-Meier estimate of the share that is ``surviving`` each ``age`` below ``horizon`` with ``events``.
+
+    A row's age is that at its event or, without one, that at which it was last seen. It is ``at_risk``
+    until then. The windows see at most a row per age up to the horizon.
+    """
+    key_columns = [named(key) for key in keys]
+    by_age = Window.partitionBy(*key_columns).orderBy("age")
+    from_here_on = by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (
+        df.groupBy(*key_columns, F.least(age, F.lit(horizon)).alias("age"))
+        .agg(F.count("*").alias("at_risk"), F.count_if(has_event).alias("events"))
+        .withColumn("at_risk", F.sum("at_risk").over(from_here_on))
+        .where((F.col("age") < horizon) & (F.col("events") > 0))
+        .withColumn("surviving", F.product(1 - F.col("events") / F.col("at_risk")).over(by_age))
+    )

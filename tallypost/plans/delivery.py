@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypost.functions.numbers import percent_text, safe_add, safe_divide, width_bucket
-from tallypost.functions.times import SECOND, boundaries_between, in_micros, micros_between, week_start
-from tallypost.operators.distribution import histogram, lower_median
+from tallypost.functions.numbers import floor_divide, percent_text, safe_add, safe_divide, width_bucket
+from tallypost.functions.times import SECOND, boundaries_between, in_micros, instant, micros_between, week_start
+from tallypost.operators.distribution import histogram, lower_median, survival_curve
 from tallypost.operators.lookups import single_value
 from tallypost.operators.ordered import in_order
 from tallypost.operators.reshape import unpivot
@@ -59,6 +59,25 @@ def time_to_read_percentiles(history: DataFrame, percents: Sequence[int] = (50,
     )
 
 
+def read_curve(history: DataFrame, as_of: datetime, hours: int) -> DataFrame:
+    """Per message type, the share that is read within each number of hours of sending, up to ``hours``.
+
+    A message that is unread at ``as_of`` counts only for as long as it has had. So unlike a histogram
+    of the read ones, this is not biased by recent sendings. A read before the sending counts as instant.
+    """
+    now = instant(as_of)
+    waited = F.greatest(micros_between("sent_at", F.least("read_at", now)), F.lit(0))
+    whole_hours = floor_divide(waited, in_micros(timedelta(hours=1)))
+    sent = _eligible(history).where(F.col("sent_at") <= now)
+    return survival_curve(sent, ["message_type"], whole_hours, F.col("read_at") <= now, hours).select(
+        "message_type",
+        (F.col("age") + 1).alias("within_hours"),
+        F.col("at_risk").alias("unread_before"),
+        F.col("events").alias("newly_read"),
+        (1 - F.col("surviving")).alias("read_share"),
+    )
+
+
 def recent_history(messages: DataFrame, statuses: DataFrame, span: timedelta, fields: Sequence[str]) -> DataFrame:
     """The history of the messages stored within ``span`` of the newest one, without building the rest.
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypost.functions.arguments import ColumnLike, any_of, as_condition, named
+from tallypost.functions.arguments import ColumnLike, all_of, any_of, as_condition, named
 from tallypost.operators.compare import COUNT_A, COUNT_B, count_both_sides, row_differences
 from tallypost.operators.series import literal_rows
 from tallypost.operators.skew import join_lookup
@@ -28,18 +28,22 @@ def with_failures(result: DataFrame, score: str) -> DataFrame:
 def relationships(
     df: DataFrame,
     other: DataFrame,
-    column: str,
-    other_column: str,
+    column: str | Sequence[str],
+    other_column: str | Sequence[str],
     where: ColumnLike | None = None,
     other_where: ColumnLike | None = None,
 ) -> DataFrame:
-    """The rows whose non-null ``column`` is in no row of ``other``. Each side may have a condition."""
+    """The rows whose non-null ``column`` is in no row of ``other``. Each side may have a condition.
+
+    For a key of several columns, give two lists. A row with a null in any part of its key passes.
+    """
+    key, other_key = ([names] if isinstance(names, str) else list(names) for names in (column, other_column))
     if where is not None:
         df = df.where(as_condition(where))
     if other_where is not None:
         other = other.where(as_condition(other_where))
-    parents = other.select(named(other_column).alias(column)).distinct()
-    return join_lookup(df.where(named(column).isNotNull()), parents, [column], "left_anti")
+    parents = other.select(*map(named, other_key)).toDF(*key).distinct()
+    return join_lookup(df.where(all_of(named(name).isNotNull() for name in key)), parents, key, "left_anti")
 
 
 def cardinality_equality(df: DataFrame, other: DataFrame, column: str, other_column: str) -> DataFrame:

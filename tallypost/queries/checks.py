@@ -171,6 +171,13 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def check_receipt_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """The id and the UUID by which a receipt names its message should belong to one and the same message."""
+    messages, statuses = loaded_tables(spark, folder)
+    receipts = statuses.select(F.col("id").alias("status_id"), "message_id", "message_uuid")
+    return tables.relationships(receipts, messages, ["message_id", "message_uuid"], ["id", "uuid"])
+
+
 def check_cardinality_equality(spark: SparkSession, folder: str) -> DataFrame:
     """Each message should have as many receipts for sending as it has outbound rows."""
     return tables.cardinality_equality(*_outbound_and_sent(spark, folder), "id", "message_id")

@@ -152,3 +152,8 @@ CHECK_DISTRIBUTION_DRIFT = """
     SELECT period, row_count, previous_rows, sum(change) / (2 * row_count * previous_rows) AS distance,
            first(message_type ORDER BY change DESC, message_type DESC NULLS LAST) AS most_changed
     FROM changes WHERE previous_rows > 0 GROUP BY period, row_count, previous_rows HAVING distance > 0.05"""
+
+CHECK_RECEIPT_IDENTITY = """
+    SELECT statuses.id AS status_id, message_id, message_uuid
+    FROM statuses ANTI JOIN messages ON messages.id = message_id AND messages.uuid = message_uuid
+    WHERE message_id IS NOT NULL AND message_uuid IS NOT NULL"""

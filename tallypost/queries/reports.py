@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypost.operators.periods import active_per_day
 from tallypost.plans import audience, contacts, conversations, delivery, places
-from tallypost.queries.common import PERIOD_END, PERIOD_START, history_with, latest_with, loaded_tables, table
+from tallypost.queries.common import PERIOD_END, PERIOD_START, RUN_TIME, history_with, latest_with, loaded_tables, table
 
 
 def weekly_user_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +47,11 @@ def time_to_read_histogram(spark: SparkSession, folder: str, bins: int = 50) ->
     return delivery.time_to_read_histogram(history_with(spark, folder, "direction"), bins)
 
 
+def time_to_read_curve(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME, hours: int = 168) -> DataFrame:
+    """The share of outbound messages that is read within each hour of a week, allowing for those still unread."""
+    return delivery.read_curve(history_with(spark, folder, "direction", "message_type"), run_time, hours)
+
+
 def outbound_status_last_week(spark: SparkSession, folder: str) -> DataFrame:
     """How far the outbound messages got that were stored in the seven days up to the newest message."""
     recent = delivery.recent_history(*loaded_tables(spark, folder), timedelta(days=7), ["direction"])

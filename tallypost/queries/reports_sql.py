@@ -1,6 +1,6 @@
 """The results of :mod:`tallypost.queries.reports`, stated in SQL."""
 
-from tallypost.queries.common_sql import CALENDAR, history, latest, micros, url_parameter
+from tallypost.queries.common_sql import CALENDAR, RUN_TIME, history, latest, micros, url_parameter
 
 _ELIGIBLE = f"(FROM {history()} WHERE direction = 'outbound' AND failed_at IS NULL)"
 _DAY = 86_400_000_000
@@ -173,3 +173,17 @@ POSTAL_AREA_REACH = f"""
              GROUP BY area, pincode, share_id, masked_contact HAVING count(*) % 2 = 1)
     SELECT pincode, count(DISTINCT share_id) AS pins, count(DISTINCT masked_contact) AS contacts
     FROM postal_areas LEFT JOIN inside USING (pincode) GROUP BY pincode"""
+
+TIME_TO_READ_CURVE = f"""
+    WITH waits AS (
+             SELECT message_type, coalesce(read_at <= {RUN_TIME}, false) AS was_read,
+                    greatest({micros("sent_at", f"if(was_read, read_at, {RUN_TIME})")}, 0) // 3600000000 + 1 AS hours
+             FROM {_ELIGIBLE} WHERE sent_at <= {RUN_TIME}),
+         steps AS (
+             SELECT waits.message_type, within_hours, count(*) AS unread_before,
+                    count(*) FILTER (was_read AND hours = within_hours) AS newly_read
+             FROM (SELECT DISTINCT message_type, hours AS within_hours FROM waits WHERE was_read AND hours <= 168) step
+             JOIN waits ON waits.message_type IS NOT DISTINCT FROM step.message_type AND hours >= within_hours
+             GROUP BY ALL)
+    SELECT *, 1 - product(1 - newly_read / unread_before) OVER so_far AS read_share
+    FROM steps WINDOW so_far AS (PARTITION BY message_type ORDER BY within_hours)"""

@@ -1,6 +1,6 @@
-"""Stored tables that are kept up to date batch by batch, at a cost that follows the batch.
+"""Stored tables that are kept up to date batch by batch.
 
-Rows are partitioned so that a batch touches few partitions, and only those are read and rewritten.
+Rows are partitioned by ranges, and only the partitions that a batch touches are read and rewritten.
 Batches are numbered upwards, and each number is stored together with the batch's effect. A batch
 that comes again after a stop is therefore either applied for the first time or skipped.
 """

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallypost.operators.compare import changed_keys, row_differences
-from tallypost.operators.distribution import histogram, lower_median
+from tallypost.operators.distribution import histogram, lower_median, survival_curve
 from tallypost.operators.periods import active_per_day
 from tallypost.operators.profile import profile_columns
 from tallypost.operators.sessions import Measure, sessionize
@@ -46,6 +46,12 @@ def test_the_median_is_the_lower_middle_value(frame):
     assert dict(rows_of(medians)) == {key: statistics.median_low(values) for key, values in groups.items()}
 
 
+def test_a_row_without_an_event_is_at_risk_until_it_was_last_seen(frame):
+    table = frame("age int, ended boolean", [(0, True), (1, False), (2, True), (2, False), (9, True)])
+    curve = survival_curve(table, [], F.col("age"), F.col("ended"), horizon=5)
+    assert rows_of(curve) == [(0, 5, 1, pytest.approx(4 / 5)), (2, 3, 1, pytest.approx(4 / 5 * 2 / 3))]
+
+
 @pytest.mark.parametrize("least_rows", [1, 2])
 @pytest.mark.parametrize("max_gap", [timedelta(seconds=10), timedelta(seconds=14), timedelta(hours=5)], ids=str)
 def test_sessions_around_midnight_equal_a_walk_through_the_sorted_times(frame, max_gap, least_rows):

@@ -1,9 +1,13 @@
 """The history and the audit rules, on cases worked out by hand. The messages are made up for the test."""
 
+from datetime import timedelta
 from hashlib import md5
 
+import pytest
+
 from tallypost.plans.audit import audit_entries
 from tallypost.plans.completeness import completeness_report, worst_first
+from tallypost.plans.delivery import recent_history
 from tallypost.plans.duplicates import duplicate_bursts, duplicate_messages
 from tallypost.plans.history import latest_versions, message_history
 from tests.comparing import rows_of
@@ -39,6 +43,14 @@ def test_the_history_takes_the_last_time_of_each_exact_status(frame):
     ]
 
 
+@pytest.mark.parametrize("superseded_day", [12, 100])
+def test_a_row_that_an_undated_version_supersedes_does_not_set_what_is_recent(frame, superseded_day):
+    days = {1: 2.9, 2: 3, 3: 10, 4: superseded_day}
+    messages = frame("messages", [*(message(number, at(days=day)) for number, day in days.items()), message(4, None)])
+    recent = recent_history(messages, frame("statuses", [receipt(2, "read")]), timedelta(days=7), [])
+    assert rows_of(recent.select("original_id", "read_at")) == [(2, at()), (3, None)]
+
+
 def test_a_duplicate_follows_within_less_than_ten_seconds(frame):
     times = {1: 0, 2: 9.999999, 3: 19.999999, 4: 19.999999}
     same = [message(number, at(seconds), content="hi", masked_from_addr=None) for number, seconds in times.items()]

@@ -10,6 +10,7 @@ import pytest
 from tallypost.operators.skew import MIN_HOT_ROWS_SETTING
 from tallypost.queries import estimates, queries_by_name
 from tests.comparing import assert_same_table, run_sql
+from tests.made_up import EXPORT_DAYS, exported, write_tables
 
 QUERIES = queries_by_name()
 ESTIMATES = [name for name, query in QUERIES.items() if query.__module__ == estimates.__name__]
@@ -23,8 +24,11 @@ NEED_ROWS = {"load_messages": LookupError, "load_statuses": LookupError, "number
 
 
 @pytest.fixture(scope="module")
-def folders(data_dir, odd_tables, empty_tables):
-    return {"sample": data_dir / "sf0.001", "odd": odd_tables, "empty": empty_tables}
+def folders(data_dir, odd_tables, empty_tables, tmp_path_factory):
+    # The corrupted cell is made up for the test.
+    sheet = exported(EXPORT_DAYS[0], [{"id": 1}]) + exported(EXPORT_DAYS[1], [{"id": 1}, {"id": "#REF!"}])
+    refused = write_tables(tmp_path_factory.mktemp("refused"), message_sheet=sheet, status_sheet=sheet)
+    return {"sample": data_dir / "sf0.001", "odd": odd_tables, "empty": empty_tables, "refused": refused}
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +56,12 @@ def test_query_agrees_with_its_sql(runs, folders, name, tables):
         assert_same_table(runs[name, tables].result(), run_sql(STATEMENTS[name], folders[tables]))
 
 
+@pytest.mark.parametrize("name", ["load_messages", "load_statuses", "daily_refresh"])
+@pytest.mark.parametrize("tables", ["refused"])
+def test_a_refused_export_gives_no_rows_and_not_an_older_one(runs, name, tables):
+    assert runs[name, tables].result().num_rows == 0
+
+
 @pytest.mark.parametrize("name", ESTIMATES)
 @pytest.mark.parametrize("tables", ["empty"])
 def test_estimate_of_no_rows_reports_nothing(runs, name, tables):
