@@ -135,6 +135,7 @@ def run_suite(sources: Sources, checks: Sequence[Check], folder: str, run_time:
     """Run all checks side by side, and store their failing rows and the summary under ``folder``.
 
     The row rules of one table share a scan. A check that fails, or cannot be run, stops no other.
+    Failing rows are usually few and scattered, so they are gathered into files of even size.
     """
     if len({check.name for check in checks}) < len(checks):
         raise ValueError("the names of checks must differ")
@@ -174,7 +175,8 @@ def _store_row_failures(sources: Sources, checks: Sequence[Check], store: Stored
         check.name: F.expr(check.where or "true") & ROW_RULES[check.rule](**check.arguments) for check in checks
     }
     failing = sources.read(checks[0].table, declared=False).where(any_of(broken.values()))
-    store.replace(failing.withColumn(_CHECK_NAME, F.explode(labels_where(broken))), F.col(_CHECK_NAME))
+    by_check = failing.withColumn(_CHECK_NAME, F.explode(labels_where(broken)))
+    store.replace(by_check.hint("rebalance", _CHECK_NAME), F.col(_CHECK_NAME))
     return {check.name: store.read([check.name]).drop(_CHECK_NAME) for check in checks}
 
 
@@ -187,7 +189,8 @@ def _store_table_failures(
     if check.rule == "recency":
         arguments.setdefault("as_of", run_time)
     rule = check.rule if callable(check.rule) else TABLE_RULES[check.rule]
-    store.replace(rule(sources.read(check.table, declared=False).where(check.where or "true"), **arguments))
+    failing = rule(sources.read(check.table, declared=False).where(check.where or "true"), **arguments)
+    store.replace(failing.hint("rebalance"))
     return {check.name: store.read()}
 
 

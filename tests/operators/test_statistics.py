@@ -69,7 +69,8 @@ def test_sessions_around_midnight_equal_a_walk_through_the_sorted_times(frame, m
         runs[key][-1].append(moment)
 
     table = frame("key string, at timestamp", [*rows, ("a", None)])
-    sessions = sessionize(table, ["key"], "at", max_gap, {"size": Measure(F.count("*"), F.sum)}, f"size >= {least_rows}")
+    measures = {"size": Measure(F.count("*"), F.sum)}
+    sessions = sessionize(table, ["key"], "at", max_gap, measures, having=f"size >= {least_rows}")
     expected = [(key, run[0], run[-1], len(run)) for key in runs for run in runs[key] if len(run) >= least_rows]
     assert rows_of(sessions) == expected
 
