@@ -62,8 +62,11 @@ def _query(options: argparse.Namespace) -> int:
     if query is None:
         raise SystemExit(f"there is no query {options.name!r}; the command 'list' names them all")
     given = {name: value for name in QUERY_OPTIONS if (value := getattr(options, name)) is not None}
-    if unknown := sorted(set(given) - set(inspect.signature(query).parameters)):
+    accepted = set(inspect.signature(query).parameters)
+    if unknown := sorted(set(given) - accepted):
         raise SystemExit(f"{options.name} takes no --{unknown[0].replace('_', '-')}")
+    if "run_time" in accepted:
+        given.setdefault("run_time", datetime.now(UTC))
     result = query(build_session(), options.input, **given)
     if options.save:
         result.write.parquet(options.save)
@@ -83,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="a folder of Parquet tables, or a JSON file that lists sources")
-    shared.add_argument("--run-time", type=datetime.fromisoformat, help="the time of the run; UTC without a zone")
+    shared.add_argument("--run-time", type=datetime.fromisoformat, help="by default now; UTC unless it has a zone")
 
     command = commands.add_parser("refresh", parents=[shared], help="land and load the exports, and build the models")
     command.add_argument("--output", required=True, help="the warehouse folder")

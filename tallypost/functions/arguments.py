@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,9 +23,9 @@ def as_operand(value: ColumnLike | float) -> Column:
     return as_column(value) if isinstance(value, Column | str) else F.lit(value)
 
 
-def as_condition(condition: ColumnLike) -> Column:
-    """A condition given either as an expression or as SQL text."""
-    return F.expr(condition) if isinstance(condition, str) else condition
+def as_expression(value: Any) -> Column:
+    """Text is read as SQL, and any other value stands for itself."""
+    return F.expr(value) if isinstance(value, str) else F.lit(value)
 
 
 def quoted(name: str) -> str:

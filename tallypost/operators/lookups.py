@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallypost.functions.arguments import ColumnLike, as_column, as_condition
+from tallypost.functions.arguments import ColumnLike, as_column, as_expression
 
 MAX_FETCHED_ROWS = 10_000
 
@@ -42,7 +42,7 @@ def columns_as_dict(df: DataFrame, max_rows: int = MAX_FETCHED_ROWS) -> dict[str
 
 def value_counts(df: DataFrame, column: ColumnLike, where: ColumnLike | None = None) -> DataFrame:
     """Each distinct ``value`` of a column, null included, with its ``row_count``."""
-    rows = df if where is None else df.where(as_condition(where))
+    rows = df if where is None else df.where(as_expression(where))
     return rows.groupBy(as_column(column).alias("value")).agg(F.count("*").alias("row_count"))
 
 

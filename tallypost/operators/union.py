@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField
 
-from tallypost.functions.arguments import ColumnLike, as_condition, named
+from tallypost.functions.arguments import ColumnLike, as_expression, named
 from tallypost.functions.text import as_text
 
 
@@ -52,7 +52,7 @@ def union_aligned(
         own = {field.name.lower(): field for field in df.schema}
         columns = [_converted(own.get(key), types[key]).alias(field.name) for key, field in first_seen.items()]
         label = [F.lit(source).alias(source_column)] if source_column else []
-        return (df if where is None else df.where(as_condition(where))).select(*label, *columns)
+        return (df if where is None else df.where(as_expression(where))).select(*label, *columns)
 
     return union_all(aligned(source, df) for source, df in inputs.items())
 

@@ -7,6 +7,7 @@ messages. Contacts are too many for a coefficient vector, so their leanings are
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -20,7 +21,8 @@ from tallypost.operators.lookups import single_value
 from tallypost.operators.series import literal_rows
 from tallypost.operators.skew import join_lookup
 from tallypost.plans.history import latest_versions, receipt_times
-from tallypost.scratch import pin, pin_as_table
+from tallypost.scratch import pin
+from tallypost.sources.stored import StoredTable
 
 CONTEXT = ("message_type", "author_type", "template", "service", "hour")
 CONTEXT_FEATURES = 1 << 16
@@ -71,15 +73,21 @@ class ReadModel:
 
     @classmethod
     def train(cls, examples: DataFrame, path: str) -> ReadModel:
-        """Learn from :func:`labelled_sendings`, which are read twice, and store the model in a new folder."""
-        _fit_context(examples).save(f"{path}/regression")
+        """Learn from :func:`labelled_sendings`, which are read twice. Both stored parts are replaced in one step."""
+        folder = f"regressions/{uuid.uuid4().hex}"
+        _fit_context(examples).save(f"{path}/{folder}")
         # As fitted, the regression holds on to the session, which cannot be sent to executors.
-        regression = LogisticRegressionModel.load(f"{path}/regression")
-        return cls(regression, pin_as_table(_leanings(examples, regression), f"{path}/contacts"))
+        regression = LogisticRegressionModel.load(f"{path}/{folder}")
+        contacts = StoredTable(examples.sparkSession, path)
+        contacts.replace(_leanings(examples, regression), notes={"regression": folder})
+        return cls(regression, contacts.read())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ReadModel:
-        return cls(LogisticRegressionModel.load(f"{path}/regression"), spark.read.parquet(f"{path}/contacts"))
+        """The model that was last trained into ``path``."""
+        contacts = StoredTable(spark, path)
+        leanings = contacts.read()
+        return cls(LogisticRegressionModel.load(f"{path}/{contacts.notes['regression']}"), leanings)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``read_probability`` to :func:`sendings`. A new contact has no leaning."""

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypost.functions.arguments import ColumnLike, any_of, as_column, as_condition, named
+from tallypost.functions.arguments import ColumnLike, any_of, as_column, as_expression, named
 
 
 def is_null(column: ColumnLike) -> Column:
@@ -22,13 +22,15 @@ def is_null(column: ColumnLike) -> Column:
 
 
 def is_out_of_range(column: ColumnLike, min_value: Any = None, max_value: Any = None, inclusive: bool = True) -> Column:
-    """Fails a value beyond either bound, and NaN. A bound may be a value, a column or absent."""
+    """Fails a value beyond either bound, and NaN. A bound may be absent, a value, a column or SQL text."""
     column = as_column(column)
     faults = []
     if min_value is not None:
-        faults.append(column < min_value if inclusive else column <= min_value)
+        low = as_expression(min_value)
+        faults.append(column < low if inclusive else column <= low)
     if max_value is not None:
-        faults.append(column > max_value if inclusive else column >= max_value)
+        high = as_expression(max_value)
+        faults.append(column > high if inclusive else column >= high)
     if isinstance(min_value, Number) or isinstance(max_value, Number):
         # Asked for by name, because Parquet statistics leave NaN out and would let a scan skip it.
         faults.append(F.isnan(column))
@@ -42,7 +44,7 @@ def is_empty_string(column: ColumnLike, trim: bool = True) -> Column:
 
 def is_untrue(expression: ColumnLike, column: str | None = None) -> Column:
     """Fails where a condition is false. With ``column``, the condition is SQL that follows its name."""
-    return ~as_condition(expression if column is None else f"{column} {expression}")
+    return ~as_expression(expression if column is None else f"{column} {expression}")
 
 
 def is_unequal(actual: ColumnLike, expected: ColumnLike, null_safe: bool = False) -> Column:

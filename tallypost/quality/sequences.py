@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallypost.functions.arguments import ColumnLike, as_column, named
+from tallypost.functions.arguments import ColumnLike, as_expression, named
 from tallypost.functions.text import slugify_name
 from tallypost.functions.times import add_parts, as_instant, utc_date
 from tallypost.operators.ordered import in_order
@@ -60,15 +60,15 @@ def exclusive_ranges(
 
     ``gaps`` between ranges are ``allowed``, ``not_allowed`` or ``required``. Several settings share
     one sort, and the ``gaps`` column tells under which a row failed. A null bound is malformed; where
-    a null leaves the fit unknown, only a group's last range passes.
+    a null leaves the fit unknown, only a group's last range passes. To allow open ranges, give SQL
+    such as ``coalesce(valid_to, DATE '9999-12-31')`` as a bound.
     """
     settings = [gaps] if isinstance(gaps, str) else list(gaps)
     if not settings or not set(settings) <= set(GAP_RULES):
         raise ValueError(f"gaps must be among {list(GAP_RULES)}, not {gaps!r}")
     lower, upper, following = F.col("lower_bound"), F.col("upper_bound"), F.col("_next")
-    ranges = df.select(
-        *map(named, group_by), as_column(lower_bound).alias("lower_bound"), as_column(upper_bound).alias("upper_bound")
-    )
+    bounds = as_expression(lower_bound).alias("lower_bound"), as_expression(upper_bound).alias("upper_bound")
+    ranges = df.select(*map(named, group_by), *bounds)
     verdicts = [
         F.struct(
             F.lit(setting).alias("gaps"),

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypost.functions.arguments import ColumnLike, all_of, any_of, as_condition, named
+from tallypost.functions.arguments import ColumnLike, all_of, any_of, as_expression, named
 from tallypost.operators.compare import COUNT_A, COUNT_B, count_both_sides, row_differences
 from tallypost.operators.series import literal_rows
 from tallypost.operators.skew import join_lookup
@@ -39,9 +39,9 @@ def relationships(
     """
     key, other_key = ([names] if isinstance(names, str) else list(names) for names in (column, other_column))
     if where is not None:
-        df = df.where(as_condition(where))
+        df = df.where(as_expression(where))
     if other_where is not None:
-        other = other.where(as_condition(other_where))
+        other = other.where(as_expression(other_where))
     parents = other.select(*map(named, other_key)).toDF(*key).distinct()
     return join_lookup(df.where(all_of(named(name).isNotNull() for name in key)), parents, key, "left_anti")
 

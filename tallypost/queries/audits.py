@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallypost.functions.times import instant
+from tallypost.functions.times import as_utc, instant
 from tallypost.jobs.audit_log import AuditLog
 from tallypost.jobs.warehouse import AUDIT_LOG, Warehouse
 from tallypost.plans import audit, completeness, conversations, duplicates
@@ -38,7 +38,9 @@ def audit_log_incremental(
     """
     log = AuditLog(Warehouse.at(spark, output).table(AUDIT_LOG))
     messages, statuses = loaded_tables(spark, folder)
-    for earlier in earlier_runs:
+    for earlier in map(as_utc, earlier_runs):
+        if log.audited_until and earlier <= log.audited_until:
+            continue
         was_stored = F.col("inserted_at") < instant(earlier)
         log.audit_new_rows(messages.where(was_stored), statuses.where(was_stored), earlier)
     log.audit_new_rows(messages, statuses, run_time)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypost.functions.times import instant
+from tallypost.jobs.warehouse import Warehouse
 from tallypost.operators.sketches import frequent_values
 from tallypost.plans import anomalies, audience, delivery
 from tallypost.plans.propensity import ReadModel, labelled_sendings
 from tallypost.queries.common import PERIOD_END, PERIOD_START, history_with, latest_with, loaded_tables, table
-from tallypost.scratch import new_work_folder, pin
+from tallypost.scratch import pin
 
 TRAINING_END = datetime(2025, 6, 1, tzinfo=UTC)
 
@@ -49,7 +50,7 @@ def read_propensity_model(
     """
     examples = pin(labelled_sendings(*loaded_tables(spark, folder)))
     is_past = F.col("inserted_at") < instant(training_end)
-    model = ReadModel.train(examples.where(is_past), output or new_work_folder(spark, "read-model"))
+    model = ReadModel.train(examples.where(is_past), Warehouse.at(spark, output).path("read_model"))
     return model.score(examples.where(~is_past)).select("original_id", "was_read", "read_probability")
 
 

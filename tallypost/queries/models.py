@@ -77,7 +77,10 @@ def message_history(spark: SparkSession, folder: str, output: str | None = None)
 def message_history_incremental(
     spark: SparkSession, folder: str, output: str | None = None, borders: Sequence[datetime] = BATCH_BORDERS
 ) -> DataFrame:
-    """Merge the rows into a stored history batch by batch, cut at ``borders`` by when they were stored."""
+    """Merge the rows into a stored history batch by batch, cut at ``borders`` by when they were stored.
+
+    To take in a delivery of new rows as one batch, give its folder, the same ``output`` and no borders.
+    """
     stored = StoredHistory(spark, Warehouse.at(spark, output).path("merged_history"))
     messages, statuses = loaded_tables(spark, folder)
     for in_batch in _batches(borders):
@@ -103,6 +106,8 @@ def _as_view(rows: DataFrame, name: str) -> DataFrame:
 
 def _batches(borders: Sequence[datetime]) -> list[Column]:
     """A condition per batch. Rows without a time come last."""
+    if not borders:
+        return [F.lit(True)]
     stored = F.col("inserted_at")
     between = [is_within(stored, start, end) for start, end in zip(borders, borders[1:])]
     return [stored < instant(borders[0]), *between, (stored >= instant(borders[-1])) | stored.isNull()]

@@ -7,9 +7,11 @@ import pytest
 from tallypost.jobs.audit_log import AuditLog
 from tallypost.jobs.history import StoredHistory
 from tallypost.plans.history import message_history
+from tallypost.queries import queries_by_name
+from tallypost.queries.models import message_history_incremental
 from tallypost.sources.stored import StoredTable
 from tests.comparing import assert_same_table, rows_of
-from tests.made_up import at, message, odd_rows, receipt, uuid_of
+from tests.made_up import at, message, odd_rows, receipt, uuid_of, write_tables
 
 
 def test_a_history_merged_in_any_order_and_with_repeats_equals_a_rebuild(spark, frame, tmp_path):
@@ -22,6 +24,19 @@ def test_a_history_merged_in_any_order_and_with_repeats_equals_a_rebuild(spark,
     assert_same_table(stored.read(), message_history(*(frame(name, rows) for name, rows in tables.items())))
 
 
+def test_each_delivery_of_new_rows_is_merged_into_the_same_history(spark, tmp_path):
+    for day, rows in enumerate([([], [receipt(1, "read")]), ([message(1)], [])]):
+        delivery = write_tables(tmp_path / str(day), messages=rows[0], statuses=rows[1])
+        history = message_history_incremental(spark, str(delivery), str(tmp_path / "warehouse"), borders=())
+    assert rows_of(history.select("original_id", "read_at")) == [(1, at())]
+
+
+@pytest.mark.parametrize("name", ["audit_log_incremental", "upsert_exports_by_key", "stream_load_statuses"])
+def test_a_second_run_into_the_same_warehouse_changes_nothing(spark, odd_tables, tmp_path, name):
+    first, second = (queries_by_name()[name](spark, str(odd_tables), str(tmp_path)) for _ in range(2))
+    assert_same_table(second, first)
+
+
 def test_later_audits_find_what_late_rows_cause_and_forget_nothing(spark, frame, tmp_path, stop_before_publishing):
     messages, receipts = [message(1)], [receipt(1, "sent", at(5))]
 

@@ -14,8 +14,8 @@ from tests.made_up import message, receipt, write_tables
 
 @pytest.fixture(scope="module")
 def trained(spark, data_dir, tmp_path_factory):
-    folder, model_path = str(data_dir / "sf0.1"), str(tmp_path_factory.mktemp("model"))
-    return loaded_tables(spark, folder), model_path, read_propensity_model(spark, folder, model_path)
+    folder, output = str(data_dir / "sf0.1"), str(tmp_path_factory.mktemp("warehouse"))
+    return loaded_tables(spark, folder), f"{output}/marts/read_model", read_propensity_model(spark, folder, output)
 
 
 def test_it_beats_the_read_rate_of_each_message_type(trained):
@@ -39,7 +39,11 @@ def test_the_stored_model_gives_the_same_scores_without_any_later_knowledge(spar
     assert_same_table(rescored.select("original_id", "read_probability"), scored.drop("was_read"))
 
 
-def test_without_past_messages_the_odds_are_even(spark, tmp_path):
+def test_the_odds_are_even_without_past_messages_until_the_model_is_trained_again(spark, tmp_path):
     messages = [message(number, TRAINING_END) for number in (1, 2, 3, None)]
     write_tables(tmp_path, messages=messages, statuses=[receipt(1, "read"), receipt(3, "failed")])
-    assert rows_of(read_propensity_model(spark, str(tmp_path))) == [(1, True, 0.5), (2, False, 0.5)]
+    places = str(tmp_path), str(tmp_path / "warehouse")
+    assert rows_of(read_propensity_model(spark, *places)) == [(1, True, 0.5), (2, False, 0.5)]
+
+    write_tables(tmp_path, messages=[message(number) for number in range(10, 20)])
+    assert all(0 < probability < 0.2 for *_, probability in rows_of(read_propensity_model(spark, *places)))

@@ -31,8 +31,9 @@ def test_accepted_range(evaluate, bounds, fails):
     assert list(map(bool, verdicts)) == fails
 
 
-def test_a_bound_may_be_another_column(evaluate):
-    assert evaluate(rows.is_out_of_range("a", max_value=F.col("b")), "a int, b int", [(1, 2), (3, 2)]) == [False, True]
+def test_a_bound_may_be_another_column_or_sql(evaluate):
+    for bound in (F.col("b"), "b", "2 * b - 2"):
+        assert evaluate(rows.is_out_of_range("a", max_value=bound), "a int, b int", [(1, 2), (3, 2)]) == [False, True]
 
 
 def test_unknown_conditions_do_not_fail(evaluate):
@@ -113,6 +114,12 @@ def test_ranges_that_touch_leave_gaps_and_overlap(frame, options, failing):
     assert [row[1] for row in rows_of(result)] == failing
 
 
+def test_an_open_range_passes_only_if_its_bound_is_filled_in(frame):
+    table = frame("team string, low int, high int", [("a", 0, 2), ("a", 2, None)])
+    assert sequences.exclusive_ranges(table, "low", "high", ["team"]).count() == 1
+    assert sequences.exclusive_ranges(table, "low", "coalesce(high, 999)", ["team"]).isEmpty()
+
+
 def test_an_unknown_rule_for_gaps_is_refused(frame):
     with pytest.raises(ValueError, match="sometimes"):
         sequences.exclusive_ranges(frame(GROUPED, []), "value", "value", gaps="sometimes")

@@ -1,11 +1,13 @@
 """The command line, from arguments to exit status."""
 
 import json
+from datetime import UTC, datetime
 
 import pytest
 
 from tallypost.cli import main
 from tallypost.queries import queries_by_name, reports
+from tests.comparing import rows_of
 from tests.made_up import EXPORT_DAYS, exported, message, receipt, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -32,6 +34,13 @@ def test_reports_read_the_history_that_a_refresh_stored(spark, tmp_path):
     assert all("/message_history/" in path for path in reports.read_fraction(spark, source_list).inputFiles())
 
 
+def test_the_run_time_is_now_unless_it_is_given(spark, odd_tables, tmp_path):
+    before = datetime.now(UTC)
+    main(["query", "audit_log_full", f"--input={odd_tables}", f"--save={tmp_path}/log"])
+    ((run_time,),) = rows_of(spark.read.parquet(f"{tmp_path}/log").select("execution_at").distinct())
+    assert before <= run_time <= datetime.now(UTC)
+
+
 @pytest.mark.parametrize(("severity", "status", "verdict"), [("warn", 0, "warn"), ("error", 1, "fail")])
 def test_only_a_failed_check_gives_status_one(odd_tables, tmp_path, capsys, severity, status, verdict):
     check = {"name": "has_id", "table": "messages", "rule": "not_null", "arguments": {"column": "id"}}
