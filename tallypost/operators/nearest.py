@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallypost.functions.arguments import named
 from tallypost.functions.geo import haversine_distance, is_on_globe
 from tallypost.operators.skew import join_lookup
+from tallypost.scratch import pin
 
 # Cell sides in degrees. Powers of two make the cell of a point, and the parent of a cell, exact.
 CELL_DEGREES = (16, 2, 1 / 4, 1 / 16)
@@ -42,7 +43,7 @@ def nearest_site(
             "_column": F.when(on_globe, F.floor((longitude + 180) / finest)),
         }
     )
-    occupied = placed.where(on_globe).select("_row", "_column").distinct()
+    occupied = pin(placed.where(on_globe).select("_row", "_column").distinct())
     candidates = _candidates_per_cell(occupied, sites, label, cell_degrees)
 
     def measured(site: Column) -> Column:

@@ -61,6 +61,8 @@ def pivot_discovered(df: DataFrame, keys: Sequence[str], column: str, name: Colu
     if not names:
         return counts.select(*key_columns).distinct()
     names.sort()
+    if len({found.lower() for found in [*keys, *names]}) < len(keys) + len(names):
+        raise ValueError(f"some of {names} differ from another column only in case; give a name that joins them")
     wide = counts.groupBy(*key_columns).pivot("_name", names).sum("_rows")
     return wide.select(*key_columns, *(F.coalesce(named(found), F.lit(0)).alias(found) for found in names))
 

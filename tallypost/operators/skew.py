@@ -16,8 +16,8 @@ DEFAULT_MIN_HOT_ROWS = 100_000
 
 # The smallest hot key has this many rows in the sample, which tells its size to about 10%.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-# An input that is too small to hold a hot key at this many bytes per row is not sampled.
-_LEAST_BYTES_PER_ROW = 32
+# Inputs that are too small to hold a hot key at this many bytes per stored value are not sampled.
+_LEAST_BYTES_PER_VALUE = 4
 
 _SALT, _LOOKUP_SALT = "_salt", "_lookup_salt"
 
@@ -58,7 +58,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     key columns, which takes a job, so ``df`` should be a scan or be pinned.
     """
     least, tasks = min_hot_rows(df.sparkSession), shuffle_tasks(df.sparkSession)
-    if _estimated_bytes(df) < least * _LEAST_BYTES_PER_ROW:
+    if _input_bytes_per_column(df) < least * _LEAST_BYTES_PER_VALUE:
         return HotKeys()
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least)
     heaviest = (
@@ -125,5 +125,8 @@ def _dealt_out(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
     return in_order.withColumn(_SALT, F.when(is_hot, turn).otherwise(0).cast("int"))
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _input_bytes_per_column(df: DataFrame) -> int:
+    """The size of an average column of the tables that ``df`` reads, which Spark knows without a job."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    tables = (leaves.apply(position) for position in range(leaves.size()))
+    return sum(int(str(table.stats().sizeInBytes())) // max(table.output().size(), 1) for table in tables)

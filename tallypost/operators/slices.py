@@ -40,11 +40,13 @@ def with_slice(df: DataFrame, order: Sequence[Column], among: Column, rows: int)
     Only the about ``rows`` rows that meet ``among`` are cut; all others are in slice 0. If very many
     rows tie on the whole order, they are dealt out over several slices, and the outcome is pinned.
     """
+    spark = df.sparkSession
+    too_many_ties = max(min_hot_rows(spark), rows / min(shuffle_tasks(spark), MAX_SLICES // _SLICES_PER_TASK))
     for depth in sorted({min(_LEADING_COLUMNS, len(order)), len(order)}):
         placed = df.withColumn(_PLACE, F.when(among, sort_key(order[:depth])))
         cuts = _sample_cuts(placed, rows)
         repeats = max(Counter(cuts).values(), default=1) - 1
-        if repeats * rows / (len(cuts) + 1) < min_hot_rows(df.sparkSession):
+        if repeats * rows / (len(cuts) + 1) < too_many_ties:
             return _search(placed, cuts).drop(_PLACE)
     return pin(_with_ties_dealt_out(_search(placed, cuts), cuts).drop(_PLACE))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +17,13 @@ def shared_folder(spark: SparkSession) -> str:
     Where that is unset, a local session gets a temporary folder and a cluster gets an error.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallypost-")
-    if not context.getCheckpointDir():
+    if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

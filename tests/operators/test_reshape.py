@@ -65,6 +65,11 @@ def test_discovered_values_with_one_name_share_a_column(shirts):
     assert rows_of(wide) == [("M", 1), ("S", 3), (None, 0)]
 
 
+def test_discovered_names_that_spark_cannot_tell_apart_are_refused(frame):
+    with pytest.raises(ValueError, match="only in case"):
+        pivot_discovered(frame("size string, colour string", [("S", "red"), ("S", "Red")]), ["size"], "colour")
+
+
 def test_too_many_discovered_values_are_an_error_and_not_cut(shirts, monkeypatch):
     monkeypatch.setattr(reshape, "MAX_PIVOT_COLUMNS", 1)
     with pytest.raises(TooManyRows):

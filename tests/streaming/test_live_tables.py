@@ -1,4 +1,7 @@
-"""Stream-fed tables end up the same however rows are ordered, batched and interrupted."""
+"""Stream-fed tables end up the same however rows are ordered, batched and interrupted.
+
+The messages and the corrupted cell are made up for the test.
+"""
 
 import random
 from datetime import UTC, datetime, timedelta

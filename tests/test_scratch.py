@@ -17,8 +17,19 @@ def test_pinned_rows_and_work_folders_lie_in_the_shared_folder(spark):
     assert Path(new_work_folder(spark, "work")).parent == shared
 
 
-def test_a_cluster_without_a_shared_folder_is_an_error():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+def session(master, setting=None, in_use=None):
+    context = Mock(master=master, **{"getCheckpointDir.return_value": in_use})
+    return Mock(sparkContext=context, **{"conf.get.return_value": setting})
+
+
+def test_the_setting_of_the_session_wins_over_another_checkpoint_folder():
+    cluster = session("yarn", setting="hdfs:///shared", in_use="file:/elsewhere/1")
+    assert shared_folder(cluster) == "hdfs:///shared"
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert Path(shared_folder(session("local[2]"))).parent == tmp_path
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(cluster)
+        shared_folder(session("yarn"))
