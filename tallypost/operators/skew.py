@@ -93,22 +93,29 @@ def join_lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    if hot is None:
-        hot = find_hot_keys(rows, keys)
-    lookup_names = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
-    lookup = lookup.withColumnsRenamed(lookup_names)
+    row_key = [_in_common_type(key, rows, lookup) for key in keys]
+    lookup_key = {f"_lookup_{position}": _in_common_type(key, lookup, rows) for position, key in enumerate(keys)}
+    lookup = lookup.withColumns(lookup_key).drop(*keys)
     matches = [
-        named(key).eqNullSafe(F.col(other)) if nulls_match else named(key) == F.col(other)
-        for key, other in lookup_names.items()
+        key.eqNullSafe(F.col(other)) if nulls_match else key == F.col(other) for key, other in zip(row_key, lookup_key)
     ]
+    if hot is None:
+        hot = find_hot_keys(rows.select(*row_key).toDF(*keys), keys)
     if hot:
         salts = shuffle_tasks(rows.sparkSession)
-        lookup_key = [F.col(other).try_cast(rows.schema[key].dataType) for key, other in lookup_names.items()]
-        copies = F.when(hot.contain(lookup_key), salts).otherwise(1)
+        copies = F.when(hot.contain([F.col(name) for name in lookup_key]), salts).otherwise(1)
         lookup = lookup.withColumn(_LOOKUP_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
-        rows = _dealt_out(rows, hot.contain([named(key) for key in keys]), salts)
+        rows = _dealt_out(rows, hot.contain(row_key), salts)
         matches.append(F.col(_SALT) == F.col(_LOOKUP_SALT))
-    return rows.join(lookup, all_of(matches), how).drop(*lookup_names.values(), _SALT, _LOOKUP_SALT)
+    return rows.join(lookup, all_of(matches), how).drop(*lookup_key, _SALT, _LOOKUP_SALT)
+
+
+def _in_common_type(key: str, own: DataFrame, other: DataFrame) -> Column:
+    """A key column in the type that both tables' keys widen to, so that equal keys have equal hashes."""
+    other_type = other.schema[key].dataType
+    if own.schema[key].dataType == other_type:
+        return named(key)
+    return F.coalesce(named(key), F.lit(None).cast(other_type))
 
 
 def _dealt_out(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:

@@ -47,6 +47,11 @@ def test_a_salted_join_equals_a_plain_one(rows, lookup, how, nulls_match):
     assert_same_table(join_lookup(rows, lookup, ["key"], how, nulls_match=nulls_match), plain)
 
 
+def test_a_hot_key_in_text_still_matches_the_number_that_it_spells(rows, lookup):
+    padded = rows.withColumn("key", F.concat(F.lit("0"), "key"))
+    assert join_lookup(padded, lookup, ["key"], "inner").count() == rows.join(lookup, "key").count()
+
+
 def test_exact_copies_from_one_input_partition_are_joined_by_several_tasks(rows, lookup):
     copies = rows.select("key", F.create_map(F.lit("unsortable"), "key")).coalesce(1)
     tasks = join_lookup(copies, lookup, ["key"]).select("key", F.spark_partition_id()).distinct()

@@ -47,16 +47,23 @@ def feed(spark, tmp_path):
         pytest.param(LiveHourlyCounts, ["statuses"], "counts", streams_sql.STREAM_HOURLY_STATUS_COUNTS, id="hourly"),
     ],
 )
-def test_shuffled_batches_and_a_stop(feed, tmp_path, stop_before_publishing, table_type, inputs, last_written, sql):
+def test_shuffled_batches_and_stops(feed, tmp_path, stop_before_publishing, table_type, inputs, last_written, sql):
     tables = {name: odd_rows()[name] for name in inputs}
     for rows in tables.values():
         random.Random(9).shuffle(rows)
     first, second, third = ({name: rows[batch::3] for name, rows in tables.items()} for batch in range(3))
 
+    class StoppedBeforeCommit(table_type):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            raise InterruptedError("stopped after publishing")
+
     feed(table_type, **first)
     stop_before_publishing(last_written)
     with pytest.raises(StreamingQueryException, match="stopped before publishing"):
         feed(table_type, **second)
+    with pytest.raises(StreamingQueryException, match="stopped after publishing"):
+        feed(StoppedBeforeCommit, **dict.fromkeys(inputs, ()))
     live = feed(table_type, **third)
     result = live.overdue(RUN_TIME) if table_type is LiveUndelivered else live.read()
     assert_same_table(result, run_sql(sql, tmp_path / "in"))
