@@ -1,59 +1,49 @@
 """How likely an outbound message is to be read, from what is known when it is sent.
 
-The log-odds have two parts. A logistic regression covers the kind of message, its sender and the
-time of day. It is fitted to counts per distinct context, so its iterations never pass over the
-messages. Contacts are too many for a coefficient vector, so their leanings are a table.
+The model starts from the read rate of the message's type. Factor by factor it then adds an effect
+for each sender, template and so on: the mean of what is still unexplained, pulled towards zero. How
+hard to pull is learned too (empirical Bayes), so a factor that tells nothing does next to no harm.
+Each factor takes one aggregation, and its effects are a table, however many contacts there are.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallypost.functions.text import is_blank
 from tallypost.functions.times import part_number
 from tallypost.operators.lookups import single_value
-from tallypost.operators.series import literal_rows
 from tallypost.operators.skew import join_lookup
+from tallypost.operators.union import union_all
 from tallypost.plans.history import latest_versions, receipt_times
 from tallypost.scratch import pin
 from tallypost.sources.stored import StoredTable
 
-CONTEXT = ("message_type", "author_type", "template", "service", "hour")
-CONTEXT_FEATURES = 1 << 16
-MAX_ITERATIONS = 25
-# The standard deviations, in log-odds, that an effect is believed to have before any data is seen.
-CONTEXT_PRIOR = 0.35
-CONTACT_PRIOR = 0.7
+# In the order in which they are fitted. The first one's rates are taken as they are.
+FACTORS = ("message_type", "service", "template", "hour", "contact")
+MAX_BROADCAST_LEVELS = 1_000_000
 
-_KNOWN_WHEN_SENT = (
-    "direction",
-    "message_type",
-    "author_type",
-    "content",
-    "masked_from_addr",
-    "masked_addressees",
-    "inserted_at",
-)
+_KNOWN_WHEN_SENT = ("direction", "message_type", "content", "masked_from_addr", "masked_addressees", "inserted_at")
 
 
 def sendings(messages: DataFrame) -> DataFrame:
-    """Each outbound message's ``original_id``, time, contact and context: all that a model may see."""
+    """Each outbound message's ``original_id`` and time, and a hash for each factor: all that a model may see."""
+    levels = {
+        "message_type": F.col("message_type"),
+        "service": F.col("masked_from_addr"),
+        "template": F.when(F.col("message_type") == "template", F.col("content")),
+        "hour": F.pmod(part_number("hour", "inserted_at"), F.lit(24)),
+        "contact": F.when(~is_blank("masked_addressees"), F.col("masked_addressees")),
+    }
     latest = latest_versions(messages, _KNOWN_WHEN_SENT).dropna(subset=["id", "inserted_at"])
     return latest.where(F.col("direction") == "outbound").select(
         F.col("id").alias("original_id"),
         "inserted_at",
-        F.col("masked_addressees").alias("contact"),
-        "message_type",
-        "author_type",
-        F.when(F.col("message_type") == "template", F.xxhash64("content").cast("string")).alias("template"),
-        F.col("masked_from_addr").alias("service"),
-        F.pmod(part_number("hour", "inserted_at"), F.lit(24)).cast("string").alias("hour"),
+        *(F.when(level.isNotNull(), F.xxhash64(level)).alias(factor) for factor, level in levels.items()),
     )
 
 
@@ -64,69 +54,80 @@ def labelled_sendings(messages: DataFrame, statuses: DataFrame) -> DataFrame:
     return arrived.withColumn("was_read", F.col("read_at").isNotNull()).drop("read_at", "failed_at")
 
 
+class Effects(NamedTuple):
+    """The ``effect`` of each ``level`` of a factor, and how many of them there are."""
+
+    factor: str
+    table: DataFrame
+    levels: int
+
+
 @dataclass(frozen=True)
 class ReadModel:
-    """A regression on the context, and each contact's ``leaning`` on top of it."""
+    """An overall read rate, and the effects that are added to it."""
 
-    regression: LogisticRegressionModel
-    contacts: DataFrame
+    base_rate: float
+    effects: tuple[Effects, ...] = ()
 
     @classmethod
-    def train(cls, examples: DataFrame, path: str) -> ReadModel:
-        """Learn from :func:`labelled_sendings`, which are read twice. Both stored parts are replaced in one step."""
-        folder = f"regressions/{uuid.uuid4().hex}"
-        _fit_context(examples).save(f"{path}/{folder}")
-        # As fitted, the regression holds on to the session, which cannot be sent to executors.
-        regression = LogisticRegressionModel.load(f"{path}/{folder}")
-        contacts = StoredTable(examples.sparkSession, path)
-        contacts.replace(_leanings(examples, regression), notes={"regression": folder})
-        return cls(regression, contacts.read())
+    def train(cls, examples: DataFrame) -> ReadModel:
+        """Learn from :func:`labelled_sendings`, which are read once per factor. Without any, the odds are even."""
+        model = cls(single_value(examples.agg(F.coalesce(F.avg(_outcome()), F.lit(0.5)))))
+        for factor in FACTORS:
+            if effects := _fit(model.score(examples), factor):
+                model = cls(model.base_rate, (*model.effects, effects))
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ReadModel:
-        """The model that was last trained into ``path``."""
-        contacts = StoredTable(spark, path)
-        leanings = contacts.read()
-        return cls(LogisticRegressionModel.load(f"{path}/{contacts.notes['regression']}"), leanings)
+        stored = StoredTable(spark, path)
+        if not stored.exists:
+            raise FileNotFoundError(f"no model has been saved at {path}")
+        sizes = stored.notes["levels"].items()
+        effects = (Effects(factor, stored.read([factor]).drop("factor"), levels) for factor, levels in sizes)
+        return cls(stored.notes["base_rate"], tuple(effects))
+
+    def save(self, path: str) -> None:
+        """Replace the model at ``path`` in one step."""
+        rows = union_all(table.withColumn("factor", F.lit(factor)) for factor, table, _ in self.effects)
+        notes = {"base_rate": self.base_rate, "levels": {factor: levels for factor, _, levels in self.effects}}
+        StoredTable(rows.sparkSession, path).replace(rows, F.col("factor"), notes)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``read_probability`` to :func:`sendings`. A new contact has no leaning."""
-        leaning = join_lookup(rows, self.contacts, ["contact"])
-        probability = _probability(F.col("log_odds") + F.coalesce("leaning", F.lit(0.0)))
-        return _with_log_odds(leaning, self.regression).select(*rows.columns, probability.alias("read_probability"))
-
-
-def _fit_context(examples: DataFrame) -> LogisticRegressionModel:
-    counts = examples.groupBy(*CONTEXT, F.col("was_read").cast("double").alias("label")).count()
-    # Half a message of each outcome gives even odds without examples, and finite ones if all went one way.
-    prior = literal_rows(examples.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, count double")
-    counts = pin(counts.unionByName(prior, allowMissingColumns=True))
-    return LogisticRegression(
-        weightCol="count",
-        regParam=1 / (CONTEXT_PRIOR**2 * single_value(counts.agg(F.sum("count")))),
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=1e-4,
-    ).fit(_with_features(counts))
-
-
-def _leanings(examples: DataFrame, regression: LogisticRegressionModel) -> DataFrame:
-    """One Newton step from zero per contact, which the prior shortens for one with few messages."""
-    expected = _probability(F.col("log_odds"))
-    surprise = F.sum(F.col("was_read").cast("double") - expected)
-    certainty = F.sum(expected * (1 - expected)) + 1 / CONTACT_PRIOR**2
-    addressed = _with_log_odds(examples.where(F.trim("contact") != ""), regression)
-    return addressed.groupBy("contact").agg((surprise / certainty).alias("leaning"))
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(numFeatures=CONTEXT_FEATURES, inputCols=list(CONTEXT), outputCol="features").transform(rows)
-
-
-def _with_log_odds(rows: DataFrame, regression: LogisticRegressionModel) -> DataFrame:
-    log_odds = vector_to_array(F.col("rawPrediction"))[1]
-    return regression.transform(_with_features(rows)).select(*rows.columns, log_odds.alias("log_odds"))
-
-
-def _probability(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+        """Add ``read_probability`` to :func:`sendings`. A level that is null or new has no effect."""
+        estimate = F.col("read_probability")
+        scored = rows.withColumn("read_probability", F.lit(self.base_rate))
+        for factor, table, levels in self.effects:
+            table = table.withColumnRenamed("level", factor)
+            if levels <= MAX_BROADCAST_LEVELS:
+                scored = scored.join(F.broadcast(table), factor, "left")
+            else:
+                scored = join_lookup(scored, table, [factor])
+            scored = scored.withColumn("read_probability", estimate + F.coalesce("effect", F.lit(0.0))).drop("effect")
+        within_bounds = F.greatest(F.lit(0.0), F.least(estimate, F.lit(1.0)))
+        return scored.select(*rows.columns, within_bounds.alias("read_probability"))
+
+
+def _fit(scored: DataFrame, factor: str) -> Effects | None:
+    """The effects that explain part of the errors so far; ``None`` if this factor explains nothing."""
+    error = _outcome() - F.col("read_probability")
+    sums = pin(
+        scored.where(F.col(factor).isNotNull())
+        .groupBy(F.col(factor).alias("level"))
+        .agg(F.count("*").alias("rows"), F.sum(error).alias("total"), F.sum(error * error).alias("squares"))
+    )
+    rows, total = F.col("rows"), F.col("total")
+    # Two errors of one level share only its true effect, so their mean product is the variance of effects.
+    effect_variance = F.try_divide(F.sum((total * total - F.col("squares")) / rows), F.sum(rows - 1))
+    levels, signal, noise = sums.agg(F.count("*"), effect_variance, F.sum("squares") / F.sum(rows)).first()
+    if factor == FACTORS[0]:
+        pull = 0.0
+    elif signal is not None and signal > 0:
+        pull = noise / signal
+    else:
+        return None
+    return Effects(factor, sums.select("level", (total / (rows + pull)).alias("effect")), levels)
+
+
+def _outcome() -> Column:
+    return F.col("was_read").cast("double")

@@ -50,7 +50,8 @@ def read_propensity_model(
     """
     examples = pin(labelled_sendings(*loaded_tables(spark, folder)))
     is_past = F.col("inserted_at") < instant(training_end)
-    model = ReadModel.train(examples.where(is_past), Warehouse.at(spark, output).path("read_model"))
+    model = ReadModel.train(examples.where(is_past))
+    model.save(Warehouse.at(spark, output).path("read_model"))
     return model.score(examples.where(~is_past)).select("original_id", "was_read", "read_probability")
 
 

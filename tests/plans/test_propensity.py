@@ -1,15 +1,17 @@
 """The read model, by its accuracy on messages that it has not seen."""
 
+import random
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallypost.plans import propensity
 from tallypost.plans.propensity import ReadModel, labelled_sendings, sendings
 from tallypost.queries.common import loaded_tables
 from tallypost.queries.estimates import TRAINING_END, read_propensity_model
 from tests.comparing import assert_same_table, rows_of
-from tests.made_up import message, receipt, write_tables
+from tests.made_up import at, message, receipt, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -18,21 +20,47 @@ def trained(spark, data_dir, tmp_path_factory):
     return loaded_tables(spark, folder), f"{output}/marts/read_model", read_propensity_model(spark, folder, output)
 
 
-def test_it_beats_the_read_rate_of_each_message_type(trained):
-    tables, _, scored = trained
+def error_relative_to_type_rates(tables, scored):
+    """The model's mean squared error, over that of predicting each message type's past read rate."""
     examples = labelled_sendings(*tables)
     past = examples.where(F.col("inserted_at") < TRAINING_END).withColumn("was_read", F.col("was_read").cast("int"))
-    rates = dict(past.groupBy("message_type").avg("was_read").collect())
+    rates = dict(past.dropna(subset="message_type").groupBy("message_type").avg("was_read").collect())
     overall_rate = past.agg(F.avg("was_read")).first()[0]
     held_out = scored.join(examples.select("original_id", "message_type"), "original_id").collect()
 
     assert len(held_out) > 1_000
     assert all(0 <= row.read_probability <= 1 for row in held_out)
     error = fmean((row.read_probability - row.was_read) ** 2 for row in held_out)
-    assert error < fmean((rates.get(row.message_type, overall_rate) - row.was_read) ** 2 for row in held_out)
+    return error / fmean((rates.get(row.message_type, overall_rate) - row.was_read) ** 2 for row in held_out)
+
 
+def test_it_beats_the_read_rate_of_each_message_type(trained):
+    tables, _, scored = trained
+    assert error_relative_to_type_rates(tables, scored) < 0.95
 
-def test_the_stored_model_gives_the_same_scores_without_any_later_knowledge(spark, trained):
+
+@pytest.mark.parametrize("past_messages", [1_200, 6_000])
+def test_it_does_not_learn_noise_where_only_the_type_matters(spark, tmp_path, past_messages):
+    chance, rates = random.Random(11), {"template": 0.4, "text": 0.7}
+    messages = [
+        message(
+            number,
+            at(chance.randrange(86_400), days=0 if number < past_messages else 100),
+            message_type=chance.choice(list(rates)),
+            content=f"body {chance.randrange(30)}",
+            masked_from_addr=f"n{chance.randrange(40)}",
+            masked_addressees=f"c{chance.randrange(past_messages // 10)}",
+        )
+        for number in range(past_messages + 10_000)
+    ]
+    reads = [receipt(row["id"], "read") for row in messages if chance.random() < rates[row["message_type"]]]
+    folder = str(write_tables(tmp_path, messages=messages, statuses=reads))
+    assert error_relative_to_type_rates(loaded_tables(spark, folder), read_propensity_model(spark, folder)) < 1.01
+
+
+@pytest.mark.parametrize("broadcast_limit", [propensity.MAX_BROADCAST_LEVELS, 0])
+def test_the_stored_model_gives_the_same_scores_without_later_knowledge(spark, trained, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(propensity, "MAX_BROADCAST_LEVELS", broadcast_limit)
     (messages, _), model_path, scored = trained
     unsent = messages.drop("last_status", "last_status_timestamp", "is_deleted")
     rescored = ReadModel.load(spark, model_path).score(sendings(unsent)).join(scored, "original_id", "left_semi")
@@ -46,4 +74,7 @@ def test_the_odds_are_even_without_past_messages_until_the_model_is_trained_agai
     assert rows_of(read_propensity_model(spark, *places)) == [(1, True, 0.5), (2, False, 0.5)]
 
     write_tables(tmp_path, messages=[message(number) for number in range(10, 20)])
-    assert all(0 < probability < 0.2 for *_, probability in rows_of(read_propensity_model(spark, *places)))
+    assert rows_of(read_propensity_model(spark, *places)) == [(1, True, 0.0), (2, False, 0.0)]
+
+    write_tables(tmp_path, statuses=[receipt(10, "read")])
+    assert [row[-1] for row in rows_of(read_propensity_model(spark, *places))] == pytest.approx([0.1, 0.1])
