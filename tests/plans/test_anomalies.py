@@ -44,3 +44,10 @@ def test_a_small_number_that_stops_is_noticed_after_some_days(alarms):
 def test_chance_and_slow_growth_raise_no_alarm(alarms):
     planted = {(1, 40), (1, 45), (2, 41), (3, 42), *((5, day) for day in range(50, DAYS))}
     assert set(alarms) <= planted
+
+
+def test_a_number_that_rests_every_weekend_raises_no_alarm(frame):
+    chance = np.random.default_rng(12)
+    weekdays = [at(days=day) for day in range(DAYS) if at(days=day).weekday() < 5]
+    rows = [(1, moment, "sent") for moment in weekdays for _ in range(chance.poisson(100))]
+    assert unusual_days(frame("number_id long, inserted_at timestamp, status string", rows)).isEmpty()

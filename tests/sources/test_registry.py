@@ -34,6 +34,15 @@ def test_a_source_list_mixes_files_catalog_tables_and_stored_tables(spark, shops
             sources.read(name)
 
 
+def test_a_catalog_table_makes_a_stream_but_a_stored_table_does_not(spark, shops):
+    sources = Sources(spark, locations={"sales": "table:shop_east.sales_1", "kept": "stored:anywhere"})
+    assert sources.read_stream("sales").isStreaming
+    with pytest.raises(ValueError, match="stream"):
+        sources.read_stream("kept")
+    with pytest.raises(MissingTable, match="unlisted"):
+        sources.read_stream("unlisted")
+
+
 def test_a_missing_source_gives_the_default_or_an_error(spark, tmp_path):
     sources = Sources.at(spark, str(tmp_path))
     assert source_values(sources, "messages", "content", default=["hi"]) == ["hi"]
