@@ -166,13 +166,13 @@ def _repack(rows: pa.Table, weights: np.ndarray) -> pa.Table:
     The gap is judged by the ``weights`` of the whole corpus, because those add up over partitions:
     one that meets that bound keeps the whole packing less than one sequence from its own.
     """
-    rows = rows.sort_by("key")
+    rows, capacity = rows.sort_by("key"), len(weights) - 1
     keys, lengths = rows["key"].to_numpy(), rows["length"].to_numpy()
     as_before = np.unique(rows["sequence_id"].to_numpy(), return_inverse=True)[1]
     bin_of = min(as_before, best_fit_decreasing(lengths, capacity), key=np.max)
     fill, sizes = np.bincount(bin_of, lengths), np.bincount(bin_of)
-    histogram = np.bincount(lengths, minlength=len(weights))
-    loose = np.argsort(fill, kind="stable")[: np.count_nonzero(fill < len(weights) - 1)]
+    histogram = np.bincount(lengths, minlength=capacity + 1)
+    loose = np.argsort(fill, kind="stable")[: np.count_nonzero(fill < capacity)]
     offered = loose if len(fill) > lower_bound(histogram, weights) else loose[:1]
 
     order = np.argsort(bin_of, kind="stable")
