@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tallypost.llm.blocks import Block, Blocks, answers_in_key_order, count_table, join_counts
 from tallypost.llm.documents import without
 from tallypost.llm.runtime import settle
-from tallypost.llm.words import WHITE_SPACE_AND_CASE, Words, offsets, ranges
+from tallypost.llm.words import WHITE_SPACE_AND_CASE, Words, distinct_per_text, offsets, ranges
 from tallypost.operators.components import connected_components
 from tallypost.operators.skew import join_lookup
 from tallypost.scratch import new_work_folder, pin_as_table
@@ -114,15 +114,11 @@ def _shingled(documents: DataFrame, shingle_words: int, min_percent: int) -> Dat
 
 
 def _shingle_sets(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct shingles of a block, and the sorted distinct pairs of a text and a place among those."""
     words = Words(block.texts, WHITE_SPACE_AND_CASE)
     lengths = np.minimum(words.per_text, shingle_words)
     starts = ranges(words.bounds[:-1], words.per_text - lengths + (lengths > 0))
     text_of = words.text_of[starts]
-    keys, key_of = np.unique(words.fingerprints(starts, lengths[text_of]), return_inverse=True)
-    pairs = np.sort(text_of << 32 | key_of)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return keys, pairs >> 32, pairs & 0xFFFFFFFF
+    return distinct_per_text(text_of, words.fingerprints(starts, lengths[text_of]))
 
 
 def _order_sets(block: Block, answers: pa.Table, shingle_words: int, min_percent: int) -> pa.Table:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypost.llm.backoff_scoring import backoff_scores
@@ -19,11 +19,14 @@ from tallypost.llm.exact_dedup import exact_copies
 from tallypost.llm.jaccard_join import near_copies
 from tallypost.llm.packing import pack
 from tallypost.llm.pseudonyms import pseudonymise
+from tallypost.llm.quality import score_quality, train_quality
 from tallypost.llm.substring_dedup import remove_repeated_passages
 from tallypost.llm.token_counts import Vocabulary, count_word_pieces
 from tallypost.llm.tokenizing import token_pieces
+from tallypost.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tallypost.queries.common import table
 
+TOXIC_FROM, GOOD_FROM = 0.7, 0.3
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 4096, 1
 SEQUENCE_TOKENIZER, PIECE_VOCABULARY = "word_bpe_49k.json", "piece_bpe_32k.model"
 
@@ -36,6 +39,19 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return packing_plan(table(spark, folder, "documents"), tokenizer_dir)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. A third of them are ``held_out`` of training, so that the model can be judged."""
+    scores = score_toxicity(table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return _verdicts(scores, _in_fold(1, of=3), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality. A fifth of them are ``held_out`` of training, so that the model can be judged."""
+    documents, held_out = table(spark, folder, "documents"), _in_fold(0, of=5)
+    model = train_quality(documents.where(~held_out), table(spark, folder, "labels").where(~held_out).where("quality = 1"))
+    return _verdicts(score_quality(documents, model), held_out, GOOD_FROM)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether it holds test items, and which."""
     leaks = find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
@@ -79,6 +95,13 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pseudonymise(table(spark, folder, "documents"), key).withColumn("n_replaced", F.size("kinds"))
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model of :func:`toxicity_scores`. Labels of harmless documents serve only to tell the share of toxic ones."""
+    documents, labels = (table(spark, folder, name).where(~_in_fold(1, of=3)) for name in ("documents", "labels"))
+    toxic, judged = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
+    return train_toxicity(documents, labels.where("toxic = 1"), prior=(toxic + 1) / (judged + 2))
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Any documents, packed as in :func:`packed_sequences`."""
     tokenizer = _tokenizer_file(SEQUENCE_TOKENIZER, tokenizer_dir)
@@ -86,5 +109,14 @@ def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
     return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS).pieces
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _verdicts(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

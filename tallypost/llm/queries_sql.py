@@ -15,7 +15,7 @@ REPEATED_PASSAGES = r"""
     covered AS (SELECT *, bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone FROM judged)
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
            sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
-    FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+    FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
 
 _LOWER_CASE_WORDS = r"""
     SELECT doc_id, regexp_extract_all(
@@ -30,7 +30,7 @@ NEAR_DUPLICATES = f"""
         SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
         FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
         QUALIFY place = 1 OR count(*) OVER ahead = 5),
-    sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    sizes AS (SELECT doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
     pairs AS (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared FROM shingles a JOIN shingles b USING (shingle)
               GROUP BY ALL),
     links AS (SELECT one, other FROM pairs JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
@@ -60,4 +60,4 @@ LANGUAGE_MODEL_SCORES = f"""
         FROM elsewhere WINDOW reading AS (PARTITION BY doc_id ORDER BY place))
     SELECT doc_id, count(score) AS n_words, count(*) FILTER (ones = 0) AS n_unknown,
            coalesce(sum(score), 0) AS log10_score, pow(10, -avg(score)) AS perplexity
-    FROM documents LEFT JOIN scores USING (doc_id) GROUP BY doc_id"""
+    FROM texts LEFT JOIN scores USING (doc_id) GROUP BY doc_id"""

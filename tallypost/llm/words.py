@@ -65,6 +65,10 @@ class Words:
         sums = np.bincount(self.text_of, values, len(self.per_text))
         return sums.astype(np.float64 if values.dtype.kind == "f" else np.int64)
 
+    def flags(self, of_byte: bytes) -> np.ndarray:
+        """For each word, the union of the bits that a table of 256 has for its bytes. A space must have none."""
+        return np.bitwise_or.reduceat(np.frombuffer(self._bytes.translate(of_byte), np.uint8), self._starts)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in every process."""
         chunks = (self.lengths + 7) >> 3
@@ -134,3 +138,11 @@ def find(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     places = np.minimum(np.searchsorted(known, keys[candidates]), len(known) - 1)
     found = known[places] == keys[candidates]
     return candidates[found], places[found]
+
+
+def distinct_per_text(text_of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct ``keys``, and the sorted distinct pairs of a text and a place among those."""
+    distinct, key_of = np.unique(keys, return_inverse=True)
+    pairs = np.sort(text_of << 32 | key_of)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return distinct, pairs >> 32, pairs & 0xFFFFFFFF
