@@ -2,7 +2,8 @@
 
 The cuts come from a sample and then stand in the plan as constants. A row's slice therefore depends
 on its values alone: it is the same in every scan and after any retry, and nothing has to be stored.
-Poor cuts make uneven slices, but never a wrong order.
+Poor cuts make uneven slices, but never a wrong order. Of a long text, a cut holds only the beginning,
+unless more rows than a task should take differ in nothing before its rest.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from tallypost.functions.keys import sort_key
 from tallypost.operators.skew import min_hot_rows, shuffle_tasks
@@ -24,7 +25,8 @@ MAX_SLICES = 1 << 15
 
 # Slices reach tasks by hash, so a task needs several for the loads to even out.
 _SLICES_PER_TASK = 16
-_SAMPLED_ROWS_PER_SLICE = 8
+_SAMPLED_ROWS_PER_SLICE, _MAX_SAMPLED_ROWS = 256, 1 << 18
+_CUT_TEXT_LENGTH = 128
 # Most orders are as good as decided by this many columns, and then only those need to be sampled.
 _LEADING_COLUMNS = 2
 _JSON_OPTIONS = {
@@ -42,30 +44,54 @@ def with_slice(df: DataFrame, order: Sequence[Column], among: Column, rows: int)
     """
     spark = df.sparkSession
     too_many_ties = max(min_hot_rows(spark), rows / min(shuffle_tasks(spark), MAX_SLICES // _SLICES_PER_TASK))
-    for depth in sorted({min(_LEADING_COLUMNS, len(order)), len(order)}):
-        placed = df.withColumn(_PLACE, F.when(among, sort_key(order[:depth])))
+    shortened = _shortened(df, order)
+    attempts = [(shortened[:_LEADING_COLUMNS], False)] * (len(order) > _LEADING_COLUMNS)
+    for columns, is_complete in [*attempts, (shortened, True), (order, True)]:
+        placed = df.withColumn(_PLACE, F.when(among, sort_key(columns)))
         cuts = _sample_cuts(placed, rows)
-        repeats = max(Counter(cuts).values(), default=1) - 1
-        if repeats * rows / (len(cuts) + 1) < too_many_ties:
+        crowded = [cut for cut, times in Counter(cuts).items() if (times - 1) * rows / (len(cuts) + 1) >= too_many_ties]
+        if not crowded:
             return _search(placed, cuts).drop(_PLACE)
+        if is_complete and _only_copies_share(placed, cuts, order):
+            break
     return pin(_with_ties_dealt_out(_search(placed, cuts), cuts).drop(_PLACE))
 
 
+def _shortened(df: DataFrame, order: Sequence[Column]) -> list[Column]:
+    """The order with long texts cut short. Whatever follows such a text is null, so no two rows change places."""
+    columns, is_intact = [], F.lit(True)
+    for column, field in zip(order, df.select(*order).schema):
+        is_text = isinstance(field.dataType, StringType)
+        columns.append(F.when(is_intact, F.substring(column, 1, _CUT_TEXT_LENGTH) if is_text else column))
+        if is_text:
+            is_intact &= column.isNull() | (F.length(column) < _CUT_TEXT_LENGTH)
+    return columns
+
+
 def _sample_cuts(placed: DataFrame, rows: int) -> list[str]:
-    """The places between a power of two of even slices, in order and as JSON."""
+    """The places between a power of two of even slices, in order and as JSON. Only they are fetched."""
     wanted = min(shuffle_tasks(placed.sparkSession) * _SLICES_PER_TASK, math.isqrt(rows) // 8, MAX_SLICES)
     slices = 1 << max(wanted - 1, 1).bit_length()
-    sample_rows = slices * _SAMPLED_ROWS_PER_SLICE
+    sample_rows = min(slices * _SAMPLED_ROWS_PER_SLICE, _MAX_SAMPLED_ROWS)
     sample = (
         placed.select(_PLACE)
         .sample(min(1.0, sample_rows / max(rows, 1)), seed=0)
-        .where(F.col(_PLACE).isNotNull())
-        .orderBy(_PLACE)
-        .limit(2 * sample_rows)
-        .select(F.to_json(_PLACE, _JSON_OPTIONS))
-        .collect()
+        .agg(F.sort_array(F.collect_list(_PLACE)).alias("sample"))
     )
-    return [sample[len(sample) * cut // slices][0] for cut in range(1, slices)] if sample else []
+
+    def place(cut: Column) -> Column:
+        return F.to_json(F.get("sample", (cut / slices * F.array_size("sample")).cast("int")), _JSON_OPTIONS)
+
+    ((cuts,),) = sample.select(F.transform(F.sequence(F.lit(1), F.lit(slices - 1)), place)).collect()
+    return [cut for cut in cuts if cut is not None]
+
+
+def _only_copies_share(placed: DataFrame, cuts: Sequence[str], order: Sequence[Column]) -> bool:
+    """Whether the rows at each repeated cut agree in the whole order, so that they may go to any of its slices."""
+    repeated = _as_constant([cut for cut, times in Counter(cuts).items() if times > 1], placed)
+    tied = placed.where(F.array_contains(repeated, F.col(_PLACE))).groupBy(_PLACE)
+    whole = F.xxhash64(sort_key(order))
+    return tied.agg((F.min(whole) < F.max(whole)).alias("differ")).where("differ").isEmpty()
 
 
 def _search(placed: DataFrame, cuts: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallypost.operators import slices
 from tallypost.operators.ordered import ascending, in_order
 from tallypost.operators.slices import SLICE
 from tests.comparing import assert_same_table, plan_of
@@ -49,11 +50,32 @@ def test_sliced_windows_equal_plain_ones(skewed, keys):
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["grouped", "whole_table"])
-def test_no_slice_is_as_large_as_a_hot_key(skewed, keys):
-    sizes = in_order(skewed, keys, ORDER).rows.groupBy(*keys, SLICE).count()
+@pytest.mark.parametrize("partitions", [1, 4, 8, 32])
+def test_no_slice_is_as_large_as_a_hot_key(skewed, keys, partitions):
+    sizes = in_order(skewed.repartition(partitions), keys, ORDER).rows.groupBy(*keys, SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < ROWS / 4
 
 
+@pytest.mark.parametrize(
+    ("body", "needs_whole_bodies"),
+    [
+        ("concat(id, repeat('x', 500))", False),
+        ("concat(if(id % 2 = 0, id, 7), repeat('x', 500))", False),
+        ("concat(repeat('x', 500), id)", True),
+    ],
+    ids=["differ_early", "half_are_copies", "differ_late"],
+)
+def test_cuts_hold_whole_bodies_only_if_nothing_else_tells_rows_apart(spark, monkeypatch, body, needs_whole_bodies):
+    sample_cuts, fetched = slices._sample_cuts, []
+    monkeypatch.setattr(slices, "_sample_cuts", lambda *given: fetched.append(sample_cuts(*given)) or fetched[-1])
+    rows = spark.range(ROWS).selectExpr("0 AS at", "0 AS sender", f"{body} AS body").withColumn("last", F.crc32("body"))
+    groups = in_order(rows, [], rows.columns)
+    assert any("x" * 500 in cut for cuts in fetched for cut in cuts) == needs_whole_bodies
+    assert groups.rows.groupBy(SLICE).count().agg(F.max("count")).first()[0] < ROWS / 4
+    expected = rows.withColumn("number", F.row_number().over(Window.orderBy("body")).cast("long"))
+    assert_same_table(groups.with_row_number("number"), expected)
+
+
 def test_a_whole_table_is_numbered_without_a_single_partition(spark):
     numbered = in_order(spark.range(10_000), [], ["id"]).with_row_number("number")
     assert "SinglePartition" not in plan_of(numbered)
