@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tallypost.functions.arguments import all_of, named
+from tallypost.sources.files import parquet_footers
 
 MIN_HOT_ROWS_SETTING = "spark.tallypost.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 
 # The smallest hot key has this many rows in the sample, which tells its size to about 10%.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-# Inputs that are too small to hold a hot key at this many bytes per stored value are not sampled.
-_LEAST_BYTES_PER_VALUE = 4
+# An input in so few Parquet files has its rows counted from their footers, which may save the sampling.
+_FEW_FILES = 8
 
 _SALT, _LOOKUP_SALT = "_salt", "_lookup_salt"
 
@@ -58,7 +59,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     key columns, which takes a job, so ``df`` should be a scan or be pinned.
     """
     least, tasks = min_hot_rows(df.sparkSession), shuffle_tasks(df.sparkSession)
-    if _input_bytes_per_column(df) < least * _LEAST_BYTES_PER_VALUE:
+    if _reads_fewer_rows_than(least, df):
         return HotKeys()
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least)
     heaviest = (
@@ -132,8 +133,10 @@ def _dealt_out(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
     return in_order.withColumn(_SALT, F.when(is_hot, turn).otherwise(0).cast("int"))
 
 
-def _input_bytes_per_column(df: DataFrame) -> int:
-    """The size of an average column of the tables that ``df`` reads, which Spark knows without a job."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    tables = (leaves.apply(position) for position in range(leaves.size()))
-    return sum(int(str(table.stats().sizeInBytes())) // max(table.output().size(), 1) for table in tables)
+def _reads_fewer_rows_than(rows: int, df: DataFrame) -> bool:
+    """True only if that is known without a job: the plan has one source, and that is a few Parquet files."""
+    files = df.inputFiles()
+    if not 0 < len(files) <= _FEW_FILES or not all(file.endswith(".parquet") for file in files):
+        return False
+    has_one_source = df._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    return has_one_source and sum(footer.rows for footer in parquet_footers(df.sparkSession, files)) < rows

@@ -3,16 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+class ParquetFooter(NamedTuple):
+    """What a Parquet file says of itself."""
+
+    columns: list[str]
+    rows: int
+
+
 class Files:
     """The Hadoop file system that holds ``root``, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm, self._settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(root).getFileSystem(self._settings)
 
     def absolute(self, path: str) -> str:
         """The path with its scheme, which means the same from any working folder."""
@@ -27,6 +38,26 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def folders_in(self, folder: str) -> list[str]:
+        """Those of :meth:`names_in` that are folders."""
+        return [name for name in self.names_in(folder) if self._system.isDirectory(self._path(f"{folder}/{name}"))]
+
+    def parquet_footer(self, path: str) -> ParquetFooter:
+        """Read a file's footer, which takes no Spark job."""
+        reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(self._settings, self._path(path))
+        try:
+            schema = reader.getFileMetaData().getSchema()
+            return ParquetFooter(list(map(schema.getFieldName, range(schema.getFieldCount()))), reader.getRecordCount())
+        finally:
+            reader.close()
+
+    def first_line(self, path: str, max_bytes: int = 1 << 16) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return b"".join(bytes(stream.readNBytes(max_bytes)).splitlines()[:1]).decode("utf-8-sig", "replace")
+        finally:
+            stream.close()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -55,3 +86,12 @@ class Files:
         self._system.mkdirs(self._path(target).getParent())
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
+
+    def remove(self, path: str) -> None:
+        """Delete a file, or a folder with all in it. This is only for what the same run has made."""
+        self._system.delete(self._path(path), True)
+
+
+def parquet_footers(spark: SparkSession, uris: Iterable[str]) -> list[ParquetFooter]:
+    """The footers of files as Spark names them, for instance in ``DataFrame.inputFiles``."""
+    return [Files(spark, path).parquet_footer(path) for path in map(unquote, uris)]

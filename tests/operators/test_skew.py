@@ -39,6 +39,12 @@ def test_only_keys_beyond_a_task_share_are_hot(rows):
     assert not find_hot_keys(rows, ["id"])
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(0, 3_000_000, numPartitions=1).select(F.lit("same").alias("key")).write.parquet(f"{tmp_path}/rows")
+    assert sum(file.stat().st_size for file in tmp_path.glob("rows/*.parquet")) < 100_000
+    assert find_hot_keys(spark.read.parquet(f"{tmp_path}/rows"), ["key"]).rows == pytest.approx(3_000_000, rel=0.1)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_a_salted_join_equals_a_plain_one(rows, lookup, how, nulls_match):
