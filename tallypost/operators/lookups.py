@@ -1,6 +1,7 @@
 """Small answers from large tables, for use as parameters of other jobs.
 
-Whatever is fetched into Python has a stated bound. Exceeding it is an error, never a silent cut.
+The helpers that fetch a list into Python take a bound, which ``None`` lifts. Exceeding it is an
+error, never a silent cut.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ class TooManyRows(ValueError):
     """A result that was to be fetched is larger than its bound."""
 
 
-def fetch(df: DataFrame, max_rows: int = MAX_FETCHED_ROWS) -> list[Row]:
+def fetch(df: DataFrame, max_rows: int | None = MAX_FETCHED_ROWS) -> list[Row]:
     """All rows of a result that has at most ``max_rows``."""
+    if max_rows is None:
+        return df.collect()
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise TooManyRows(f"the result has more than {max_rows} rows")
@@ -34,7 +37,7 @@ def single_value(df: DataFrame, default: Any = None) -> Any:
     return default if row is None else row[0]
 
 
-def columns_as_dict(df: DataFrame, max_rows: int = MAX_FETCHED_ROWS) -> dict[str, tuple]:
+def columns_as_dict(df: DataFrame, max_rows: int | None = MAX_FETCHED_ROWS) -> dict[str, tuple]:
     """A small result as a tuple of values per column, in row order."""
     rows = fetch(df, max_rows)
     return {name: tuple(row[position] for row in rows) for position, name in enumerate(df.columns)}
@@ -60,7 +63,7 @@ def column_values(
     where: ColumnLike | None = None,
     order_by: Sequence[Column] = (),
     limit: int | None = None,
-    max_values: int = MAX_FETCHED_ROWS,
+    max_values: int | None = MAX_FETCHED_ROWS,
 ) -> list[Any]:
     """The distinct values of a column as a list, the most frequent first.
 

@@ -15,8 +15,6 @@ from tallypost.operators.columns import columns_except
 from tallypost.operators.lookups import column_values
 from tallypost.scratch import pin
 
-MAX_PIVOT_COLUMNS = 10_000
-
 
 def pivot_columns(
     column: ColumnLike,
@@ -47,17 +45,19 @@ def pivot_columns(
     ]
 
 
-def pivot_discovered(df: DataFrame, keys: Sequence[str], column: str, name: Column | None = None) -> DataFrame:
+def pivot_discovered(
+    df: DataFrame, keys: Sequence[str], column: str, name: Column | None = None, max_columns: int | None = None
+) -> DataFrame:
     """Row counts per key, in one column for each value that ``column`` is found to have.
 
     ``name`` is an expression over ``column`` that names a value's column; by default that is the value.
     Values with one name share a column, and a null name counts nowhere. The table is scanned once:
-    the names are read from the counts. More than ``MAX_PIVOT_COLUMNS`` of them is an error.
+    the names are read from the counts. With ``max_columns``, more of them than that is an error.
     """
     key_columns = [named(key) for key in keys]
     counts = df.groupBy(*key_columns, named(column)).agg(F.count("*").alias("_rows"))
     counts = pin(counts.withColumn("_name", named(column).cast("string") if name is None else name))
-    names = column_values(counts.where(F.col("_name").isNotNull()), "_name", max_values=MAX_PIVOT_COLUMNS)
+    names = column_values(counts.where(F.col("_name").isNotNull()), "_name", max_values=max_columns)
     if not names:
         return counts.select(*key_columns).distinct()
     names.sort()

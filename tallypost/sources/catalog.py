@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypost.functions.arguments import quoted
-from tallypost.operators.lookups import fetch
 from tallypost.operators.series import literal_rows
 from tallypost.operators.union import union_aligned, union_all
 
@@ -44,9 +43,9 @@ def relations_by_pattern(
     name = F.col("tableName")
     is_wanted = ~F.col("isTemporary") & name.ilike(table_pattern) & ~name.ilike(exclude)
     found = []
-    for (schema,) in fetch(schemas.where(F.col("name").ilike(schema_pattern))):
+    for (schema,) in schemas.where(F.col("name").ilike(schema_pattern)).collect():
         tables = spark.sql(f"SHOW TABLES IN {_identifier(catalog, schema)}")
-        for (table,) in fetch(tables.where(is_wanted).select(name)):
+        for (table,) in tables.where(is_wanted).select(name).collect():
             table_type = spark.catalog.getTable(_identifier(catalog, schema, table)).tableType
             found.append(Relation(schema, table, RELATION_KINDS.get(table_type, table_type.lower()), catalog))
     return sorted(found)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallypost.functions.arguments import all_of
 from tallypost.functions.text import is_missing, labels_where
 from tallypost.operators.columns import columns_except, nullify_empty_text
-from tallypost.operators.lookups import fetch
 from tallypost.sources.schemas import EXPORT_DATE, Sheet
 
 RAW = "raw"
@@ -20,8 +19,8 @@ MALFORMED = "_malformed_line"
 
 
 def export_dates(exports: DataFrame) -> list[date]:
-    """The days on which a sheet was exported, oldest first."""
-    return sorted(row[0] for row in fetch(exports.select(EXPORT_DATE).distinct()))
+    """The days on which a sheet was exported, oldest first. The calendar bounds their number."""
+    return sorted(row[0] for row in exports.select(EXPORT_DATE).distinct().collect())
 
 
 def export_of(exports: DataFrame, day: date | None) -> DataFrame:

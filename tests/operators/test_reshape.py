@@ -5,7 +5,6 @@ import operator
 import pytest
 from pyspark.sql import functions as F
 
-from tallypost.operators import reshape
 from tallypost.operators.columns import columns_except, group_by_leading, nullify_empty_text, star
 from tallypost.operators.dedupe import deduplicate
 from tallypost.operators.lookups import TooManyRows
@@ -70,10 +69,9 @@ def test_discovered_names_that_spark_cannot_tell_apart_are_refused(frame):
         pivot_discovered(frame("size string, colour string", [("S", "red"), ("S", "Red")]), ["size"], "colour")
 
 
-def test_too_many_discovered_values_are_an_error_and_not_cut(shirts, monkeypatch):
-    monkeypatch.setattr(reshape, "MAX_PIVOT_COLUMNS", 1)
+def test_too_many_discovered_values_are_an_error_and_not_cut(shirts):
     with pytest.raises(TooManyRows):
-        pivot_discovered(shirts, ["size"], "colour")
+        pivot_discovered(shirts, ["size"], "colour", max_columns=1)
 
 
 def test_unpivot_keeps_nulls_and_writes_every_type_as_text(frame):
