@@ -9,6 +9,9 @@ from tallypost.functions.arguments import named
 from tallypost.functions.numbers import WIDE_INTEGER
 from tallypost.functions.times import add_parts, as_instant, truncate
 
+# Chance alone exceeds this many standard deviations in about one period of a thousand.
+CHANCE_SCORE = 3.1
+
 
 def distribution_drift(
     df: DataFrame, column: str, time: str, max_distance: float, part: str = "week", min_rows: int = 1
@@ -18,6 +21,9 @@ def distribution_drift(
     ``distance`` is the total variation distance: the share of rows that would need another value
     for the two periods to look alike. Null is a value, and ``most_changed`` is the one whose share
     moved most. A period is judged only if it and the one before each have ``min_rows``.
+
+    Small periods differ a lot by chance, so one fails only if it exceeds ``max_distance`` and a
+    chi-squared test also rules chance out.
     """
     period = truncate(part, as_instant(named(time), df.schema[time].dataType))
     counts = df.where(named(time).isNotNull()).groupBy(period.alias("period"), named(column).alias("value")).count()
@@ -36,9 +42,16 @@ def distribution_drift(
     rows, previous_rows = F.col("row_count").cast(WIDE_INTEGER), F.col("previous_rows").cast(WIDE_INTEGER)
     change = F.abs(F.col("now") * previous_rows - F.col("before") * rows)
     distance = F.sum(change).cast("double") / (2 * rows * previous_rows).cast("double")
+    weight = (rows * previous_rows).cast("double") * (F.col("now") + F.col("before"))
+    # By Wilson and Hilferty, the cube root of chi-squared per degree of freedom is close to normal.
+    freedom = F.greatest(F.count("*") - 1, F.lit(1))
+    variance = 2 / (9 * freedom)
+    score = (F.cbrt(F.sum(change.cast("double") ** 2 / weight) / freedom) - 1 + variance) / F.sqrt(variance)
+    most_changed = F.max(F.struct(change, "value"))["value"]
     return (
         paired.join(totals.where(F.least("row_count", "previous_rows") >= max(min_rows, 1)), "period")
         .groupBy("period", "row_count", "previous_rows")
-        .agg(distance.alias("distance"), F.max(F.struct(change, "value"))["value"].alias("most_changed"))
-        .where(F.col("distance") > max_distance)
+        .agg(distance.alias("distance"), most_changed.alias("most_changed"), score.alias("score"))
+        .where((F.col("distance") > max_distance) & (F.col("score") > CHANCE_SCORE))
+        .drop("score")
     )

@@ -145,13 +145,16 @@ CHECK_DISTRIBUTION_DRIFT = """
              FROM (SELECT DISTINCT week AS period FROM dated)
              JOIN dated ON week BETWEEN period - INTERVAL 7 DAY AND period GROUP BY period, message_type),
          changes AS (
-             SELECT period, message_type, sum(later) OVER pair::BIGINT AS row_count,
+             SELECT *, sum(later) OVER pair::BIGINT AS row_count,
                     sum(earlier) OVER pair::BIGINT AS previous_rows,
-                    abs(later * previous_rows - earlier * row_count) AS change
+                    abs(later * previous_rows - earlier * row_count) AS change,
+                    greatest(count(*) OVER pair - 1, 1) AS freedom
              FROM counts WINDOW pair AS (PARTITION BY period))
     SELECT period, row_count, previous_rows, sum(change) / (2 * row_count * previous_rows) AS distance,
            first(message_type ORDER BY change DESC, message_type DESC NULLS LAST) AS most_changed
-    FROM changes WHERE previous_rows > 0 GROUP BY period, row_count, previous_rows HAVING distance > 0.05"""
+    FROM changes WHERE previous_rows > 0 GROUP BY period, row_count, previous_rows, freedom
+    HAVING distance > 0.05 AND sum(change ^ 2 / (row_count * previous_rows * (later + earlier)))
+                               > freedom * (1 - 2 / (9 * freedom) + 3.1 * sqrt(2 / (9 * freedom))) ^ 3"""
 
 CHECK_RECEIPT_IDENTITY = """
     SELECT statuses.id AS status_id, message_id, message_uuid

@@ -171,7 +171,19 @@ def test_column_sets_ignore_case_and_order(frame):
 
 def test_drift_compares_shares_with_the_period_just_before(frame):
     days = {0: "aab", 1: "aaaabb", 2: ["a", "b", None, None, None, None], 4: "zz"}
-    table = frame("at timestamp, label string", [(at(days=day), label) for day in days for label in days[day]])
+    table = frame("at timestamp, label string", [(at(days=day), label) for day in days for label in days[day] * 10])
     drifted = drift.distribution_drift(table, "label", "at", 0.1, "day")
-    assert rows_of(drifted) == [(at(days=1.5), 6, 6, pytest.approx(2 / 3), None)]
-    assert drift.distribution_drift(table, "label", "at", 0.1, "day", min_rows=7).isEmpty()
+    assert rows_of(drifted) == [(at(days=1.5), 60, 60, pytest.approx(2 / 3), None)]
+    assert drift.distribution_drift(table, "label", "at", 0.1, "day", min_rows=61).isEmpty()
+
+
+@pytest.mark.parametrize("weekly_rows", [100, 100_000])
+def test_drift_passes_a_steady_mix_and_fails_a_renamed_label_at_any_size(spark, weekly_rows):
+    steady = spark.range(20 * weekly_rows).selectExpr(
+        f"id div {weekly_rows} AS week",
+        "timestamp_seconds(week * 7 * 86400) AS at",
+        "substr('aaaaabbbcd', pmod(xxhash64(id), 10) + 1, 1) AS label",
+    )
+    assert drift.distribution_drift(steady, "label", "at", 0.05).isEmpty()
+    renamed = steady.withColumn("label", F.expr("if(label = 'b' AND week >= 12, 'renamed', label)"))
+    assert drift.distribution_drift(renamed, "label", "at", 0.05).count() == 1
