@@ -1,4 +1,4 @@
-"""Narrowing a large table down to a set of ids before it is shuffled."""
+"""Narrowing a large table down to a set of ids or other keys before it is shuffled."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypost.functions.arguments import any_of, named
+from tallypost.functions.arguments import all_of, any_of, named
 from tallypost.operators.lookups import TooManyRows, fetch
+from tallypost.operators.skew import join_lookup
 
 MAX_SPANS = 32
 MAX_BROADCAST_IDS = 1_000_000
@@ -55,6 +56,18 @@ def cover_ids(df: DataFrame, column: str) -> IdCover:
     return IdCover(_joined_up(spans), len(spans) < len(blocks), ids if are_few else None)
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in its columns. Null matches null.
+
+    ``keys`` should be narrow and cheap to count. If there are few, ``rows`` is not shuffled.
+    """
+    if keys.count() > MAX_BROADCAST_IDS:
+        return join_lookup(rows, keys.distinct(), keys.columns, "left_semi", nulls_match=True)
+    wanted = keys.toDF(*(f"_wanted_{position}" for position in range(len(keys.columns))))
+    agree = all_of(named(name).eqNullSafe(F.col(other)) for name, other in zip(keys.columns, wanted.columns))
+    return rows.join(F.broadcast(wanted), agree, "left_semi")
+
+
 def _joined_up(spans: list[Span]) -> list[Span]:
     """Close all but the widest gaps between sorted spans, until at most :data:`MAX_SPANS` are left."""
     if len(spans) <= MAX_SPANS:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from tallypost.functions.keys import sort_key
 from tallypost.functions.times import boundaries_between
 from tallypost.operators.dedupe import keep_first
 from tallypost.operators.ordered import descending
+from tallypost.operators.spans import matching
+from tallypost.scratch import pin
 from tallypost.sources.schemas import KNOWN_STATUSES, MESSAGES
 
 # The statuses whose time the history keeps, each in a column <status>_at.
@@ -28,7 +31,7 @@ MESSAGE_FIELDS = {
     "message_created_at": "inserted_at",
 }
 
-_STORAGE_TIMES = ("inserted_at", "updated_at")
+_STORAGE_TIMES, _BODIES = ("inserted_at", "updated_at"), ("content", "rendered_content")
 # The latest version of a message is the greatest by these columns, where null is greatest.
 VERSION_ORDER = (*_STORAGE_TIMES, *(name for name in MESSAGES.columns if name not in ("id", *_STORAGE_TIMES)))
 
@@ -37,11 +40,26 @@ def latest_versions(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``id`` and the given loaded columns of each message's latest version. Null ids form one message.
 
     Columns that come after the last wanted one in :data:`VERSION_ORDER` cannot change the outcome,
-    so they are not read.
+    so they are not read. Nor are unwanted bodies, except for the few ids whose newest versions tie
+    in time and differ in what is wanted. Finding those runs a job. ``columns`` may also name ones
+    that are worked out from the loaded columns.
     """
     wanted = [name for name in columns if name != "id"]
-    order = VERSION_ORDER[: max(map(VERSION_ORDER.index, wanted), default=0) + 1]
-    return keep_first(messages.select("id", *order), ["id"], descending(*order)).select("id", *wanted)
+    places = (VERSION_ORDER.index(name) if name in VERSION_ORDER else len(VERSION_ORDER) for name in wanted)
+    order = VERSION_ORDER[: max(places, default=0) + 1]
+
+    def latest(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return keep_first(rows.select("id", *dict.fromkeys([*by, *wanted])), ["id"], descending(*by)).select("id", *wanted)
+
+    if all(body in wanted or body not in order for body in _BODIES):
+        return latest(messages, order)
+    contested = pin(_contested_ids(messages, wanted))
+    if contested.isEmpty():
+        return latest(messages, _STORAGE_TIMES)
+    # The winners come without their times, and null is greatest, so they also win among all versions.
+    winners = latest(matching(messages, contested), order)
+    versions = messages.select("id", *wanted, sort_key(_STORAGE_TIMES).alias("_stored"))
+    return latest(versions.unionByName(winners, allowMissingColumns=True), ["_stored"])
 
 
 def latest_messages(messages: DataFrame, fields: Sequence[str] = tuple(MESSAGE_FIELDS)) -> DataFrame:
@@ -99,6 +117,15 @@ def history_of_folded(folded: DataFrame) -> DataFrame:
     return _as_history(folded.where("has_message").withColumns(fields), list(fields))
 
 
+def _contested_ids(messages: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """The ids whose versions with the newest storage times do not all have the same ``wanted`` values."""
+    times = [F.coalesce(F.unix_micros(name), F.lit(sys.maxsize)) for name in _STORAGE_TIMES]
+    values = F.xxhash64(sort_key(wanted))
+    greatest, least_negated = (F.max(F.array(*times, tie))[len(times)] for tie in (values, F.bitwise_not(values)))
+    differ = greatest != F.bitwise_not(least_negated)
+    return messages.groupBy("id").agg(differ.alias("differ")).where("differ").select("id")
+
+
 def _receipt_facts() -> dict[str, Column]:
     status = F.col("status")
     times = {f"{name}_at": F.when(status == name, F.col("timestamp")) for name in TIMED_STATUSES}

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tallypost.plans.history import message_history
+from tallypost.plans.history import latest_versions, message_history
 from tallypost.queries import queries_by_name
 from tallypost.queries.common import loaded_tables
-from tests.comparing import plan_of
+from tests.comparing import plan_of, rows_of
+from tests.made_up import at, message
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,21 @@ def test_the_duplicate_check_shuffles_no_bodies(plan):
     assert "content" not in shuffled_columns
 
 
+@pytest.mark.parametrize("name", ["read_fraction", "weekly_user_trends", "audit_routing", "check_last_status_matches"])
+def test_a_narrow_report_reads_no_bodies(plan, name):
+    assert "content" not in plan(name)
+
+
+def test_bodies_are_shuffled_only_for_the_ties_that_they_decide(frame):
+    tied = [message(1, content="a", direction="outbound"), message(1, content="b", direction="inbound")]
+    older = [message(1, at(-1), content="c", direction="older"), message(2, at(-1), direction="older"), message(2)]
+    untimed = [message(None, None, content=None, direction="inbound"), message(None, None, content="z")]
+    latest = latest_versions(frame("messages", [*tied, *older, *untimed]), ["direction"])
+    before_union, after_union = re.split(r"\(\d+\) Union", plan_of(latest))
+    assert "BroadcastHashJoin" in before_union and "Exchange" in after_union and "content" not in after_union
+    assert rows_of(latest) == [(1, "inbound"), (2, "outbound"), (None, "inbound")]
+
+
 def test_a_period_reaches_the_scan_and_only_needed_columns_are_read(plan):
     text = plan("date_spine_daily_volume")
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(inserted_at", text)
