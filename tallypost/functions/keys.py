@@ -38,6 +38,11 @@ def row_digest(columns: Sequence[Column]) -> Column:
     return digest(F.concat_ws(":", *lengths, *columns))
 
 
+def rows_checksum(columns: Sequence[ColumnLike]) -> Column:
+    """An aggregate that does not depend on the order of rows, and changes with any value and any repeat."""
+    return F.sum(F.xxhash64(sort_key(columns)).cast("decimal(28, 0)"))
+
+
 def sort_key(columns: Sequence[ColumnLike]) -> Column:
     """A struct that compares as the columns do in ascending order, with null as the greatest value.
 

@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypost.functions.times import as_utc, instant
-from tallypost.operators.spans import cover_ids
+from tallypost.functions.keys import rows_checksum
+from tallypost.functions.times import as_utc
+from tallypost.operators.spans import matching
 from tallypost.plans.audit import AUDITED_FIELDS, audit_entries
-from tallypost.plans.duplicates import DUPLICATE_GAP
+from tallypost.plans.duplicates import time_slot
 from tallypost.plans.history import message_history
-from tallypost.sources.stored import StoredTable
-
-# How long after its inserted_at a row may still be on its way into the loaded tables.
-DEFAULT_OVERLAP = timedelta(days=1)
+from tallypost.scratch import pin
+from tallypost.sources.stored import MAX_PIECES, StoredTable
 
+# Changes are noticed, and audited, per block of 2**8 neighbouring message ids.
+_ID_BLOCK_BITS = 8
 _PROGRESS = "audited_until"
 
 
 class AuditLog:
-    """A table that only grows. A run's entries and its progress are stored in one step."""
+    """A table that only grows. A run's entries and its time are stored in one step."""
 
     def __init__(self, table: StoredTable) -> None:
         self._table = table
@@ -38,34 +39,55 @@ class AuditLog:
         return self._table.read()
 
     def add(self, entries: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Log the entries whose ``audit_id`` is not logged yet."""
+        """Log the entries whose ``audit_id`` is not logged yet. Of the log, only ids that they have are shuffled."""
+        if sum(map(self._table.pieces, self._table.partitions)) >= MAX_PIECES:
+            self._table.replace(self.read().orderBy("audit_id"))
         if self._table.exists:
-            entries = entries.join(self.read().select("audit_id"), "audit_id", "left_anti")
+            entries = pin(entries)
+            logged = matching(self.read().select("audit_id"), entries.select("audit_id"))
+            entries = entries.join(logged, "audit_id", "left_anti")
         self._table.append(entries, notes=notes)
 
-    def audit_new_rows(
-        self, messages: DataFrame, statuses: DataFrame, run_time: datetime, overlap: timedelta = DEFAULT_OVERLAP
-    ) -> None:
-        """Log what a full audit of these growing tables would, but look only where rows were added."""
-        run_time, last_run = as_utc(run_time), self.audited_until
-        recent = messages
-        if last_run:
-            recent = _stored_since(messages, last_run - overlap - DUPLICATE_GAP)
-            messages, statuses = _touched_since(messages, statuses, last_run - overlap)
+    def audit_new_rows(self, messages: DataFrame, statuses: DataFrame, run_time: datetime) -> None:
+        """Log what a full audit of these tables would, but audit only where they differ from the last run's.
+
+        Rows come weeks late and are revised under their old times, so no time in them tells what is
+        new. Instead a checksum is kept per block of ids and per time slot. Comparing those takes a
+        scan, but no shuffle of rows. They are stored last, so a stopped run is simply made again.
+        """
+        audited = StoredTable(self._table.spark, f"{self._table.path}/audited")
+        checksums, recent = pin(_checksums(messages, statuses)), messages
+        if audited.exists:
+            either = checksums.union(audited.read())
+            changed = pin(either.groupBy(*either.columns).count().where("count = 1"))
+            # A row can make a duplicate of one in the next slot, or be one of a row in the slot before.
+            slots = changed.where("kind = 'slot'").select(F.explode(F.expr("sequence(block - 1, block + 1)")))
+            ids = changed.where("kind != 'slot'").select("block")
+            recent = _within(messages, time_slot(), slots)
+            messages, statuses = _within(messages, _id_block("id"), ids), _within(statuses, _id_block("message_id"), ids)
+
+        run_time = as_utc(run_time)
         entries = audit_entries(recent, message_history(messages, statuses, AUDITED_FIELDS), run_time)
-        self.add(entries, {_PROGRESS: max(run_time, last_run or run_time).isoformat()})
+        self.add(entries, {_PROGRESS: max(run_time, self.audited_until or run_time).isoformat()})
+        audited.replace(checksums)
+
+
+def _checksums(messages: DataFrame, statuses: DataFrame) -> DataFrame:
+    def per_block(rows: DataFrame, **blocks: Column) -> DataFrame:
+        places = (F.struct(F.lit(kind).alias("kind"), block.alias("block")) for kind, block in blocks.items())
+        placed = rows.select(F.struct("*").alias("row"), F.inline(F.array(*places)))
+        fields = [F.col("row")[name] for name in rows.columns]
+        return placed.groupBy("kind", "block").agg(rows_checksum(fields).alias("checksum"))
 
+    receipts = statuses.select("message_id", "status", "timestamp")
+    return per_block(messages, versions=_id_block("id"), slot=time_slot()).union(
+        per_block(receipts, receipts=_id_block("message_id"))
+    )
 
-def _stored_since(rows: DataFrame, moment: datetime) -> DataFrame:
-    """Rows without a time may have come at any point, so they always count as new."""
-    return rows.where((F.col("inserted_at") >= instant(moment)) | F.col("inserted_at").isNull())
 
+def _id_block(column: str) -> Column:
+    return F.shiftright(column, _ID_BLOCK_BITS)
 
-def _touched_since(messages: DataFrame, statuses: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
-    """All rows, old and new, of the messages that have a new version or receipt, and perhaps of some others.
 
-    A message that has not changed only yields entries that are logged already.
-    """
-    new_versions, new_receipts = (_stored_since(rows, moment) for rows in (messages, statuses))
-    touched = cover_ids(new_versions.select("id").union(new_receipts.select("message_id")), "id")
-    return touched.narrow(messages, "id"), touched.narrow(statuses, "message_id")
+def _within(rows: DataFrame, block: Column, blocks: DataFrame) -> DataFrame:
+    return matching(rows.withColumn("_block", block), blocks.toDF("_block")).drop("_block")

@@ -18,8 +18,12 @@ from tallypost.operators.sessions import Measure, sessionize
 # Rows are identical if they agree in these columns, and duplicates if stored less than this apart.
 IDENTITY = ("masked_from_addr", "content", "direction")
 DUPLICATE_GAP = timedelta(seconds=10)
+SLOT = timedelta(minutes=10)
 
-_SLOT = timedelta(minutes=10)
+
+def time_slot(ahead: timedelta = timedelta()) -> Column:
+    """The number of the ten-minute slot in which a row was stored, or of the moment so far ``ahead``."""
+    return floor_divide(F.unix_micros("inserted_at") + in_micros(ahead), in_micros(SLOT))
 
 
 def sightings(messages: DataFrame) -> DataFrame:
@@ -34,9 +38,9 @@ def repeated_sightings(seen: DataFrame, upstream: DataFrame | None = None) -> Da
     Rows are ordered within short time slots, which splits up a body that is sent for months. A row
     at the very end of its slot is shown to the next one too. ``upstream`` is as in :func:`in_order`.
     """
-    slotted = seen.withColumn("slot", F.explode(F.sequence(_slot(), _slot(DUPLICATE_GAP))))
+    slotted = seen.withColumn("slot", F.explode(F.sequence(time_slot(), time_slot(DUPLICATE_GAP))))
     groups = in_order(slotted, ["fingerprint", "slot"], ["inserted_at", "id", "uuid"], upstream)
-    paired = groups.with_previous("previous_at", "inserted_at").where(F.col("slot") == _slot())
+    paired = groups.with_previous("previous_at", "inserted_at").where(F.col("slot") == time_slot())
     return paired.select(
         F.col("id").alias("message_id"),
         F.col("uuid").alias("related_uuid"),
@@ -48,7 +52,7 @@ def repeated_sightings(seen: DataFrame, upstream: DataFrame | None = None) -> Da
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Each row stored within ten seconds after an identical one. Versions and repeats count too."""
     details = F.concat(F.lit("Identical message found within "), seconds_text("gap_micros"), F.lit(" seconds"))
-    senders = messages.where(F.col("inserted_at").isNotNull()).select("masked_from_addr", _slot().alias("slot"))
+    senders = messages.where(F.col("inserted_at").isNotNull()).select("masked_from_addr", time_slot().alias("slot"))
     return repeated_sightings(sightings(messages), upstream=senders).withColumn("issue_details", details)
 
 
@@ -71,7 +75,3 @@ def identity_clusters(messages: DataFrame) -> DataFrame:
 
 def _comparable(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("content").isNotNull() & F.col("inserted_at").isNotNull())
-
-
-def _slot(ahead: timedelta = timedelta()) -> Column:
-    return floor_divide(F.unix_micros("inserted_at") + in_micros(ahead), in_micros(_SLOT))
