@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from tallypost.jobs.refresh import refresh
+from tallypost.jobs.retention import superseded
 from tallypost.jobs.warehouse import Warehouse
 from tallypost.quality.suite import read_checks, run_suite
 from tallypost.queries import queries_by_name
@@ -39,7 +40,7 @@ def _refresh(options: argparse.Namespace) -> int:
         resume=options.resume,
     )
     for load in report.loads:
-        print(f"{load.export_name}: {load.rows} rows, {sum(load.invalid_cells.values())} invalid cells")
+        print(load)
     for result in report.models:
         print(f"{result.model.name}: {result.outcome}")
     print(f"outcome: {report.outcome}")
@@ -65,8 +66,6 @@ def _query(options: argparse.Namespace) -> int:
     accepted = set(inspect.signature(query).parameters)
     if unknown := sorted(set(given) - accepted):
         raise SystemExit(f"{options.name} takes no --{unknown[0].replace('_', '-')}")
-    if "run_time" in accepted:
-        given.setdefault("run_time", datetime.now(UTC))
     result = query(build_session(), options.input, **given)
     if options.save:
         result.write.parquet(options.save)
@@ -75,6 +74,12 @@ def _query(options: argparse.Namespace) -> int:
     return 0
 
 
+def _superseded(options: argparse.Namespace) -> int:
+    for path in superseded(Warehouse.at(build_session(), options.output)):
+        print(path)
+    return 0
+
+
 def _list(options: argparse.Namespace) -> int:
     for name, query in queries_by_name().items():
         print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
@@ -108,5 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--rows", type=int, default=20, help="how many rows to show")
     command.set_defaults(run=_query)
 
+    command = commands.add_parser("superseded", help="list the files and folders of a warehouse that may be removed")
+    command.add_argument("--output", required=True, help="the warehouse folder")
+    command.set_defaults(run=_superseded)
+
     commands.add_parser("list", help="name all queries").set_defaults(run=_list)
     return parser

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypost.operators.series import no_rows
-from tallypost.sources.incremental import IdRanges, IncrementalTable
-from tallypost.sources.landing import REVISION
+from tallypost.sources.incremental import IdRanges, KeyedTable
+from tallypost.sources.landing import REVISION, LandingZone
 from tallypost.sources.schemas import EXPORT_DATE, Sheet
 from tallypost.sources.sheets import BAD_COLUMNS, RAW, export_dates, export_of, parse_cells, tidy_cells
 from tallypost.sources.stored import StagedRows, StoredTable
@@ -34,18 +34,34 @@ class ExportArchive:
     def __init__(self, spark: SparkSession, path: str, sheet: Sheet) -> None:
         self.sheet = sheet
         self._table = StoredTable(spark, path)
+        self._landed_rows: dict[str, int] = {}
 
     def backfill(self, exports: DataFrame) -> None:
         """Load raw exports. Their dates replace what the archive held for them; other dates stay."""
-        days = {day.isoformat() for day in export_dates(exports)} if self._table.exists else set()
-        replaced = [label for label, partition in self._partitions().items() if partition.day in days]
-        self._table.publish(self._stage(tidy_cells(exports, self.sheet).withColumn(REVISION, F.lit(0))), replaced)
+        days = {day.isoformat(): 0 for day in export_dates(exports)}
+        self._show(days, self._stage(tidy_cells(exports, self.sheet).withColumn(REVISION, F.lit(0))), self._of_days(days))
 
     def append(self, landed_cells: DataFrame, batch_id: int) -> None:
-        """Add a numbered batch of landed cells, unless it was added before."""
+        """Add a numbered batch of landed cells, unless it was added before. They wait for :meth:`show_complete`."""
         if batch_id > self._table.notes.get("batch", -1):
             self._table.publish(self._stage(landed_cells), (), {"batch": batch_id})
 
+    def show_complete(self, landing: LandingZone) -> None:
+        """Let each landed revision of which all rows have been added replace its date, even if it has no rows."""
+        if not self._table.exists:
+            return
+        for export in landing.exports(self.sheet):
+            day = export.export_date.isoformat()
+            if export.revision <= self._shown.get(day, -1):
+                continue
+            stored = self._of_days([day])
+            own = [label for label, partition in stored.items() if partition.revision == export.revision]
+            if export.path not in self._landed_rows:
+                self._landed_rows[export.path] = landing.read(self.sheet, [export]).count()
+            if self._table.read(own).count() == self._landed_rows[export.path]:
+                older = [label for label, partition in stored.items() if partition.revision < export.revision]
+                self._show({day: export.revision}, StagedRows(self._table.read([]).schema, {}), older)
+
     def loaded(self, days: Sequence[date] | None = None) -> DataFrame:
         """The typed rows of the given export dates, or of all."""
         return self._read([LOADED], days).select(EXPORT_DATE, *self.sheet.columns)
@@ -59,6 +75,14 @@ class ExportArchive:
         typed = [F.when(F.col("outcome") == LOADED, F.col(name)).alias(name) for name in columns]
         return self._read([LOADED, QUARANTINED]).select(EXPORT_DATE, "raw_id", "outcome", BAD_COLUMNS, *typed)
 
+    @property
+    def _shown(self) -> dict[str, int]:
+        """For each date, the revision that readers get."""
+        return self._table.notes.get("shown", {})
+
+    def _show(self, revisions: Mapping[str, int], staged: StagedRows, replacing: Iterable[str]) -> None:
+        self._table.publish(staged, replacing, {"shown": {**self._shown, **revisions}})
+
     def _stage(self, cells: DataFrame) -> StagedRows:
         return self._table.stage(self._sorted_out(cells), F.concat_ws("_", EXPORT_DATE, REVISION, "outcome"))
 
@@ -71,18 +95,15 @@ class ExportArchive:
         )
 
     def _read(self, outcomes: Sequence[str], days: Sequence[date] | None = None) -> DataFrame:
-        """Of a date that was landed more than once, only the last revision shows."""
         if not self._table.exists:
             return self._sorted_out(no_rows(self._table.spark, self.sheet.export_schema))
-        partitions = self._partitions()
-        last_revisions = {partition.day: partition.revision for partition in sorted(partitions.values())}
-        wanted_days = last_revisions if days is None else [day.isoformat() for day in days]
-        wanted = {_Partition(day, last_revisions.get(day), outcome) for day in wanted_days for outcome in outcomes}
-        return self._table.read(label for label, partition in partitions.items() if partition in wanted)
+        stored = self._of_days(self._shown if days is None else [day.isoformat() for day in days])
+        wanted = {_Partition(day, revision, outcome) for day, revision in self._shown.items() for outcome in outcomes}
+        return self._table.read(label for label, partition in stored.items() if partition in wanted)
 
-    def _partitions(self) -> dict[str, _Partition]:
-        parts = {label: label.split("_") for label in self._table.partitions}
-        return {label: _Partition(day, int(revision), outcome) for label, (day, revision, outcome) in parts.items()}
+    def _of_days(self, days: Collection[str]) -> dict[str, _Partition]:
+        parts = ((label, *label.split("_")) for label in self._table.partitions)
+        return {label: _Partition(day, int(revision), outcome) for label, day, revision, outcome in parts if day in days}
 
 
 def upsert_exports(exports: DataFrame, sheet: Sheet, path: str, key: str = "id") -> DataFrame:
@@ -90,7 +111,7 @@ def upsert_exports(exports: DataFrame, sheet: Sheet, path: str, key: str = "id")
 
     An export replaces all rows of the keys that it has, so keys that vanish from the sheet stay.
     """
-    table = IncrementalTable(exports.sparkSession, path, IdRanges(key))
+    table = KeyedTable(exports.sparkSession, path, IdRanges(key))
     for day in export_dates(exports):
         table.upsert(tidy_cells(export_of(exports, day), sheet), day.toordinal())
     return table.read() if table.stored.exists else no_rows(exports.sparkSession, exports.schema)

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypost.plans.history import fold_updates, history_of_folded, history_updates
-from tallypost.sources.incremental import DEFAULT_IDS_PER_RANGE, IdRanges, IncrementalTable
+from tallypost.sources.incremental import DEFAULT_IDS_PER_RANGE, FoldedTable, IdRanges
 
 
 class StoredHistory:
     """A history that takes messages and receipts in any order and always equals a full rebuild.
 
-    A batch rewrites only the id ranges that it touches. Receipts wait in the table for their message.
+    A batch writes one row for each id that it touches. Receipts wait in the table for their message.
     """
 
     def __init__(self, spark: SparkSession, path: str, ids_per_range: int = DEFAULT_IDS_PER_RANGE) -> None:
-        self.table = IncrementalTable(spark, path, IdRanges("id", ids_per_range))
+        self.table = FoldedTable(spark, path, IdRanges("id", ids_per_range), fold_updates)
 
     def merge(self, messages: DataFrame, statuses: DataFrame) -> None:
         """Take in a batch of rows. Taking the same rows in again changes nothing."""
@@ -23,7 +23,7 @@ class StoredHistory:
 
     def merge_updates(self, updates: DataFrame, batch_id: int) -> None:
         """Take in a numbered batch of :func:`tallypost.plans.history.history_updates`."""
-        self.table.merge(updates, fold_updates, batch_id)
+        self.table.merge(updates, batch_id)
 
     def read(self) -> DataFrame:
         return history_of_folded(self.table.read())

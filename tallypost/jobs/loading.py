@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
@@ -16,9 +16,9 @@ from tallypost.jobs.warehouse import Warehouse
 from tallypost.operators.lookups import single_value
 from tallypost.operators.union import union_all
 from tallypost.parallel import map_concurrently
-from tallypost.sources.landing import Export
+from tallypost.sources.landing import Export, export_name
 from tallypost.sources.registry import Sources
-from tallypost.sources.schemas import EXPORT_DATE, SHEETS, Sheet
+from tallypost.sources.schemas import EXPORT_DATE, SHEETS, Misfit, Sheet
 from tallypost.sources.sheets import BAD_COLUMNS, MALFORMED, export_of, is_blank_row, parse_cells
 from tallypost.sources.stored import StagedRows, StoredTable
 
@@ -27,21 +27,39 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What was found in an export: its rows, and the number of invalid cells in each column that has any."""
+    """What was found in an export: its rows and the invalid cells per column, or else how its columns are wrong."""
 
     export_name: str
-    rows: int
-    invalid_cells: Mapping[str, int]
+    rows: int = 0
+    invalid_cells: Mapping[str, int] = field(default_factory=dict)
+    misfit: Misfit = Misfit()
 
     @property
     def refused(self) -> bool:
-        return bool(self.invalid_cells)
+        return bool(self.invalid_cells or self.misfit)
+
+    def __str__(self) -> str:
+        if self.misfit:
+            return f"{self.export_name}: missing columns {[*self.misfit.missing]}, extra columns {[*self.misfit.extra]}"
+        return f"{self.export_name}: {self.rows} rows, invalid cells {dict(self.invalid_cells)}"
+
+
+class MisshapenExport(ValueError):
+    """An export does not have its sheet's columns, and was therefore not landed."""
+
+    def __init__(self, report: LoadReport) -> None:
+        super().__init__(str(report))
+        self.report = report
 
 
 def land_export(sources: Sources, warehouse: Warehouse, sheet: Sheet, day: date | None = None) -> Export | None:
     """Land a sheet's export of ``day``, or its newest. ``None`` if there is no such export."""
-    exports = sources.read(sheet.source)
+    exports, misfits = sources.read_exports(sheet)
     found = single_value((export_of(exports, day) if day else exports).agg(F.max(EXPORT_DATE)))
+    if found in misfits:
+        report = LoadReport(export_name(sheet, found), misfit=misfits[found])
+        log.warning("refused %s", report)
+        raise MisshapenExport(report)
     return warehouse.landing.land(sheet, exports, [found])[0] if found else None
 
 
@@ -66,7 +84,7 @@ def land_all_exports(sources: Sources, warehouse: Warehouse) -> DataFrame:
 def load_exports(
     warehouse: Warehouse, exports: Sequence[Export], notes: Mapping[str, Any] | None = None
 ) -> list[LoadReport]:
-    """Replace each sheet's loaded table by its export, unless any of the exports has an invalid cell.
+    """Replace each sheet's loaded table by its export, unless any of the exports has wrong columns or an invalid cell.
 
     Cells are typed, checked and written in one pass. The rows show only once all have passed.
     """
@@ -75,7 +93,7 @@ def load_exports(
     reports = [report for report, _ in attempts]
     refusals = [report for report in reports if report.refused]
     for report in refusals:
-        log.warning("%s is refused; invalid cells per column: %s", report.export_name, report.invalid_cells)
+        log.warning("refused %s", report)
     if not refusals:
         for table, (report, staged) in zip(tables, attempts):
             table.publish(staged, table.partitions, {"export": report.export_name, **(notes or {})})
@@ -87,7 +105,9 @@ def load_newest(warehouse: Warehouse, sheet: Sheet) -> LoadReport:
     return load_exports(warehouse, [warehouse.landing.newest(sheet)])[0]
 
 
-def _stage(warehouse: Warehouse, export: Export, table: StoredTable) -> tuple[LoadReport, StagedRows]:
+def _stage(warehouse: Warehouse, export: Export, table: StoredTable) -> tuple[LoadReport, StagedRows | None]:
+    if misfit := warehouse.landing.misfit(export):
+        return LoadReport(export.name, misfit=misfit), None
     sheet, seen = export.sheet, Observation()
     faults = [*sheet.typed_columns, MALFORMED]
     fault_counts = [F.count_if(F.array_contains(BAD_COLUMNS, name)).alias(name) for name in faults]

@@ -9,7 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from tallypost.jobs.loading import LoadReport, land_export, load_exports
+from tallypost.jobs.loading import LoadReport, MisshapenExport, land_export, load_exports
 from tallypost.jobs.models import Build, ModelResult, build_models
 from tallypost.jobs.warehouse import Warehouse
 from tallypost.parallel import map_concurrently
@@ -47,7 +47,10 @@ def refresh(
     build = Build(warehouse.sources, warehouse, run_time, resume)
     loads: list[LoadReport] = []
     if not all(build.has_written(sheet.table) for sheet in SHEETS):
-        exports = map_concurrently(spark, lambda sheet: land_export(sheets, warehouse, sheet, export_date), SHEETS)
+        try:
+            exports = map_concurrently(spark, lambda sheet: land_export(sheets, warehouse, sheet, export_date), SHEETS)
+        except MisshapenExport as refusal:
+            return RefreshReport("refused", [refusal.report])
         if not all(exports):
             absent = [sheet.source for sheet, export in zip(SHEETS, exports) if not export]
             log.warning("nothing is refreshed: %s has no export for %s", " and ".join(absent), export_date or "any day")

@@ -18,6 +18,7 @@ from tallypost.sources.stored import StoredTable
 
 HISTORY, DIMENSION, AUDIT_LOG = "message_history", "message_dimension", "audit_log"
 SOURCE_LIST = "sources.json"
+AREAS = ("raw", "intermediate", "marts")
 
 # The area of each table that is not published for use. All others are marts.
 _AREAS = {**{sheet.table: "raw" for sheet in SHEETS}, HISTORY: "intermediate"}
@@ -25,15 +26,21 @@ _AREAS = {**{sheet.table: "raw" for sheet in SHEETS}, HISTORY: "intermediate"}
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with the areas ``landing``, ``raw``, ``intermediate`` and ``marts``."""
+    """A folder with the areas ``landing``, ``raw``, ``intermediate`` and ``marts``.
+
+    ``is_scratch`` marks one that this run made for itself, as opposed to one that a caller named.
+    """
 
     spark: SparkSession
     root: str
+    is_scratch: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
         """The warehouse in ``root`` or, without one, a new and empty one in the shared work folder."""
-        return cls(spark, Files(spark, root).absolute(root) if root else new_work_folder(spark, "warehouse"))
+        if root:
+            return cls(spark, Files(spark, root).absolute(root))
+        return cls(spark, new_work_folder(spark, "warehouse"), is_scratch=True)
 
     @property
     def landing(self) -> LandingZone:

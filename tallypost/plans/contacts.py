@@ -55,3 +55,30 @@ def _addressed(history: DataFrame) -> DataFrame:
     """The dated outbound messages that name their ``contact``."""
     outbound = history.where((F.col("direction") == "outbound") & F.col("message_created_at").isNotNull())
     return outbound.withColumnRenamed("masked_addressees", "contact").where(~is_blank("contact"))
+
+
+def contact_messages(history: DataFrame) -> DataFrame:
+    """The messages that went to or came from a named contact, with its ``contact_key`` and what became of them."""
+    is_inbound, is_outbound = (F.col("direction") == direction for direction in ("inbound", "outbound"))
+    contact = F.when(is_outbound, F.col("masked_addressees")).when(is_inbound, F.col("masked_sender"))
+    return history.where(contact != "").select(
+        F.md5(contact).alias("contact_key"),
+        contact.alias("masked_contact"),
+        "original_id",
+        "message_created_at",
+        is_inbound.alias("is_inbound"),
+        (is_outbound & F.col("read_at").isNotNull()).alias("was_read"),
+        (is_outbound & F.col("failed_at").isNotNull()).alias("has_failed"),
+    )
+
+
+def contact_summaries(messages: DataFrame) -> DataFrame:
+    """One row per contact of :func:`contact_messages`, with its counts, its first message and its last inbound one."""
+    return messages.groupBy("contact_key", "masked_contact").agg(
+        F.count_if("is_inbound").alias("inbound_messages"),
+        F.count_if(~F.col("is_inbound")).alias("outbound_messages"),
+        F.count_if("was_read").alias("read_messages"),
+        F.count_if("has_failed").alias("failed_messages"),
+        F.min("message_created_at").alias("first_message_at"),
+        F.max(F.when(F.col("is_inbound"), F.col("message_created_at"))).alias("last_inbound_at"),
+    )

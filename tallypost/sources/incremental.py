@@ -1,7 +1,10 @@
-"""Stored tables that are kept up to date batch by batch.
+"""Stored tables that are kept up to date batch by batch, at the cost of the batch.
 
-Rows are partitioned by ranges, and only the partitions that a batch touches are read and rewritten.
-Batches are numbered upwards, and each number is stored together with the batch's effect. A batch
+A batch only ever adds its own rows, as one more piece of each partition that it touches. Where rows
+replace or add up to earlier ones, that is worked out on reading. A partition that has come to be in
+many pieces is written as one again.
+
+Batches are numbered upwards, and each number is stored together with the batch's rows. A batch
 that comes again after a stop is therefore either applied for the first time or skipped.
 """
 
@@ -18,15 +21,26 @@ from tallypost.functions.numbers import floor_divide
 from tallypost.functions.times import part_number
 from tallypost.operators.lookups import fetch
 from tallypost.operators.skew import join_lookup
+from tallypost.operators.spans import matching
 from tallypost.scratch import pin
-from tallypost.sources.stored import StoredTable, partition_label
+from tallypost.sources.stored import MAX_PIECES, StoredTable, partition_label
 
 DEFAULT_IDS_PER_RANGE = 1 << 22
+DEFAULT_HASH_PARTITIONS = 16
 MAX_PARTITIONS = 4_096
-# A partition that appends have left in this many pieces is written as one again.
-MAX_PIECES = 32
-# Rows for so few partitions are written by the tasks that hold them, without another shuffle.
-FEW_PARTITIONS = 4
+
+_BATCH, _DELETED, _NEWEST = "_batch", "_deleted", "_newest"
+
+
+@dataclass(frozen=True)
+class Hashes:
+    """Partitions by the hash of a key that has no useful order, such as a digest."""
+
+    column: str
+    partitions: int = DEFAULT_HASH_PARTITIONS
+
+    def partition(self) -> Column:
+        return F.pmod(F.xxhash64(named(self.column)), min(self.partitions, MAX_PARTITIONS))
 
 
 @dataclass(frozen=True)
@@ -34,14 +48,15 @@ class IdRanges:
     """Partitions of neighbouring ids. Ids rise over time, so new rows fall into the last few.
 
     Set ``width`` to about a day's ids. Ranges wrap around, which bounds the number of partitions.
-    Keys that are null or not numbers share one more.
+    Keys that are not numbers are spread by their hash over some partitions of their own.
     """
 
     column: str
     width: int = DEFAULT_IDS_PER_RANGE
 
     def partition(self) -> Column:
-        return F.pmod(floor_divide(named(self.column).try_cast("long"), self.width), MAX_PARTITIONS)
+        by_range = F.pmod(floor_divide(named(self.column).try_cast("long"), self.width), MAX_PARTITIONS)
+        return F.coalesce(by_range, MAX_PARTITIONS + Hashes(self.column).partition())
 
 
 @dataclass(frozen=True)
@@ -52,20 +67,16 @@ class TimeRanges:
     days: int = 7
 
     def partition(self) -> Column:
-        return self.partition_at(named(self.column))
+        return F.pmod(floor_divide(part_number("day", named(self.column)), self.days), MAX_PARTITIONS)
 
-    def partition_at(self, moment: Column) -> Column:
-        return F.pmod(floor_divide(part_number("day", moment), self.days), MAX_PARTITIONS)
 
-    def with_neighbours(self, partitions: Sequence[str]) -> list[str]:
-        """The given partitions of dated rows, and those just before and after them."""
-        return sorted({str((int(label) + step) % MAX_PARTITIONS) for label in partitions for step in (-1, 0, 1)})
+Layout = Hashes | IdRanges | TimeRanges
 
 
 class IncrementalTable:
-    """A :class:`StoredTable` with a fixed ``layout`` that applies each numbered batch once."""
+    """A :class:`StoredTable` with a fixed ``layout`` that adds each numbered batch once."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: IdRanges | TimeRanges) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.stored = StoredTable(spark, path)
         self.layout = layout
         stored_layout = self.stored.notes.get("layout", repr(layout))
@@ -77,20 +88,36 @@ class IncrementalTable:
         """The number of the last batch that was applied; -1 before the first."""
         return self.stored.notes.get("batch", -1)
 
-    @property
-    def last_changed_partitions(self) -> list[str]:
-        return self.stored.notes["changed"]
-
     def has_applied(self, batch_id: int) -> bool:
         return batch_id <= self.last_batch
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        return self.stored.read(partitions)
+    def read(self) -> DataFrame:
+        """The table. Only the partitions that are in several pieces have to be combined."""
+        scattered = self._in_pieces(2)
+        whole = self.stored.read(set(self.stored.partitions) - set(scattered))
+        return whole.unionByName(self.combine(self.stored.read(scattered))) if scattered else whole
+
+    def last_batch_rows(self) -> DataFrame:
+        """What the last batch added. A table that follows this one takes its own next batch from here."""
+        return self.stored.read(self.stored.notes["changed"], last_piece_only=True)
+
+    def stored_rows_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows, not yet combined, that agree with a row of ``keys`` in its columns.
+
+        The layout's column must be one of them, and ``keys`` cheap to read. Other partitions stay closed.
+        """
+        labels = fetch(keys.select(partition_label(self.layout.partition())).distinct(), 2 * MAX_PARTITIONS)
+        return matching(self.stored.read(label for (label,) in labels), keys)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add rows. No stored row is rewritten, except to join up a partition that is in many pieces."""
-        scattered = [label for label in self.stored.partitions if self.stored.pieces(label) >= MAX_PIECES]
-        self._rewrite(scattered, rows.unionByName(self.read(scattered)) if scattered else rows, batch_id, cluster=True)
+        """Add rows, unless this batch was added before."""
+        if self.has_applied(batch_id):
+            return
+        if scattered := self._in_pieces(MAX_PIECES):
+            joined_up = self.combine(self.stored.read(scattered))
+            self.stored.publish(self.stored.stage(joined_up, self.layout.partition(), cluster=True), scattered)
+        staged = self.stored.stage(rows, self.layout.partition(), cluster=True)
+        self.stored.publish(staged, (), {"layout": repr(self.layout), "batch": batch_id, "changed": [*staged.folders]})
 
     def add_distinct(self, rows: DataFrame, batch_id: int) -> None:
         """Add the distinct rows that the table does not hold yet. Null equals null."""
@@ -99,48 +126,66 @@ class IncrementalTable:
         rows = rows.distinct()
         if self.stored.exists:
             rows = pin(rows)
-            rows = rows.subtract(self.read(self._touched_by(rows)))
+            rows = rows.subtract(self.stored_rows_of(rows))
         self.append(rows, batch_id)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-        """Replace the partitions that the batch touches by ``combine`` of their rows and the batch's."""
-        if self.has_applied(batch_id):
-            return
-        touched = self._touched_by(batch)
-        if self.stored.exists:
-            batch = self.read(touched).unionByName(batch)
-        self._rewrite(touched, combine(batch), batch_id)
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several batches amount to."""
+        return rows
+
+    def _in_pieces(self, at_least: int) -> Sequence[str]:
+        return [label for label in self.stored.partitions if self.stored.pieces(label) >= at_least]
+
+
+class FoldedTable(IncrementalTable):
+    """A table of aggregates. ``fold`` must give the same whether it sees rows at once or folded in stages."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, fold: Callable[[DataFrame], DataFrame]) -> None:
+        super().__init__(spark, path, layout)
+        self._fold = fold
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Delete the stored rows whose layout column has a value of the batch, then insert the batch.
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.append(self._fold(batch), batch_id)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return self._fold(rows)
+
+
+class KeyedTable(IncrementalTable):
+    """A table in which a batch replaces all rows of its keys. The key is the layout's column."""
+
+    def upsert(self, batch: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
+        """Delete the stored rows of the batch's keys and of those in ``deleted``, then insert the batch.
 
         A null key matches nothing, and keys that repeat within the batch all stay.
         """
-        if self.has_applied(batch_id):
-            return
-        key, touched = self.layout.column, self._touched_by(batch)
-        if self.stored.exists:
-            kept = join_lookup(self.read(touched), batch.select(named(key)).distinct(), [key], "left_anti")
-            batch = kept.unionByName(batch)
-        self._rewrite(touched, batch, batch_id)
+        rows = batch.withColumn(_DELETED, F.lit(False))
+        if deleted is not None and self.stored.exists:
+            rows = rows.unionByName(deleted.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
+        self.append(rows.withColumn(_BATCH, F.lit(batch_id).cast("long")), batch_id)
 
-    def follow(self, base: IncrementalTable, derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Derive anew the partitions that the last batch of ``base`` changed. Call it after every batch.
+    def read(self) -> DataFrame:
+        return super().read().where(~F.col(_DELETED)).drop(_BATCH, _DELETED)
 
-        A derived row must belong in the partition that its source rows are in.
-        """
-        changed = base.last_changed_partitions
-        self._rewrite(changed, derive(base.read(changed)), base.last_batch)
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return self._newest(rows, nulls_match=False)
 
-    def _rewrite(self, partitions: Sequence[str], rows: DataFrame, batch_id: int, cluster: bool = False) -> None:
-        """Empty the given partitions and add ``rows``. Set ``cluster`` if those may belong in others too."""
-        if self.has_applied(batch_id):
-            return
-        staged = self.stored.stage(rows, self.layout.partition(), cluster or len(partitions) > FEW_PARTITIONS)
-        changed = sorted({*partitions, *staged.folders})
-        self.stored.publish(staged, partitions, {"layout": repr(self.layout), "batch": batch_id, "changed": changed})
-
-    def _touched_by(self, rows: DataFrame) -> list[str]:
-        """The partitions in which ``rows`` belong."""
-        labels = fetch(rows.select(partition_label(self.layout.partition())).distinct(), MAX_PARTITIONS + 1)
-        return sorted(row[0] for row in labels)
+    def _newest(self, rows: DataFrame, nulls_match: bool) -> DataFrame:
+        key = self.layout.column
+        batches = rows.groupBy(named(key)).agg(F.min(_BATCH).alias(_BATCH), F.max(_BATCH).alias(_NEWEST))
+        replaced = batches.where(F.col(_BATCH) < F.col(_NEWEST)).drop(_BATCH)
+        dated = join_lookup(rows.where(~F.col(_DELETED)), replaced, [key], nulls_match=nulls_match)
+        return dated.where(F.col(_NEWEST).isNull() | (F.col(_NEWEST) == F.col(_BATCH))).drop(_NEWEST)
+
+
+class DerivedTable(KeyedTable):
+    """A table whose rows follow, key by key, from those of a :class:`FoldedTable`. Null is a key like any other."""
+
+    def follow(self, base: FoldedTable, derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Derive anew the keys that the last batch of ``base`` touched. Call it after every batch."""
+        if not self.has_applied(base.last_batch):
+            keys = base.last_batch_rows().select(named(base.layout.column))
+            self.upsert(derive(base.combine(base.stored_rows_of(keys))), base.last_batch, keys.toDF(self.layout.column))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return self._newest(rows, nulls_match=True)

@@ -8,10 +8,11 @@ A single file such as ``messages_20250722.tsv``, put there by another tool, coun
 
 from __future__ import annotations
 
+import csv
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallypost.functions.arguments import any_of
+from tallypost.functions.keys import rows_checksum
 from tallypost.sources.delimited import READ_OPTIONS, TSV_DIALECT
 from tallypost.sources.files import Files
-from tallypost.sources.schemas import EXPORT_DATE, Sheet
+from tallypost.sources.schemas import EXPORT_DATE, SHEETS, Misfit, Sheet
 from tallypost.sources.sheets import MALFORMED, export_dates, tidy_cells
 
 REVISION = "revision"
@@ -42,6 +44,7 @@ class Export:
     sheet: Sheet
     export_date: date
     path: str
+    revision: int = 0
 
     @property
     def name(self) -> str:
@@ -62,15 +65,14 @@ class LandingZone:
 
     def land(self, sheet: Sheet, exports: DataFrame, days: Sequence[date] | None = None) -> list[Export]:
         """Write the exports of the given days, or of all, in one pass and without blank rows."""
-        if days is None:
-            days = export_dates(exports)
-        if not days:
-            return []
-        incoming = f"{self.path}/_incoming/{uuid.uuid4().hex}"
-        rows = tidy_cells(exports.where(F.col(EXPORT_DATE).isin(*days)).select(EXPORT_DATE, *sheet.columns), sheet)
-        writer = rows.write.options(**TSV_DIALECT, extension="tsv", maxRecordsPerFile=ROWS_PER_FILE)
-        writer.partitionBy(EXPORT_DATE).csv(incoming)
-        return [self._publish(sheet, day, f"{incoming}/{EXPORT_DATE}={day}") for day in days]
+        return self._land(sheet, exports, dict.fromkeys(export_dates(exports) if days is None else days, ""))
+
+    def land_changed(self, sheet: Sheet, exports: DataFrame) -> list[Export]:
+        """Like :meth:`land`, for the exports that are new or were corrected since this method landed them."""
+        checksums = exports.groupBy(EXPORT_DATE).agg(rows_checksum(list(sheet.columns)).cast("string")).collect()
+        marked = (export for export in self.exports(sheet) if export.revision)
+        landed = {(export.export_date, self._files.read_text(f"{export.path}/{_COMPLETE}")) for export in marked}
+        return self._land(sheet, exports, dict(sorted({*map(tuple, checksums)} - landed)))
 
     def exports(self, sheet: Sheet) -> list[Export]:
         """The current revision of every landed export, oldest first."""
@@ -83,6 +85,24 @@ class LandingZone:
                 return export
         raise NoExport(f"no {sheet.table} export has landed in {self.path}")
 
+    def revisions(self, export: Export) -> list[Export]:
+        """An export, after the earlier revisions of its date that this class landed and that are still there."""
+        folder = f"{self.path}/{export.name}"
+        earlier = (revision for revision in self._revisions(folder) if revision < export.revision)
+        return [*(replace(export, path=f"{folder}/r{revision:04d}", revision=revision) for revision in earlier), export]
+
+    def unused_paths(self) -> list[str]:
+        """The folders of replaced revisions, and what landings left behind."""
+        exports = (export for sheet in SHEETS for export in self.exports(sheet))
+        leftovers = (f"{self.path}/_incoming/{name}" for name in self._files.names_in(f"{self.path}/_incoming"))
+        return [*(old.path for export in exports for old in self.revisions(export)[:-1]), *leftovers]
+
+    def misfit(self, export: Export) -> Misfit:
+        """How the header of an export's first file differs from the declared columns. Reading checks the others."""
+        parts = (f"{export.path}/{name}" for name in self._files.names_in(export.path) if name.endswith(".tsv"))
+        header = self._files.first_line(next(parts) if export.revision else export.path)
+        return export.sheet.misfit(next(csv.reader([header], delimiter="\t")))
+
     def read(self, sheet: Sheet, exports: Sequence[Export]) -> DataFrame:
         """The cells of the given exports, with their ``export_date`` and ``revision``."""
         reader = self._spark.read.schema(_landed_schema(sheet)).options(**_READ_OPTIONS)
@@ -96,14 +116,25 @@ class LandingZone:
         any_export = f"{self.path}/{sheet.table}_{'[0-9]' * 8}*"
         return _with_origin(reader.csv(any_export, recursiveFileLookup=True, pathGlobFilter="*.tsv"), sheet)
 
-    def _publish(self, sheet: Sheet, day: date, written: str) -> Export:
+    def _land(self, sheet: Sheet, exports: DataFrame, days: Mapping[date, str]) -> list[Export]:
+        """``days`` gives the text for the marker of each export."""
+        if not days:
+            return []
+        incoming = f"{self.path}/_incoming/{uuid.uuid4().hex}"
+        rows = tidy_cells(exports.where(F.col(EXPORT_DATE).isin(*days)).select(EXPORT_DATE, *sheet.columns), sheet)
+        writer = rows.write.options(**TSV_DIALECT, extension="tsv", maxRecordsPerFile=ROWS_PER_FILE)
+        writer.partitionBy(EXPORT_DATE).csv(incoming)
+        return [self._publish(sheet, day, f"{incoming}/{EXPORT_DATE}={day}", mark) for day, mark in days.items()]
+
+    def _publish(self, sheet: Sheet, day: date, written: str, mark: str) -> Export:
         folder = f"{self.path}/{export_name(sheet, day)}"
-        revision = f"{folder}/r{max(self._revisions(folder), default=0) + 1:04d}"
+        revision = max(self._revisions(folder), default=0) + 1
+        export = Export(sheet, day, f"{folder}/r{revision:04d}", revision)
         if not self._files.exists(written):
             self._files.create(f"{written}/part-00000.tsv", "\t".join(sheet.columns) + "\n")
-        self._files.rename(written, revision)
-        self._files.create(f"{revision}/{_COMPLETE}")
-        return Export(sheet, day, revision)
+        self._files.rename(written, export.path)
+        self._files.create(f"{export.path}/{_COMPLETE}", mark)
+        return export
 
     def _days(self, sheet: Sheet) -> list[date]:
         pattern = re.compile(rf"{re.escape(sheet.table)}_([0-9]{{8}})(\.tsv)?")
@@ -117,7 +148,7 @@ class LandingZone:
         folder = f"{self.path}/{export_name(sheet, day)}"
         for revision in reversed(self._revisions(folder)):
             if self._files.exists(f"{folder}/r{revision:04d}/{_COMPLETE}"):
-                return Export(sheet, day, f"{folder}/r{revision:04d}")
+                return Export(sheet, day, f"{folder}/r{revision:04d}", revision)
         return Export(sheet, day, f"{folder}.tsv") if self._files.exists(f"{folder}.tsv") else None
 
 

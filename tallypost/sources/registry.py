@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallypost.sources.delimited import read_cells
-from tallypost.sources.files import Files
-from tallypost.sources.schemas import DECLARED_SCHEMAS
+from tallypost.sources.files import Files, parquet_footers
+from tallypost.sources.schemas import DECLARED_SCHEMAS, EXPORT_DATE, SHEETS, Misfit, Sheet
+from tallypost.sources.sheets import export_dates
 from tallypost.sources.stored import MissingTable, StoredTable
 
 CATALOG_PREFIX = "table:"
@@ -17,6 +21,10 @@ STORED_PREFIX = "stored:"
 CSV_PREFIX = "csv:"
 
 
+class MissingColumns(ValueError):
+    """A file lacks some of the columns that are declared for its source."""
+
+
 class Sources:
     """Names mapped to locations: a Parquet path, ``table:<catalog name>``, ``stored:<path>`` or ``csv:<path>``.
 
@@ -48,9 +56,52 @@ class Sources:
     def read(self, name: str, declared: bool = True) -> DataFrame:
         """A source as a table.
 
-        Parquet files with a declared schema are read with it, which opens no file while planning.
-        Pass ``declared=False`` to get the columns that the files really have.
+        Parquet files with a declared schema are read with it, which takes no job. Spark would fill a
+        column that they lack with nulls, so that is an error here: in any file of a sheet, and in the
+        first or last of a loaded table. Pass ``declared=False`` to get the columns that they really have.
         """
+        rows = self._open(name, declared)
+        for sheet in SHEETS:
+            if declared and name in (sheet.source, sheet.table) and self._is_parquet(name):
+                files = sorted(rows.inputFiles())
+                for file, misfit in self._misfits(sheet, files if name == sheet.source else {*files[:1], *files[-1:]}):
+                    if misfit.missing:
+                        raise MissingColumns(f"{file} lacks the columns {', '.join(misfit.missing)}")
+        return rows
+
+    def read_exports(self, sheet: Sheet) -> tuple[DataFrame, dict[date, Misfit]]:
+        """All exports of a sheet under its declared columns, and the days whose real columns are not those."""
+        rows = self._open(sheet.source, declared=True)
+        if not self._is_parquet(sheet.source):
+            misfit = sheet.misfit(rows.columns)
+            filled = rows.withColumns(dict.fromkeys(misfit.missing, F.lit(None).cast("string")))
+            return filled, dict.fromkeys(export_dates(rows) if misfit else (), misfit)
+        misfits = {urlparse(file).path: misfit for file, misfit in self._misfits(sheet, rows.inputFiles())}
+        origins = rows.select("_metadata.file_path", EXPORT_DATE).distinct().collect() if misfits else []
+        return rows, {day: misfit for file, day in origins if (misfit := misfits.get(urlparse(file).path))}
+
+    def read_stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+        """A source as a stream of the files that it has and gains."""
+        location = self.location(name)
+        reader = self.spark.readStream
+        if max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        if location.startswith(CATALOG_PREFIX):
+            return reader.table(location.removeprefix(CATALOG_PREFIX))
+        if location.startswith((STORED_PREFIX, CSV_PREFIX)):
+            raise ValueError(f"only Parquet files and catalog tables can be read as a stream, not {location}")
+        parent, _, leaf = location.rstrip("/").rpartition("/")
+        # As a pattern, the path may name a single file as well as a folder.
+        return reader.schema(self.read(name).schema).parquet(f"{parent or '.'}/{{{leaf}}}")
+
+    def _is_parquet(self, name: str) -> bool:
+        return not self.location(name).startswith((STORED_PREFIX, CSV_PREFIX, CATALOG_PREFIX))
+
+    def _misfits(self, sheet: Sheet, files: Collection[str]) -> list[tuple[str, Misfit]]:
+        footers = zip(files, parquet_footers(self.spark, files))
+        return [(file, misfit) for file, footer in footers if (misfit := sheet.misfit(footer.columns))]
+
+    def _open(self, name: str, declared: bool) -> DataFrame:
         location = self.location(name)
         if location.startswith(STORED_PREFIX):
             return StoredTable(self.spark, location.removeprefix(STORED_PREFIX)).read()
@@ -66,17 +117,3 @@ class Sources:
                 reader = reader.schema(DECLARED_SCHEMAS[name])
             return reader.parquet(location)
         raise MissingTable(f"the source {name!r} does not exist at {location}")
-
-    def read_stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """A source as a stream of the files that it has and gains."""
-        location = self.location(name)
-        reader = self.spark.readStream
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        if location.startswith(CATALOG_PREFIX):
-            return reader.table(location.removeprefix(CATALOG_PREFIX))
-        if location.startswith((STORED_PREFIX, CSV_PREFIX)):
-            raise ValueError(f"only Parquet files and catalog tables can be read as a stream, not {location}")
-        parent, _, leaf = location.rstrip("/").rpartition("/")
-        # As a pattern, the path may name a single file as well as a folder.
-        return reader.schema(self.read(name).schema).parquet(f"{parent or '.'}/{{{leaf}}}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -37,6 +37,17 @@ UUID = CellType(StringType(), parse_uuid)
 TIMESTAMP = CellType(TimestampType(), parse_timestamp)
 
 
+@dataclass(frozen=True)
+class Misfit:
+    """The declared columns that a file is ``missing``, and its ``extra`` ones, sorted. False if there are none."""
+
+    missing: tuple[str, ...] = ()
+    extra: tuple[str, ...] = ()
+
+    def __bool__(self) -> bool:
+        return bool(self.missing or self.extra)
+
+
 @dataclass(frozen=True)
 class Sheet:
     """A sheet that is exported in full from time to time.
@@ -53,6 +64,12 @@ class Sheet:
         """The columns whose cells can be invalid."""
         return [name for name, cell in self.columns.items() if cell.parse]
 
+    def misfit(self, columns: Iterable[str]) -> Misfit:
+        """How real columns differ from the declared ones. Letter case and an export date play no part."""
+        found = {name.lower(): name for name in columns if name.lower() != EXPORT_DATE}
+        extra = (found[name] for name in found.keys() - self.columns.keys())
+        return Misfit(tuple(sorted(self.columns.keys() - found.keys())), tuple(sorted(extra)))
+
     @property
     def cell_schema(self) -> StructType:
         return StructType([StructField(name, StringType()) for name in self.columns])

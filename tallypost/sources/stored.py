@@ -9,6 +9,7 @@ manifest under ``versions/`` then names the folders that make up the table. Noth
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -23,7 +24,10 @@ from tallypost.operators.series import no_rows
 from tallypost.sources.files import Files
 
 PARTITION = "_part"
+# A partition that appends have left in this many pieces is due to be written as one again.
+MAX_PIECES = 32
 _UNPARTITIONED, _NULL_LABEL = "all", "none"
+_WRITE = re.compile("[0-9a-f]{32}")
 
 
 class MissingTable(LookupError):
@@ -80,15 +84,22 @@ class StoredTable:
         """The number of separate writes that make up a partition."""
         return len(self._manifest["folders"][partition])
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[str] | None = None, last_piece_only: bool = False) -> DataFrame:
         """All rows, or those of some partitions, in which case no other file is listed or opened."""
         if not self.exists:
             raise MissingTable(f"there is no table at {self.path}")
         schema, folders = StructType.fromJson(self._manifest["schema"]), self._manifest["folders"]
         labels = folders if partitions is None else set(partitions)
-        paths = [f"{self.path}/{folder}" for label in sorted(labels) for folder in folders.get(label, [])]
+        pieces = slice(-1 if last_piece_only else 0, None)
+        paths = [f"{self.path}/{folder}" for label in sorted(labels) for folder in folders.get(label, [])[pieces]]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
+    def read_every_file(self) -> DataFrame | None:
+        """One row without columns for each row in storage, whether or not it is in use. ``None`` without any write."""
+        if not self._files.exists(f"{self.path}/data"):
+            return None
+        return self.spark.read.schema(StructType()).parquet(f"{self.path}/data", recursiveFileLookup=True)
+
     def replace(self, rows: DataFrame, partition: Column | None = None, notes: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole table."""
         self.publish(self.stage(rows, partition), self.partitions, notes)
@@ -111,7 +122,7 @@ class StoredTable:
         if cluster:
             labelled = labelled.hint("rebalance", PARTITION)
         labelled.write.partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
-        names = [name for name in self._files.names_in(f"{self.path}/{folder}") if name.startswith(f"{PARTITION}=")]
+        names = self._partition_folders(folder)
         return StagedRows(rows.schema, {unquote(name.split("=", 1)[1]): f"{folder}/{name}" for name in names})
 
     def publish(self, staged: StagedRows, replacing: Iterable[str], notes: Mapping[str, Any] | None = None) -> None:
@@ -130,9 +141,20 @@ class StoredTable:
         self.version, self._manifest = self.version + 1, manifest
 
     def unused_folders(self) -> list[str]:
-        """The data folders of which this version uses nothing: replaced rows, and writes that failed."""
-        used = {folder.split("/")[1] for folders in self._manifest["folders"].values() for folder in folders}
-        return [f"{self.path}/data/{name}" for name in self._files.names_in(f"{self.path}/data") if name not in used]
+        """The data folders of which this version uses nothing: replaced copies and partitions, and failed writes."""
+        used = {folder for folders in self._manifest["folders"].values() for folder in folders}
+        partly_used = {folder.rpartition("/")[0] for folder in used} - {"data"}
+        writes = [f"data/{name}" for name in self._files.names_in(f"{self.path}/data") if _WRITE.fullmatch(name)]
+        partitions = [f"{write}/{name}" for write in partly_used for name in self._partition_folders(write)]
+        return [f"{self.path}/{folder}" for folder in sorted({*writes, *partitions} - used - partly_used)]
+
+    def old_manifests(self) -> list[str]:
+        """The manifests of earlier versions, which are never read again."""
+        paths = (f"{self.path}/versions/{name}" for name in self._files.names_in(f"{self.path}/versions"))
+        return [path for path in paths if path.endswith(".json") and path < self._manifest_path(self.version)]
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return [name for name in self._files.names_in(f"{self.path}/{write}") if name.startswith(f"{PARTITION}=")]
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:08d}.json"

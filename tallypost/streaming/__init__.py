@@ -1,6 +1,6 @@
 """Tables that are kept current from streams.
 
 Receipts come weeks late and none may be dropped, so no watermark could bound a state store. The
-state is instead a partitioned table in shared storage, of which a micro-batch opens only the
-partitions that it touches. The result never depends on the order of rows or on how they are batched.
+state is instead a partitioned table in shared storage, to which a micro-batch adds rows only for
+the keys that it touches. The result never depends on the order of rows or on how they are batched.
 """

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallypost.functions.arguments import any_of
-from tallypost.plans.duplicates import DUPLICATE_GAP, repeated_sightings, sightings
-from tallypost.sources.incremental import DEFAULT_IDS_PER_RANGE, IdRanges, IncrementalTable, TimeRanges
-from tallypost.sources.stored import partition_label
+from tallypost.plans.duplicates import DUPLICATE_GAP, SLOT, repeated_sightings, sightings, time_slot
+from tallypost.sources.incremental import DEFAULT_IDS_PER_RANGE, IdRanges, IncrementalTable
 from tallypost.streaming.live import LiveTable
 
 
@@ -23,12 +23,11 @@ class LiveDuplicates(LiveTable):
         self, spark: SparkSession, path: str, days_per_range: int = 7, ids_per_range: int = DEFAULT_IDS_PER_RANGE
     ) -> None:
         super().__init__(path)
-        self._ranges = TimeRanges("inserted_at", days_per_range)
-        self._seen = IncrementalTable(spark, f"{self.path}/seen", self._ranges)
+        self._seen = IncrementalTable(spark, f"{self.path}/seen", IdRanges("slot", timedelta(days_per_range) // SLOT))
         self._alerts = IncrementalTable(spark, f"{self.path}/alerts", IdRanges("message_id", ids_per_range))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return sightings(messages)
+        return sightings(messages).withColumn("slot", time_slot())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._seen.append(batch, batch_id)
@@ -40,8 +39,6 @@ class LiveDuplicates(LiveTable):
         return self._alerts.read()
 
     def _around_last_batch(self) -> DataFrame:
-        """The time ranges that gained rows, and as much of their neighbours as a duplicate can reach."""
-        changed = self._seen.last_changed_partitions
-        reached = (F.col("inserted_at") + shift for shift in (-DUPLICATE_GAP, DUPLICATE_GAP))
-        is_near = any_of(partition_label(self._ranges.partition_at(moment)).isin(changed) for moment in reached)
-        return self._seen.read(self._ranges.with_neighbours(changed)).where(is_near)
+        """The rows with a fingerprint of the last batch, in the time slots that a duplicate of it can reach."""
+        slots = F.explode(F.sequence(time_slot(-DUPLICATE_GAP), time_slot(DUPLICATE_GAP))).alias("slot")
+        return self._seen.stored_rows_of(self._seen.last_batch_rows().select("fingerprint", slots)).drop("slot")

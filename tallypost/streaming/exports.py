@@ -5,22 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypost.jobs.archive import ExportArchive
+from tallypost.sources.landing import LandingZone
 from tallypost.sources.schemas import Sheet
 from tallypost.streaming.live import LiveTable
 
 
 class LiveArchive(LiveTable):
-    """An :class:`ExportArchive`, fed by :meth:`tallypost.sources.landing.LandingZone.read_stream`."""
+    """An :class:`ExportArchive`, fed by the stream of ``landing``. An export shows once it is wholly read."""
 
-    def __init__(self, spark: SparkSession, path: str, sheet: Sheet) -> None:
+    def __init__(self, spark: SparkSession, path: str, sheet: Sheet, landing: LandingZone) -> None:
         super().__init__(path)
         self.archive = ExportArchive(spark, f"{self.path}/archive", sheet)
+        self._landing = landing
 
     def prepare(self, landed_cells: DataFrame) -> DataFrame:
         return landed_cells
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.archive.append(batch, batch_id)
+        self.archive.show_complete(self._landing)
 
     def read(self) -> DataFrame:
         return self.archive.loaded()
+
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        """An export may be marked complete only after its last file was read, which starts no batch."""
+        super().catch_up(*streams)
+        self.archive.show_complete(self._landing)
+        return self.read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallypost.jobs.history import StoredHistory
 from tallypost.plans.audit import open_issues
 from tallypost.plans.history import history_of_folded, history_updates
-from tallypost.sources.incremental import DEFAULT_IDS_PER_RANGE, IdRanges, IncrementalTable
+from tallypost.sources.incremental import DEFAULT_IDS_PER_RANGE, DerivedTable, IdRanges
 from tallypost.streaming.live import LiveTable
 
 
@@ -33,7 +33,7 @@ class LiveIssues(LiveHistory):
 
     def __init__(self, spark: SparkSession, path: str, ids_per_range: int = DEFAULT_IDS_PER_RANGE) -> None:
         super().__init__(spark, path, ids_per_range)
-        self._issues = IncrementalTable(spark, f"{self.path}/issues", IdRanges("original_id", ids_per_range))
+        self._issues = DerivedTable(spark, f"{self.path}/issues", IdRanges("original_id", ids_per_range))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypost.functions.times import add_parts, in_micros, instant, truncate
-from tallypost.sources.incremental import DEFAULT_IDS_PER_RANGE, IdRanges, IncrementalTable, TimeRanges
+from tallypost.sources.incremental import (
+    DEFAULT_IDS_PER_RANGE,
+    DerivedTable,
+    FoldedTable,
+    IdRanges,
+    IncrementalTable,
+    TimeRanges,
+)
 from tallypost.streaming.live import LiveTable
 
 # An outbound message should have one of these statuses within this time of being stored.
@@ -22,14 +29,15 @@ class LiveHourlyCounts(LiveTable):
     def __init__(self, spark: SparkSession, path: str, days_per_range: int = 7) -> None:
         super().__init__(path)
         self._receipts = IncrementalTable(spark, f"{self.path}/receipts", TimeRanges("timestamp", days_per_range))
-        self._counts = IncrementalTable(spark, f"{self.path}/counts", TimeRanges("hour_start", days_per_range))
+        self._counts = FoldedTable(spark, f"{self.path}/counts", TimeRanges("hour_start", days_per_range), _add_up)
 
     def prepare(self, statuses: DataFrame) -> DataFrame:
         return statuses.select("message_id", "status", "timestamp").dropna(subset=["status", "timestamp"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._receipts.add_distinct(batch, batch_id)
-        self._counts.follow(self._receipts, _count_per_hour)
+        hour, one = truncate("hour", "timestamp").alias("hour_start"), F.lit(1).alias("receipt_count")
+        self._counts.merge(self._receipts.last_batch_rows().select(hour, "status", one), batch_id)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -45,8 +53,8 @@ class LiveUndelivered(LiveTable):
     def __init__(self, spark: SparkSession, path: str, ids_per_range: int = DEFAULT_IDS_PER_RANGE) -> None:
         super().__init__(path)
         ranges = IdRanges("message_id", ids_per_range)
-        self._times = IncrementalTable(spark, f"{self.path}/times", ranges)
-        self._alerts = IncrementalTable(spark, f"{self.path}/alerts", ranges)
+        self._times = FoldedTable(spark, f"{self.path}/times", ranges, _earliest_times)
+        self._alerts = DerivedTable(spark, f"{self.path}/alerts", ranges)
 
     def prepare(self, messages: DataFrame, statuses: DataFrame) -> DataFrame:
         deadline = add_parts("microsecond", in_micros(TIME_TO_SETTLE), "inserted_at")
@@ -57,7 +65,7 @@ class LiveUndelivered(LiveTable):
         return deadlines.unionByName(outcomes, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._times.merge(batch, _earliest_times, batch_id)
+        self._times.merge(batch, batch_id)
         self._alerts.follow(self._times, _unsettled)
 
     def read(self) -> DataFrame:
@@ -68,9 +76,8 @@ class LiveUndelivered(LiveTable):
         return self.read().where(F.col("deadline") <= instant(now))
 
 
-def _count_per_hour(receipts: DataFrame) -> DataFrame:
-    hour = truncate("hour", "timestamp").alias("hour_start")
-    return receipts.groupBy(hour, "status").agg(F.count("*").alias("receipt_count"))
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start", "status").agg(F.sum("receipt_count").alias("receipt_count"))
 
 
 def _earliest_times(times: DataFrame) -> DataFrame:

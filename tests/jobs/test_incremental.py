@@ -4,8 +4,11 @@ import random
 
 import pytest
 
+from tallypost.jobs import audit_log
 from tallypost.jobs.audit_log import AuditLog
+from tallypost.jobs.contacts import ContactDimension
 from tallypost.jobs.history import StoredHistory
+from tallypost.plans.audit import audit_entries
 from tallypost.plans.history import message_history
 from tallypost.queries import queries_by_name
 from tallypost.queries.models import message_history_incremental
@@ -60,3 +63,53 @@ def test_later_audits_find_what_late_rows_cause_and_forget_nothing(spark, frame,
 
     messages.append(message(4, at(days=25)))
     assert audit(day=30) == found
+
+
+def test_late_and_revised_rows_are_audited_whatever_their_times(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(audit_log, "MAX_PIECES", 2)
+    table = StoredTable(spark, f"{tmp_path}/log")
+    messages = [message(1000), message(2000), message(3000, at(1, days=1), content="twice"), message(9000, at(days=5))]
+    receipts = [receipt(2000, "sent", at(5)), receipt(2000, "read", at(6))]
+
+    def audit(day):
+        rows = frame("messages", messages), frame("statuses", receipts)
+        AuditLog(table).audit_new_rows(*rows, at(days=day))
+        assert_same_table(table.read(), audit_entries(rows[0], message_history(*rows), at(days=61)))
+        return rows_of(table.read().select("related_uuid", "check_name"))
+
+    assert audit(day=60) == []
+    messages[0] = message(1000, masked_addressees=None)
+    receipts[1] = receipt(2000, "read", at(4), inserted_at=at(6))
+    messages += [message(4000, at(days=2), masked_addressees=None), message(5000, at(-1, days=1), content="twice")]
+    issues = {1000: "Missing Data", 2000: "Logical Error", 3000: "Duplicate Record", 4000: "Missing Data"}
+    assert audit(day=61) == audit(day=62) == [(uuid_of(number), issue) for number, issue in issues.items()]
+    assert table.pieces("all") <= 2
+
+
+def test_one_late_receipt_writes_one_row_of_a_large_history(spark, frame, tmp_path):
+    history = StoredHistory(spark, str(tmp_path))
+    history.merge(frame("messages", map(message, range(5000))), frame("statuses", []))
+    history.merge(frame("messages", []), frame("statuses", [receipt(7, "read", at(days=40))]))
+    assert history.table.stored.read_every_file().count() == 5000 + 1
+    assert rows_of(history.read().where("read_at IS NOT NULL").select("original_id")) == [(7,)]
+
+
+def test_contacts_follow_late_receipts_and_moved_messages(spark, frame, tmp_path, stop_before_publishing):
+    def merge(messages, receipts=()):
+        dimension = ContactDimension(spark, str(tmp_path), partitions=2)
+        dimension.merge(frame("messages", messages), frame("statuses", receipts))
+        named = dimension.read().where("masked_contact LIKE 'c%'")
+        counts = rows_of(named.select("masked_contact", "inbound_messages", "outbound_messages", "read_messages"))
+        return counts, dimension.table.last_batch_rows().count()
+
+    others = [message(number, masked_addressees=f"other {number}") for number in range(10, 500)]
+    reply = message(3, direction="inbound", masked_from_addr="c2")
+    first = [message(1), message(2, masked_addressees="c2"), reply, *others]
+    assert merge(first)[0] == [("c1", 0, 1, 0), ("c2", 1, 1, 0)]
+
+    stop_before_publishing("contacts")
+    with pytest.raises(InterruptedError):
+        merge([message(1, at(1), masked_addressees="c3")])
+    for _ in range(2):
+        counts, rows_written = merge([], [receipt(2, "read")])
+        assert counts == [("c2", 1, 1, 1), ("c3", 0, 1, 0)] and rows_written <= 2

@@ -8,7 +8,7 @@ from tallypost.jobs.snapshot import Snapshot
 from tallypost.jobs.warehouse import Warehouse
 from tallypost.sources.landing import NoExport
 from tallypost.sources.registry import Sources
-from tallypost.sources.schemas import STATUSES
+from tallypost.sources.schemas import STATUSES, Misfit
 from tallypost.sources.sheets import MALFORMED
 from tests.comparing import rows_of
 from tests.made_up import EXPORT_DAYS, exported
@@ -49,6 +49,11 @@ def test_lines_with_too_few_or_too_many_cells_refuse_an_export(spark, load_file,
     assert not Warehouse.at(spark, str(tmp_path)).table("statuses").exists
 
 
+def test_a_landed_file_with_a_renamed_column_is_refused_by_name(load_file):
+    report = load_file(["number", *COLUMNS[1:]], ["1", *[""] * 8])
+    assert report.refused and report.misfit == Misfit(missing=("id",), extra=("number",))
+
+
 def test_columns_in_another_order_are_never_loaded_by_position(load_file):
     with pytest.raises(Exception, match="header does not conform"):
         load_file(COLUMNS[::-1], ["1"] * 9)

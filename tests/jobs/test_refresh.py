@@ -1,12 +1,18 @@
 """The daily job under refusals, stops and repeats. The corrupted cells are made up for the test."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tallypost.functions.times import as_utc
 from tallypost.jobs.models import Build, BuildFailed, build_models
 from tallypost.jobs.refresh import refresh
+from tallypost.jobs.retention import reclaim, superseded
 from tallypost.jobs.warehouse import AUDIT_LOG, DIMENSION, HISTORY, Warehouse
-from tallypost.sources.registry import Sources
+from tallypost.queries.ingest import backfill_with_quarantine, load_messages, validate_exports
+from tallypost.sources.registry import MissingColumns, Sources
+from tallypost.sources.schemas import Misfit
 from tests.comparing import rows_of
 from tests.made_up import EXPORT_DAYS, exported, message, receipt, uuid_of, write_tables
 
@@ -86,3 +92,47 @@ def test_a_failed_model_stops_those_that_depend_on_it(spark, odd_tables, warehou
     assert [result.outcome for result in failure.value.results] == ["built", "built", "failed", "skipped", "skipped"]
     assert spark.catalog.tableExists("stage_messages") and spark.catalog.tableExists("stage_statuses")
     assert not any(versions(warehouse).values())
+
+
+def test_a_renamed_column_refuses_its_export_and_leaves_the_last_good_tables(spark, warehouse, tmp_path):
+    for day in (FIRST, SECOND):
+        sheets = {"message_sheet": exported(day, [message(1)]), "status_sheet": exported(day, [receipt(1, "sent")])}
+        folder = str(write_tables(tmp_path / "in", **sheets))
+    newest = f"{folder}/message_sheet.parquet/part-2.parquet"
+    pq.write_table(pq.read_table(newest).rename_columns({"content": "body"}), newest)
+
+    assert refresh(spark, folder, warehouse.root, as_utc(FIRST), export_date=FIRST).outcome == "refreshed"
+    before, report = versions(warehouse), refresh(spark, folder, warehouse.root, as_utc(SECOND))
+    assert (report.outcome, report.loads[0].misfit) == ("refused", Misfit(missing=("content",), extra=("body",)))
+    assert load_messages(spark, folder, warehouse.root).isEmpty()
+    assert versions(warehouse) == before
+    unloadable = validate_exports(spark, folder).where("NOT loadable").select("sheet", "export_date").distinct()
+    assert rows_of(unloadable) == [("message_sheet", SECOND)]
+    with pytest.raises(MissingColumns, match="content"):
+        backfill_with_quarantine(spark, folder)
+
+
+def test_what_a_second_run_supersedes_is_listed_but_not_removed_from_a_named_folder(run, warehouse):
+    def files_in_use():
+        return [file for name in TABLES for file in warehouse.table(name).read().inputFiles()]
+
+    def are_listed(files):
+        listed = [Path(path.removeprefix("file:")) for path in superseded(warehouse)]
+        return {Path(file.removeprefix("file://")).parent in listed for file in files}
+
+    run(FIRST)
+    first_copies = [file for file in files_in_use() if AUDIT_LOG not in file]
+    run(FIRST)
+    assert are_listed(first_copies) == {True} and are_listed(files_in_use()) == {False}
+    assert [path[-5:] for path in superseded(warehouse) if "_20250708/" in path] == ["r0001", "r0001"]
+    with pytest.raises(PermissionError):
+        reclaim(warehouse)
+
+
+def test_reclaiming_a_scratch_warehouse_changes_no_table_and_leaves_nothing_to_reclaim(spark, sheets):
+    scratch = Warehouse.at(spark)
+    for day in (FIRST, THIRD):
+        refresh(spark, str(sheets), scratch.root, as_utc(day), export_date=day)
+    before = [rows_of(scratch.table(name).read()) for name in TABLES]
+    assert reclaim(scratch) and not reclaim(scratch)
+    assert [rows_of(scratch.table(name).read()) for name in TABLES] == before

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallypost.sources import incremental
-from tallypost.sources.incremental import IdRanges, IncrementalTable
+from tallypost.sources.incremental import Hashes, IdRanges, IncrementalTable, KeyedTable
 from tallypost.sources.stored import ConcurrentWrite, MissingTable, StoredTable
 from tests.comparing import rows_of
 
@@ -19,7 +19,7 @@ def opened(spark, tmp_path):
 
 @pytest.fixture
 def by_tens(spark, tmp_path):
-    return lambda: IncrementalTable(spark, str(tmp_path), IdRanges("id", 10))
+    return lambda table_type=IncrementalTable: table_type(spark, str(tmp_path), IdRanges("id", 10))
 
 
 def test_staged_rows_do_not_show(spark, opened):
@@ -59,15 +59,36 @@ def test_appended_rows_must_have_the_same_columns(spark, opened):
         opened().append(spark.range(1).toDF("other"))
 
 
-def test_an_upsert_replaces_keys_and_leaves_other_partitions_unwritten(frame, by_tens):
-    by_tens().upsert(frame(NOTES, [(1, "old"), (2, "kept"), (35, "far"), (None, "first")]), 0)
-    untouched_files = by_tens().read(["3"]).inputFiles()
+def test_an_upsert_replaces_keys_and_writes_only_its_batch(frame, by_tens):
+    by_tens(KeyedTable).upsert(frame(NOTES, [(1, "old"), (2, "kept"), (35, "far"), (None, "first")]), 0)
     batch = frame(NOTES, [(1, "new"), (1, "new"), (None, "second")])
     for _ in range(2):
-        by_tens().upsert(batch, 1)
+        by_tens(KeyedTable).upsert(batch, 1)
     expected = [(1, "new"), (1, "new"), (2, "kept"), (35, "far"), (None, "first"), (None, "second")]
-    assert rows_of(by_tens().read()) == expected
-    assert by_tens().read(["3"]).inputFiles() == untouched_files != []
+    assert rows_of(by_tens(KeyedTable).read()) == expected
+    assert by_tens().stored.read_every_file().count() == 4 + 3
+
+
+def test_deleted_keys_stay_gone_when_pieces_are_joined_up(frame, by_tens, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_PIECES", 2)
+    for batch in range(4):
+        by_tens(KeyedTable).upsert(frame(NOTES, [(batch, "own"), (9, str(batch))]), batch, frame("id long", [(batch - 1,)]))
+        assert rows_of(by_tens(KeyedTable).read()) == [(batch, "own"), (9, str(batch))]
+    assert by_tens().stored.pieces("0") <= 2
+
+
+@pytest.mark.parametrize("layout", [Hashes("key"), IdRanges("key")])
+def test_text_keys_spread_over_partitions(spark, tmp_path, layout):
+    table = KeyedTable(spark, str(tmp_path), layout)
+    table.upsert(spark.range(1600).selectExpr("md5(string(id)) AS key"), 0)
+    assert len(table.stored.partitions) == 16
+
+
+def test_a_replaced_partition_is_unused_although_the_rest_of_its_write_is_live(spark, opened):
+    opened().replace(spark.range(2), F.col("id"))
+    (replaced,) = {file.rpartition("/")[0] for file in opened().read(["0"]).inputFiles()}
+    opened().publish(opened().stage(spark.range(1), F.col("id")), ["0"])
+    assert [f"file://{folder}" for folder in opened().unused_folders()] == [replaced]
 
 
 def test_distinct_rows_are_added_once_and_small_pieces_are_joined_up(frame, by_tens, monkeypatch):

@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallypost.queries import streams_sql
-from tallypost.queries.common import RUN_TIME
+from tallypost.queries.half_year import CLOSE
+from tallypost.queries.streams import stream_load_statuses
 from tallypost.sources.landing import LandingZone
 from tallypost.sources.registry import Sources
 from tallypost.sources.schemas import STATUSES
@@ -65,7 +66,7 @@ def test_shuffled_batches_and_stops(feed, tmp_path, stop_before_publishing, tabl
     with pytest.raises(StreamingQueryException, match="stopped after publishing"):
         feed(StoppedBeforeCommit, **dict.fromkeys(inputs, ()))
     live = feed(table_type, **third)
-    result = live.overdue(RUN_TIME) if table_type is LiveUndelivered else live.read()
+    result = live.overdue(CLOSE) if table_type is LiveUndelivered else live.read()
     assert_same_table(result, run_sql(sql, tmp_path / "in"))
 
 
@@ -111,7 +112,7 @@ def test_each_landed_file_is_loaded_once_and_a_new_revision_replaces_its_date(
 
     def land_and_catch_up(day, *ids):
         zone.land(STATUSES, frame("status_sheet", exported(day, [{"id": number} for number in ids])))
-        live = LiveArchive(spark, str(tmp_path / "live"), STATUSES)
+        live = LiveArchive(spark, str(tmp_path / "live"), STATUSES, zone)
         loaded = live.catch_up(zone.read_stream(STATUSES, max_files_per_batch=2))
         return rows_of(loaded.select("export_date", "id")), rows_of(live.archive.quarantined().select("id"))
 
@@ -120,3 +121,28 @@ def test_each_landed_file_is_loaded_once_and_a_new_revision_replaces_its_date(
     with pytest.raises(StreamingQueryException):
         land_and_catch_up(second, 2)
     assert land_and_catch_up(first, 3) == ([(first, 3), (second, 2)], [])
+    assert land_and_catch_up(first, None) == ([(second, 2)], [])
+
+
+def test_a_revision_shows_only_once_all_its_files_are_read(spark, frame, tmp_path):
+    zone, shown = LandingZone(spark, str(tmp_path / "landing")), []
+
+    class Watched(LiveArchive):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            shown.append([number for (number,) in rows_of(self.read().select("id"))])
+
+    for ids in ([1], [2, 3, 4]):
+        rows = exported(EXPORT_DAYS[0], [{"id": number} for number in ids])
+        zone.land(STATUSES, frame("status_sheet", rows).repartitionByRange(len(ids), "id"))
+        Watched(spark, str(tmp_path / "live"), STATUSES, zone).catch_up(zone.read_stream(STATUSES, max_files_per_batch=1))
+    assert shown == [[1], [1], [1], [2, 3, 4]]
+
+
+def test_a_corrected_export_is_landed_again_and_an_unchanged_one_is_not(spark, tmp_path):
+    first, second, _ = EXPORT_DAYS
+    for number in (2, 3):
+        sheet = exported(first, [{"id": 1}]) + exported(second, [{"id": number}])
+        loaded = stream_load_statuses(spark, str(write_tables(tmp_path / str(number), status_sheet=sheet)), f"{tmp_path}/out")
+    assert rows_of(loaded.select("export_date", "id")) == [(first, 1), (second, 3)]
+    assert len(list(tmp_path.glob("out/landing/statuses_*/r*"))) == 3
