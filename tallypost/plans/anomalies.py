@@ -1,48 +1,56 @@
 """Days on which a service number departs from its own recent habits.
 
-Each day is held against the four weeks before it, so the yardstick follows growth and needs no
-setting per number. Scores are in standard deviations. Medians keep an earlier incident from hiding
-the next, and the spread is never taken to be less than chance alone would give, so that small
+Each day is held against the same weekday of the five weeks before it, so the yardstick follows both
+growth and the weekly rhythm and needs no setting per number. Scores are in standard deviations, taken
+from how far the number's earlier days lay from their own yardsticks. Medians keep one incident from
+hiding the next, and the spread is never taken to be less than chance alone would give, so that small
 numbers do not raise alarms over a handful of receipts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallypost.functions.arguments import any_of
 from tallypost.functions.numbers import safe_divide
 from tallypost.functions.text import labels_where
-from tallypost.functions.times import part_number
-from tallypost.operators.lookups import single_value
+from tallypost.functions.times import instant, part_number
 
-BASELINE_DAYS = 28
-MIN_BASELINE_DAYS = 14
+BASELINE_DAYS = 35
+MIN_BASELINE_DAYS = 21
 ALARM_SCORE = 4.0
 
-# The distance between the first and the last decile of a normal distribution, in standard deviations.
-_DECILE_RANGE = 2.563
+# In a normal distribution, in standard deviations: from the first to the last decile, and the
+# distance from the mean that four values in five keep within.
+_DECILE_RANGE, _FOUR_IN_FIVE = 2.563, 1.282
+# The median of n values varies as much as the mean of n divided by this.
+_MEDIAN_VARIANCE = 1.571
 
 
-def score_days(statuses: DataFrame) -> DataFrame:
+def score_days(receipts: DataFrame, as_of: datetime, count: str | None = None) -> DataFrame:
     """Each number's receipts and failure share per UTC day, with their usual values and three scores.
 
     ``volume_score`` is negative below the usual volume. ``failure_score`` is high for too many
     failures. ``silence_score`` grows over a run of days without receipts, which is how a number
-    that is often quiet for a day is seen to have stopped. A run is followed for four weeks.
+    that is often quiet for a day is seen to have stopped. A number that stops is scored by its
+    last habits for as long as it stays silent.
+
+    Only the days that have ended by ``as_of`` count. Receipts without a number form one more number.
+    If a row stands for several receipts, ``count`` names the column that says how many; less than 1 is none.
     """
-    receipts = statuses.dropna(subset=["number_id", "inserted_at"])
-    last_day = single_value(receipts.agg(part_number("day", F.max("inserted_at"))))
-    daily = receipts.groupBy("number_id", part_number("day", "inserted_at").alias("day")).agg(
-        F.count("*").alias("receipts"), F.count_if(F.col("status") == "failed").alias("failures")
+    today, weight = part_number("day", instant(as_of)), F.col(count) if count else F.lit(1)
+    failures = F.sum(F.when(F.lower("status") == "failed", weight).otherwise(0))
+    daily = (
+        receipts.withColumn("day", part_number("day", "inserted_at"))
+        .where((F.col("day") < today) & (weight > 0))
+        .groupBy("number_id", "day")
+        .agg(F.sum(weight).alias("receipts"), failures.alias("failures"))
     )
-    days = _with_silent_days(_with_habits(daily), last_day)
+    days = _with_volume_scores(_with_silent_days(_with_habits(daily), today))
 
-    # On these scales, chance gives a count and a share a standard deviation that is easy to tell.
-    volume_change = _steadied(F.col("receipts")) - _steadied(F.col("usual_receipts"))
     share = safe_divide("failures", "receipts")
     share_change = _angle(share) - _angle(F.col("usual_failure_share"))
     share_chance = F.sqrt(safe_divide(1, "receipts") + safe_divide(1, "baseline_receipts"))
@@ -53,13 +61,15 @@ def score_days(statuses: DataFrame) -> DataFrame:
         "usual_receipts",
         share.alias("failure_share"),
         "usual_failure_share",
-        (volume_change / F.greatest("volume_spread", F.lit(1.0))).alias("volume_score"),
+        "volume_score",
         (share_change / F.hypot("share_spread", share_chance)).alias("failure_score"),
         F.sqrt(2 * F.col("silent_days") * F.log(1 / F.col("quiet_chance"))).alias("silence_score"),
     )
 
 
-def unusual_days(statuses: DataFrame, alarm_score: float = ALARM_SCORE) -> DataFrame:
+def unusual_days(
+    receipts: DataFrame, as_of: datetime, count: str | None = None, alarm_score: float = ALARM_SCORE
+) -> DataFrame:
     """The rows of :func:`score_days` with a score beyond ``alarm_score``, and what is wrong in ``anomalies``."""
     anomalies = {
         "volume_spike": F.col("volume_score") > alarm_score,
@@ -67,59 +77,66 @@ def unusual_days(statuses: DataFrame, alarm_score: float = ALARM_SCORE) -> DataF
         "failure_surge": F.col("failure_score") > alarm_score,
         "silence": F.col("silence_score") > alarm_score,
     }
-    return score_days(statuses).where(any_of(anomalies.values())).withColumn("anomalies", labels_where(anomalies))
+    flagged = score_days(receipts, as_of, count).where(any_of(anomalies.values()))
+    return flagged.withColumn("anomalies", labels_where(anomalies))
 
 
 def _with_habits(daily: DataFrame) -> DataFrame:
     """Add what the days before each active day were like. A number has at most a row per calendar day."""
-    in_order = Window.partitionBy("number_id").orderBy("day")
-    before = in_order.rangeBetween(-BASELINE_DAYS, -1)
+    before = _by_day().rangeBetween(-BASELINE_DAYS, -1)
     past = daily.withColumns(
         {
-            "next_day": F.lead("day").over(in_order),
-            "baseline_days": F.least(F.col("day") - F.min("day").over(in_order), F.lit(BASELINE_DAYS)).cast("int"),
+            "next_day": F.lead("day").over(_by_day()),
+            "baseline_days": F.least(F.col("day") - F.min("day").over(_by_day()), F.lit(BASELINE_DAYS)),
             "baseline_receipts": F.sum("receipts").over(before),
             "baseline_failures": F.sum("failures").over(before),
-            "volumes": F.collect_list("receipts").over(before),
+            "volumes": F.map_from_entries(F.collect_list(F.struct("day", "receipts")).over(before)),
             "shares": F.collect_list(F.col("failures") / F.col("receipts")).over(before),
         }
     )
-    quiet_days = F.col("baseline_days") - F.array_size("volumes")
-    past = past.withColumns(
-        {
-            "quiet_chance": (quiet_days + 1) / (F.col("baseline_days") + 2),
-            "volumes": F.sort_array(F.concat("volumes", F.array_repeat(F.lit(0).cast("long"), quiet_days))),
-            "shares": F.sort_array("shares"),
-        }
-    )
     # The share over all days is the finer measure, as long as no incident lifts it above most days.
     pooled_share = safe_divide("baseline_failures", "baseline_receipts")
-    high_share = F.nullif(_quantile("shares", 0.9), F.lit(0.0))
+    low_share, high_share = (_quantile(F.col("shares"), rank) for rank in (0.1, 0.9))
     return past.withColumns(
         {
-            "usual_receipts": _quantile("volumes", 0.5),
-            "usual_failure_share": F.least(pooled_share, high_share),
-            "volume_spread": _spread("volumes", _steadied),
-            "share_spread": _spread("shares", _angle),
+            "quiet_chance": (F.col("baseline_days") - F.size("volumes") + 1) / (F.col("baseline_days") + 2),
+            "usual_failure_share": F.least(pooled_share, F.nullif(high_share, F.lit(0.0))),
+            "share_spread": (_angle(high_share) - _angle(low_share)) / _DECILE_RANGE,
         }
-    ).drop("volumes", "shares")
+    ).drop("shares")
 
 
-def _with_silent_days(active: DataFrame, last_day: int | None) -> DataFrame:
+def _with_silent_days(active: DataFrame, today: Column) -> DataFrame:
     """Add the days without receipts after each active day. They are judged by that day's habits."""
-    until = F.least(F.col("next_day") - 1, F.col("day") + BASELINE_DAYS, F.lit(last_day).cast("long"))
+    until = F.coalesce("next_day", today) - 1
     days = active.withColumn("silent_days", F.explode(F.sequence(F.lit(0).cast("long"), until - F.col("day"))))
     counts = {name: F.when(F.col("silent_days") == 0, F.col(name)).otherwise(0) for name in ("receipts", "failures")}
     return days.withColumns({"day": F.col("day") + F.col("silent_days"), **counts})
 
 
-def _quantile(sorted_values: str, share: float) -> Column:
-    return F.get(sorted_values, (F.array_size(sorted_values) * share).cast("int"))
+def _with_volume_scores(days: DataFrame) -> DataFrame:
+    last_active = F.col("day") - F.col("silent_days")
+    baseline = F.sequence(last_active - F.col("baseline_days"), last_active)
+    same_weekday = F.filter(baseline, lambda day: (day < last_active) & ((F.col("day") - day) % 7 == 0))
+    volumes = F.transform(same_weekday, lambda day: F.coalesce(F.col("volumes")[day], F.lit(0)))
+    days = days.withColumn("volumes", volumes).withColumn("usual_receipts", _quantile(F.col("volumes"), 0.5))
+
+    # Beyond chance, busy days stray further than quiet ones, so the misses are pooled relative to their level.
+    level = _steadied(F.col("usual_receipts"))
+    change = _steadied(F.col("receipts")) - level
+    miss = F.when(F.least("receipts", "usual_receipts") > 0, F.abs(change) / level)
+    misses = F.collect_list(miss).over(_by_day().rangeBetween(-2 * BASELINE_DAYS, -1))
+    spread = level * _quantile(F.col("misses"), 0.8) / _FOUR_IN_FIVE
+    by_chance = F.sqrt(1 + safe_divide(_MEDIAN_VARIANCE, F.size("volumes")))
+    return days.withColumn("misses", misses).withColumn("volume_score", change / F.greatest(spread, by_chance))
+
+
+def _by_day() -> WindowSpec:
+    return Window.partitionBy("number_id").orderBy("day")
 
 
-def _spread(sorted_values: str, scale: Callable[[Column], Column]) -> Column:
-    """A standard deviation on the given scale that a few outliers do not move."""
-    return (scale(_quantile(sorted_values, 0.9)) - scale(_quantile(sorted_values, 0.1))) / _DECILE_RANGE
+def _quantile(values: Column, share: float) -> Column:
+    return F.get(F.sort_array(values), (F.array_size(values) * share).cast("int"))
 
 
 def _steadied(count: Column) -> Column:

@@ -11,6 +11,11 @@ DAYS = 60
 USUAL_VOLUMES = {1: 150, 2: 150, 3: 150, 4: 150, 5: 3, 6: 3, 7: 0.3}
 
 
+def flagged_days(receipts, days, **options):
+    flagged = rows_of(unusual_days(receipts, at(days=days), **options).select("number_id", "day", "anomalies"))
+    return {(number, (day - START.date()).days): kinds for number, day, kinds in flagged}
+
+
 @pytest.fixture(scope="module")
 def alarms(frame):
     chance = np.random.default_rng(7)
@@ -22,9 +27,7 @@ def alarms(frame):
             volume = 0 if number == 5 and day >= 50 else chance.poisson(usual * factor)
             statuses = np.where(chance.random(volume) < failure_share, "failed", "sent")
             rows += [(number, at(days=day), str(status)) for status in statuses]
-    found = unusual_days(frame("number_id long, inserted_at timestamp, status string", rows))
-    flagged = rows_of(found.select("number_id", "day", "anomalies"))
-    return {(number, (day - START.date()).days): kinds for number, day, kinds in flagged}
+    return flagged_days(frame("number_id long, inserted_at timestamp, status string", rows), DAYS)
 
 
 def test_a_spike_does_not_hide_the_next_one(alarms):
@@ -50,4 +53,33 @@ def test_a_number_that_rests_every_weekend_raises_no_alarm(frame):
     chance = np.random.default_rng(12)
     weekdays = [at(days=day) for day in range(DAYS) if at(days=day).weekday() < 5]
     rows = [(1, moment, "sent") for moment in weekdays for _ in range(chance.poisson(100))]
-    assert unusual_days(frame("number_id long, inserted_at timestamp, status string", rows)).isEmpty()
+    assert not flagged_days(frame("number_id long, inserted_at timestamp, status string", rows), DAYS)
+
+
+@pytest.fixture(scope="module")
+def office_hours(frame):
+    """Flags the days of a number without an id that has about 1,000 receipts on weekdays, times the given factors."""
+
+    def alarms(factors, days=DAYS, extra_rows=()):
+        chance = np.random.default_rng(3)
+        volumes = {day: chance.poisson(1000 * factors.get(day, 1)) for day in range(DAYS) if day % 7 < 5}
+        rows = [(None, at(days=day), "sent", int(volume)) for day, volume in volumes.items()]
+        tallies = frame("number_id long, inserted_at timestamp, status string, tally long", [*rows, *extra_rows])
+        return {day: kinds for (_, day), kinds in flagged_days(tallies, days, count="tally").items()}
+
+    return alarms
+
+
+def test_rest_days_hide_neither_an_outage_nor_a_spike(office_hours):
+    expected = {**dict.fromkeys([36, 37, 38], ("volume_drop",)), 50: ("volume_spike",)}
+    assert office_hours({36: 0, 37: 0, 38: 0, 50: 5}) == expected
+
+
+def test_future_dates_and_impossible_counts_change_no_alarm(office_hours):
+    odd_rows = [(None, at(days=4000), "sent", 1), (None, at(days=44), "sent", -900), (None, at(days=45), "sent", None)]
+    assert office_hours({50: 5}, extra_rows=odd_rows) == {50: ("volume_spike",)}
+
+
+def test_a_dead_number_stays_reported(office_hours):
+    alarms = office_hours({}, days=400)
+    assert all("silence" in alarms[day] for day in range(DAYS + 10, 400))
