@@ -1,8 +1,9 @@
 """Ready-made entry points. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
 Those that store tables take an ``output`` folder too; without it they work in a new folder under
-``spark.checkpoint.dir``. Beside each module, ``<module>_sql`` states the same results in plain DuckDB
-SQL, as a second opinion that the tests hold them against.
+``spark.checkpoint.dir``. ``half_year`` binds those that depend on a period or a run time to fixed ones.
+Beside each module, ``<module>_sql`` states the results, so bound, in plain DuckDB SQL, as a second
+opinion that the tests hold them against.
 """
 
 from __future__ import annotations

@@ -12,16 +12,16 @@ from tallypost.functions.times import as_utc, instant
 from tallypost.jobs.audit_log import AuditLog
 from tallypost.jobs.warehouse import AUDIT_LOG, Warehouse
 from tallypost.plans import audit, completeness, conversations, duplicates
-from tallypost.queries.common import BATCH_BORDERS, RUN_TIME, history_with, latest_with, loaded_tables, table
+from tallypost.queries.common import history_with, latest_with, loaded_tables, or_now, table
 
 
 def audit_log_full(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Audit all rows, and log one entry per message UUID and kind of issue."""
     log = AuditLog(Warehouse.at(spark, output).table(AUDIT_LOG))
     history = history_with(spark, folder, *audit.AUDITED_FIELDS)
-    log.add(audit.audit_entries(table(spark, folder, "messages"), history, run_time))
+    log.add(audit.audit_entries(table(spark, folder, "messages"), history, or_now(run_time)))
     return log.read()
 
 
@@ -29,12 +29,13 @@ def audit_log_incremental(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    run_time: datetime = RUN_TIME,
-    earlier_runs: Sequence[datetime] = BATCH_BORDERS,
+    run_time: datetime | None = None,
+    earlier_runs: Sequence[datetime] = (),
 ) -> DataFrame:
-    """Make up for ``earlier_runs``, each over the rows stored before it, then audit what is new since.
+    """Audit what has changed since the last run into the same ``output``, and return the log.
 
-    Each entry of the returned log carries the time of the first run that could have found it.
+    Each entry carries the time of the first run that found it. ``earlier_runs`` that were missed are
+    made up for first, each over the rows stored before it.
     """
     log = AuditLog(Warehouse.at(spark, output).table(AUDIT_LOG))
     messages, statuses = loaded_tables(spark, folder)
@@ -43,7 +44,7 @@ def audit_log_incremental(
             continue
         was_stored = F.col("inserted_at") < instant(earlier)
         log.audit_new_rows(messages.where(was_stored), statuses.where(was_stored), earlier)
-    log.audit_new_rows(messages, statuses, run_time)
+    log.audit_new_rows(messages, statuses, or_now(run_time))
     return log.read()
 
 
@@ -68,10 +69,10 @@ def audit_opt_outs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def completeness_report(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Rebuild the table of message rows with missing or implausible fields, and list it worst first."""
-    report = completeness.completeness_report(*loaded_tables(spark, folder), run_time)
+    report = completeness.completeness_report(*loaded_tables(spark, folder), or_now(run_time))
     return completeness.worst_first(Warehouse.at(spark, output).replace("completeness_report", report))
 
 

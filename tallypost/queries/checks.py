@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,9 @@ from tallypost.operators.union import union_aligned
 from tallypost.plans.completeness import stale_last_statuses
 from tallypost.quality import drift, groups, rows, sequences, tables
 from tallypost.quality.suite import Check, run_suite
-from tallypost.queries.common import RUN_TIME, last_two_exports, loaded_tables, table
+from tallypost.queries.common import last_two_exports, loaded_tables, or_now, table
 from tallypost.sources.registry import Sources
-from tallypost.sources.schemas import KNOWN_STATUSES, MESSAGES, STATUSES
+from tallypost.sources.schemas import EXPORT_DATE, KNOWN_STATUSES, MESSAGES, STATUSES
 
 log = logging.getLogger(__name__)
 
@@ -57,11 +57,11 @@ def check_suite_run(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     checks: Sequence[Check] = STANDARD_CHECKS,
 ) -> DataFrame:
     """Run a list of checks, store their failing rows and the overall verdict, and report each outcome."""
-    suite = run_suite(Sources.at(spark, folder), checks, Warehouse.at(spark, output).path("checks"), run_time)
+    suite = run_suite(Sources.at(spark, folder), checks, Warehouse.at(spark, output).path("checks"), or_now(run_time))
     log.log(logging.INFO if suite.verdict == "pass" else logging.WARNING, "the checks' verdict is: %s", suite.verdict)
     return suite.summary(spark)
 
@@ -125,14 +125,14 @@ def check_not_null_proportion(spark: SparkSession, folder: str) -> DataFrame:
     return groups.not_null_proportion(messages, "content", 0.5, 0.99, ["direction", "message_type"])
 
 
-def check_recency(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME + timedelta(hours=12)) -> DataFrame:
+def check_recency(spark: SparkSession, folder: str, run_time: datetime | None = None) -> DataFrame:
     """Every service number should have a receipt of the last day. ``stale_by_date`` ignores the hour."""
-    stale = groups.recency(table(spark, folder, "statuses"), "inserted_at", "day", 1, run_time, group_by=["number_id"])
+    stale = groups.recency(table(spark, folder, "statuses"), "inserted_at", "day", 1, or_now(run_time), group_by=["number_id"])
     return stale.withColumn("stale_by_date", utc_date("most_recent") < utc_date("threshold"))
 
 
 def check_distribution_drift(spark: SparkSession, folder: str, max_distance: float = 0.05) -> DataFrame:
-    """The mix of message types should not shift by more than ``max_distance`` from one week to the next."""
+    """The mix of message types should not shift from one week to the next by more than ``max_distance`` and chance."""
     return drift.distribution_drift(table(spark, folder, "messages"), "message_type", "inserted_at", max_distance)
 
 
@@ -210,7 +210,7 @@ def check_last_status_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_column_set(
-    spark: SparkSession, folder: str, expected: Sequence[str] = (*STATUSES.columns, "error_code")
+    spark: SparkSession, folder: str, expected: Sequence[str] = (EXPORT_DATE, *STATUSES.columns)
 ) -> DataFrame:
     """The receipt sheet should have exactly the ``expected`` columns, in any order and letter case."""
     return tables.column_set(Sources.at(spark, folder).read(STATUSES.source, declared=False), expected)

@@ -1,23 +1,18 @@
-"""The inputs and default dates that the entry points share."""
+"""The inputs and defaults that the entry points share."""
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallypost.functions.times import utc_date
 from tallypost.jobs.warehouse import HISTORY
 from tallypost.plans.history import latest_messages, message_history
 from tallypost.sources.registry import Sources
 from tallypost.sources.sheets import export_dates, export_of
 
-# The half year that calendars cover by default; the end is not part of it.
-PERIOD_START, PERIOD_END = date(2025, 1, 1), date(2025, 7, 1)
-# The default time of a run. It is fixed, so that a query gives the same rows every time.
-RUN_TIME = datetime(2025, 7, 1, tzinfo=UTC)
-# Where a backfill of that half year is cut into batches.
-BATCH_BORDERS = (datetime(2025, 4, 1, tzinfo=UTC), datetime(2025, 6, 1, tzinfo=UTC))
-
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Sources.at(spark, folder).read(name)
@@ -47,3 +42,21 @@ def last_two_exports(spark: SparkSession, folder: str, source: str) -> tuple[Dat
     exports = table(spark, folder, source)
     older, newer = [None, None, *export_dates(exports)][-2:]
     return export_of(exports, older).drop("export_date"), export_of(exports, newer).drop("export_date")
+
+
+def or_now(run_time: datetime | None) -> datetime:
+    """The time of a run. Give one to make a run repeatable."""
+    return run_time or datetime.now(UTC)
+
+
+def period(rows: DataFrame, start: date | None, end: date | None, day: Column | None = None) -> tuple[date, date]:
+    """The first day of a daily report and the day after its last.
+
+    What is not given is taken from the first and last ``day`` of the rows, by default that of storing.
+    """
+    if start and end:
+        return start, end
+    day = utc_date("inserted_at") if day is None else day
+    first, last = rows.agg(F.min(day), F.max(day)).first()
+    start = start or first or or_now(None).date()
+    return start, end or (last + timedelta(days=1) if last else start)

@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+import logging
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypost.functions.times import instant
 from tallypost.jobs.warehouse import Warehouse
+from tallypost.operators.lookups import single_value
 from tallypost.operators.sketches import frequent_values
 from tallypost.plans import anomalies, audience, delivery
 from tallypost.plans.propensity import ReadModel, labelled_sendings
-from tallypost.queries.common import PERIOD_END, PERIOD_START, history_with, latest_with, loaded_tables, table
+from tallypost.queries.common import history_with, latest_with, loaded_tables, or_now, period, table
 from tallypost.scratch import pin
 
-TRAINING_END = datetime(2025, 6, 1, tzinfo=UTC)
+log = logging.getLogger(__name__)
+
+# Unless an end of training is given, this share of the messages is trained on and the newer ones are held out.
+TRAINING_SHARE = 0.8
 
 
 def weekly_users_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly senders, addressees and active users, estimated without shuffling any address."""
+    """Weekly senders, addressees and active users, counted by sketches instead of by distinct addresses."""
     return audience.weekly_users_estimate(latest_with(spark, folder, *audience.AUDIENCE_FIELDS))
 
 
 def rolling_active_users_approx(
-    spark: SparkSession, folder: str, start: date = PERIOD_START, end: date = PERIOD_END
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """For every day of a period, about how many users wrote in the last 7 and the last 28 days."""
-    return audience.rolling_active_users(table(spark, folder, "messages"), start, end)
+    messages = table(spark, folder, "messages")
+    return audience.rolling_active_users(messages, *period(messages, start, end))
 
 
 def time_to_read_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,19 +48,30 @@ def frequent_contents_approx(spark: SparkSession, folder: str, min_share: float
 
 
 def read_propensity_model(
-    spark: SparkSession, folder: str, output: str | None = None, training_end: datetime = TRAINING_END
+    spark: SparkSession, folder: str, output: str | None = None, training_end: datetime | None = None
 ) -> DataFrame:
     """Train and store a model on the messages before ``training_end``, and score the later ones with it.
 
     Each comes with ``was_read``, so the result doubles as a held-out test of the model.
     """
     examples = pin(labelled_sendings(*loaded_tables(spark, folder)))
-    is_past = F.col("inserted_at") < instant(training_end)
+    stored = F.unix_micros("inserted_at")
+    if training_end:
+        is_past = stored < F.unix_micros(instant(training_end))
+    else:
+        is_past = stored < F.lit(single_value(examples.agg(F.percentile_approx(stored, TRAINING_SHARE))))
+    if examples.where(is_past).isEmpty():
+        log.warning("no outbound message was stored before the end of training, so every estimate is 0.5")
     model = ReadModel.train(examples.where(is_past))
     model.save(Warehouse.at(spark, output).path("read_model"))
     return model.score(examples.where(~is_past)).select("original_id", "was_read", "read_probability")
 
 
-def volume_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
+def volume_anomaly_detection(spark: SparkSession, folder: str, run_time: datetime | None = None) -> DataFrame:
     """The days on which a service number had unusually many or few receipts, many failures, or fell silent."""
-    return anomalies.unusual_days(table(spark, folder, "statuses"))
+    return anomalies.unusual_days(table(spark, folder, "statuses"), or_now(run_time))
+
+
+def tally_anomaly_detection(spark: SparkSession, folder: str, run_time: datetime | None = None) -> DataFrame:
+    """The unusual days of the bulk numbers, whose receipts are only known as counts."""
+    return anomalies.unusual_days(table(spark, folder, "receipt_tallies"), or_now(run_time), count="receipt_count")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallypost.jobs.archive import ExportArchive, upsert_exports
-from tallypost.jobs.loading import land_all_exports, land_export, load_newest
+from tallypost.jobs.loading import MisshapenExport, land_all_exports, land_export, load_newest
 from tallypost.jobs.snapshot import snapshot_exports
 from tallypost.jobs.warehouse import Warehouse
 from tallypost.operators.columns import nullify_empty_text
@@ -14,7 +17,7 @@ from tallypost.operators.series import no_rows
 from tallypost.operators.union import union_all
 from tallypost.queries.common import last_two_exports, table
 from tallypost.sources.registry import Sources
-from tallypost.sources.schemas import MESSAGES, SHEETS, STATUSES, Sheet
+from tallypost.sources.schemas import EXPORT_DATE, MESSAGES, SHEETS, STATUSES, Sheet
 from tallypost.sources.sheets import validate_cells
 
 
@@ -24,18 +27,24 @@ def land_exports(spark: SparkSession, folder: str, output: str | None = None) ->
 
 
 def load_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Land and load the newest message export. One invalid cell refuses it, and then no rows come back."""
+    """Land and load the newest message export. A wrong column or cell refuses it, and then no rows come back."""
     return _land_and_load(Sources.at(spark, folder), Warehouse.at(spark, output), MESSAGES)
 
 
 def load_statuses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Land and load the newest receipt export. One invalid cell refuses it, and then no rows come back."""
+    """Land and load the newest receipt export. A wrong column or cell refuses it, and then no rows come back."""
     return _land_and_load(Sources.at(spark, folder), Warehouse.at(spark, output), STATUSES)
 
 
 def validate_exports(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the loads: null and invalid cells per export and column, and whether it would load."""
-    return union_all(validate_cells(table(spark, folder, sheet.source), sheet) for sheet in SHEETS)
+
+    def validate(sheet: Sheet) -> DataFrame:
+        exports, misfits = Sources.at(spark, folder).read_exports(sheet)
+        loadable = F.col("loadable") & ~F.col(EXPORT_DATE).isin(*misfits)
+        return validate_cells(exports, sheet).withColumn("loadable", loadable)
+
+    return union_all(map(validate, SHEETS))
 
 
 def backfill_with_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -64,7 +73,8 @@ def export_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _land_and_load(sources: Sources, warehouse: Warehouse, sheet: Sheet) -> DataFrame:
-    land_export(sources, warehouse, sheet)
-    if load_newest(warehouse, sheet).refused:
-        return no_rows(sources.spark, sheet.table_schema)
-    return warehouse.table(sheet.table).read()
+    with suppress(MisshapenExport):
+        land_export(sources, warehouse, sheet)
+        if not load_newest(warehouse, sheet).refused:
+            return warehouse.table(sheet.table).read()
+    return no_rows(sources.spark, sheet.table_schema)

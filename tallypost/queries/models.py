@@ -9,27 +9,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypost.functions.times import as_utc, instant, is_within
-from tallypost.jobs import models
+from tallypost.jobs import models, retention
+from tallypost.jobs.contacts import ContactDimension
 from tallypost.jobs.history import StoredHistory
 from tallypost.jobs.refresh import refresh
 from tallypost.jobs.warehouse import AUDIT_LOG, DIMENSION, HISTORY, Warehouse
 from tallypost.operators.series import no_rows
-from tallypost.plans import audit, history, staging, timeline
-from tallypost.queries.common import BATCH_BORDERS, RUN_TIME, loaded_tables, table
+from tallypost.parallel import map_concurrently
+from tallypost.plans import audit, history, reconciliation, staging, timeline
+from tallypost.queries.common import loaded_tables, or_now, table
 from tallypost.sources.registry import Sources
 from tallypost.sources.schemas import MESSAGES, SHEETS
 from tallypost.sources.sheets import export_dates
 
 
 def daily_refresh(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Run the daily job on the newest exports, and return the dimension with each message's logged issues.
 
     If an export is refused or missing, nothing is built and no rows come back.
     """
     warehouse = Warehouse.at(spark, output)
-    if refresh(spark, folder, warehouse.root, run_time).outcome != "refreshed":
+    if refresh(spark, folder, warehouse.root, or_now(run_time)).outcome != "refreshed":
         return audit.with_audit_checks(*_empty_marts(spark))
     return audit.with_audit_checks(warehouse.table(DIMENSION).read(), warehouse.table(AUDIT_LOG).read())
 
@@ -50,10 +52,10 @@ def daily_refresh_restart(spark: SparkSession, folder: str, output: str | None =
 
 
 def build_models(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Build all five models from tables that are loaded already, and report the kind and size of each."""
-    build = models.Build(Sources.at(spark, folder), Warehouse.at(spark, output), run_time)
+    build = models.Build(Sources.at(spark, folder), Warehouse.at(spark, output), or_now(run_time))
     return models.row_counts(models.build_models(build))
 
 
@@ -75,7 +77,7 @@ def message_history(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def message_history_incremental(
-    spark: SparkSession, folder: str, output: str | None = None, borders: Sequence[datetime] = BATCH_BORDERS
+    spark: SparkSession, folder: str, output: str | None = None, borders: Sequence[datetime] = ()
 ) -> DataFrame:
     """Merge the rows into a stored history batch by batch, cut at ``borders`` by when they were stored.
 
@@ -88,6 +90,37 @@ def message_history_incremental(
     return stored.read()
 
 
+def contact_dimension_upsert(
+    spark: SparkSession, folder: str, output: str | None = None, borders: Sequence[datetime] = ()
+) -> DataFrame:
+    """Merge the rows into a stored table of one row per contact, in batches like the incremental history."""
+    dimension = ContactDimension(spark, Warehouse.at(spark, output).path("contact_dimension"))
+    messages, statuses = loaded_tables(spark, folder)
+    for in_batch in _batches(borders):
+        dimension.merge(messages.where(in_batch), statuses.where(in_batch))
+    return dimension.read()
+
+
+def history_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's message and receipt rows reach the history, and why the others do not."""
+    return reconciliation.row_fates(*loaded_tables(spark, folder))
+
+
+def reclaim_storage(spark: SparkSession, folder: str) -> DataFrame:
+    """A retention drill: fill a scratch warehouse with repeated landings and runs, then remove what is superseded.
+
+    Returns the rows that readers get and the rows in storage for each export and table, which then agree.
+    """
+    warehouse = Warehouse.at(spark)
+    for _ in range(2):
+        map_concurrently(spark, lambda sheet: warehouse.landing.land(sheet, table(spark, folder, sheet.source)), SHEETS)
+    days = export_dates(table(spark, folder, MESSAGES.source))
+    for day in [*days, *days[-1:]]:
+        refresh(spark, folder, warehouse.root, as_utc(day), export_date=day)
+    retention.reclaim(warehouse)
+    return retention.storage_report(warehouse, list(warehouse.sources.locations))
+
+
 def message_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """All message rows as one transcript, numbered 1 to n in time order."""
     return timeline.message_timeline(table(spark, folder, "messages"))
@@ -117,4 +150,4 @@ def _empty_marts(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     """The dimension and the audit log of no messages at all."""
     messages, statuses = (no_rows(spark, sheet.table_schema) for sheet in SHEETS)
     dimension = history.message_history(messages, statuses)
-    return dimension, audit.audit_entries(messages, dimension, RUN_TIME)
+    return dimension, audit.audit_entries(messages, dimension, or_now(None))

@@ -1,7 +1,8 @@
 """The results of :mod:`tallypost.queries.models`, stated in SQL."""
 
-from tallypost.queries.common_sql import RUN_TIME, audit_log, findings, history, newest_loaded, parsed
-from tallypost.sources.schemas import MESSAGES, STATUSES
+from tallypost.queries.common_sql import RUN_TIME, audit_log, findings, history, latest, newest_loaded, parsed
+from tallypost.queries.ingest_sql import LAND_EXPORTS
+from tallypost.sources.schemas import KNOWN_STATUSES, MESSAGES, STATUSES
 
 DAILY_REFRESH = f"""
     WITH receipts AS MATERIALIZED {newest_loaded(STATUSES)},
@@ -19,15 +20,26 @@ _FINDINGS_OF_DAY = findings(
     "(FROM message_rows WHERE export_date = runs.day)", "(FROM status_rows WHERE export_date = runs.day)", "NULL"
 )
 
-DAILY_REFRESH_RESTART = f"""
+_DAILY_RUNS = f"""
     WITH message_rows AS MATERIALIZED {parsed(MESSAGES)},
          status_rows AS MATERIALIZED {parsed(STATUSES)},
          runs(day) AS ((SELECT export_date FROM message_sheet INTERSECT SELECT export_date FROM status_sheet)
                        EXCEPT SELECT export_date FROM message_rows WHERE len(bad_columns) > 0
                        EXCEPT SELECT export_date FROM status_rows WHERE len(bad_columns) > 0),
          found AS (SELECT of_day.* REPLACE (runs.day::TIMESTAMPTZ AS execution_at)
-                   FROM runs, LATERAL {_FINDINGS_OF_DAY} AS of_day)
-    SELECT * FROM {audit_log("FROM found")}"""
+                   FROM runs, LATERAL {_FINDINGS_OF_DAY} AS of_day)"""
+
+DAILY_REFRESH_RESTART = f"{_DAILY_RUNS} SELECT * FROM {audit_log('FROM found')}"
+
+RECLAIM_STORAGE = f"""{_DAILY_RUNS},
+         last_messages AS (FROM message_rows WHERE export_date = (SELECT max(day) FROM runs))
+    SELECT item, row_count AS live_rows, row_count AS stored_rows FROM (
+        SELECT export_name AS item, rows_landed AS row_count FROM ({LAND_EXPORTS})
+        UNION ALL SELECT 'messages', count(*) FROM last_messages
+        UNION ALL SELECT 'statuses', count(*) FROM status_rows WHERE export_date = (SELECT max(day) FROM runs)
+        UNION ALL SELECT unnest(['message_history', 'message_dimension']), count(*)
+                  FROM (SELECT DISTINCT id FROM last_messages)
+        UNION ALL SELECT 'audit_log', count(*) FROM {audit_log("FROM found")})"""
 
 BUILD_MODELS = f"""
     SELECT 'stage_messages' AS model, 'view' AS kind, count(*) AS row_count FROM messages
@@ -55,6 +67,34 @@ MESSAGE_HISTORY = f"SELECT * FROM {history()}"
 
 MESSAGE_HISTORY_INCREMENTAL = MESSAGE_HISTORY
 
+CONTACT_DIMENSION_UPSERT = f"""
+    SELECT md5(masked_contact) AS contact_key, masked_contact,
+           count(*) FILTER (inbound) AS inbound_messages, count(*) FILTER (NOT inbound) AS outbound_messages,
+           count(read_at) FILTER (NOT inbound) AS read_messages,
+           count(failed_at) FILTER (NOT inbound) AS failed_messages,
+           min(message_created_at) AS first_message_at, max(message_created_at) FILTER (inbound) AS last_inbound_at
+    FROM (SELECT *, direction = 'inbound' AS inbound, if(inbound, masked_sender, masked_addressees) AS masked_contact
+          FROM {history()} WHERE direction IN ('inbound', 'outbound'))
+    WHERE masked_contact <> '' GROUP BY masked_contact"""
+
+HISTORY_RECONCILIATION = f"""
+    SELECT source, inserted_at::DATE AS day, fate, count(*) AS row_count FROM (
+        SELECT 'messages' AS source, messages.inserted_at,
+               CASE WHEN messages IS DISTINCT FROM kept THEN if(messages.id IS NULL, 'no_id', 'superseded')
+                    WHEN row_number() OVER (PARTITION BY messages) = 1 THEN 'kept' ELSE 'repeat' END AS fate
+        FROM messages JOIN {latest()} AS kept ON messages.id IS NOT DISTINCT FROM kept.id
+        UNION ALL
+        SELECT 'statuses', inserted_at,
+               CASE WHEN status IS NULL THEN 'no_status'
+                    WHEN NOT EXISTS (FROM messages WHERE messages.id = message_id) THEN 'no_message'
+                    WHEN status NOT IN {KNOWN_STATUSES} THEN 'unknown_status'
+                    WHEN status = 'deleted' THEN 'used'
+                    WHEN timestamp IS NULL THEN 'no_time'
+                    WHEN timestamp < max(timestamp) OVER (PARTITION BY message_id, status) THEN 'superseded'
+                    ELSE 'used' END
+        FROM statuses)
+    GROUP BY ALL"""
+
 MESSAGE_TIMELINE = """
     SELECT row_number() OVER (ORDER BY external_timestamp, id, uuid, masked_author, body, direction, message_type,
                                        is_deleted) AS message_id,

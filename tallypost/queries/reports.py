@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallypost.operators.periods import active_per_day
 from tallypost.plans import audience, contacts, conversations, delivery, places
-from tallypost.queries.common import PERIOD_END, PERIOD_START, RUN_TIME, history_with, latest_with, loaded_tables, table
+from tallypost.queries.common import history_with, latest_with, loaded_tables, or_now, period, table
 
 
 def weekly_user_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,17 +23,19 @@ def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_spine_daily_volume(
-    spark: SparkSession, folder: str, start: date = PERIOD_START, end: date = PERIOD_END
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Message rows on every day of a period, so that a day without traffic shows as zero."""
-    return audience.daily_volume(table(spark, folder, "messages"), start, end)
+    messages = table(spark, folder, "messages")
+    return audience.daily_volume(messages, *period(messages, start, end))
 
 
 def active_subscriptions_daily(
-    spark: SparkSession, folder: str, start: date = PERIOD_START, end: date = PERIOD_END
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """How many subscriptions to each programme were running on every day of a period."""
     periods = table(spark, folder, "subscriptions")
+    start, end = period(periods, start, end, F.col("valid_from"))
     active = active_per_day(periods, "programme", "subscription_id", "valid_from", "valid_to", start, end)
     return active.withColumnRenamed("active", "active_subscriptions")
 
@@ -47,9 +50,9 @@ def time_to_read_histogram(spark: SparkSession, folder: str, bins: int = 50) ->
     return delivery.time_to_read_histogram(history_with(spark, folder, "direction"), bins)
 
 
-def time_to_read_curve(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME, hours: int = 168) -> DataFrame:
+def time_to_read_curve(spark: SparkSession, folder: str, run_time: datetime | None = None, hours: int = 168) -> DataFrame:
     """The share of outbound messages that is read within each hour of a week, allowing for those still unread."""
-    return delivery.read_curve(history_with(spark, folder, "direction", "message_type"), run_time, hours)
+    return delivery.read_curve(history_with(spark, folder, "direction", "message_type"), or_now(run_time), hours)
 
 
 def outbound_status_last_week(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +116,8 @@ def nearest_postal_area(spark: SparkSession, folder: str) -> DataFrame:
 def postal_area_reach(spark: SparkSession, folder: str) -> DataFrame:
     """How many map pins, and from how many contacts, lie within the borders of each postal area."""
     return places.postal_area_reach(table(spark, folder, "location_shares"), table(spark, folder, "postal_areas"))
+
+
+def postal_zone_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Pins and contacts in each of the zones that tile the map. A pin on a border counts for one side."""
+    return places.postal_area_reach(table(spark, folder, "grid_shares"), table(spark, folder, "postal_zones"))

@@ -174,6 +174,8 @@ POSTAL_AREA_REACH = f"""
     SELECT pincode, count(DISTINCT share_id) AS pins, count(DISTINCT masked_contact) AS contacts
     FROM postal_areas LEFT JOIN inside USING (pincode) GROUP BY pincode"""
 
+POSTAL_ZONE_REACH = POSTAL_AREA_REACH.replace("postal_areas", "postal_zones").replace("location_shares", "grid_shares")
+
 TIME_TO_READ_CURVE = f"""
     WITH waits AS (
              SELECT message_type, coalesce(read_at <= {RUN_TIME}, false) AS was_read,

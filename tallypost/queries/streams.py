@@ -10,10 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypost.jobs.warehouse import Warehouse
-from tallypost.queries.common import RUN_TIME, table
+from tallypost.queries.common import or_now, table
 from tallypost.sources.registry import Sources
 from tallypost.sources.schemas import STATUSES
-from tallypost.sources.sheets import export_dates
 from tallypost.streaming.duplicates import LiveDuplicates
 from tallypost.streaming.exports import LiveArchive
 from tallypost.streaming.history import LiveHistory, LiveIssues
@@ -21,11 +20,10 @@ from tallypost.streaming.receipts import LiveHourlyCounts, LiveUndelivered
 
 
 def stream_load_statuses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Land the receipt exports that are new, and load each landed file once, with a quarantine for bad rows."""
+    """Land the receipt exports that are new or corrected, and load each file once, with a quarantine for bad rows."""
     warehouse, exports = Warehouse.at(spark, output), table(spark, folder, STATUSES.source)
-    landed = {export.export_date for export in warehouse.landing.exports(STATUSES)}
-    warehouse.landing.land(STATUSES, exports, [day for day in export_dates(exports) if day not in landed])
-    live = LiveArchive(spark, warehouse.path("live_statuses"), STATUSES)
+    warehouse.landing.land_changed(STATUSES, exports)
+    live = LiveArchive(spark, warehouse.path("live_statuses"), STATUSES, warehouse.landing)
     return live.catch_up(warehouse.landing.read_stream(STATUSES))
 
 
@@ -54,12 +52,12 @@ def stream_hourly_status_counts(spark: SparkSession, folder: str, output: str |
 
 
 def stream_undelivered_messages(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """The outbound messages that, as of ``run_time``, went a whole day without an outcome."""
     live = LiveUndelivered(spark, Warehouse.at(spark, output).path("live_undelivered"))
     live.catch_up(*_streams(spark, folder, "messages", "statuses"))
-    return live.overdue(run_time)
+    return live.overdue(or_now(run_time))
 
 
 def _streams(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -14,13 +14,13 @@ from tallypost.functions.text import slugify
 from tallypost.functions.times import add_parts, boundaries_between, week_start
 from tallypost.functions.urls import url_host, url_parameter, url_path
 from tallypost.jobs.warehouse import Warehouse
-from tallypost.operators.columns import nullify_empty_text, star
+from tallypost.operators.columns import group_by_leading, nullify_empty_text, star
 from tallypost.operators.dedupe import deduplicate
-from tallypost.operators.lookups import columns_as_dict, single_value, top_values, value_counts
+from tallypost.operators.lookups import single_value, top_values, value_counts
 from tallypost.operators.ordered import ascending
 from tallypost.operators.profile import profile_columns
 from tallypost.operators.reshape import pivot_columns, pivot_discovered, unpivot
-from tallypost.operators.series import generate_series, literal_rows
+from tallypost.operators.series import generate_series
 from tallypost.operators.union import union_aligned
 from tallypost.parallel import map_concurrently
 from tallypost.plans import delivery
@@ -37,9 +37,7 @@ def column_profile(spark: SparkSession, folder: str, source: str = "messages") -
     return profile_columns(table(spark, folder, source))
 
 
-def select_columns_except(
-    spark: SparkSession, folder: str, excluded: Sequence[str] = ("UUID", "Updated_At", "no_such_column")
-) -> DataFrame:
+def select_columns_except(spark: SparkSession, folder: str, excluded: Sequence[str] = ()) -> DataFrame:
     """The receipts under names that mark them as raw, without those ``excluded`` columns that they have."""
     statuses = Sources.at(spark, folder).read("statuses", declared=False)
     return statuses.select(*star(statuses, excluded, prefix="src_", suffix="_raw"))
@@ -112,8 +110,8 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def slugify_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each hand-typed programme label with the identifier that it becomes, and how often it occurs."""
-    labels = value_counts(table(spark, folder, "subscriptions"), "programme")
-    return labels.select(F.col("value").alias("programme"), slugify("value").alias("slug"), "row_count")
+    labels = table(spark, folder, "subscriptions").select("programme", slugify("programme").alias("slug"))
+    return group_by_leading(labels, 2).agg(F.count("*").alias("row_count"))
 
 
 def safe_add_and_divide(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,13 +164,13 @@ def query_result_lookups(spark: SparkSession, folder: str) -> DataFrame:
         lambda: single_value(statuses.agg(F.unix_micros(F.max("timestamp")))),
         lambda: single_value(busiest, default=-1),
         lambda: single_value(expired, default=-1),
-        lambda: columns_as_dict(value_counts(statuses, "status", "status IS NOT NULL").orderBy("value")),
     ]
-    *values, counts = map_concurrently(spark, operator.call, lookups)
-    row = literal_rows(
-        spark,
-        [(*values, list(counts["value"]), list(counts["row_count"]))],
-        "newest_receipt long, busiest_number long, first_expired long, "
-        "status_values array<string>, status_counts array<long>",
+    newest, number, first_expired = (F.lit(value).cast("long") for value in map_concurrently(spark, operator.call, lookups))
+    counts = F.sort_array(F.collect_list(F.struct("value", "row_count")))
+    return value_counts(statuses, "status", "status IS NOT NULL").agg(
+        F.timestamp_micros(newest).alias("newest_receipt"),
+        number.alias("busiest_number"),
+        first_expired.alias("first_expired"),
+        counts["value"].alias("status_values"),
+        counts["row_count"].alias("status_counts"),
     )
-    return row.withColumn("newest_receipt", F.timestamp_micros("newest_receipt"))

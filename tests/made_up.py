@@ -61,7 +61,11 @@ SCHEMAS = {
     "postal_areas": _schema(
         pincode=_TEXT, geometry=_schema(type=_TEXT, coordinates=ArrayType(ArrayType(ArrayType(_DEGREES))))
     ),
+    "receipt_tallies": _schema(tally_id=_ID, number_id=_ID, status=_TEXT, inserted_at=_TIME, receipt_count=_ID),
 }
+# Tables that have the columns of another.
+_TWINS = {"grid_shares": "location_shares", "postal_zones": "postal_areas"}
+SCHEMAS |= {name: SCHEMAS[twin] for name, twin in _TWINS.items()}
 
 
 def at(seconds: float = 0, days: float = 0) -> datetime:
@@ -214,7 +218,7 @@ def odd_rows(seed: int = 0) -> dict[str, list[Row]]:
     }
     shares = draw(150, position, {"masked_contact": "c1", "latitude": 19.05, "longitude": 72.81})
     square = [[72.8, 19.0], [73.0, 19.0], [73.0, 19.2], [72.8, 19.2]]
-    return {
+    tables = {
         "messages": messages,
         "statuses": receipts,
         "message_sheet": sheet(messages),
@@ -231,3 +235,4 @@ def odd_rows(seed: int = 0) -> dict[str, list[Row]]:
             {"pincode": "600"},
         ],
     }
+    return tables | {name: tables[twin] for name, twin in _TWINS.items()}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallypost.operators.sketches import frequent_values, rolling_distinct
-from tallypost.queries import estimates, reports_sql
+from tallypost.queries import estimates, half_year, reports_sql
 from tallypost.queries.common_sql import CALENDAR, history
 from tests.comparing import rows_of, run_sql
 
@@ -34,7 +34,7 @@ def test_rolling_users(spark, folder):
         FROM {CALENDAR} LEFT JOIN (SELECT *, inserted_at::DATE AS day FROM messages WHERE direction = 'inbound')
             ON date_day - day BETWEEN 0 AND 27
         GROUP BY date_day"""
-    assert_counts_are_close(estimates.rolling_active_users_approx(spark, folder), run_sql(exact, folder))
+    assert_counts_are_close(half_year.rolling_active_users_approx(spark, folder), run_sql(exact, folder))
 
 
 def test_rolling_counts_of_hundreds_of_thousands(spark):

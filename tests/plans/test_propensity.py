@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallypost.plans import propensity
 from tallypost.plans.propensity import ReadModel, labelled_sendings, sendings
 from tallypost.queries.common import loaded_tables
-from tallypost.queries.estimates import TRAINING_END, read_propensity_model
+from tallypost.queries.estimates import read_propensity_model
+from tallypost.queries.half_year import JUNE
 from tests.comparing import assert_same_table, rows_of
 from tests.made_up import at, message, receipt, write_tables
 
@@ -17,13 +18,13 @@ from tests.made_up import at, message, receipt, write_tables
 @pytest.fixture(scope="module")
 def trained(spark, data_dir, tmp_path_factory):
     folder, output = str(data_dir / "sf0.1"), str(tmp_path_factory.mktemp("warehouse"))
-    return loaded_tables(spark, folder), f"{output}/marts/read_model", read_propensity_model(spark, folder, output)
+    return loaded_tables(spark, folder), f"{output}/marts/read_model", read_propensity_model(spark, folder, output, JUNE)
 
 
 def error_relative_to_type_rates(tables, scored):
     """The model's mean squared error, over that of predicting each message type's past read rate."""
     examples = labelled_sendings(*tables)
-    past = examples.where(F.col("inserted_at") < TRAINING_END).withColumn("was_read", F.col("was_read").cast("int"))
+    past = examples.where(F.col("inserted_at") < JUNE).withColumn("was_read", F.col("was_read").cast("int"))
     rates = dict(past.dropna(subset="message_type").groupBy("message_type").avg("was_read").collect())
     overall_rate = past.agg(F.avg("was_read")).first()[0]
     held_out = scored.join(examples.select("original_id", "message_type"), "original_id").collect()
@@ -55,7 +56,7 @@ def test_it_does_not_learn_noise_where_only_the_type_matters(spark, tmp_path, pa
     ]
     reads = [receipt(row["id"], "read") for row in messages if chance.random() < rates[row["message_type"]]]
     folder = str(write_tables(tmp_path, messages=messages, statuses=reads))
-    assert error_relative_to_type_rates(loaded_tables(spark, folder), read_propensity_model(spark, folder)) < 1.01
+    assert error_relative_to_type_rates(loaded_tables(spark, folder), read_propensity_model(spark, folder, None, JUNE)) < 1.01
 
 
 @pytest.mark.parametrize("broadcast_limit", [propensity.MAX_BROADCAST_LEVELS, 0])
@@ -68,13 +69,13 @@ def test_the_stored_model_gives_the_same_scores_without_later_knowledge(spark, t
 
 
 def test_the_odds_are_even_without_past_messages_until_the_model_is_trained_again(spark, tmp_path):
-    messages = [message(number, TRAINING_END) for number in (1, 2, 3, None)]
+    messages = [message(number, JUNE) for number in (1, 2, 3, None)]
     write_tables(tmp_path, messages=messages, statuses=[receipt(1, "read"), receipt(3, "failed")])
     places = str(tmp_path), str(tmp_path / "warehouse")
-    assert rows_of(read_propensity_model(spark, *places)) == [(1, True, 0.5), (2, False, 0.5)]
+    assert rows_of(read_propensity_model(spark, *places, JUNE)) == [(1, True, 0.5), (2, False, 0.5)]
 
     write_tables(tmp_path, messages=[message(number) for number in range(10, 20)])
-    assert rows_of(read_propensity_model(spark, *places)) == [(1, True, 0.0), (2, False, 0.0)]
+    assert rows_of(read_propensity_model(spark, *places, JUNE)) == [(1, True, 0.0), (2, False, 0.0)]
 
     write_tables(tmp_path, statuses=[receipt(10, "read")])
-    assert [row[-1] for row in rows_of(read_propensity_model(spark, *places))] == pytest.approx([0.1, 0.1])
+    assert [row[-1] for row in rows_of(read_propensity_model(spark, *places, JUNE))] == pytest.approx([0.1, 0.1])

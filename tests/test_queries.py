@@ -8,7 +8,7 @@ from importlib import import_module
 import pytest
 
 from tallypost.operators.skew import MIN_HOT_ROWS_SETTING
-from tallypost.queries import estimates, queries_by_name
+from tallypost.queries import estimates, half_year, queries_by_name
 from tests.comparing import assert_same_table, run_sql
 from tests.made_up import EXPORT_DAYS, exported, write_tables
 
@@ -39,7 +39,8 @@ def runs(spark, folders, request):
     skewed.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def run(name, tables):
-        return QUERIES[name](skewed if tables == "odd" else spark, str(folders[tables])).toArrow()
+        query = getattr(half_year, name, QUERIES[name])
+        return query(skewed if tables == "odd" else spark, str(folders[tables])).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
