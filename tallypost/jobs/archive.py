@@ -39,7 +39,8 @@ class ExportArchive:
     def backfill(self, exports: DataFrame) -> None:
         """Load raw exports. Their dates replace what the archive held for them; other dates stay."""
         days = {day.isoformat(): 0 for day in export_dates(exports)}
-        self._show(days, self._stage(tidy_cells(exports, self.sheet).withColumn(REVISION, F.lit(0))), self._of_days(days))
+        staged = self._stage(tidy_cells(exports, self.sheet).withColumn(REVISION, F.lit(0)))
+        self._show(days, staged, self._of_days(days))
 
     def append(self, landed_cells: DataFrame, batch_id: int) -> None:
         """Add a numbered batch of landed cells, unless it was added before. They wait for :meth:`show_complete`."""
@@ -103,7 +104,7 @@ class ExportArchive:
 
     def _of_days(self, days: Collection[str]) -> dict[str, _Partition]:
         parts = ((label, *label.split("_")) for label in self._table.partitions)
-        return {label: _Partition(day, int(revision), outcome) for label, day, revision, outcome in parts if day in days}
+        return {label: _Partition(day, int(number), outcome) for label, day, number, outcome in parts if day in days}
 
 
 def upsert_exports(exports: DataFrame, sheet: Sheet, path: str, key: str = "id") -> DataFrame:

@@ -64,7 +64,8 @@ class AuditLog:
             slots = changed.where("kind = 'slot'").select(F.explode(F.expr("sequence(block - 1, block + 1)")))
             ids = changed.where("kind != 'slot'").select("block")
             recent = _within(messages, time_slot(), slots)
-            messages, statuses = _within(messages, _id_block("id"), ids), _within(statuses, _id_block("message_id"), ids)
+            messages = _within(messages, _id_block("id"), ids)
+            statuses = _within(statuses, _id_block("message_id"), ids)
 
         run_time = as_utc(run_time)
         entries = audit_entries(recent, message_history(messages, statuses, AUDITED_FIELDS), run_time)

@@ -9,7 +9,13 @@ from tallypost.jobs.history import StoredHistory
 from tallypost.operators.dedupe import keep_first
 from tallypost.plans.contacts import contact_messages, contact_summaries
 from tallypost.plans.history import history_of_folded
-from tallypost.sources.incremental import DEFAULT_HASH_PARTITIONS, DEFAULT_IDS_PER_RANGE, FoldedTable, Hashes, KeyedTable
+from tallypost.sources.incremental import (
+    DEFAULT_HASH_PARTITIONS,
+    DEFAULT_IDS_PER_RANGE,
+    FoldedTable,
+    Hashes,
+    KeyedTable,
+)
 
 
 class ContactDimension:

@@ -121,14 +121,17 @@ def _with_volume_scores(days: DataFrame) -> DataFrame:
     volumes = F.transform(same_weekday, lambda day: F.coalesce(F.col("volumes")[day], F.lit(0)))
     days = days.withColumn("volumes", volumes).withColumn("usual_receipts", _quantile(F.col("volumes"), 0.5))
 
-    # Beyond chance, busy days stray further than quiet ones, so the misses are pooled relative to their level.
     level = _steadied(F.col("usual_receipts"))
     change = _steadied(F.col("receipts")) - level
-    miss = F.when(F.least("receipts", "usual_receipts") > 0, F.abs(change) / level)
-    misses = F.collect_list(miss).over(_by_day().rangeBetween(-2 * BASELINE_DAYS, -1))
-    spread = level * _quantile(F.col("misses"), 0.8) / _FOUR_IN_FIVE
+    earlier = _by_day().rangeBetween(-2 * BASELINE_DAYS, -1)
+    miss = F.when(F.col("receipts") > 0, F.abs(change))
+    ratio = F.when(F.col("usual_receipts") > 0, miss / level)
+    days = days.withColumn("misses", F.collect_list(miss).over(earlier))
+    days = days.withColumn("ratios", F.collect_list(ratio).over(earlier))
+    # Receipts come in bunches, which moves even quiet days, and demand varies in proportion to the level.
+    learnt = F.greatest(_quantile(F.col("misses"), 0.8), level * _quantile(F.col("ratios"), 0.8)) / _FOUR_IN_FIVE
     by_chance = F.sqrt(1 + safe_divide(_MEDIAN_VARIANCE, F.size("volumes")))
-    return days.withColumn("misses", misses).withColumn("volume_score", change / F.greatest(spread, by_chance))
+    return days.withColumn("volume_score", change / F.greatest(learnt, by_chance))
 
 
 def _by_day() -> WindowSpec:

@@ -49,7 +49,8 @@ def latest_versions(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     order = VERSION_ORDER[: max(places, default=0) + 1]
 
     def latest(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        return keep_first(rows.select("id", *dict.fromkeys([*by, *wanted])), ["id"], descending(*by)).select("id", *wanted)
+        needed = rows.select("id", *dict.fromkeys([*by, *wanted]))
+        return keep_first(needed, ["id"], descending(*by)).select("id", *wanted)
 
     if all(body in wanted or body not in order for body in _BODIES):
         return latest(messages, order)

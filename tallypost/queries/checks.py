@@ -127,7 +127,8 @@ def check_not_null_proportion(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_recency(spark: SparkSession, folder: str, run_time: datetime | None = None) -> DataFrame:
     """Every service number should have a receipt of the last day. ``stale_by_date`` ignores the hour."""
-    stale = groups.recency(table(spark, folder, "statuses"), "inserted_at", "day", 1, or_now(run_time), group_by=["number_id"])
+    statuses = table(spark, folder, "statuses")
+    stale = groups.recency(statuses, "inserted_at", "day", 1, or_now(run_time), group_by=["number_id"])
     return stale.withColumn("stale_by_date", utc_date("most_recent") < utc_date("threshold"))
 
 

@@ -50,7 +50,9 @@ def time_to_read_histogram(spark: SparkSession, folder: str, bins: int = 50) ->
     return delivery.time_to_read_histogram(history_with(spark, folder, "direction"), bins)
 
 
-def time_to_read_curve(spark: SparkSession, folder: str, run_time: datetime | None = None, hours: int = 168) -> DataFrame:
+def time_to_read_curve(
+    spark: SparkSession, folder: str, run_time: datetime | None = None, hours: int = 168
+) -> DataFrame:
     """The share of outbound messages that is read within each hour of a week, allowing for those still unread."""
     return delivery.read_curve(history_with(spark, folder, "direction", "message_type"), or_now(run_time), hours)
 

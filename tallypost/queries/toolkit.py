@@ -165,7 +165,8 @@ def query_result_lookups(spark: SparkSession, folder: str) -> DataFrame:
         lambda: single_value(busiest, default=-1),
         lambda: single_value(expired, default=-1),
     ]
-    newest, number, first_expired = (F.lit(value).cast("long") for value in map_concurrently(spark, operator.call, lookups))
+    values = map_concurrently(spark, operator.call, lookups)
+    newest, number, first_expired = (F.lit(value).cast("long") for value in values)
     counts = F.sort_array(F.collect_list(F.struct("value", "row_count")))
     return value_counts(statuses, "status", "status IS NOT NULL").agg(
         F.timestamp_micros(newest).alias("newest_receipt"),

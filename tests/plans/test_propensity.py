@@ -18,7 +18,8 @@ from tests.made_up import at, message, receipt, write_tables
 @pytest.fixture(scope="module")
 def trained(spark, data_dir, tmp_path_factory):
     folder, output = str(data_dir / "sf0.1"), str(tmp_path_factory.mktemp("warehouse"))
-    return loaded_tables(spark, folder), f"{output}/marts/read_model", read_propensity_model(spark, folder, output, JUNE)
+    scored = read_propensity_model(spark, folder, output, JUNE)
+    return loaded_tables(spark, folder), f"{output}/marts/read_model", scored
 
 
 def error_relative_to_type_rates(tables, scored):
@@ -56,7 +57,8 @@ def test_it_does_not_learn_noise_where_only_the_type_matters(spark, tmp_path, pa
     ]
     reads = [receipt(row["id"], "read") for row in messages if chance.random() < rates[row["message_type"]]]
     folder = str(write_tables(tmp_path, messages=messages, statuses=reads))
-    assert error_relative_to_type_rates(loaded_tables(spark, folder), read_propensity_model(spark, folder, None, JUNE)) < 1.01
+    scored = read_propensity_model(spark, folder, training_end=JUNE)
+    assert error_relative_to_type_rates(loaded_tables(spark, folder), scored) < 1.01
 
 
 @pytest.mark.parametrize("broadcast_limit", [propensity.MAX_BROADCAST_LEVELS, 0])
@@ -79,3 +81,9 @@ def test_the_odds_are_even_without_past_messages_until_the_model_is_trained_agai
 
     write_tables(tmp_path, statuses=[receipt(10, "read")])
     assert [row[-1] for row in rows_of(read_propensity_model(spark, *places, JUNE))] == pytest.approx([0.1, 0.1])
+
+
+def test_without_an_end_of_training_the_newest_messages_are_held_out(spark, tmp_path):
+    messages = [message(number, JUNE.replace(year=2030 + number)) for number in range(10)]
+    write_tables(tmp_path, messages=messages, statuses=[receipt(number, "read") for number in range(9)])
+    assert rows_of(read_propensity_model(spark, str(tmp_path))) == [(7, True, 1.0), (8, True, 1.0), (9, False, 1.0)]

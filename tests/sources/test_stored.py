@@ -72,7 +72,8 @@ def test_an_upsert_replaces_keys_and_writes_only_its_batch(frame, by_tens):
 def test_deleted_keys_stay_gone_when_pieces_are_joined_up(frame, by_tens, monkeypatch):
     monkeypatch.setattr(incremental, "MAX_PIECES", 2)
     for batch in range(4):
-        by_tens(KeyedTable).upsert(frame(NOTES, [(batch, "own"), (9, str(batch))]), batch, frame("id long", [(batch - 1,)]))
+        rows = frame(NOTES, [(batch, "own"), (9, str(batch))])
+        by_tens(KeyedTable).upsert(rows, batch, deleted=frame("id long", [(batch - 1,)]))
         assert rows_of(by_tens(KeyedTable).read()) == [(batch, "own"), (9, str(batch))]
     assert by_tens().stored.pieces("0") <= 2
 

@@ -135,7 +135,8 @@ def test_a_revision_shows_only_once_all_its_files_are_read(spark, frame, tmp_pat
     for ids in ([1], [2, 3, 4]):
         rows = exported(EXPORT_DAYS[0], [{"id": number} for number in ids])
         zone.land(STATUSES, frame("status_sheet", rows).repartitionByRange(len(ids), "id"))
-        Watched(spark, str(tmp_path / "live"), STATUSES, zone).catch_up(zone.read_stream(STATUSES, max_files_per_batch=1))
+        live = Watched(spark, str(tmp_path / "live"), STATUSES, zone)
+        live.catch_up(zone.read_stream(STATUSES, max_files_per_batch=1))
     assert shown == [[1], [1], [1], [2, 3, 4]]
 
 
@@ -143,6 +144,7 @@ def test_a_corrected_export_is_landed_again_and_an_unchanged_one_is_not(spark, t
     first, second, _ = EXPORT_DAYS
     for number in (2, 3):
         sheet = exported(first, [{"id": 1}]) + exported(second, [{"id": number}])
-        loaded = stream_load_statuses(spark, str(write_tables(tmp_path / str(number), status_sheet=sheet)), f"{tmp_path}/out")
+        folder = write_tables(tmp_path / str(number), status_sheet=sheet)
+        loaded = stream_load_statuses(spark, str(folder), f"{tmp_path}/out")
     assert rows_of(loaded.select("export_date", "id")) == [(first, 1), (second, 3)]
     assert len(list(tmp_path.glob("out/landing/statuses_*/r*"))) == 3

@@ -18,7 +18,7 @@ def reply(number, stored, contact, **fields):
 
 @pytest.fixture(scope="module")
 def result(spark, tmp_path_factory):
-    """A template goes to three contacts: c1 reads it, c2 only gets it, and it fails for c3. The first two write back."""
+    """A template goes to three contacts: c1 reads it, c2 only gets it, and it fails for c3. Two write back."""
     template = {"message_type": "template", "content": "Hello {name}"}
     messages = [
         message(1, at(0), **template, rendered_content="Hello A", last_status="read"),
