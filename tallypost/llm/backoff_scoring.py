@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallypost.llm.blocks import Block, Blocks, answers_in_key_order, count_table, join_counts
 from tallypost.llm.runtime import settle
-from tallypost.llm.words import WHITE_SPACE_AND_CASE, Words
+from tallypost.llm.words import WHITE_SPACE_AND_CASE, Words, run_lengths, run_starts, sort_hashes
 
 
 def backoff_scores(
@@ -68,13 +68,14 @@ def _score(block: Block, answers: pa.Table, order: int, discount: float, corpus_
 
     def counts_by_last_word(n: int) -> np.ndarray:
         starts = words.phrase_starts(n)
-        keys, key_of = np.unique(words.fingerprints(starts, n), return_inverse=True)
-        found = answers_in_key_order(answers.filter(pc.equal(answers["n"], n)))[key_of]
+        by_key, is_new = sort_hashes(words.fingerprints(starts, n))
+        starts = starts[by_key]
+        found = np.repeat(answers_in_key_order(answers.filter(pc.equal(answers["n"], n))), run_lengths(is_new))
         if by_the_rest:
-            _, own_of, own = np.unique(words.text_of[starts] * len(keys) + key_of, return_inverse=True, return_counts=True)
-            found = np.maximum(found - own[own_of], 0)
+            own = run_lengths(is_new | run_starts(words.text_of[starts]))
+            found -= np.repeat(own, own)
         counts = np.zeros(len(words), np.int64)
-        counts[starts + n - 1] = found
+        counts[n - 1 :][starts] = np.maximum(found, 0)
         return counts
 
     counts = counts_by_last_word(1)

@@ -28,13 +28,15 @@ from pyspark.sql import functions as F
 
 from tallypost.llm.documents import identity, whole_text
 from tallypost.llm.runtime import settle, ship_library
-from tallypost.llm.words import SLICE_BYTES, Words, find, offsets, slices
+from tallypost.llm.words import SLICE_BYTES, Words, find, offsets, run_lengths, run_starts, slices, sort_hashes
 from tallypost.operators.skew import shuffle_tasks
 
 # The bytes of text in a block. A bucket holds the n-grams of about as many words as two blocks.
 BLOCK_BYTES_SETTING = "spark.tallypost.llm.blockBytes"
 
-ANSWERS = "bucket long, block long, values binary"
+# Whole numbers from 0, most of them small: a byte for each, and eight more for each that does not fit one.
+_NUMBERS, _LARGE = "struct<small: binary, large: binary>", 255
+ANSWERS = f"bucket long, block long, values {_NUMBERS}"
 
 
 @dataclass(frozen=True)
@@ -85,17 +87,19 @@ class Blocks:
             for block in (Block.read(rows, position) for rows in batches for position in range(len(rows))):
                 keys, counts = np.unique(keys_of(block), return_counts=True)
                 # Buckets are ranges of the hash, so a block's rows in bucket order are its keys in order.
-                used, sizes = np.unique((keys >> np.uint64(32)) * buckets >> np.uint64(32), return_counts=True)
+                bucket_of = (keys >> np.uint64(32)) * buckets >> np.uint64(32)
+                is_new = run_starts(bucket_of)
+                sizes = run_lengths(is_new)
                 yield pa.record_batch(
                     {
-                        "bucket": used.astype(np.int64),
-                        "block": np.full(len(used), block.number),
+                        "bucket": bucket_of[is_new].view(np.int64),
+                        "block": np.full(len(sizes), block.number),
                         "keys": _cut(keys, sizes),
-                        "counts": _cut(counts.astype(np.uint32), sizes),
+                        "counts": _cut_numbers(counts, sizes),
                     }
                 )
 
-        return self.rows.mapInArrow(explode_blocks, "bucket long, block long, keys binary, counts binary")
+        return self.rows.mapInArrow(explode_blocks, f"bucket long, block long, keys binary, counts {_NUMBERS}")
 
     def meet(self, rows: DataFrame, compute: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``compute`` for every block, with the ``rows`` that name it in their column ``block``."""
@@ -107,36 +111,37 @@ def count_table(ngrams: DataFrame, min_count: int = 1) -> DataFrame:
     """The ``counts`` relation of the n-grams that occur at least ``min_count`` times."""
 
     def count_bucket(rows):
-        keys, key_of = np.unique(joined(rows["keys"], np.uint64), return_inverse=True)
-        counts = np.bincount(key_of, joined(rows["counts"], np.uint32)).astype(np.int64)
-        kept = counts >= min_count
-        size = [kept.sum()]
-        return pa.table({"bucket": rows["bucket"][:1], "keys": _cut(keys[kept], size), "counts": _cut(counts[kept], size)})
+        keys = all_keys(rows)
+        order, is_new = sort_hashes(keys)
+        counts = np.diff(offsets(_all_numbers(rows["counts"])[order])[np.r_[is_new, True]])
+        kept = np.flatnonzero(counts >= min_count)
+        keys, counts, size = keys[order[is_new][kept]], counts[kept], [len(kept)]
+        return pa.table({"bucket": rows["bucket"][:1], "keys": _cut(keys, size), "counts": _cut_numbers(counts, size)})
 
-    return ngrams.groupBy("bucket").applyInArrow(count_bucket, "bucket long, keys binary, counts binary")
+    return ngrams.groupBy("bucket").applyInArrow(count_bucket, f"bucket long, keys binary, counts {_NUMBERS}")
 
 
 def join_counts(ngrams: DataFrame, counts: DataFrame) -> DataFrame:
     """The left join of n-grams to a count table, bucket by bucket, as ``answers``. A missing count is 0."""
 
     def join_bucket(rows, table):
-        keys = joined(rows["keys"], np.uint64)
-        found, places = find(keys, joined(table["keys"], np.uint64))
+        keys = all_keys(rows)
+        found, places = find(keys, all_keys(table))
         values = np.zeros(len(keys), np.int64)
-        values[found] = joined(table["counts"], np.int64)[places]
+        values[found] = _all_numbers(table["counts"])[places]
         return answer(rows, values)
 
     return ngrams.groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(join_bucket, ANSWERS)
 
 
 def answer(ngrams: pa.Table, values: np.ndarray) -> pa.Table:
-    """The ``answers`` to some rows of ``ngrams``, from one 64-bit integer for each of their keys."""
-    return pa.table({"bucket": ngrams["bucket"], "block": ngrams["block"], "values": _cut(values, key_counts(ngrams))})
+    """The ``answers`` to some rows of ``ngrams``, from a whole number of at least 0 for each of their keys."""
+    return ngrams.select(["bucket", "block"]).append_column("values", _cut_numbers(values, key_counts(ngrams)))
 
 
 def answers_in_key_order(answers: pa.Table) -> np.ndarray:
     """A block's answers as one array that lines up with its sorted distinct keys."""
-    return joined(answers.sort_by("bucket")["values"], np.int64)
+    return _all_numbers(answers.sort_by("bucket")["values"])
 
 
 def key_counts(ngrams: pa.Table) -> np.ndarray:
@@ -144,11 +149,29 @@ def key_counts(ngrams: pa.Table) -> np.ndarray:
     return pc.binary_length(ngrams["keys"]).to_numpy() // 8
 
 
-def joined(arrays: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The arrays in a binary column, end to end."""
+def all_keys(rows: pa.Table) -> np.ndarray:
+    """The keys of all rows, end to end."""
+    return _joined(rows["keys"], np.uint64)
+
+
+def _all_numbers(numbers: pa.ChunkedArray) -> np.ndarray:
+    small, large = numbers.flatten()
+    values = _joined(small, np.uint8).astype(np.int64)
+    values[values == _LARGE] = _joined(large, np.int64)
+    return values
+
+
+def _joined(arrays: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(arrays.to_pylist()), dtype)
 
 
+def _cut_numbers(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    small, large = values.astype(np.uint8), np.flatnonzero(values >= _LARGE)
+    small[large] = _LARGE
+    large_sizes = np.diff(np.searchsorted(large, offsets(sizes)))
+    return pa.StructArray.from_arrays([_cut(small, sizes), _cut(values[large], large_sizes)], ["small", "large"])
+
+
 def _cut(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     bounds = offsets(np.multiply(sizes, values.itemsize), np.int32)
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(values)])

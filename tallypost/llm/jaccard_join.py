@@ -127,12 +127,11 @@ def _order_sets(block: Block, answers: pa.Table, shingle_words: int, min_percent
     sizes, n_shared = (np.bincount(texts, minlength=len(block.texts)) for texts in (text_of, text_of[frequencies > 0]))
     linkable = (sizes > 0) & (100 * n_shared >= min_percent * sizes)
 
-    bounds = offsets(sizes)
-    digests = [
-        xxhash.xxh3_128_digest(shingles[start:stop]) if wanted else None
-        for wanted, start, stop in zip(linkable, bounds, bounds[1:])
-    ]
-    listed = np.flatnonzero(linkable[text_of] & (frequencies > 0))
+    of_linkable = np.flatnonzero(linkable[text_of])
+    of_linkable = of_linkable[np.argsort(text_of[of_linkable], kind="stable")]
+    whole_sets = np.split(shingles[of_linkable], (sizes * linkable).cumsum()[:-1])
+    digests = [xxhash.xxh3_128_digest(whole) if len(whole) else None for whole in whole_sets]
+    listed = of_linkable[frequencies[of_linkable] > 0]
     listed = listed[np.lexsort((frequencies[listed], text_of[listed]))]
     shared = pa.ListArray.from_arrays(offsets(n_shared * linkable, np.int32), shingles[listed])
     identities = pa.StructArray.from_arrays(block.identities.flatten(), block.identities.type.names)

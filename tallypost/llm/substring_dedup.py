@@ -25,16 +25,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallypost.llm.blocks import ANSWERS, Block, Blocks, answer, answers_in_key_order, joined, key_counts
+from tallypost.llm.blocks import ANSWERS, Block, Blocks, all_keys, answer, answers_in_key_order, key_counts
 from tallypost.llm.runtime import settle
-from tallypost.llm.words import Words, offsets, ranges, slices
+from tallypost.llm.words import Words, offsets, ranges, slices, sort_hashes
 
 # The bytes of passages in one automaton, which takes about a hundred times as much memory.
 AUTOMATON_BYTES = 1_000_000
 # The automaton library recurses once per byte of a passage, so longer ones are searched for directly.
 MAX_COMPILED_PASSAGE_BYTES = 10_000
 
-_NOWHERE = -1
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, stop: long>>, text string"
 
 
@@ -65,16 +64,18 @@ def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _name_witnesses(rows: pa.Table) -> pa.Table:
-    """The blocks that share a window name each other in a ring, so that none has to quote it for all."""
-    keys = joined(rows["keys"], np.uint64)
-    order = np.argsort(keys)
-    blocks = np.repeat(rows["block"].to_numpy(), key_counts(rows))[order]
-    first = np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0])
-    last = np.r_[first[1:], len(keys)] - 1
+    """The blocks that share a window name each other in a ring, so that none has to quote it for all.
+
+    An answer is the other block's number plus one, or 0 if there is none.
+    """
+    order, is_first = sort_hashes(all_keys(rows))
+    shared = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
+    places, is_first = order[shared], is_first[shared]
+    blocks = np.repeat(rows["block"].to_numpy(), key_counts(rows))[places]
     following = np.roll(blocks, -1)
-    following[last] = np.where(first < last, blocks[first], _NOWHERE)
-    witnesses = np.empty_like(following)
-    witnesses[order] = following
+    following[np.roll(is_first, -1)] = blocks[is_first]
+    witnesses = np.zeros(len(order), np.int64)
+    witnesses[places] = following + 1
     return answer(rows, witnesses)
 
 
@@ -82,8 +83,8 @@ def _request_passages(block: Block, answers: pa.Table, window: int) -> pa.Table:
     """Tile each run of recurring windows end to end, with its last window to finish."""
     starts, fingerprints = _windows(Words(block.texts), window)
     keys, key_of, counts = np.unique(fingerprints, return_inverse=True, return_counts=True)
-    witnesses = np.where(counts > 1, block.number, answers_in_key_order(answers))
-    recurring = witnesses[key_of] != _NOWHERE
+    witnesses = np.where(counts > 1, block.number, answers_in_key_order(answers) - 1)
+    recurring = witnesses[key_of] >= 0
     starts, key_of = starts[recurring], key_of[recurring]
     run_start = np.maximum.accumulate(np.where(np.diff(starts, prepend=-2) != 1, starts, 0))
     tiles = np.unique(key_of[((starts - run_start) % window == 0) | (np.diff(starts, append=-1) != 1)])

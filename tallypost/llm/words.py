@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ _OTHER_BREAKS = r"[^\x00-\x7f\pL\pN\pM]|([\p{Han}\p{Hiragana}\p{Katakana}])"
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _BASE = 0x9E3779B97F4A7C15
+_WORDS_IN_CACHE = 1 << 14
 
 
 class Words:
@@ -71,15 +72,19 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in every process."""
-        chunks = (self.lengths + 7) >> 3
-        places = ranges(self._starts, chunks, step=8)
-        remaining = np.repeat(self._starts + self.lengths, chunks) - places
-        return np.add.reduceat(self._hash_chunks(places, remaining), offsets(chunks)[:-1])
+        hashes = self._hash_chunks(self._starts, self.lengths)
+        long = np.flatnonzero(self.lengths > 8)
+        starts, lengths = self._starts[long], self.lengths[long]
+        further_chunks = (lengths - 1) >> 3
+        places = ranges(starts + 8, further_chunks, step=8)
+        further = self._hash_chunks(places, np.repeat(starts + lengths, further_chunks) - places)
+        hashes[long] += np.add.reduceat(further, offsets(further_chunks)[:-1])
+        return hashes
 
     def stems(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
         """The words of at least ``n_bytes``, which is at most 8, and a hash of how each of them begins."""
         words = np.flatnonzero(self.lengths >= n_bytes)
-        return words, ~self._hash_chunks(self._starts[words], np.array([n_bytes]))
+        return words, ~self._hash_chunks(self._starts[words], np.full(len(words), n_bytes))
 
     def phrase_starts(self, n_words: int) -> np.ndarray:
         """The words at which a phrase of ``n_words`` begins that lies within one text."""
@@ -87,23 +92,34 @@ class Words:
 
     def fingerprints(self, starts: np.ndarray, n_words: int | np.ndarray) -> np.ndarray:
         """A 64-bit polynomial hash of the ``n_words`` from each of ``starts``, at the same cost for any length."""
-        sums, inverse_powers = self._polynomial
-        return (sums[starts + n_words] - sums[starts]) * inverse_powers[starts]
+        fingerprints = self._sums[starts + n_words]
+        fingerprints -= self._sums[starts]
+        fingerprints *= _powers(-1, len(self).bit_length())[starts]
+        return fingerprints
 
     @cached_property
-    def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
-        powers, inverse_powers = (np.full(len(self), pow(_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
-        return offsets(self.hashes() * powers, np.uint64), inverse_powers
+    def _sums(self) -> np.ndarray:
+        return offsets(self.hashes() * _powers(1, len(self).bit_length())[: len(self)], np.uint64)
 
     def _hash_chunks(self, places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        """Hash the up to eight bytes at each place, with how many ``remaining`` bytes the word has from there."""
         eight_bytes = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
-        values = eight_bytes[places] & _LOW_BYTES[np.minimum(remaining, 8)]
-        values += remaining.astype(np.uint64) * np.uint64(_BASE)
-        # The finalising steps of the SplitMix64 generator.
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            values ^= values >> np.uint64(shift)
-            values *= np.uint64(factor)
-        return values ^ (values >> np.uint64(31))
+        hashes = eight_bytes[places]
+        for start in range(0, len(hashes), _WORDS_IN_CACHE):
+            values, left = hashes[start : start + _WORDS_IN_CACHE], remaining[start : start + _WORDS_IN_CACHE]
+            values &= _LOW_BYTES[np.minimum(left, 8)]
+            values += left.view(np.uint64) * np.uint64(_BASE)
+            # The finalising steps of the SplitMix64 generator.
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+                values ^= values >> np.uint64(shift)
+                values *= np.uint64(factor)
+            values ^= values >> np.uint64(31)
+        return hashes
+
+
+@lru_cache(maxsize=6)
+def _powers(sign: int, bits: int) -> np.ndarray:
+    return np.full(1 << bits, pow(_BASE, sign, 2**64), np.uint64).cumprod()
 
 
 def offsets(sizes: np.ndarray, dtype: type = np.int64) -> np.ndarray:
@@ -116,7 +132,9 @@ def offsets(sizes: np.ndarray, dtype: type = np.int64) -> np.ndarray:
 def ranges(starts: np.ndarray, sizes: np.ndarray, step: int = 1) -> np.ndarray:
     """``sizes[i]`` numbers counted up from ``starts[i]``, for one ``i`` after the other."""
     before = offsets(sizes) * step
-    return np.repeat(starts - before[:-1], sizes) + np.arange(0, before[-1], step)
+    numbers = np.arange(0, before[-1], step)
+    numbers += np.repeat(starts - before[:-1], sizes)
+    return numbers
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -140,9 +158,40 @@ def find(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return candidates[found], places[found]
 
 
+def sort_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of some 64-bit hashes, and for each place in it whether a new value begins there.
+
+    Sorting values is much faster than sorting indices, so each hash carries its index in its lowest
+    bits. The rare ones that only those bits told apart are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~low_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    order = packed.view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
+    return order, run_starts(ordered)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """For each value, whether it differs from the one before."""
+    starts = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=starts[1:])
+    return starts
+
+
+def run_lengths(starts: np.ndarray) -> np.ndarray:
+    """The length of each run that :func:`run_starts` marks."""
+    return np.diff(np.flatnonzero(starts), append=len(starts))
+
+
 def distinct_per_text(text_of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct ``keys``, and the sorted distinct pairs of a text and a place among those."""
-    distinct, key_of = np.unique(keys, return_inverse=True)
-    pairs = np.sort(text_of << 32 | key_of)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return distinct, pairs >> 32, pairs & 0xFFFFFFFF
+    """For hashes in text order: the sorted distinct ones, and the distinct pairs of a text and a place among those."""
+    order, is_new = sort_hashes(keys)
+    texts = text_of[order]
+    pairs = is_new | run_starts(texts)
+    return keys[order[is_new]], texts[pairs], is_new[pairs].cumsum() - 1
