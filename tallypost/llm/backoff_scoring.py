@@ -63,7 +63,9 @@ def _ngram_keys(block: Block, n: int) -> np.ndarray:
     return words.fingerprints(words.phrase_starts(n), n)
 
 
-def _score(block: Block, answers: pa.Table, order: int, discount: float, corpus_words: int, by_the_rest: bool) -> pa.Table:
+def _score(
+    block: Block, answers: pa.Table, order: int, discount: float, corpus_words: int, by_the_rest: bool
+) -> pa.Table:
     words = Words(block.texts, WHITE_SPACE_AND_CASE)
 
     def counts_by_last_word(n: int) -> np.ndarray:

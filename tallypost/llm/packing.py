@@ -83,7 +83,7 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, partition_pieces: int = 50_0
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """The training rows of packed pieces: ``sequence_id``, its ``token_ids``, and the ``doc_ids`` and ``offsets`` in it."""
+    """Packed pieces as training rows: ``sequence_id``, ``token_ids``, and the ``doc_ids`` and ``offsets`` in it."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts")
     return (
         pieces.groupBy("sequence_id")

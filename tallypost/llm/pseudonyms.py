@@ -15,8 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypost.llm.documents import whole_text
-
 FEISTEL_STEPS = 10
 
 # The 73,049 days of the years 1900 to 2099 are exactly 17 times 4,297.
@@ -50,7 +48,7 @@ def pseudonymise(documents: DataFrame, key: str, *, restore: bool = False) -> Da
     ``email``  letters and digits before the ``@`` change; the domain stays
 
     A value has the same pseudonym however it is spaced or laid out. What fails its check, and all
-    other text, is left as it is. A null text becomes empty. Every row is treated by itself, without
+    other text, is left as it is. A null text stays null. Every row is treated by itself, without
     a shuffle, whatever its id.
 
     With ``restore``, the same ``key`` turns pseudonyms back. That is exact but for two kinds of
@@ -60,7 +58,7 @@ def pseudonymise(documents: DataFrame, key: str, *, restore: bool = False) -> Da
     """
     if not key:
         raise ValueError("pseudonyms need a key")
-    secret, text = hashlib.sha256(key.encode()).hexdigest(), whole_text()
+    secret, text = hashlib.sha256(key.encode()).hexdigest(), F.col("text").cast("string")
     # A value neither begins nor ends inside a word or a dotted number. A date may run on into a time.
     anywhere = rf"(?<!\w)(?<!\d\.)(?:{'|'.join(form.pattern for form in FORMATS)})(?:(?=T\d)|(?!\w|\.\d))"
     candidates = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(anywhere), 0)).otherwise(F.array())
@@ -134,8 +132,8 @@ def _decimal(digits: Column) -> Column:
 
 def _fill(layout: Column, pattern: str, values: Column) -> Column:
     """Put ``values`` in the place of the matches of ``pattern``, in order."""
-    parts = F.zip_with(F.split(layout, pattern), values.cast("array<string>"), lambda gap, new: F.concat_ws("", gap, new))
-    return F.array_join(parts, "")
+    gaps, texts = F.split(layout, pattern), values.cast("array<string>")
+    return F.array_join(F.zip_with(gaps, texts, lambda gap, text: F.concat_ws("", gap, text)), "")
 
 
 def _plain_digits(kind: str, pattern: str, changing: str) -> Format:
@@ -238,7 +236,8 @@ def _dates(pattern: str, order: str) -> Format:
 
         def places(day: Column) -> Column:
             number, (high, low) = F.datediff(day, F.lit(_FIRST_DAY)), _DAY_RADICES
-            return F.when(day.between(_FIRST_DAY, _LAST_DAY), F.array(_place(number / low, high), _place(number % low, low)))
+            digits = F.array(_place(number / low, high), _place(number % low, low))
+            return F.when(day.between(_FIRST_DAY, _LAST_DAY), digits)
 
         return _let(F.concat_ws("-", fields["y"], month, fields["d"]).try_cast("date"), places)
 

@@ -23,7 +23,9 @@ Parameters = list[np.ndarray]
 Model = Callable[[Parameters], tuple[np.ndarray, Callable[[np.ndarray], Parameters]]]
 
 
-def training_sample(documents: DataFrame, positive_ids: DataFrame, max_positives: int, max_unlabelled: int) -> DataFrame:
+def training_sample(
+    documents: DataFrame, positive_ids: DataFrame, max_positives: int, max_unlabelled: int
+) -> DataFrame:
     """The whole ``text`` of a bounded sample, and whether it was drawn as ``positive``, as ``unlabelled`` or both.
 
     The unlabelled part is drawn from all documents, so it holds positives at their true rate. Hashes

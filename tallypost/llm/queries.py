@@ -48,14 +48,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality. A fifth of them are ``held_out`` of training, so that the model can be judged."""
     documents, held_out = table(spark, folder, "documents"), _in_fold(0, of=5)
-    model = train_quality(documents.where(~held_out), table(spark, folder, "labels").where(~held_out).where("quality = 1"))
+    trusted = table(spark, folder, "labels").where(~held_out).where("quality = 1")
+    model = train_quality(documents.where(~held_out), trusted)
     return _verdicts(score_quality(documents, model), held_out, GOOD_FROM)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether it holds test items, and which."""
     leaks = find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
-    return leaks.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), F.size("leaks").alias("n_leaks"), "leaks")
+    n_leaks = F.size("leaks")
+    return leaks.select("doc_id", (n_leaks > 0).alias("contaminated"), n_leaks.alias("n_leaks"), "leaks")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ REPEATED_PASSAGES = r"""
         SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
         FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
     judged AS (SELECT doc_id, place, word, count(passage) OVER (PARTITION BY passage) > 1 AS recurs FROM windows),
-    covered AS (SELECT *, bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone FROM judged)
+    covered AS (
+        SELECT *, bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone FROM judged)
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
            sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
     FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
@@ -31,13 +32,14 @@ NEAR_DUPLICATES = f"""
         FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
         QUALIFY place = 1 OR count(*) OVER ahead = 5),
     sizes AS (SELECT doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-    pairs AS (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared FROM shingles a JOIN shingles b USING (shingle)
-              GROUP BY ALL),
+    pairs AS (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+              FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
     links AS (SELECT one, other FROM pairs JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
               WHERE 100 * shared >= 75 * (a.size + b.size - shared)),
     reached AS (SELECT doc_id, doc_id AS member FROM documents
                 UNION SELECT doc_id, other FROM reached JOIN links ON one = member)
-    SELECT doc_id, size AS n_shingles, min(member) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+    SELECT doc_id, size AS n_shingles, min(member) AS component_id
+    FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
 
 LANGUAGE_MODEL_SCORES = f"""
     WITH texts AS ({_LOWER_CASE_WORDS}),

@@ -175,7 +175,8 @@ def _select_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarr
         return np.zeros(0, np.uint64), np.zeros(0)
     toxic, other = F.col("toxic"), F.col("other")
     expected_share = (toxic + other) / (n_toxic + n_other)
-    evidence = sum(n * F.log(F.greatest(n, F.lit(1)) / of / expected_share) for n, of in [(toxic, n_toxic), (other, n_other)])
+    sides = (toxic, n_toxic), (other, n_other)
+    evidence = sum(count * F.log(F.greatest(count, F.lit(1)) / total / expected_share) for count, total in sides)
     best = (
         sample.mapInArrow(count_documents, "cue long, toxic long, other long")
         .groupBy("cue")

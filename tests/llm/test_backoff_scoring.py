@@ -13,7 +13,8 @@ from tests.llm.made_up import ODD_TEXTS, ascii_lower, prose, words_of
 
 def brute_force(text, training_texts, order):
     training = [words_of(ascii_lower(other)) for other in training_texts]
-    counts = Counter(tuple(w[at : at + n]) for w in training for n in range(1, order + 1) for at in range(len(w) - n + 1))
+    lengths = range(1, order + 1)
+    counts = Counter(tuple(seen[at : at + n]) for seen in training for n in lengths for at in range(len(seen) - n + 1))
 
     def score(ngram):
         if len(ngram) == 1:
@@ -33,7 +34,8 @@ def made_up_texts(seed):
 def test_each_document_is_scored_by_all_the_others(corpus, small_blocks, order):
     texts = made_up_texts(order)
     scores = dict(rows_of(backoff_scores(corpus(texts), order=order).select("doc_id", "log10_score")))
-    assert scores == pytest.approx({n: brute_force(text, texts[:n] + texts[n + 1 :], order) for n, text in enumerate(texts)})
+    expected = {n: brute_force(text, texts[:n] + texts[n + 1 :], order) for n, text in enumerate(texts)}
+    assert scores == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("trusted", [made_up_texts(7), []], ids=["some", "none"])

@@ -62,7 +62,8 @@ def test_abuse_is_found_in_held_out_texts_of_any_length(corpus, frame):
     harmless = " ".join(prose(rng, 50_000))
     held_out = [*enumerate(texts[1000:]), (500, f"{harmless} {abusive(rng, 80)}"), (501, harmless)]
     held_out += [(None, text) for text in ODD_TEXTS]
-    assert rows_of(drop_toxic(corpus(held_out), model)) == rows_of(corpus([r for r in held_out if r[0] is None or r[0] % 10]))
+    clean = [(doc_id, text) for doc_id, text in held_out if doc_id is None or doc_id % 10]
+    assert rows_of(drop_toxic(corpus(held_out), model)) == rows_of(corpus(clean))
 
 
 @pytest.mark.parametrize("junk_every", [2, 8])

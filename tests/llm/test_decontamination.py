@@ -35,7 +35,8 @@ def test_exactly_the_items_within_their_error_budget_are_found(corpus, frame, sh
     items = [prose(rng, length, vocabulary) for length in (8, 11, 30, 80) for vocabulary in (4, 5000)]
     lists = [prose(rng, 150, vocabulary=4) for _ in range(10)] + [items[1] + items[3] + items[1], items[7][:40]]
     for item in items * 12:
-        lists.append(prose(rng, rng.randrange(9)) + edited(rng, item, rng.randrange(len(item) // 2)) + prose(rng, rng.randrange(3)))
+        before, leak = prose(rng, rng.randrange(9)), edited(rng, item, rng.randrange(len(item) // 2))
+        lists.append(before + leak + prose(rng, rng.randrange(3)))
 
     def leaks(words):
         matches = ((item_id, *brute_force(item, words)) for item_id, item in enumerate(items))

@@ -23,7 +23,7 @@ def fewest_bins(lengths, capacity, fills=()):
     if not lengths:
         return len(fills)
     first, *rest = lengths
-    ways = {tuple(sorted((*fills[:at], sum(fills[at : at + 1]) + first, *fills[at + 1 :]))) for at in range(len(fills) + 1)}
+    ways = [(*fills, first), *((*fills[:at], fill + first, *fills[at + 1 :]) for at, fill in enumerate(fills))]
     return min(fewest_bins(rest, capacity, way) for way in ways if max(way) <= capacity)
 
 
@@ -80,13 +80,15 @@ def test_every_document_can_be_read_back_from_the_sequences(corpus, tokenizer_di
     pieces = pack(token_pieces(corpus(texts), str(tokenizer_dir / file), end_id=1, max_tokens=64), 64, 40).pieces
     assert_gapless(pieces, 64)
 
-    sequences = {row.sequence_id: np.frombuffer(row.token_ids, TOKEN_TYPE) for row in assemble_sequences(pieces).collect()}
+    assembled = assemble_sequences(pieces).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.token_ids, TOKEN_TYPE) for row in assembled}
     read_back = defaultdict(list)
     for row in pieces.orderBy("doc_id", "piece").collect():
         assert row.start == len(read_back[row.doc_id]) == 64 * row.piece
         read_back[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / file))
-    assert read_back == {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for n, text in enumerate(texts)}
+    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    assert read_back == dict(enumerate(expected))
 
 
 def test_forgetting_words_changes_no_ids(tokenizer_dir, monkeypatch):

@@ -30,7 +30,8 @@ def digits(text):
 
 
 def passes_luhn(card):
-    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(digits(card)[::-1])) % 10 == 0
+    weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(digits(card)[::-1]))
+    return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
 
 
 def passes_mod_97(iban):
@@ -43,7 +44,7 @@ def could_be_issued(ssn):
 
 def test_every_kind_is_replaced_by_a_valid_value_of_the_same_shape(corpus, replaced):
     rng = random.Random(0)
-    cards = ["4111 1111 1111 1111", "3782-822463-10005", *filter(passes_luhn, map(str, range(5 * 10**15, 5 * 10**15 + 500)))]
+    cards = ["4111 1111 1111 1111", "3782-822463-10005", *filter(passes_luhn, (f"5{n:015}" for n in range(500)))]
     cases = [("card", card, passes_luhn) for card in cards]
     cases += [("iban", iban, passes_mod_97) for iban in ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]]
     cases += [("ssn", f"{area:03}-01-9999", could_be_issued) for area in range(1, 900) if area != 666]
@@ -77,13 +78,14 @@ def test_a_value_stays_linked_however_it_is_written(replaced):
 
 
 def test_what_fails_its_check_is_left_alone(corpus):
-    texts = ["4111111111111112", "id4111111111111111", "666-12-3456", "256.1.1.1", "1.2.3.4.5", "2023-02-29", "1850-01-01"]
-    texts += ["GB83 WEST 1234 5698 7654 32", "version 4.0. costs 1,250", "@handle", "13/13/2020", "9" * 100_000, ""]
+    texts = ["4111111111111112", "id4111111111111111", "666-12-3456", "256.1.1.1", "1.2.3.4.5", "2023-02-29"]
+    texts += ["GB83 WEST 1234 5698 7654 32", "version 4.0. costs 1,250", "@handle", "13/13/2020", "9" * 100_000]
+    texts += ["1850-01-01", "", None]
     assert rows_of(pseudonymise(corpus(texts), KEY)) == [(doc_id, text, ()) for doc_id, text in enumerate(texts)]
 
 
 def test_neighbouring_values_are_each_replaced_as_if_alone(replaced):
-    values = ["+1 (212) 555-0142", "192.0.2.17", "4111111111111111", "4111111111111112", "a.1@example.org", "2020-01-31"]
+    values = ["+1 (212) 555-0142", "192.0.2.17", "4111111111111111", "4111111111111112", "a@b.example", "2020-01-31"]
     *alone, together = replaced([*values, " ".join(values)])
     assert together == " ".join(alone)
 

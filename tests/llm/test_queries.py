@@ -38,7 +38,7 @@ def folders(data_dir, tmp_path_factory):
     return {
         "sample": data_dir / "sf0.01",
         "odd": write_corpus(tmp_path_factory.mktemp("odd"), list(enumerate(texts)), labels, items),
-        "bad_ids": write_corpus(tmp_path_factory.mktemp("ids"), list(zip([3, None] * len(texts), texts)), labels, items),
+        "bad_ids": write_corpus(tmp_path_factory.mktemp("ids"), zip([3, None] * len(texts), texts), labels, items),
         "empty": write_corpus(tmp_path_factory.mktemp("empty"), []),
     }
 

@@ -16,7 +16,8 @@ def brute_force(texts, window):
     counts = Counter(passage for passages in windows for passage in passages)
     for doc_id, (words, passages) in enumerate(zip(split, windows)):
         gone = {at + step for at, passage in enumerate(passages) if counts[passage] > 1 for step in range(window)}
-        spans = zip(sorted(at for at in gone if at - 1 not in gone), sorted(at + 1 for at in gone if at + 1 not in gone))
+        after = {at + 1 for at in gone}
+        spans = zip(sorted(gone - after), sorted(after - gone))
         yield doc_id, len(words), len(gone), tuple(spans), " ".join(w for at, w in enumerate(words) if at not in gone)
 
 
@@ -37,8 +38,8 @@ def test_a_passage_does_not_run_from_one_document_into_the_next(frame):
     assert rows_of(cleaned.select("doc_id", "text")) == [(0, "x a b"), (1, "c y"), (2, ""), (3, "z")]
 
 
-def test_a_text_too_long_for_one_automaton_and_a_word_too_long_for_any(corpus):
-    long_text = " ".join([*prose(random.Random(1), 200_000), "y" * 400_000, "end"])
+def test_a_text_too_long_for_one_automaton_with_a_very_long_word(corpus):
+    long_text = " ".join([*prose(random.Random(1), 400_000), "y" * 400_000, "end"])
     cleaned = remove_repeated_passages(corpus([f"first {long_text}", f"{long_text} last"]))
     assert rows_of(cleaned.select("doc_id", "text")) == [(0, "first"), (1, "last")]
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallypost.llm.words import Words, find, slices
+from tallypost.llm.words import Words, find, slices, sort_hashes
 from tests.llm.made_up import words_of
 
 TEXTS = st.lists(st.text("ab\x00é \t\n\x0b\x1c", max_size=40), max_size=6)
@@ -47,3 +47,11 @@ def test_find_gives_the_places_of_known_keys():
     keys = np.array([7, 2**63 + 1, 3, 2**40 + 3], np.uint64)
     assert [part.tolist() for part in find(keys, np.array([3, 2**63 + 1], np.uint64))] == [[1, 2], [1, 0]]
     assert [part.tolist() for part in find(keys, keys[:0])] == [[], []]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 20) | st.integers(2**64 - 20, 2**64 - 1)))
+def test_hashes_that_differ_only_in_their_lowest_bits_are_sorted_stably(values):
+    order, is_new = sort_hashes(np.array(values, np.uint64))
+    assert order.tolist() == sorted(range(len(values)), key=values.__getitem__)
+    assert [values[place] for place in order[is_new]] == sorted(set(values))
