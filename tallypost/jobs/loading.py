@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from datetime import date
 from typing import Any
 
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tallypost.functions.numbers import safe_add
 from tallypost.jobs.warehouse import Warehouse
 from tallypost.operators.lookups import single_value
+from tallypost.operators.skew import HotKeys, frequent_keys, hot_among
 from tallypost.operators.union import union_all
 from tallypost.parallel import map_concurrently
 from tallypost.sources.landing import Export, export_name
-from tallypost.sources.registry import Sources
+from tallypost.sources.registry import HOT_MESSAGES_NOTE, Sources
 from tallypost.sources.schemas import EXPORT_DATE, SHEETS, Misfit, Sheet
 from tallypost.sources.sheets import BAD_COLUMNS, MALFORMED, export_of, is_blank_row, parse_cells
 from tallypost.sources.stored import StagedRows, StoredTable
@@ -33,6 +34,7 @@ class LoadReport:
     rows: int = 0
     invalid_cells: Mapping[str, int] = field(default_factory=dict)
     misfit: Misfit = Misfit()
+    hot_messages: HotKeys = HotKeys()
 
     @property
     def refused(self) -> bool:
@@ -96,7 +98,8 @@ def load_exports(
         log.warning("refused %s", report)
     if not refusals:
         for table, (report, staged) in zip(tables, attempts):
-            table.publish(staged, table.partitions, {"export": report.export_name, **(notes or {})})
+            own_notes = {"export": report.export_name, HOT_MESSAGES_NOTE: astuple(report.hot_messages)}
+            table.publish(staged, table.partitions, {**own_notes, **(notes or {})})
     return reports
 
 
@@ -112,6 +115,9 @@ def _stage(warehouse: Warehouse, export: Export, table: StoredTable) -> tuple[Lo
     faults = [*sheet.typed_columns, MALFORMED]
     fault_counts = [F.count_if(F.array_contains(BAD_COLUMNS, name)).alias(name) for name in faults]
     rows = parse_cells(warehouse.landing.read(sheet, [export]), sheet)
-    staged = table.stage(rows.observe(seen, F.count("*").alias("rows"), *fault_counts).select(*sheet.columns))
+    totals = F.count("*").alias("rows"), frequent_keys(warehouse.spark, [sheet.message_key]).alias("frequent")
+    staged = table.stage(rows.observe(seen, *totals, *fault_counts).select(*sheet.columns))
     counts = seen.get
-    return LoadReport(export.name, counts["rows"], {name: counts[name] for name in faults if counts[name]}), staged
+    invalid_cells = {name: counts[name] for name in faults if counts[name]}
+    hot = hot_among(warehouse.spark, counts["rows"], dict(counts["frequent"]))
+    return LoadReport(export.name, counts["rows"], invalid_cells, hot_messages=hot), staged

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallypost.functions.times import as_utc
 from tallypost.jobs.audit_log import AuditLog
 from tallypost.jobs.warehouse import AUDIT_LOG, DIMENSION, HISTORY, Warehouse
+from tallypost.operators.skew import HotKeys
 from tallypost.operators.union import union_all
 from tallypost.parallel import map_concurrently
 from tallypost.plans.audit import audit_entries
@@ -51,6 +52,10 @@ class Build:
     def statuses(self) -> DataFrame:
         return self.sources.read("statuses")
 
+    @property
+    def hot_messages(self) -> HotKeys | None:
+        return self.sources.hot_messages("statuses")
+
     @property
     def history(self) -> DataFrame:
         return self.warehouse.table(HISTORY).read()
@@ -85,7 +90,7 @@ class BuildFailed(RuntimeError):
 LAYERS = {
     "staging": (
         Model("stage_messages", "view", lambda build: stage_messages(build.messages)),
-        Model("stage_statuses", "view", lambda build: stage_statuses(build.statuses)),
+        Model("stage_statuses", "view", lambda build: stage_statuses(build.statuses, build.hot_messages)),
     ),
     "intermediate": (Model(HISTORY, "table", lambda build: message_history(build.messages, build.statuses)),),
     "marts": (

@@ -56,7 +56,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[tuple[DataFrame, HotKeys]] = []
     edges = pin_as_table(_in_both_directions(edges), f"{folder}/edges-0")
     while not edges.isEmpty():
-        leaders, hubs = _leaders(edges, seed=len(passes) // 2), find_hot_keys(edges, ["node"])
+        leaders = pin_as_table(_leaders(edges, seed=len(passes) // 2), f"{folder}/leaders-{len(passes)}")
+        hubs = find_hot_keys(edges, ["node"])
         passes.append((leaders, hubs))
         contracted = edges.where("node < neighbour")
         for end in ("node", "neighbour"):

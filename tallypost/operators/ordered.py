@@ -9,6 +9,7 @@ with nulls last; it should leave ties only between interchangeable rows. The inp
 once, so it must be deterministic, and building the plan runs a job to look for large groups. If the
 input is costly, pass a cheap scan as ``upstream``, with columns that form groups at least as large.
 The search then starts there, and only if it finds something is the input computed, once, and pinned.
+If the ``hot`` keys are known already, there is no search.
 """
 
 from __future__ import annotations
@@ -39,18 +40,21 @@ def descending(*columns: ColumnLike) -> list[Column]:
 
 
 def in_order(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], upstream: DataFrame | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnLike],
+    upstream: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> OrderedGroups:
     """Prepare the groups of ``df`` for one of the window functions of :class:`OrderedGroups`."""
     key_columns, order = [named(key) for key in keys], [as_column(column) for column in order]
     if not keys:
         return OrderedGroups(with_slice(df, order, F.lit(True), df.count()), [], order)
-    hot = HotKeys()
-    if upstream is None:
-        hot = find_hot_keys(df, keys)
-    elif find_hot_keys(upstream, upstream.columns):
-        df = pin(df)
-        hot = find_hot_keys(df, keys)
+    if hot is None:
+        hot = find_hot_keys(df, keys) if upstream is None else find_hot_keys(upstream, upstream.columns)
+        if hot and upstream is not None:
+            df = pin(df)
+            hot = find_hot_keys(df, keys)
     if hot:
         group = [F.xxhash64(*key_columns)] if len(hot.hashes) > 1 else []
         df = with_slice(df, [*group, *order], hot.contain(key_columns), hot.rows)

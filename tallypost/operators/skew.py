@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,7 @@ DEFAULT_MIN_HOT_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # An input in so few Parquet files has its rows counted from their footers, which may save the sampling.
 _FEW_FILES = 8
+_MAX_SKETCHED_KEYS = 1_000
 
 _SALT, _LOOKUP_SALT = "_salt", "_lookup_salt"
 
@@ -71,10 +72,21 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         .orderBy(F.desc("count"))
         .limit(tasks + 1)
     )
-    counts = dict(heaviest.collect())
-    fair_share = counts.pop(None, 0) / tasks
-    hot = {key: count for key, count in counts.items() if count > fair_share}
-    return HotKeys(tuple(sorted(hot)), int(sum(hot.values()) / fraction))
+    counts = {key: round(count / fraction) for key, count in heaviest.collect()}
+    return hot_among(df.sparkSession, counts.pop(None, 0), counts)
+
+
+def frequent_keys(spark: SparkSession, keys: Sequence[str]) -> Column:
+    """An aggregate of (hash, count) pairs for :func:`hot_among`. Observed while a table is written, it costs no job."""
+    tasks = min(shuffle_tasks(spark), _MAX_SKETCHED_KEYS)
+    return F.call_function("approx_top_k", F.xxhash64(*map(named, keys)), F.lit(tasks), F.lit(max(32 * tasks, 1024)))
+
+
+def hot_among(spark: SparkSession, rows: int, counts: Mapping[int, int]) -> HotKeys:
+    """The hot ones among some counted key hashes of a table with so many ``rows``."""
+    least = max(min_hot_rows(spark), rows // shuffle_tasks(spark) + 1)
+    hot = {key: count for key, count in counts.items() if count >= least}
+    return HotKeys(tuple(sorted(hot)), sum(hot.values()))
 
 
 def join_lookup(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypost.operators.ordered import in_order
+from tallypost.operators.skew import HotKeys
+from tallypost.sources.schemas import STATUSES
 
 # The columns of each staging view, in order, and the loaded columns behind those that are renamed.
 MESSAGE_COLUMNS = (
@@ -52,8 +54,11 @@ def stage_messages(messages: DataFrame) -> DataFrame:
     return messages.select(*(F.col(MESSAGE_ORIGINS.get(name, name)).alias(name) for name in MESSAGE_COLUMNS))
 
 
-def stage_statuses(statuses: DataFrame) -> DataFrame:
-    """The receipts that have a status, numbered in ``status_sequence`` within each message UUID."""
+def stage_statuses(statuses: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The receipts that have a status, numbered in ``status_sequence`` within each message UUID.
+
+    Given the ``hot`` message UUIDs, as noted when the table was loaded, this does not search for them.
+    """
     receipts = statuses.where(F.col("status").isNotNull())
-    numbered = in_order(receipts, ["message_uuid"], RECEIPT_ORDER).with_row_number("status_sequence")
+    numbered = in_order(receipts, [STATUSES.message_key], RECEIPT_ORDER, hot=hot).with_row_number("status_sequence")
     return numbered.select(*(F.col(STATUS_ORIGINS.get(name, name)).alias(name) for name in STATUS_COLUMNS))

@@ -18,6 +18,7 @@ from tallypost.operators.series import no_rows
 from tallypost.parallel import map_concurrently
 from tallypost.plans import audit, history, reconciliation, staging, timeline
 from tallypost.queries.common import loaded_tables, or_now, table
+from tallypost.sources.incremental import DEFAULT_IDS_PER_RANGE
 from tallypost.sources.registry import Sources
 from tallypost.sources.schemas import MESSAGES, SHEETS
 from tallypost.sources.sheets import export_dates
@@ -66,7 +67,8 @@ def stage_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """Register and return the view ``stage_statuses``: each message's receipts, numbered in time order."""
-    return _as_view(staging.stage_statuses(table(spark, folder, "statuses")), "stage_statuses")
+    hot = Sources.at(spark, folder).hot_messages("statuses")
+    return _as_view(staging.stage_statuses(table(spark, folder, "statuses"), hot), "stage_statuses")
 
 
 def message_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -77,13 +79,17 @@ def message_history(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def message_history_incremental(
-    spark: SparkSession, folder: str, output: str | None = None, borders: Sequence[datetime] = ()
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    borders: Sequence[datetime] = (),
+    ids_per_range: int = DEFAULT_IDS_PER_RANGE,
 ) -> DataFrame:
     """Merge the rows into a stored history batch by batch, cut at ``borders`` by when they were stored.
 
     To take in a delivery of new rows as one batch, give its folder, the same ``output`` and no borders.
     """
-    stored = StoredHistory(spark, Warehouse.at(spark, output).path("merged_history"))
+    stored = StoredHistory(spark, Warehouse.at(spark, output).path("merged_history"), ids_per_range)
     messages, statuses = loaded_tables(spark, folder)
     for in_batch in _batches(borders):
         stored.merge(messages.where(in_batch), statuses.where(in_batch))

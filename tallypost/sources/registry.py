@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallypost.operators.skew import HotKeys
 from tallypost.sources.delimited import read_cells
 from tallypost.sources.files import Files, parquet_footers
 from tallypost.sources.schemas import DECLARED_SCHEMAS, EXPORT_DATE, SHEETS, Misfit, Sheet
@@ -19,6 +20,7 @@ from tallypost.sources.stored import MissingTable, StoredTable
 CATALOG_PREFIX = "table:"
 STORED_PREFIX = "stored:"
 CSV_PREFIX = "csv:"
+HOT_MESSAGES_NOTE = "hot_messages"
 
 
 class MissingColumns(ValueError):
@@ -94,6 +96,14 @@ class Sources:
         # As a pattern, the path may name a single file as well as a folder.
         return reader.schema(self.read(name).schema).parquet(f"{parent or '.'}/{{{leaf}}}")
 
+    def hot_messages(self, name: str) -> HotKeys | None:
+        """The message UUIDs with very many rows in a loaded table, if its load noted them."""
+        location = self.location(name)
+        if not location.startswith(STORED_PREFIX):
+            return None
+        noted = StoredTable(self.spark, location.removeprefix(STORED_PREFIX)).notes.get(HOT_MESSAGES_NOTE)
+        return noted and HotKeys(tuple(noted[0]), noted[1])
+
     def _is_parquet(self, name: str) -> bool:
         return not self.location(name).startswith((STORED_PREFIX, CSV_PREFIX, CATALOG_PREFIX))
 

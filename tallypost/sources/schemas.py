@@ -53,10 +53,12 @@ class Sheet:
     """A sheet that is exported in full from time to time.
 
     ``source`` names the raw exports, and ``table`` both the landed files and the loaded table.
+    ``message_key`` is the column with the UUID of the message that a row is about.
     """
 
     source: str
     table: str
+    message_key: str
     columns: Mapping[str, CellType]
 
     @property
@@ -87,6 +89,7 @@ class Sheet:
 MESSAGES = Sheet(
     source="message_sheet",
     table="messages",
+    message_key="uuid",
     columns={
         "id": INTEGER,
         "message_type": TEXT,
@@ -111,6 +114,7 @@ MESSAGES = Sheet(
 STATUSES = Sheet(
     source="status_sheet",
     table="statuses",
+    message_key="message_uuid",
     columns={
         "id": INTEGER,
         "status": TEXT,

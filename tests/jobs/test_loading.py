@@ -1,17 +1,21 @@
 """Strict loads, the archive and snapshots. The corrupted cells and lines are made up for the test."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tallypost.jobs.archive import ExportArchive
 from tallypost.jobs.loading import land_export, load_newest
 from tallypost.jobs.snapshot import Snapshot
 from tallypost.jobs.warehouse import Warehouse
+from tallypost.operators.skew import find_hot_keys
+from tallypost.plans.staging import stage_statuses
 from tallypost.sources.landing import NoExport
 from tallypost.sources.registry import Sources
 from tallypost.sources.schemas import STATUSES, Misfit
 from tallypost.sources.sheets import MALFORMED
 from tests.comparing import rows_of
-from tests.made_up import EXPORT_DAYS, exported
+from tests.made_up import EXPORT_DAYS, exported, uuid_of
 
 FIRST, SECOND, THIRD = EXPORT_DAYS
 COLUMNS = list(STATUSES.columns)
@@ -54,6 +58,17 @@ def test_a_landed_file_with_a_renamed_column_is_refused_by_name(load_file):
     assert report.refused and report.misfit == Misfit(missing=("id",), extra=("number",))
 
 
+def test_a_load_notes_hot_messages_so_that_the_view_need_not_search(spark, load_file, tmp_path, small_keys_are_hot):
+    lines = [[str(number), "sent", "", "", uuid_of(number % 2 and number), *[""] * 4] for number in range(200)]
+    load_file(COLUMNS, *lines)
+    sources = Warehouse.at(spark, str(tmp_path)).sources
+    statuses, hot = sources.read("statuses"), sources.hot_messages("statuses")
+    assert hot == find_hot_keys(statuses, ["message_uuid"]) and hot.rows == 100
+    with patch("tallypost.operators.ordered.find_hot_keys", side_effect=AssertionError):
+        numbered = stage_statuses(statuses, hot)
+    assert rows_of(numbered) == rows_of(stage_statuses(statuses))
+
+
 def test_columns_in_another_order_are_never_loaded_by_position(load_file):
     with pytest.raises(Exception, match="header does not conform"):
         load_file(COLUMNS[::-1], ["1"] * 9)
