@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypost.llm.documents import identity, whole_text
-from tallypost.llm.runtime import settle, ship_library
+from tallypost.llm.runtime import prepare_workers, settle
 from tallypost.llm.words import SLICE_BYTES, Words, find, offsets, run_lengths, run_starts, slices, sort_hashes
 from tallypost.operators.skew import shuffle_tasks
 
@@ -69,7 +69,7 @@ class Blocks:
     def of(cls, documents: DataFrame) -> Blocks:
         """Read the documents once, without a shuffle, and checkpoint them."""
         spark = documents.sparkSession
-        ship_library(spark)
+        prepare_workers(spark)
         block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(SLICE_BYTES)))
         rows = settle(
             documents.select(identity().alias("identity"), whole_text().alias("text")).mapInArrow(

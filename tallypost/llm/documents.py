@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallypost.functions.arguments import named
-from tallypost.llm.runtime import ship_library
+from tallypost.llm.runtime import prepare_workers, settle
 from tallypost.llm.words import slices
 
+# If no more documents than this are dropped, their identities go to every task and no text is shuffled.
+MAX_BROADCAST_DECISIONS = 250_000
+
 
 def whole_text() -> Column:
     """The text of a document; null is empty."""
@@ -30,7 +33,7 @@ def from_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], dat
 
     The texts are never null, and bytes that are not UTF-8 arrive as the replacement character.
     """
-    ship_library(spark)
+    prepare_workers(spark)
 
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
@@ -38,14 +41,29 @@ def from_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], dat
     return F.arrow_udf(in_slices, data_type)(F.make_valid_utf8(whole_text()))
 
 
-def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose :func:`identity` is not in the column ``identity`` of ``dropped``, each once.
+def only_kept(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The whole rows that ``decisions``, which has each row's :func:`identity`, marks as ``kept``.
 
-    Of rows with the same id and text, the values of their other columns decide which one stays.
+    Of rows with the same id and text one stays, and the values of their other columns decide which.
     """
-    key, rank = (f"_{uuid.uuid4().hex}" for _ in range(2))
-    others = [named(name).cast("string") for name in documents.columns if name != "text"]
-    first = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(*others)))
-    distinct = documents.withColumn(key, identity()).withColumn(rank, first).where(F.col(rank) == 1)
-    kept = distinct.join(dropped.select(F.col("identity").alias(key)).distinct(), key, "left_anti")
-    return kept.drop(key, rank)
+    key, rank = spare_name(), spare_name()
+    tallies = decisions.groupBy(F.col("identity").alias(key), "kept").count()
+    exceptions = settle(tallies.where("count > 1 OR NOT kept"))
+    n_exceptions, n_repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
+    keyed = documents.withColumn(key, identity())
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        return keyed.join(F.broadcast(keys) if n_exceptions <= MAX_BROADCAST_DECISIONS else keys, key, how)
+
+    kept = joined(exceptions.select(key), "left_anti")
+    if n_repeated:
+        others = [named(name).cast("string") for name in documents.columns if name != "text"]
+        place = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(*others)))
+        repeated = joined(exceptions.where("kept").select(key), "left_semi")
+        kept = kept.union(repeated.withColumn(rank, place).where(F.col(rank) == 1).drop(rank))
+    return kept.drop(key)
+
+
+def spare_name() -> str:
+    """A name for a working column that no table has."""
+    return f"_{uuid.uuid4().hex}"

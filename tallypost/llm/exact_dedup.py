@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypost.llm.documents import identity, whole_text, without
+from tallypost.llm.documents import identity, only_kept, whole_text
 from tallypost.llm.runtime import settle
 from tallypost.operators.skew import join_lookup
 
@@ -66,7 +66,7 @@ def exact_copies(
 def drop_exact_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame:
     """Exactly one whole row for each distinct text, also where rows are repeated."""
     copies = exact_copies(documents, keep, [identity().alias("identity")])
-    return without(documents, copies.where("NOT kept"))
+    return only_kept(documents, copies)
 
 
 def _mixed_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:

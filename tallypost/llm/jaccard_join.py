@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypost.llm.blocks import Block, Blocks, answers_in_key_order, count_table, join_counts
-from tallypost.llm.documents import without
+from tallypost.llm.documents import only_kept
 from tallypost.llm.runtime import settle
 from tallypost.llm.words import WHITE_SPACE_AND_CASE, Words, distinct_per_text, offsets, ranges
 from tallypost.operators.components import connected_components
@@ -93,7 +93,7 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, min_percent: int =
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
     """Exactly one whole row of each component of :func:`near_copies`: that with the smallest id."""
-    return without(documents, near_copies(documents, shingle_words, min_percent).documents.where("NOT kept"))
+    return only_kept(documents, near_copies(documents, shingle_words, min_percent).documents)
 
 
 def _shingled(documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypost.llm.runtime import settle, ship_library
+from tallypost.llm.documents import spare_name
+from tallypost.llm.runtime import prepare_workers, settle
 from tallypost.llm.words import offsets
 
 # The staircase functions that are tried have up to this many steps.
@@ -51,8 +52,9 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, partition_pieces: int = 50_0
     and repeated rows each get a place of their own. A length that is null, below 1 or above
     ``max_tokens`` is an error.
     """
-    ship_library(pieces.sparkSession)
-    pieces = settle(pieces.drop("sequence_id", "offset").withColumn("_key", F.monotonically_increasing_id()))
+    prepare_workers(pieces.sparkSession)
+    key = spare_name()
+    pieces = settle(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))
     histogram = _histogram(pieces, max_tokens)
     weights = strongest_weights(histogram)
     least = lower_bound(histogram, weights)
@@ -60,7 +62,7 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, partition_pieces: int = 50_0
     def repack(rows):
         return _repack(rows, weights)
 
-    waiting = pieces.selectExpr("_key AS key", "CAST(length AS long) AS length", "_key AS sequence_id")
+    waiting = pieces.selectExpr(f"{key} AS key", "CAST(length AS long) AS length", f"{key} AS sequence_id")
     sequences = n_waiting = int(histogram.sum())
     placed, certificates, closed_sequences = [], [], 0
     for exchange in range(max_exchanges + 1):
@@ -78,8 +80,8 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, partition_pieces: int = 50_0
         if partitions == 1 or sequences in (least, before):
             break
 
-    places = reduce(DataFrame.union, placed, waiting).select(F.col("key").alias("_key"), "sequence_id", "offset")
-    return Packing(pieces.join(places, "_key").drop("_key"), sequences, least, reduce(DataFrame.union, certificates))
+    places = reduce(DataFrame.union, placed, waiting).select(F.col("key").alias(key), "sequence_id", "offset")
+    return Packing(pieces.join(places, key).drop(key), sequences, least, reduce(DataFrame.union, certificates))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypost.llm.documents import whole_text
-from tallypost.llm.runtime import settle, ship_library
+from tallypost.llm.runtime import prepare_workers, settle
 
 Parameters = list[np.ndarray]
 # A model gives the logit of every example, and a function from the logits' gradient to the parameters'.
@@ -32,7 +32,7 @@ def training_sample(
     of the ids decide, which makes the sample the same however the table is laid out. Of rows that
     share an id one is taken, and rows without an id are not drawn.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     ids = documents.select("doc_id").where("doc_id IS NOT NULL").distinct()
 
     def drawn(candidates: DataFrame, limit: int, role: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the operators need from the cluster: their code on the executors, and room on its disks."""
+"""What the operators need from the cluster: their code on the executors, and room in memory and on disk."""
 
 from __future__ import annotations
 
@@ -13,18 +13,26 @@ from weakref import WeakSet
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tallypost.llm.words import SLICE_BYTES
 from tallypost.scratch import pin, shared_folder
 from tallypost.sources.files import Files
 
 _PACKAGE = __name__.partition(".")[0]
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _lock = threading.Lock()
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the executors' Python workers, and have them sent small batches.
+
+    A batch is held several times over on its way, outside the JVM's heap. A limit that the session sets stays.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        # A batch ends with the row that exceeds the limit, and should still be one slice.
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES * 9 // 10))
     with _lock:
         if spark.sparkContext in _supplied:
             return

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,10 @@ class Vocabulary:
     initial: frozenset[str]
     continuing: frozenset[str]
 
+    @cached_property
+    def automaton(self) -> LongestMatchAutomaton:
+        return LongestMatchAutomaton(self)
+
     @classmethod
     def from_word_pieces(cls, pieces: Iterable[str], mark: str = "##") -> Vocabulary:
         """From a WordPiece list, in which continuing pieces carry a mark."""
@@ -61,7 +65,7 @@ def count_word_pieces(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
     def count(texts: pa.Array) -> pa.Array:
         words = Words(texts)
         distinct = words.spellings().dictionary_encode()
-        counts = np.fromiter(map(_automaton(shared.value).count, distinct.dictionary.to_pylist()), np.int64)
+        counts = np.fromiter(map(shared.value.automaton.count, distinct.dictionary.to_pylist()), np.int64)
         counts = counts[distinct.indices.to_numpy()]
         columns = [words.per_text, words.sum_per_text(np.maximum(counts, 1)), words.sum_per_text(counts == 0)]
         return pa.StructArray.from_arrays(columns, ["n_words", "n_tokens", "n_unknown"])
@@ -121,8 +125,3 @@ class LongestMatchAutomaton:
         while node != _DEAD_END and byte not in self._edges[node]:
             node, pieces = self._failure[node], pieces + self._popped[node]
         return (_DEAD_END, 0) if node == _DEAD_END else (self._edges[node][byte], pieces)
-
-
-@lru_cache(maxsize=1)
-def _automaton(vocabulary: Vocabulary) -> LongestMatchAutomaton:
-    return LongestMatchAutomaton(vocabulary)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from tallypost.llm.documents import whole_text
-from tallypost.llm.runtime import ship_library
+from tallypost.llm.runtime import prepare_workers
 from tallypost.llm.words import Words, offsets, ranges, slices
 
 TOKEN_TYPE = np.dtype("<u4")
@@ -38,14 +39,15 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_tok
     if max_tokens < 1:
         raise ValueError("a piece needs room for at least one token")
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
+        shared = spark.sparkContext.broadcast(_Definition(file.read()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-            ids, counts = _encoder(definition.value).encode(rows["text"])
+            ids, counts = shared.value.encoder.encode(rows["text"])
             yield _pieces(rows["doc_id"], np.insert(ids, counts.cumsum(), end_id), counts + 1, max_tokens)
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, _PIECES)
@@ -108,9 +110,15 @@ class Encoder:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+@dataclass(frozen=True)
+class _Definition:
+    """A tokenizer file's text. A worker keeps a broadcast value, and so the encoder, only while its tasks use it."""
+
+    text: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.text)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_tokens: int) -> pa.RecordBatch:

@@ -28,7 +28,9 @@ def test_the_largest_id_stays_of_a_group_that_is_split_over_tasks(corpus, small_
     assert rows_of(copies) == [(n, 299, 150, n == 299) if n % 2 else (n, n, 1, True) for n in range(300)]
 
 
-def test_repeated_rows_and_missing_ids(corpus):
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_repeated_rows_and_missing_ids(corpus, monkeypatch, max_broadcast):
+    monkeypatch.setattr("tallypost.llm.documents.MAX_BROADCAST_DECISIONS", max_broadcast)
     documents = corpus([(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (2, "a"), (2, "c")])
     assert rows_of(exact_copies(documents)) == [
         *[(1, 1, 4, True)] * 2,
