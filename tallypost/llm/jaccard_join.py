@@ -158,19 +158,22 @@ def _prefix(min_percent: int) -> Column:
     return F.slice("shared", 1, (F.size("shared") - _least_overlap(min_percent) + 1).cast("int"))
 
 
-def _index(sets: DataFrame, min_percent: int, *keys: str) -> DataFrame:
-    """One entry for each group and ``shingle`` of its prefix, with the group's head ``node``.
+def _groups(sets: DataFrame, min_percent: int, *keys: str) -> DataFrame:
+    """Each group with its ``prefix``, its head ``node``, its number of ``members`` and their least ``lot``."""
+    alike = sets.groupBy("group", "size", _prefix(min_percent).alias("prefix"), *keys)
+    return settle(alike.agg(F.min("node").alias("node"), F.count("*").alias("members"), F.min(_lot("node")).alias("lot")))
+
+
+def _index(groups: DataFrame, min_percent: int) -> DataFrame:
+    """One entry for each group and ``shingle`` of its prefix.
 
     ``reach`` is the size of the largest set that can be similar if this is the first shingle they
     share. That each size is within the other's reach is the length and the position filter in one.
     """
-    groups = sets.groupBy("group", "size", _prefix(min_percent).alias("prefix"), *keys).agg(
-        F.min("node").alias("node"), F.count("*").alias("members"), F.min(_lot("node")).alias("lot")
-    )
-    entries = groups.select("*", F.size("prefix").alias("length")).select("*", F.posexplode("prefix").alias("place", "shingle"))
-    remaining = F.col("length") - F.col("place") + _least_overlap(min_percent) - 1
-    reach = F.call_function("div", remaining * (100 + min_percent), F.lit(min_percent)) - F.col("size")
-    return entries.select("shingle", "group", "node", "members", "lot", "size", reach.alias("reach"), *keys)
+    last_place = F.size("prefix") + _least_overlap(min_percent) - 1
+    entries = groups.withColumn("last", last_place).select("*", F.posexplode("prefix").alias("place", "shingle"))
+    reach = F.expr(f"(last - place) * {100 + min_percent} div {min_percent} - size")
+    return entries.withColumn("reach", reach).drop("prefix", "place", "last")
 
 
 def _lot(node: str) -> Column:
@@ -180,45 +183,47 @@ def _lot(node: str) -> Column:
 
 def _link_to_centres(sets: DataFrame, min_percent: int) -> DataFrame:
     """The first pass. The central group of a list is the one that has the least before this shingle."""
-    entries = _index(sets, min_percent)
+    groups = _groups(sets, min_percent)
+    entries = _index(groups, min_percent)
     centrality = F.col("reach") / F.col("size") + _lot("node") / 2**30
     lists = entries.groupBy("shingle").agg(
         F.count("*").alias("groups"),
         *(F.max_by(column, centrality).alias(f"other_{column}") for column in ("node", "size", "reach")),
     )
     to_centres = entries.join(settle(lists.where("groups > 1")), "shingle").where(_within_reach())
-    to_heads = sets.groupBy("group").agg(F.min("node").alias("other_node"), F.count("*").alias("members"))
-    pairs = to_centres.select("group", "other_node").union(to_heads.where("members > 1").drop("members")).distinct()
-    expanded = sets.select("group", "node").join(pairs, "group").where("node != other_node")
-    return _verified(expanded, sets, min_percent)
+    pairs = to_centres.select("group", "other_node").union(groups.where("members > 1").select("group", "node"))
+    expanded = pairs.distinct().join(_as_other(sets, "node", "size", "shared"), "other_node").join(sets, "group")
+    return _verified(expanded.where("node != other_node"), min_percent)
 
 
 def _link_the_rest(sets: DataFrame, links: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame]:
     """The later passes. They give all links, and the components that those make."""
     labels = _components(links)
     # From here on a group is split by component, so that whole groups can be skipped as connected.
-    regrouped = _with_components(sets, labels).withColumn("group", F.xxhash64("group", "component"))
-    members = regrouped.select("group", "node")
-    entries = _index(regrouped, min_percent, "component")
+    members = _with_components(sets.drop("digest", "first"), labels)
+    members = settle(members.withColumn("group", F.xxhash64("group", "component")))
+    others = _as_other(members, "group", "node", "size", "shared")
+    entries = _index(_groups(members, min_percent, "component"), min_percent)
     tried = 1
-    while not (lists := settle(_open_lists(entries))).isEmpty():
+    while longest := (lists := settle(_open_lists(entries))).agg(F.max("total")).first()[0]:
         tried *= PARTNER_GROWTH
         listed = settle(entries.join(lists, "shingle").where("reach >= least_size AND size <= greatest_reach"))
-        expanded = (
-            _group_pairs(listed, tried)
-            .join(members.toDF("other_group", "other_node"), "other_group")
-            .where(_lot("other_node") < F.col("share"))
-            .join(members, "group")
-        )
-        found = settle(_verified(expanded, sets, min_percent))
-        entries = listed.where(F.col("total") > tried).select(*entries.columns)
+        partners = _group_pairs(listed, tried).join(others, "other_group").where(_lot("other_node") < F.col("share"))
+        found = settle(_verified(partners.join(members, "group"), min_percent))
         if not found.isEmpty():
             links = links.union(found)
             labels = _components(links)
-            entries = _with_components(entries.drop("component"), labels)
+        if longest <= tried:
+            break
+        unfinished = listed.where(F.col("total") > tried).select(*entries.columns)
+        entries = _with_components(unfinished.drop("component"), labels)
     return links, labels
 
 
+def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.select(*(F.col(column).alias(f"other_{column}") for column in columns))
+
+
 def _open_lists(entries: DataFrame) -> DataFrame:
     """The index lists with more than one component, their ``total`` of sets and their ``largest`` component."""
     parts = entries.groupBy("shingle", "component").agg(
@@ -256,19 +261,13 @@ def _within_reach() -> Column:
     return F.expr("size <= other_reach AND other_size <= reach")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of ``node`` and ``other_node`` that are similar, as ``node``, ``neighbour`` and ``similarity``."""
-    contents = sets.select("node", "size", "shared")
-    both = (
-        pairs.select("node", F.col("other_node").alias("neighbour"))
-        .join(contents.toDF("neighbour", "other_size", "other_shared"), "neighbour")
-        .join(contents, "node")
-    )
+def _verified(pairs: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs of sets that are similar, as ``node``, ``neighbour`` and ``similarity``."""
     # Exploding keeps the optimiser from copying the intersection into the filter and working it out again.
     overlap = F.explode(F.array(F.size(F.array_intersect("shared", "other_shared")).cast("long")))
-    sized = both.select("node", "neighbour", (F.col("size") + F.col("other_size")).alias("sizes"), overlap.alias("overlap"))
-    similar = sized.where(f"100 * overlap >= {min_percent} * (sizes - overlap)")
-    return similar.selectExpr("node", "neighbour", "overlap / (sizes - overlap) AS similarity")
+    counted = pairs.withColumn("overlap", overlap).withColumn("together", F.expr("size + other_size - overlap"))
+    similar = counted.where(f"100 * overlap >= {min_percent} * together")
+    return similar.selectExpr("node", "other_node AS neighbour", "overlap / together AS similarity")
 
 
 def _with_components(nodes: DataFrame, labels: DataFrame) -> DataFrame:
