@@ -16,6 +16,7 @@ join goes in passes, and never looks at a pair that is already connected:
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -53,6 +54,14 @@ class NearCopies:
     links: DataFrame
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """``links`` has every similar pair of representatives once, and ``membership`` each row's ``representative_id``."""
+
+    links: DataFrame
+    membership: DataFrame
+
+
 def near_copies(documents: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> NearCopies:
     """Connect the documents that share at least ``min_percent`` of the union of their shingles.
 
@@ -65,8 +74,6 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, min_percent: int =
     answer. A null id names a component only if it has no other. ``links`` has ``doc_id``,
     ``other_id`` and ``similarity``; documents with the same set appear in it by their smallest id.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("a shingle needs at least one word, and the similarity must be above 0 and at most 100")
     rows = settle(_shingled(documents, shingle_words, min_percent))
     sets = settle(_distinct_sets(rows, min_percent))
     links = settle(_link_to_centres(sets, min_percent))
@@ -75,20 +82,14 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, min_percent: int =
     labelled = settle(_with_components(sets.select("node", "digest", "first"), labels))
     keepers = settle(labelled.groupBy("component").agg(F.min("first").alias("keeper")))
     keeper_of_set = join_lookup(labelled, keepers, ["component"]).select("digest", "keeper")
-    brief = rows.drop("shared")
-    linkable = join_lookup(brief.where("digest IS NOT NULL"), keeper_of_set, ["digest"])
-    alone = brief.where("digest IS NULL").withColumn("keeper", F.col("identity"))
-    answers = linkable.unionByName(alone).select(
+    answers = _with_keepers(rows, keeper_of_set).select(
         "identity.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("keeper.doc_id").alias("component_id"),
         (F.col("keeper") == F.col("identity")).alias("kept"),
         "identity",
     )
-
-    ids = labelled.select("node", "first.doc_id")
-    named_links = links.join(ids, "node").join(ids.toDF("neighbour", "other_id"), "neighbour")
-    return NearCopies(answers, named_links.select("doc_id", "other_id", "similarity"))
+    return NearCopies(answers, _by_doc_id(links, labelled))
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
@@ -96,12 +97,48 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 5, min_percent:
     return only_kept(documents, near_copies(documents, shingle_words, min_percent).documents)
 
 
+def similar_pairs(documents: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> SimilarPairs:
+    """Every link between different sets, where :func:`near_copies` gives just enough to connect them.
+
+    Documents with the same set are not paired, but stand behind the one with the smallest id. The
+    result still grows with the square of a group of *near* copies, so use it where each link matters.
+    """
+    rows = settle(_shingled(documents, shingle_words, min_percent))
+    sets = settle(_distinct_sets(rows, min_percent))
+    groups = _groups(sets, min_percent)
+    entries = _index(groups, min_percent).withColumn("component", F.col("group"))
+    listed = settle(_in_lists(entries, settle(_open_lists(entries))))
+    within = groups.where("members > 1").select("group", "group")
+    candidates = _group_pairs(listed, listed, tried=sys.maxsize).drop("share").union(within).distinct()
+    expanded = candidates.join(_as_other(sets, "group", "node", "size", "shared"), "other_group").join(sets, "group")
+    links = _verified(expanded.where("node < other_node"), min_percent)
+
+    membership = _with_keepers(rows, sets.select("digest", F.col("first").alias("keeper")))
+    representative = F.col("keeper.doc_id").alias("representative_id")
+    return SimilarPairs(_by_doc_id(links, sets), membership.select("identity.doc_id", representative))
+
+
+def _with_keepers(rows: DataFrame, keeper_of_set: DataFrame) -> DataFrame:
+    """Give each document the ``keeper`` of its set. One that cannot be linked is its own."""
+    brief = rows.drop("shared")
+    alone = brief.where("digest IS NULL").withColumn("keeper", F.col("identity"))
+    return join_lookup(brief.where("digest IS NOT NULL"), keeper_of_set, ["digest"]).unionByName(alone)
+
+
+def _by_doc_id(links: DataFrame, sets: DataFrame) -> DataFrame:
+    ids = sets.select("node", "first.doc_id")
+    named_links = links.join(ids, "node").join(ids.toDF("neighbour", "other_id"), "neighbour")
+    return named_links.select("doc_id", "other_id", "similarity")
+
+
 def _shingled(documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Each document's ``size`` and, unless it has too many shingles of its own to be linked, its set.
 
     ``shared`` holds the shingles that other documents have too, from rare to common. The rest come
     before them in that order, but match nothing. ``digest`` is a 128-bit hash of the whole set.
     """
+    if shingle_words < 1 or not 0 < min_percent <= 100:
+        raise ValueError("a shingle needs at least one word, and the similarity must be above 0 and at most 100")
     blocks = Blocks.of(documents)
 
     def once_per_document(block: Block) -> np.ndarray:
@@ -110,7 +147,8 @@ def _shingled(documents: DataFrame, shingle_words: int, min_percent: int) -> Dat
 
     shingles = blocks.explode(once_per_document)
     frequencies = settle(join_counts(shingles, count_table(shingles, min_count=2)))
-    return blocks.meet(frequencies, partial(_order_sets, shingle_words=shingle_words, min_percent=min_percent), _SHINGLED)
+    order_sets = partial(_order_sets, shingle_words=shingle_words, min_percent=min_percent)
+    return blocks.meet(frequencies, order_sets, _SHINGLED)
 
 
 def _shingle_sets(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,7 +199,8 @@ def _prefix(min_percent: int) -> Column:
 def _groups(sets: DataFrame, min_percent: int, *keys: str) -> DataFrame:
     """Each group with its ``prefix``, its head ``node``, its number of ``members`` and their least ``lot``."""
     alike = sets.groupBy("group", "size", _prefix(min_percent).alias("prefix"), *keys)
-    return settle(alike.agg(F.min("node").alias("node"), F.count("*").alias("members"), F.min(_lot("node")).alias("lot")))
+    head, lot = F.min("node").alias("node"), F.min(_lot("node")).alias("lot")
+    return settle(alike.agg(head, F.count("*").alias("members"), lot))
 
 
 def _index(groups: DataFrame, min_percent: int) -> DataFrame:
@@ -207,8 +246,9 @@ def _link_the_rest(sets: DataFrame, links: DataFrame, min_percent: int) -> tuple
     tried = 1
     while longest := (lists := settle(_open_lists(entries))).agg(F.max("total")).first()[0]:
         tried *= PARTNER_GROWTH
-        listed = settle(entries.join(lists, "shingle").where("reach >= least_size AND size <= greatest_reach"))
-        partners = _group_pairs(listed, tried).join(others, "other_group").where(_lot("other_node") < F.col("share"))
+        listed = settle(_in_lists(entries, lists))
+        pairs = _group_pairs(listed.where("component != largest"), listed, tried)
+        partners = pairs.join(others, "other_group").where(_lot("other_node") < F.col("share"))
         found = settle(_verified(partners.join(members, "group"), min_percent))
         if not found.isEmpty():
             links = links.union(found)
@@ -239,21 +279,24 @@ def _open_lists(entries: DataFrame) -> DataFrame:
     return lists.where("components > 1").drop("components")
 
 
-def _group_pairs(listed: DataFrame, tried: int) -> DataFrame:
-    """Each group outside its list's largest component, with those of another that hold about ``tried`` sets."""
+def _in_lists(entries: DataFrame, lists: DataFrame) -> DataFrame:
+    """The entries of these lists, without those that no other entry of their list is within reach of."""
+    return entries.join(lists, "shingle").where("reach >= least_size AND size <= greatest_reach")
+
+
+def _group_pairs(probes: DataFrame, listed: DataFrame, tried: int) -> DataFrame:
+    """Each group of ``probes`` with those of another component in its lists, up to about ``tried`` sets per list."""
     share = F.least(F.lit(1.0), tried / F.col("total"))
     salts = F.ceil(F.least("total", F.lit(tried)) / ENTRIES_PER_SALT)
     columns = ["group", "component", "size", "reach"]
-    strays = listed.where("component != largest").select(
-        "shingle", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), *columns
-    )
+    probes = probes.select("shingle", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), *columns)
     partners = listed.where(F.col("lot") < share).select(
         "shingle",
         F.pmod("group", salts).alias("salt"),
         share.alias("share"),
         *(F.col(column).alias(f"other_{column}") for column in columns),
     )
-    pairs = strays.join(partners, ["shingle", "salt"]).where("component != other_component").where(_within_reach())
+    pairs = probes.join(partners, ["shingle", "salt"]).where("component != other_component").where(_within_reach())
     return pairs.groupBy("group", "other_group").agg(F.max("share").alias("share"))
 
 

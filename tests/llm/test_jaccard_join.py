@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from tallypost.llm import jaccard_join
-from tallypost.llm.jaccard_join import drop_near_copies, near_copies
+from tallypost.llm.jaccard_join import drop_near_copies, near_copies, similar_pairs
 from tests.comparing import rows_of
 from tests.llm.made_up import ODD_TEXTS, ascii_lower, edited, prose, words_of
 
@@ -55,6 +55,20 @@ def test_no_link_is_lost_where_all_shingles_are_common(corpus, monkeypatch, perc
     assert rows_of(found.documents.select("doc_id", "n_shingles", "component_id")) == brute_force(texts, 1, percent)
 
 
+def test_all_links_between_different_sets_can_be_listed(corpus, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "ENTRIES_PER_SALT", 4)
+    rng = random.Random(1)
+    texts = [" ".join(rng.sample("abcdefghij", rng.randrange(1, 10))) for _ in range(150)]
+    sets = [shingles(text, 1) for text in texts]
+    pairs = combinations(sorted(set(map(sets.index, sets))), 2)
+    similarities = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs)
+
+    found = similar_pairs(corpus([*texts, None]), shingle_words=1)
+    links = found.links.selectExpr("least(doc_id, other_id)", "greatest(doc_id, other_id)", "similarity")
+    assert rows_of(links) == [link for link in similarities if link[2] >= 0.75]
+    assert rows_of(found.membership) == [*enumerate(map(sets.index, sets)), (150, 150)]
+
+
 def test_a_large_group_of_near_copies_is_connected_without_all_its_pairs(corpus, small_keys_are_hot):
     rng = random.Random(2)
     original = prose(rng, 150)
