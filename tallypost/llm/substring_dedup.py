@@ -9,14 +9,14 @@ shard compiles just the passages that can occur in it:
 2. Each block picks enough of its recurring windows to cover them all, and has the other blocks
    quote them.
 3. Each block compiles the quoted passages and streams all its documents through the automata,
-   which locate every occurrence byte for byte.
+   which locate every occurrence word for word.
 
 Only step 3 removes words, so a collision of fingerprints can never remove text that is unique.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import ahocorasick
@@ -27,13 +27,12 @@ from pyspark.sql import DataFrame
 
 from tallypost.llm.blocks import ANSWERS, Block, Blocks, all_keys, answer, answers_in_key_order, key_counts
 from tallypost.llm.runtime import settle
-from tallypost.llm.words import Words, offsets, ranges, slices, sort_hashes
+from tallypost.llm.words import Words, find, offsets, ranges, run_lengths, sort_hashes
 
-# The bytes of passages in one automaton, which takes about a hundred times as much memory.
-AUTOMATON_BYTES = 1_000_000
-# The automaton library recurses once per byte of a passage, so longer ones are searched for directly.
-MAX_COMPILED_PASSAGE_BYTES = 10_000
+# The words of all passages in one automaton, which takes about 300 bytes for each.
+AUTOMATON_WORDS = 350_000
 
+_LETTERS_PER_WORD = 3
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, stop: long>>, text string"
 
 
@@ -82,21 +81,24 @@ def _name_witnesses(rows: pa.Table) -> pa.Table:
 def _request_passages(block: Block, answers: pa.Table, window: int) -> pa.Table:
     """Tile each run of recurring windows end to end, with its last window to finish."""
     starts, fingerprints = _windows(Words(block.texts), window)
-    keys, key_of, counts = np.unique(fingerprints, return_inverse=True, return_counts=True)
-    witnesses = np.where(counts > 1, block.number, answers_in_key_order(answers) - 1)
-    recurring = witnesses[key_of] >= 0
-    starts, key_of = starts[recurring], key_of[recurring]
+    order, is_new = sort_hashes(fingerprints)
+    counts, witnesses = run_lengths(is_new), np.empty_like(starts)
+    witnesses[order] = np.repeat(np.where(counts > 1, block.number, answers_in_key_order(answers) - 1), counts)
+    recurring = np.flatnonzero(witnesses >= 0)
+    starts = starts[recurring]
     run_start = np.maximum.accumulate(np.where(np.diff(starts, prepend=-2) != 1, starts, 0))
-    tiles = np.unique(key_of[((starts - run_start) % window == 0) | (np.diff(starts, append=-1) != 1)])
-    asker = np.full(len(tiles), block.number)
-    return pa.table({"block": witnesses[tiles], "asker": asker, "key": keys[tiles].view(np.int64)})
+    tiles = recurring[((starts - run_start) % window == 0) | (np.diff(starts, append=-1) != 1)]
+    keys, first = np.unique(fingerprints[tiles], return_index=True)
+    asker = np.full(len(keys), block.number)
+    return pa.table({"block": witnesses[tiles[first]], "asker": asker, "key": keys.view(np.int64)})
 
 
 def _quote_passages(block: Block, requests: pa.Table, window: int) -> pa.Table:
     words = Words(block.texts)
     starts, fingerprints = _windows(words, window)
-    order = np.argsort(fingerprints)
-    quoted = starts[order[np.searchsorted(fingerprints, requests["key"].to_numpy().view(np.uint64), sorter=order)]]
+    keys, key_of = np.unique(requests["key"].to_numpy().view(np.uint64), return_inverse=True)
+    found, places = find(fingerprints, keys)
+    quoted = starts[found[np.unique(places, return_index=True)[1]]][key_of]
     sizes = np.full(len(quoted), window)
     passages = _phrases(words.spellings().take(ranges(quoted, sizes)), sizes)
     return pa.table({"block": requests["asker"], "own": pc.equal(requests["asker"], block.number), "passage": passages})
@@ -105,14 +107,16 @@ def _quote_passages(block: Block, requests: pa.Table, window: int) -> pa.Table:
 def _remove_passages(block: Block, quotes: pa.Table, window: int) -> pa.Table:
     words = Words(block.texts)
     spellings = words.spellings()
-    passages = quotes["passage"].combine_chunks()
-    text = _spaced(_phrases(spellings, [len(words)])[0].as_py())
-    spaces = offsets(words.lengths + 1)
-
-    repeats = np.zeros(len(words), bool)
-    for part in slices(passages, AUTOMATON_BYTES):
-        ends, found = np.fromiter(_occurrences(passages[part].to_pylist(), text), (np.int64, 2)).T
-        stops = np.searchsorted(spaces, ends)
+    quoted = pc.split_pattern(quotes["passage"].combine_chunks(), b" ").flatten().cast(spellings.type)
+    spelled = _spelled_short(pa.concat_arrays([spellings, quoted]))
+    text_length, length = len(words) * _LETTERS_PER_WORD, window * _LETTERS_PER_WORD
+    text = spelled[:text_length]
+    passages = [spelled[at : at + length] for at in range(text_length, len(spelled), length)]
+
+    repeats, per_automaton = np.zeros(len(words), bool), max(1, AUTOMATON_WORDS // window)
+    for part in (slice(first, first + per_automaton) for first in range(0, len(passages), per_automaton)):
+        ends, found = _occurrences(passages[part], text)
+        stops = (ends + 1) // _LETTERS_PER_WORD
         in_one_text = words.text_of[stops - window] == words.text_of[stops - 1]
         stops, found = stops[in_one_text], found[in_one_text]
         # A passage quoted from this very block is bound to be found once.
@@ -134,24 +138,24 @@ def _remove_passages(block: Block, quotes: pa.Table, window: int) -> pa.Table:
     )
 
 
-def _occurrences(passages: Sequence[bytes], text: str) -> Iterator[tuple[int, int]]:
-    """For every occurrence of a passage, the place of the space after it and the passage's number."""
+def _spelled_short(spellings: pa.Array) -> str:
+    """The words as three letters each: the digits of their number in a dictionary of just these words.
+
+    Each of the three places has an alphabet of its own, so only whole words can match.
+    """
+    distinct = spellings.dictionary_encode()
+    numbers, base = np.arange(len(distinct.dictionary)), int(len(distinct.dictionary) ** (1 / _LETTERS_PER_WORD)) + 1
+    digits = [numbers // base**place % base + place * base + 1 for place in range(_LETTERS_PER_WORD)]
+    return np.column_stack(digits).astype("<u2").take(distinct.indices.to_numpy(), axis=0).tobytes().decode("utf-16-le")
+
+
+def _occurrences(passages: Sequence[str], text: str) -> np.ndarray:
+    """For every occurrence of a passage, the place of its last letter, and the passage's number."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, passage in enumerate(map(_spaced, passages)):
-        if len(passage) <= MAX_COMPILED_PASSAGE_BYTES:
-            automaton.add_word(passage, number)
-            continue
-        place = -1
-        while (place := text.find(passage, place + 1)) >= 0:
-            yield place + len(passage) - 1, number
-    if len(automaton):
-        automaton.make_automaton()
-        yield from automaton.iter(text)
-
-
-def _spaced(phrase: bytes) -> str:
-    """One character per byte, between spaces, so that only whole words match."""
-    return f" {phrase.decode('latin-1')} "
+    for number, passage in enumerate(passages):
+        automaton.add_word(passage, number)
+    automaton.make_automaton()
+    return np.fromiter(automaton.iter(text), (np.int64, 2)).T
 
 
 def _phrases(spellings: pa.Array, sizes: np.ndarray) -> pa.Array:
