@@ -20,9 +20,10 @@ from tallypost.llm.words import Words, offsets, ranges, slices
 
 TOKEN_TYPE = np.dtype("<u4")
 # What a worker may spend on remembering the ids of words. Beyond it, it forgets the later half.
-WORD_MEMORY_BYTES = 64_000_000
+WORD_MEMORY_BYTES = 48_000_000
 
 _WORDS_PER_CALL = 200
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 
 
@@ -57,19 +58,21 @@ class Encoder:
     """A tokenizer for many texts at once.
 
     One that drops white space gives a word the same ids wherever it stands. Most words of a corpus
-    are repeats, so such a tokenizer is asked about each only once, which is many times faster.
+    are repeats, so such a tokenizer is asked about each only once, which is many times faster. If it
+    also ignores case and splits off punctuation, a word of plain letters has the same stem at either
+    end of a sentence, and that stem can go straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = " It's\ttwo \r\n words,  1 ! "
-        self._by_word = self._ids([probe]) == [list(chain.from_iterable(self._ids(probe.split())))]
+        self._by_word = self._reads_as(" It's\ttwo \r\n words,  1 ! ", ["It's", "two", "words,", "1", "!"])
+        self._letters = self._plain_letters() if self._by_word else {}
         if self._by_word:
             # No word holds a line break, so this token tells where the ids of one end.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._words = pa.array([], pa.large_binary())
+        self._words = pa.array([], pa.large_string())
         self._word_ids, self._bounds = np.empty(0, TOKEN_TYPE), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,9 +82,30 @@ class Encoder:
             return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
         words = Words(texts)
         distinct = words.spellings().dictionary_encode()
-        entries, word_of = self._entries(distinct.dictionary), distinct.indices.to_numpy()
-        starts, counts = self._bounds[entries][word_of], (self._bounds[entries + 1] - self._bounds[entries])[word_of]
-        return self._word_ids[ranges(starts, counts)], words.sum_per_text(counts)
+        parts = self._stems_and_endings(distinct.dictionary.cast(pa.large_string())).dictionary_encode()
+        entries = self._entries(parts.dictionary)[parts.indices.to_numpy()]
+        ids, counts = _take_runs(self._word_ids, self._bounds, entries.reshape(2, -1).T.ravel())
+        ids, counts = _take_runs(ids, offsets(counts)[::2], distinct.indices.to_numpy())
+        return ids, np.diff(offsets(counts)[words.bounds])
+
+    def _reads_as(self, text: str, parts: list[str]) -> bool:
+        return self._ids([text]) == [list(chain.from_iterable(self._ids(parts)))]
+
+    def _plain_letters(self) -> dict[int, str]:
+        """How the model sees each plain letter. Empty unless a stem gets the ids that the model gives for those."""
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if not (normaliser and splitter and self._reads_as("Unheard, CAFÉS.", ["unheard", ",", "cafÉs", "."])):
+            return {}
+        letters = {ord(one): splitter.pre_tokenize_str(normaliser.normalize_str(one))[0][0] for one in _PLAIN_LETTERS}
+        by_model = [token.id for token in self._tokenizer.model.tokenize(_PLAIN_LETTERS.translate(letters))]
+        return letters if [by_model] == self._ids([_PLAIN_LETTERS]) else {}
+
+    def _stems_and_endings(self, words: pa.Array) -> pa.Array:
+        """The stems of all words, and then their endings. A word that is not plain is all stem."""
+        is_plain = pc.and_(pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+[.,]?$"), bool(self._letters))
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, ".,")), words)
+        has_ending = pc.less(pc.binary_length(stems), pc.binary_length(words))
+        return pa.concat_arrays([stems, pc.if_else(has_ending, pc.utf8_slice_codeunits(words, -1), "")])
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words among those remembered, after learning the new ones."""
@@ -93,15 +117,21 @@ class Encoder:
         entries = np.full(len(words), -1)
         entries[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
         unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
-        self._learn(words.take(unknown))
+        new = words.take(unknown)
+        is_stem = np.asarray(pc.match_substring_regex(new, f"^[{_PLAIN_LETTERS}]+$")) & bool(self._letters)
+        entries[np.r_[unknown[is_stem], unknown[~is_stem]]] = len(self._words) + np.arange(len(unknown))
+        self._learn(new.filter(is_stem), new.filter(~is_stem))
         return entries
 
-    def _learn(self, words: pa.Array) -> None:
-        listed = words.cast(pa.large_string()).to_pylist()
-        lines = ["\n".join([*listed[at : at + _WORDS_PER_CALL], ""]) for at in range(0, len(listed), _WORDS_PER_CALL)]
-        ids = np.fromiter(chain.from_iterable(self._ids([line])[0] for line in lines), TOKEN_TYPE)
-        is_break = ids == self._tokenizer.token_to_id("\n")
+    def _learn(self, stems: pa.Array, others: pa.Array) -> None:
+        tokenize, line_break, listed = self._tokenizer.model.tokenize, self._tokenizer.token_to_id("\n"), []
+        for stem in stems.to_pylist():
+            listed += [token.id for token in tokenize(stem.translate(self._letters))]
+            listed.append(line_break)
+        for first in range(0, len(others), _WORDS_PER_CALL):
+            listed += self._ids(["\n".join([*others[first : first + _WORDS_PER_CALL].to_pylist(), ""])])[0]
+        words, ids = pa.concat_arrays([stems, others]), np.array(listed, TOKEN_TYPE)
+        is_break = ids == line_break
         self._bounds = np.r_[self._bounds, self._bounds[-1] + np.flatnonzero(is_break) - np.arange(len(words))]
         self._word_ids = np.r_[self._word_ids, ids[~is_break]]
         self._words = pa.concat_arrays([self._words, words])
@@ -121,6 +151,13 @@ class _Definition:
         return Encoder(self.text)
 
 
+def _take_runs(values: np.ndarray, bounds: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the chosen runs end to end, and the length of each."""
+    starts = bounds[runs]
+    lengths = bounds[1:][runs] - starts
+    return values[ranges(starts, lengths)], lengths
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_tokens: int) -> pa.RecordBatch:
     n_pieces = -(-counts // max_tokens)
     document = np.repeat(np.arange(len(counts)), n_pieces)

@@ -91,6 +91,15 @@ def test_every_document_can_be_read_back_from_the_sequences(corpus, tokenizer_di
     assert read_back == dict(enumerate(expected))
 
 
+def test_remembered_words_and_stems_give_the_ids_of_the_whole_text(tokenizer_dir):
+    definition, rng = (tokenizer_dir / "word_bpe_49k.json").read_text(), random.Random(3)
+    symbols = [*map(chr, range(256)), *"aJsİΣ..,,'    \n\u0301\u030c\u2003" * 12, "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(rng.choices(symbols, k=rng.randrange(60))) for _ in range(5000)]
+    expected = [one.ids for one in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    ids, counts = Encoder(definition).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == expected
+
+
 def test_forgetting_words_changes_no_ids(tokenizer_dir, monkeypatch):
     monkeypatch.setattr(tokenizing, "WORD_MEMORY_BYTES", 5000)
     definition = (tokenizer_dir / "word_bpe_49k.json").read_text()
