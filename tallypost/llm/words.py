@@ -26,6 +26,10 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _WORDS_IN_CACHE = 1 << 14
 
+# Once glibc has freed a block this large, it keeps the memory of one slice's arrays for the next,
+# instead of giving it back to the system and faulting it in again.
+np.empty(31_000_000, np.uint8)
+
 
 class Words:
     """The words of some texts that are not null, numbered through from the first text to the last.
