@@ -42,19 +42,20 @@ def exact_copies(
     content = whole_text().cast("binary")
     rows = documents.select("doc_id", content.alias("_content"), content_hash(content).alias("_group"), *carry)
 
-    def repeated(rows: DataFrame) -> DataFrame:
-        groups = rows.groupBy("_group").agg(_KEEPERS[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        return settle(groups.where("group_size > 1"))
+    def grouped(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows without their texts, and the groups of more than one."""
+        brief = settle(rows.drop("_content"))
+        totals = _KEEPERS[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        return brief, settle(brief.groupBy("_group").agg(*totals).where("group_size > 1"))
 
-    groups = repeated(rows)
+    brief, groups = grouped(rows)
     mixed = settle(_mixed_groups(rows, groups))
     if not mixed.isEmpty():
         split = rows.join(mixed, "_group", "left_semi").withColumn("_group", F.concat("_group", "_content"))
-        rows = rows.join(mixed, "_group", "left_anti").unionByName(split)
-        groups = repeated(rows)
+        brief, groups = grouped(rows.join(mixed, "_group", "left_anti").unionByName(split))
 
     keep_id = F.coalesce("keep_id", "doc_id")
-    return join_lookup(rows.drop("_content"), groups, ["_group"]).select(
+    return join_lookup(brief, groups, ["_group"]).select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
