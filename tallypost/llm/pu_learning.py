@@ -45,6 +45,19 @@ def training_sample(
     return settle(texts.groupBy(*chosen.columns).agg(F.make_valid_utf8(F.min("text")).alias("text")))
 
 
+def distinct_text_sample(
+    documents: DataFrame, positive_ids: DataFrame, max_positives: int, max_unlabelled: int
+) -> DataFrame:
+    """A :func:`training_sample` of the distinct texts, so that copies add no evidence and take no other text's place.
+
+    A text is positive if any of its copies is. Its hash serves as its ``doc_id``.
+    """
+    by_text = F.xxhash64(whole_text()).alias("doc_id")
+    hashed = documents.select(F.col("doc_id").alias("copy_id"), by_text)
+    positives = hashed.join(positive_ids.select(F.col("doc_id").alias("copy_id")), "copy_id")
+    return training_sample(documents.select(by_text, "text"), positives, max_positives, max_unlabelled)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 

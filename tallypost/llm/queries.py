@@ -100,7 +100,9 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model of :func:`toxicity_scores`. Labels of harmless documents serve only to tell the share of toxic ones."""
     documents, labels = (table(spark, folder, name).where(~_in_fold(1, of=3)) for name in ("documents", "labels"))
-    toxic, judged = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
+    labelled = documents.select("doc_id", F.xxhash64(whole_text()).alias("text_hash")).join(labels, "doc_id")
+    texts = labelled.groupBy("text_hash").agg(F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    toxic, judged = texts.agg(F.count_if("toxic"), F.count("toxic")).first()
     return train_toxicity(documents, labels.where("toxic = 1"), prior=(toxic + 1) / (judged + 2))
 
 

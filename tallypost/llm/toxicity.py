@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypost.llm.documents import from_texts
-from tallypost.llm.pu_learning import Parameters, minimise_risk, sigmoid, training_sample
+from tallypost.llm.families import equal_shares, with_families
+from tallypost.llm.pu_learning import Parameters, distinct_text_sample, minimise_risk, sigmoid
 from tallypost.llm.words import Words, distinct_per_text, find, offsets, slices
 
 # Passages overlap by half, so any run of half as many words lies within one.
@@ -54,17 +55,24 @@ def train_toxicity(
     *,
     max_positives: int = 5_000,
     max_unlabelled: int = 20_000,
-    max_cues: int = 5_000,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``toxic_ids``, given that a share ``prior`` of all are toxic.
 
-    The fit uses at most ``max_positives`` of those and ``max_unlabelled`` of all documents. Without
-    a confirmed example there are no cues, and no document counts as toxic.
+    A text counts once however many copies it has, so ``prior`` is a share of the distinct texts. The
+    fit uses at most ``max_positives`` confirmed ones and ``max_unlabelled`` of all, and every cue that
+    they support. Near copies among them share the weight of one text. Without a confirmed example
+    there are no cues, and no document counts as toxic.
     """
     if not 0 < prior < 1:
         raise ValueError("the share of toxic documents must lie between 0 and 1")
-    sample = training_sample(documents, toxic_ids, max_positives, max_unlabelled)
-    cues, coverage = _select_cues(sample, max_cues)
+    sample = distinct_text_sample(documents, toxic_ids, max_positives, max_unlabelled)
+    members = with_families(sample)
+    ids, positive, unlabelled, family = (
+        members[name].to_numpy() for name in ("doc_id", "positive", "unlabelled", "family")
+    )
+    # The confirmed members of a family have one vote together, and so have the others.
+    votes = equal_shares(2 * family + positive)
+    cues, coverage = _select_cues(sample, ids, votes * positive, votes * ~positive)
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0))
 
@@ -72,11 +80,13 @@ def train_toxicity(
         return _Passages.of(texts, cues).richest(TRAINING_PASSAGES)
 
     listed = from_texts(documents.sparkSession, richest, "array<array<int>>").alias("passages")
-    examples = sample.select("doc_id", "positive", "unlabelled", listed).toArrow().sort_by("doc_id")
-    positive, unlabelled = examples["positive"].to_numpy(), examples["unlabelled"].to_numpy()
+    examples = sample.select("doc_id", listed).toArrow().sort_by("doc_id")
     passages = _Passages.from_lists(examples["passages"].combine_chunks())
+    shares = equal_shares(family)
+    # From the toxic share of the texts to that of the families.
+    prior = min(prior * shares[positive].mean() / shares[unlabelled].mean(), max(prior, 0.99))
     # A cue that few positives have could serve to memorise them, so its weight costs more.
-    ridge = _RIDGE * prior / coverage**2 / math.sqrt(positive.sum())
+    ridge = _RIDGE * prior / coverage**2 / math.sqrt(votes[positive].sum())
 
     def model(parameters: Parameters):
         weights = np.maximum(parameters[0], 0, out=parameters[0])
@@ -88,7 +98,8 @@ def train_toxicity(
 
         return logits + _LOGIT_WITHOUT_CUES, backward
 
-    (weights,) = minimise_risk(model, [np.ones(len(cues))], positive, unlabelled, prior, steps=300, rate=0.1)
+    start = [np.ones(len(cues))]
+    (weights,) = minimise_risk(model, start, shares * positive, shares * unlabelled, prior, steps=300, rate=0.1)
     return ToxicityModel(cues[weights > 0], weights[weights > 0])
 
 
@@ -159,32 +170,38 @@ def _candidate_cues(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield from map(words.stems, _STEM_BYTES)
 
 
-def _select_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The best cues by a likelihood-ratio test, sorted, and the share of the positives that has each."""
+def _select_cues(
+    sample: DataFrame, ids: np.ndarray, as_toxic: np.ndarray, as_other: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """All cues that pass the lift and likelihood-ratio tests, sorted, and the share of the positives that has each.
+
+    For each of the sample's sorted ``ids``, ``as_toxic`` and ``as_other`` say how much it counts on either side.
+    """
+    sides = as_toxic, as_other
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-            words, positive = Words.normalised(rows["text"]), rows["positive"].to_numpy(zero_copy_only=False)
+            words, member = Words.normalised(rows["text"]), np.searchsorted(ids, rows["doc_id"].to_numpy())
             for places, keys in _candidate_cues(words):
                 cues, text, cue = distinct_per_text(words.text_of[places], keys)
-                counts = [np.bincount(cue[which], minlength=len(cues)) for which in (positive[text], ~positive[text])]
+                counts = [np.bincount(cue, votes[member][text], len(cues)).astype(float) for votes in sides]
                 yield pa.record_batch([cues.view(np.int64), *counts], ["cue", "toxic", "other"])
 
-    n_toxic, n_other = sample.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
+    n_toxic, n_other = (float(votes.sum()) for votes in sides)
     if not n_toxic or not n_other:
         return np.zeros(0, np.uint64), np.zeros(0)
     toxic, other = F.col("toxic"), F.col("other")
     expected_share = (toxic + other) / (n_toxic + n_other)
-    sides = (toxic, n_toxic), (other, n_other)
-    evidence = sum(count * F.log(F.greatest(count, F.lit(1)) / total / expected_share) for count, total in sides)
-    best = (
-        sample.mapInArrow(count_documents, "cue long, toxic long, other long")
+    evidence = sum(
+        F.when(count > 0, count * F.log(count / total / expected_share)).otherwise(0)
+        for count, total in ((toxic, n_toxic), (other, n_other))
+    )
+    passed = (
+        sample.mapInArrow(count_documents, "cue long, toxic double, other double")
         .groupBy("cue")
         .agg(F.sum(toxic).alias("toxic"), F.sum(other).alias("other"))
         .where((toxic >= 2) & (toxic / n_toxic >= _MIN_LIFT * other / n_other) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "cue")
-        .limit(max_cues)
         .toArrow()
     )
-    cues = best["cue"].to_numpy().view(np.uint64)
-    return np.sort(cues), best["toxic"].to_numpy()[np.argsort(cues)] / n_toxic
+    cues = passed["cue"].to_numpy().view(np.uint64)
+    return np.sort(cues), passed["toxic"].to_numpy()[np.argsort(cues)] / n_toxic

@@ -5,11 +5,12 @@ import random
 import numpy as np
 import pytest
 
+from tallypost.llm.families import with_families
 from tallypost.llm.pu_learning import estimate_prior, non_negative_risk, training_sample
 from tallypost.llm.quality import score_quality, train_quality
 from tallypost.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.comparing import rows_of
-from tests.llm.made_up import ODD_TEXTS, prose
+from tests.llm.made_up import ODD_TEXTS, edited, prose
 
 IDS = "doc_id long"
 POSITIVE, UNLABELLED = np.arange(6) < 2, np.arange(6) >= 2
@@ -66,6 +67,35 @@ def test_abuse_is_found_in_held_out_texts_of_any_length(corpus, frame):
     assert rows_of(drop_toxic(corpus(held_out), model)) == rows_of(corpus(clean))
 
 
+@pytest.mark.parametrize("exact, near", [(300, 0), (0, 200), (200, 200)])
+def test_copies_of_a_long_toxic_text_hide_no_other_abuse(corpus, frame, exact, near):
+    rng = random.Random(0)
+    texts = [abusive(rng, 80) if n % 10 == 0 else " ".join(prose(rng, 80)) for n in range(3500)]
+    rant = ["".join(rng.choices("cjqwxy", k=9)) for _ in range(2500)] + ["snerk"] * 3
+    copies = [" ".join(rant)] * exact + [" ".join(edited(rng, rant, 3)) for _ in range(near)]
+    confirmed = [(n,) for n in (*range(0, 3000, 20), *range(3000, 3000 + len(copies), 2))]
+    n_rants = len(set(copies))
+    model = train_toxicity(corpus(texts[:3000] + copies), frame(IDS, confirmed), (300 + n_rants) / (3000 + n_rants))
+    kept = drop_toxic(corpus(texts[3000:]), model)
+    assert rows_of(kept.select("doc_id")) == [(n,) for n in range(500) if n % 10]
+
+
+def test_every_supported_cue_is_kept_however_many_there_are(corpus, frame):
+    rng = random.Random(1)
+    insults = ["".join(rng.choices("cjqwxyz0123456789", k=9)) for _ in range(1200)]
+    toxic = [" ".join(rng.sample(insults, len(insults))) for _ in range(40)] + [abusive(rng, 80) for _ in range(40)]
+    harmless = [" ".join(prose(rng, 80)) for _ in range(720)]
+    model = train_toxicity(corpus(toxic + harmless), frame(IDS, [(n,) for n in range(80)]), prior=0.1)
+    assert drop_toxic(corpus(["Zorg! blarf Zorg! blarf"]), model).isEmpty()
+
+
+def test_near_copies_are_one_family_and_other_texts_are_their_own(corpus):
+    rng = random.Random(2)
+    original = prose(rng, 300)
+    lists = [edited(rng, original, 3) for _ in range(100)] + [prose(rng, n) for n in range(100)]
+    assert with_families(corpus(map(" ".join, lists)))["family"].to_pylist() == [0] * 100 + list(range(100, 200))
+
+
 @pytest.mark.parametrize("junk_every", [2, 8])
 def test_junk_is_told_from_prose_without_knowing_how_much_there_is(corpus, frame, junk_every):
     rng = random.Random(junk_every)

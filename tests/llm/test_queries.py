@@ -95,6 +95,17 @@ def test_held_out_labels_change_no_score(spark, runs, folders, tmp_path, name, t
     assert_same_table(getattr(queries, name)(spark, str(tmp_path)), scores)
 
 
+def test_labelled_copies_change_no_toxicity_score(spark, folders, tmp_path):
+    documents = rows_of(run_sql("SELECT doc_id, text FROM documents", folders["sample"]))
+    labels = rows_of(run_sql("FROM labels", folders["sample"]))
+    scores = rows_of(queries.toxicity_scores(spark, str(folders["sample"])))
+    trained_on = {doc_id for doc_id, held_out, *_ in scores if not held_out}
+    text = dict(documents)[min(doc_id for doc_id, _, toxic in labels if toxic and doc_id in trained_on)]
+    ids = range(10**9, 10**9 + 300)
+    write_corpus(tmp_path, documents + [(n, text) for n in ids], labels + [(n, 1, 1) for n in ids])
+    assert rows_of(queries.toxicity_scores(spark, str(tmp_path)))[: len(scores)] == scores
+
+
 def test_each_stage_of_the_pipeline_drops_its_own_cases(spark, tmp_path):
     rng = random.Random(3)
     clean, item = [prose(rng, 120) for _ in range(200)], prose(rng, 30)
