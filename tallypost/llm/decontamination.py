@@ -26,8 +26,10 @@ SHARD_BYTES = 16_000_000
 # A longer piece is looked up by its first words, which finds all its occurrences too.
 _MAX_KEY_WORDS = 8
 
-_LEAKS = "array<struct<item_id: long, distance: int, stop: long>>"
-_ARROW_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("stop", pa.int64())]))
+_LEAKS = "array<struct<item_id: long, distance: int, stop: long, short: boolean>>"
+_ARROW_LEAKS = pa.list_(
+    pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("stop", pa.int64()), ("short", pa.bool_())])
+)
 
 
 def find_leaks(
@@ -45,12 +47,13 @@ def find_leaks(
     least such ``distance``, and the number of words up to the end of the first best stretch
     (``stop``). The list is sorted and has no repeats.
 
-    Items of fewer than ``min_words``, and so empty and null ones, would match by chance and are
-    ignored. A clean, empty or null text has an empty list. Every row is judged by its own text.
+    Items of fewer than ``min_words`` must occur word for word. They may do so by chance, so they are
+    listed apart, in ``short_leaks``. An item without words (or null) matches nothing. A clean, empty
+    or null text has two empty lists. Every row is judged by its own text.
     """
     items = _ShardedBenchmark(benchmark, error_share, min_words, shard_bytes)
     if len(items.shards) == 1:
-        return documents.select("doc_id", F.array_sort(F.array_distinct(items.leaks(0))).alias("leaks"))
+        return _by_item_length(documents.select("doc_id", F.array_distinct(items.leaks(0)).alias("leaks")))
 
     def leaks_of(shard: int) -> DataFrame:
         return settle(documents.select(identity().alias("identity"), F.explode(items.leaks(shard)).alias("leak")))
@@ -58,7 +61,7 @@ def find_leaks(
     leaks = reduce(DataFrame.union, map(leaks_of, items.shards))
     found = settle(leaks.groupBy("identity").agg(F.collect_set("leak").alias("leaks")))
     listed = documents.select("doc_id", identity().alias("identity")).join(found, "identity", "left")
-    return listed.select("doc_id", F.array_sort(F.coalesce("leaks", F.array().cast(_LEAKS))).alias("leaks"))
+    return _by_item_length(listed.select("doc_id", F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks")))
 
 
 def drop_contaminated(
@@ -67,14 +70,30 @@ def drop_contaminated(
     error_share: float = 0.25,
     min_words: int = 8,
     shard_bytes: int = SHARD_BYTES,
+    *,
+    keep_short_leaks: bool = False,
 ) -> DataFrame:
-    """The whole rows in which :func:`find_leaks` finds nothing. Repeated rows stay or go together."""
+    """The whole rows in which :func:`find_leaks` finds nothing. Repeated rows stay or go together.
+
+    With ``keep_short_leaks``, short items drop no row. That suits a benchmark where they are everyday phrases.
+    """
     items = _ShardedBenchmark(benchmark, error_share, min_words, shard_bytes)
     for shard in items.shards:
-        documents = (settle(documents) if shard else documents).where(F.size(items.leaks(shard)) == 0)
+        leaks = F.filter(items.leaks(shard), lambda leak: ~leak["short"]) if keep_short_leaks else items.leaks(shard)
+        documents = (settle(documents) if shard else documents).where(F.size(leaks) == 0)
     return documents
 
 
+def _by_item_length(found: DataFrame) -> DataFrame:
+    """Sort each row's ``leaks``, and move those of short items to ``short_leaks``."""
+
+    def listed(short: bool) -> Column:
+        leaks = F.filter("leaks", lambda leak: leak["short"] == short)
+        return F.array_sort(F.transform(leaks, lambda leak: leak.dropFields("short")))
+
+    return found.select("doc_id", listed(short=False).alias("leaks"), listed(short=True).alias("short_leaks"))
+
+
 def best_match(pattern: Sequence[int], text: Iterable[int]) -> tuple[int, int]:
     """The least edit distance between ``pattern`` and any stretch of ``text``, and where the first such stretch ends.
 
@@ -104,9 +123,10 @@ class PieceIndex:
     def __init__(self, items: pa.Table, error_share: float, min_words: int) -> None:
         words = Words.normalised(items["text"].combine_chunks())
         self._item_ids, self._symbols, self._bounds = items["item_id"].to_pylist(), words.hashes(), words.bounds
-        self._budgets = np.floor(words.per_text * error_share).astype(np.int64)
+        self._short = words.per_text < min_words
+        self._budgets = np.where(self._short, 0, np.floor(words.per_text * error_share)).astype(np.int64)
 
-        n_pieces = np.where(words.per_text >= max(min_words, 1), self._budgets + 1, 0)
+        n_pieces = np.where(words.per_text > 0, self._budgets + 1, 0)
         item = np.repeat(np.arange(len(items)), n_pieces)
         piece = ranges(np.zeros_like(n_pieces), n_pieces)
         start, stop = (cut * words.per_text[item] // n_pieces[item] for cut in (piece, piece + 1))
@@ -143,7 +163,7 @@ class PieceIndex:
                 distance, end = best_match(pattern, words.fingerprints(np.arange(start, stop), 1).tolist())
                 matches.append((distance, start + end - first))
             if min(matches)[0] <= budget:
-                yield self._item_ids[item], *min(matches)
+                yield self._item_ids[item], *min(matches), bool(self._short[item])
 
 
 def _stretches(places: Sequence[int], before: int, after: int) -> Iterator[tuple[int, int]]:

@@ -54,10 +54,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, whether it holds test items, and which."""
+    """For each document, whether it holds test items, how many, and which. Short items are listed apart."""
     leaks = find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
-    n_leaks = F.size("leaks")
-    return leaks.select("doc_id", (n_leaks > 0).alias("contaminated"), n_leaks.alias("n_leaks"), "leaks")
+    n_leaks = F.size("leaks") + F.size("short_leaks")
+    return leaks.select("doc_id", (n_leaks > 0).alias("contaminated"), n_leaks.alias("n_leaks"), "leaks", "short_leaks")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def test_exactly_the_items_within_their_error_budget_are_found(corpus, frame, sh
 
     expected = list(enumerate(map(leaks, lists)))
     documents, benchmark = corpus(map(" ".join, lists)), frame(ITEMS, list(enumerate(map(" ".join, items))))
-    assert rows_of(find_leaks(documents, benchmark, shard_bytes=shard_bytes)) == expected
+    assert rows_of(find_leaks(documents, benchmark, shard_bytes=shard_bytes)) == [(*row, ()) for row in expected]
     clean = drop_contaminated(documents, benchmark, shard_bytes=shard_bytes)
     assert rows_of(clean.select("doc_id")) == [(doc_id,) for doc_id, found in expected if not found]
 
@@ -55,7 +55,27 @@ def test_case_and_punctuation_hide_nothing_and_odd_items_match_nothing(corpus, f
     shouted = "Quiz: OÙ!! est — la\ncapitale (de) la FRANCE s’il vous plaît"
     both = ((1, 0, 12), (None, 0, 12))
     found = rows_of(find_leaks(corpus([(1, shouted), (1, shouted), (None, "la capitale"), (2, None)]), benchmark))
-    assert [(doc_id, set(leaks)) for doc_id, leaks in found] == [(1, {*both}), (1, {*both}), (2, set()), (None, set())]
+    assert [(row[0], set(row[1])) for row in found] == [(1, {*both}), (1, {*both}), (2, set()), (None, set())]
+    assert [row[2] for row in found] == [((4, 0, 5),), ((4, 0, 5),), (), ((4, 0, 2),)]
+
+
+@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 40])
+def test_short_items_are_found_word_for_word_and_listed_apart(corpus, frame, shard_bytes):
+    benchmark = frame(ITEMS, [(1, "a b c d e f g"), (2, "z"), (3, "k l m n o p q r"), (4, "?!")])
+    documents = corpus(["so A, b c d e f G.", "a b c x e f g", "z z", "k l m x o p q r z", "zz ?!"])
+
+    def kept(**options):
+        return rows_of(drop_contaminated(documents, benchmark, shard_bytes=shard_bytes, **options).select("doc_id"))
+
+    assert kept() == [(1,), (4,)]
+    assert kept(keep_short_leaks=True) == [(0,), (1,), (2,), (4,)]
+    assert rows_of(find_leaks(documents, benchmark, shard_bytes=shard_bytes)) == [
+        (0, (), ((1, 0, 8),)),
+        (1, (), ()),
+        (2, (), ((2, 0, 1),)),
+        (3, ((3, 1, 8),), ((2, 0, 9),)),
+        (4, (), ()),
+    ]
 
 
 def test_an_empty_benchmark_drops_nothing(corpus, frame):
