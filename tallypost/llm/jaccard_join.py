@@ -33,14 +33,11 @@ from tallypost.llm.runtime import settle
 from tallypost.llm.words import WHITE_SPACE_AND_CASE, Words, distinct_per_text, offsets, ranges
 from tallypost.operators.components import connected_components
 from tallypost.operators.skew import join_lookup
-from tallypost.scratch import new_work_folder, pin_as_table
 
 # With each pass, a set is tried against this many times more of the others in an index list.
 PARTNER_GROWTH = 64
 # An index list is salted so that a task holds about this many of its entries.
 ENTRIES_PER_SALT = 256
-# Up to this many links are connected in one task, and more than that by distributed contraction.
-MAX_LINKS_IN_ONE_TASK = 500_000
 
 _SHINGLED = """identity struct<no_id: boolean, doc_id: long, text_hash: long>, size long, digest binary,
     shared array<long>"""
@@ -319,14 +316,11 @@ def _with_components(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _components(links: DataFrame) -> DataFrame:
     """For each linked ``node``, one node of its ``component``."""
-    edges = links.select("node", "neighbour")
-    if edges.count() > MAX_LINKS_IN_ONE_TASK:
-        return connected_components(edges)
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node long, component long")
-    return pin_as_table(labels, new_work_folder(links.sparkSession, "components"))
+    return connected_components(links.select("node", "neighbour").mapInArrow(_union_find, "node long, neighbour long"))
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shrink the links of one partition to one per node, which connect the same nodes."""
     parents: dict[int, int] = {}
 
     def root(node: int) -> int:
@@ -338,4 +332,4 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node, neighbour in zip(edges["node"].to_pylist(), edges["neighbour"].to_pylist()):
             parents[root(node)] = root(neighbour)
     nodes = list(parents)
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())})
+    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "neighbour": pa.array(map(root, nodes), pa.int64())})

@@ -7,6 +7,8 @@ import pytest
 
 from tallypost.llm import jaccard_join
 from tallypost.llm.jaccard_join import drop_near_copies, near_copies, similar_pairs
+from tallypost.llm.runtime import prepare_workers
+from tallypost.operators.components import connected_components
 from tests.comparing import rows_of
 from tests.llm.made_up import ODD_TEXTS, ascii_lower, edited, prose, words_of
 
@@ -44,11 +46,10 @@ def test_components_of_edited_copies_and_shared_passages(corpus, small_blocks):
         assert similarity == len(one & other) / len(one | other) >= 0.75
 
 
-@pytest.mark.parametrize("percent, links_in_one_task", [(60, 0), (75, 1000), (100, 1000)])
-def test_no_link_is_lost_where_all_shingles_are_common(corpus, monkeypatch, percent, links_in_one_task):
+@pytest.mark.parametrize("percent", [60, 75, 100])
+def test_no_link_is_lost_where_all_shingles_are_common(corpus, monkeypatch, percent):
     monkeypatch.setattr(jaccard_join, "PARTNER_GROWTH", 5)
     monkeypatch.setattr(jaccard_join, "ENTRIES_PER_SALT", 4)
-    monkeypatch.setattr(jaccard_join, "MAX_LINKS_IN_ONE_TASK", links_in_one_task)
     rng = random.Random(percent)
     texts = [" ".join(rng.sample("abcdefghijklmnopqr", rng.randrange(2, 10))) for _ in range(200)]
     found = near_copies(corpus(texts), shingle_words=1, min_percent=percent)
@@ -77,6 +78,21 @@ def test_a_large_group_of_near_copies_is_connected_without_all_its_pairs(corpus,
     assert found.links.count() < 20 * 1000
 
 
+def test_links_are_connected_across_partitions_without_meeting_in_one_task(spark, monkeypatch):
+    handed_on = []
+
+    def recording(edges):
+        handed_on.append(edges.rdd.getNumPartitions())
+        return connected_components(edges)
+
+    monkeypatch.setattr(jaccard_join, "connected_components", recording)
+    prepare_workers(spark)
+    two_chains = spark.range(0, 38, numPartitions=4).selectExpr("id AS node", "id + 2 AS neighbour")
+    labels = dict(rows_of(jaccard_join._components(two_chains)))
+    assert labels == {node: labels[node % 2] for node in range(40)} and labels[0] != labels[1]
+    assert handed_on == [4]
+
+
 def test_one_row_of_each_component_stays_whatever_the_ids(corpus):
     rows = [(3, "a b c"), (3, "a b c"), (None, "A  b c"), (4, "a b C"), (4, "other"), (None, "x"), (None, "X")]
     kept = rows_of(drop_near_copies(corpus([*rows, (5, ""), (6, ""), (7, None)])))
