@@ -57,7 +57,7 @@ class MisshapenExport(ValueError):
 def land_export(sources: Sources, warehouse: Warehouse, sheet: Sheet, day: date | None = None) -> Export | None:
     """Land a sheet's export of ``day``, or its newest. ``None`` if there is no such export."""
     exports, misfits = sources.read_exports(sheet)
-    found = single_value((export_of(exports, day) if day else exports).agg(F.max(EXPORT_DATE)))
+    found = single_value(export_of(exports, day).select(EXPORT_DATE) if day else exports.agg(F.max(EXPORT_DATE)))
     if found in misfits:
         report = LoadReport(export_name(sheet, found), misfit=misfits[found])
         log.warning("refused %s", report)

@@ -41,7 +41,10 @@ def reclaim(warehouse: Warehouse) -> list[str]:
 
 
 def storage_report(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
-    """For each landed export and named table (``item``), the ``live_rows`` that readers get and all ``stored_rows``."""
+    """For each landed export and named table (``item``), the ``live_rows`` that readers get and all ``stored_rows``.
+
+    Where storage holds exactly the files that readers open, one scan of them gives both counts.
+    """
     landing, readings = warehouse.landing, {}
     for export in (export for sheet in SHEETS for export in landing.exports(sheet)):
         readings[export.name] = [landing.read(export.sheet, read) for read in ([export], landing.revisions(export))]
@@ -50,16 +53,24 @@ def storage_report(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
         readings[name] = [table.read() if table.exists else None, table.read_every_file()]
 
     counted = [
-        rows.select(F.lit(item).alias("item"), F.lit(is_live).alias("is_live"))
+        rows.select(F.lit(item).alias("item"), F.lit(is_live).alias("is_live"), F.lit(is_stored).alias("is_stored"))
         for item, pair in readings.items()
-        for rows, is_live in zip(pair, (True, False))
+        for rows, is_live, is_stored in _scans(*pair)
         if rows is not None
     ]
-    items = literal_rows(warehouse.spark, [(item, None) for item in readings], "item string, is_live boolean")
-    counts = F.count_if("is_live").alias("live_rows"), F.count_if(~F.col("is_live")).alias("stored_rows")
+    columns = "item string, is_live boolean, is_stored boolean"
+    items = literal_rows(warehouse.spark, [(item, False, False) for item in readings], columns)
+    counts = F.count_if("is_live").alias("live_rows"), F.count_if("is_stored").alias("stored_rows")
     return union_all([items, *counted]).groupBy("item").agg(*counts)
 
 
+def _scans(live: DataFrame | None, stored: DataFrame | None) -> list[tuple[DataFrame | None, bool, bool]]:
+    """What to read of an item, and whether those rows count as live and as stored."""
+    if live is not None and stored is not None and sorted(live.inputFiles()) == sorted(stored.inputFiles()):
+        return [(stored, True, True)]
+    return [(live, True, False), (stored, False, True)]
+
+
 def _tables_under(warehouse: Warehouse, files: Files, folder: str) -> Iterator[StoredTable]:
     names = set(files.folders_in(folder))
     if "data" in names:

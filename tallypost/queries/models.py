@@ -20,7 +20,7 @@ from tallypost.plans import audit, history, reconciliation, staging, timeline
 from tallypost.queries.common import loaded_tables, or_now, table
 from tallypost.sources.incremental import DEFAULT_IDS_PER_RANGE
 from tallypost.sources.registry import Sources
-from tallypost.sources.schemas import MESSAGES, SHEETS
+from tallypost.sources.schemas import MESSAGES, SHEETS, Sheet
 from tallypost.sources.sheets import export_dates
 
 
@@ -118,9 +118,14 @@ def reclaim_storage(spark: SparkSession, folder: str) -> DataFrame:
     Returns the rows that readers get and the rows in storage for each export and table, which then agree.
     """
     warehouse = Warehouse.at(spark)
+    dates = {sheet.source: export_dates(table(spark, folder, sheet.source)) for sheet in SHEETS}
+
+    def land(sheet: Sheet) -> None:
+        warehouse.landing.land(sheet, table(spark, folder, sheet.source), dates[sheet.source])
+
     for _ in range(2):
-        map_concurrently(spark, lambda sheet: warehouse.landing.land(sheet, table(spark, folder, sheet.source)), SHEETS)
-    days = export_dates(table(spark, folder, MESSAGES.source))
+        map_concurrently(spark, land, SHEETS)
+    days = dates[MESSAGES.source]
     for day in [*days, *days[-1:]]:
         refresh(spark, folder, warehouse.root, as_utc(day), export_date=day)
     retention.reclaim(warehouse)
