stream_open_issues: do not fold a stored batch a second time

Symptom: stream_open_issues wrote and read 243 MB of shuffle for 0.06 GB of input, and broadcast 34 MB of ids.
Evidence: after a batch was folded and stored, its rows were looked up by their own ids and folded again, bodies included: 269,987 rows in, 269,987 out, 82 MB of shuffle.
Fix: a partition that holds nothing but the last batch is already folded, so it is read as it is. Only partitions with earlier rows are still looked up and folded. stream_undelivered_messages shares this code.
Effect: at 1 GB of input CPU 468 -> 279 s, shuffle 3.34 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.51 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 394 -> 210 MB; at 6 GB of input CPU 1593 -> 878 s, shuffle 20.09 -> 10.11 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.08 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 344 -> 279 s, shuffle 3.33 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.50 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 394 -> 210 MB.

@@ -147,6 +147,16 @@ class FoldedTable(IncrementalTable):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.append(self._fold(batch), batch_id)
 
+    def read_changed(self) -> DataFrame:
+        """The rows of :meth:`read` for the values of the layout's column that the last batch touched.
+
+        A batch is folded before it is stored, so a partition that holds nothing else is read as it is.
+        """
+        changed = set(self.stored.notes["changed"])
+        extended = changed.intersection(self._in_pieces(2))
+        keys = self.stored.read(extended, last_piece_only=True).select(named(self.layout.column))
+        return self.stored.read(changed - extended).unionByName(self.combine(self.stored_rows_of(keys)))
+
     def combine(self, rows: DataFrame) -> DataFrame:
         return self._fold(rows)
 
@@ -185,7 +195,7 @@ class DerivedTable(KeyedTable):
         """Derive anew the keys that the last batch of ``base`` touched. Call it after every batch."""
         if not self.has_applied(base.last_batch):
             keys = base.last_batch_rows().select(named(base.layout.column))
-            self.upsert(derive(base.combine(base.stored_rows_of(keys))), base.last_batch, keys.toDF(self.layout.column))
+            self.upsert(derive(base.read_changed()), base.last_batch, keys.toDF(self.layout.column))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return self._newest(rows, nulls_match=True)

@@ -1,6 +1,7 @@
 """The jobs that only look at new rows end up where a full run does."""
 
 import random
+import re
 
 import pytest
 
@@ -8,12 +9,14 @@ from tallypost.jobs import audit_log
 from tallypost.jobs.audit_log import AuditLog
 from tallypost.jobs.contacts import ContactDimension
 from tallypost.jobs.history import StoredHistory
-from tallypost.plans.audit import audit_entries
-from tallypost.plans.history import message_history
+from tallypost.plans.audit import audit_entries, open_issues
+from tallypost.plans.history import history_of_folded, message_history
 from tallypost.queries import queries_by_name
 from tallypost.queries.models import message_history_incremental
+from tallypost.sources import incremental
+from tallypost.sources.incremental import DerivedTable, IdRanges
 from tallypost.sources.stored import StoredTable
-from tests.comparing import assert_same_table, rows_of
+from tests.comparing import assert_same_table, plan_of, rows_of
 from tests.made_up import at, message, odd_rows, receipt, uuid_of, write_tables
 
 
@@ -94,6 +97,41 @@ def test_one_late_receipt_writes_one_row_of_a_large_history(spark, frame, tmp_pa
     assert rows_of(history.read().where("read_at IS NOT NULL").select("original_id")) == [(7,)]
 
 
+def test_a_batch_is_not_shuffled_again_for_the_partitions_that_it_begins(spark, frame, tmp_path):
+    history, plans = StoredHistory(spark, f"{tmp_path}/history", ids_per_range=10), []
+    follower = DerivedTable(spark, f"{tmp_path}/follower", IdRanges("id", 10))
+
+    def derive(folded):
+        plans.append(plan_of(folded))
+        return folded.select("id", "read_at")
+
+    for ids in ([1, 1, None, None], [11]):
+        history.merge(frame("messages", map(message, ids)), frame("statuses", [receipt(ids[0], "read")]))
+        follower.follow(history.table, derive)
+    assert rows_of(follower.read()) == [(1, at()), (11, at()), (None, None)]
+    assert [re.findall("Exchange|Join", plan) for plan in plans] == [[], []]
+
+
+@pytest.mark.parametrize("max_pieces", [2, 32])
+def test_issues_follow_batches_that_both_begin_and_extend_partitions(spark, frame, tmp_path, monkeypatch, max_pieces):
+    monkeypatch.setattr(incremental, "MAX_PIECES", max_pieces)
+    history = StoredHistory(spark, f"{tmp_path}/history", ids_per_range=10)
+    issues = DerivedTable(spark, f"{tmp_path}/issues", IdRanges("original_id", 10))
+
+    def merge(messages, receipts=()):
+        history.merge(frame("messages", messages), frame("statuses", receipts))
+        issues.follow(history.table, lambda folded: open_issues(history_of_folded(folded)))
+        return rows_of(issues.read().select("original_id", "check_name"))
+
+    assert merge([]) == []
+    unaddressed = [message(number, masked_addressees=None, content=None) for number in (1, 1, 2, None)]
+    assert merge(unaddressed, [receipt(3, "read")]) == [(number, "Missing Data") for number in (1, 2, None)]
+    later = [message(1, at(1)), message(3), message(None, at(-1)), message(11, masked_addressees="")]
+    still_open = [(2, "Missing Data"), (3, "Logical Error"), (11, "Invalid Data"), (11, "Missing Data")]
+    assert merge(later, [receipt(3, "sent", at(1))]) == [*still_open, (None, "Missing Data")]
+    assert merge([message(None, None), message(2, at(-1)), message(21)]) == still_open
+
+
 def test_contacts_follow_late_receipts_and_moved_messages(spark, frame, tmp_path, stop_before_publishing):
     def merge(messages, receipts=()):
         dimension = ContactDimension(spark, str(tmp_path), partitions=2)
