duplicate_bursts: shuffle message bodies once instead of twice

Symptom: duplicate_bursts wrote and read 59 MB of shuffle for 0.03 GB of input.
Evidence: bodies were shuffled by key and ten-second slot (258,259 rows, 29 MB), which merged almost nothing, and then again by key and day (258,247 rows, 29 MB).
Fix: shuffle once by key and day, and form slots and runs there. A key that is hot on a day still shrinks to slots before its shuffle; a sample finds those keys.
Effect: at 1 GB of input CPU 204 -> 181 s, shuffle 0.66 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.13 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 110 MB; at 6 GB of input CPU 412 -> 329 s, shuffle 3.75 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.79 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 369 -> 253 MB; with hot keys, at 1 GB of input CPU 197 -> 170 s, shuffle 0.62 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 110 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallypost.functions.arguments import named
 from tallypost.functions.numbers import floor_divide
 from tallypost.functions.times import DAY, in_micros, micros_between, part_number
+from tallypost.operators.skew import find_hot_keys
 
 # With gaps shorter than an hour, a key can have too many slots for one task. It is then taken day by day.
 _SHORT_GAP = timedelta(hours=1)
@@ -35,14 +36,15 @@ def sessionize(
     """One row per run in which no gap exceeds ``max_gap``: keys, ``first_at``, ``last_at`` and measures.
 
     Rows without a time are ignored, and only the runs that meet the SQL ``having`` are returned.
-    Rows in one time slot the width of the gap always share a session, so they are aggregated before
-    any shuffle. What remains of a key is one row per slot, however much traffic it has.
+    Rows in one time slot the width of the gap always share a session, so they are aggregated first.
+    What remains of a key is one row per slot, however much traffic it has. For gaps under an hour,
+    building the plan runs a job to look for hot keys, so ``df`` should be a scan or be pinned.
     """
     gap = in_micros(max_gap)
     key_columns = [named(key) for key in keys]
 
-    def joined_up(stretches: DataFrame, *within: str) -> DataFrame:
-        in_time_order = Window.partitionBy(*key_columns, *within).orderBy("first_at")
+    def joined_up(stretches: DataFrame, *within: str, order: str = "first_at") -> DataFrame:
+        in_time_order = Window.partitionBy(*key_columns, *within).orderBy(order)
         after_pause = micros_between(F.lag("last_at").over(in_time_order), "first_at") > gap
         return (
             stretches.withColumn("_after_pause", after_pause)
@@ -56,22 +58,38 @@ def sessionize(
             .drop(*within, "_session")
         )
 
-    slots = (
-        df.where(named(time).isNotNull())
-        .groupBy(*key_columns, floor_divide(F.unix_micros(named(time)), gap + 1).alias("_slot"))
-        .agg(
+    def slots_of(rows: DataFrame, *within: str) -> DataFrame:
+        slot = floor_divide(F.unix_micros(named(time)), gap + 1).alias("_slot")
+        return rows.groupBy(*key_columns, *within, slot).agg(
             F.min(named(time)).alias("first_at"),
             F.max(named(time)).alias("last_at"),
             *(measure.over_rows.alias(name) for name, measure in measures.items()),
         )
-    )
+
+    timed = df.where(named(time).isNotNull())
     if max_gap >= _SHORT_GAP:
-        return joined_up(slots).where(having)
+        return joined_up(slots_of(timed)).where(having)
 
-    daily = joined_up(slots.withColumn("_day", part_number("day", "first_at")), "_day")
-    # Only runs near midnight can go on in another day, whose last slot may itself reach a gap into this one.
-    reach_back, reach_ahead = F.unix_micros("first_at") - 2 * gap, F.unix_micros("last_at") + gap
+    # Only runs near midnight can go on in another day.
+    reach_back, reach_ahead = F.unix_micros("first_at") - gap, F.unix_micros("last_at") + gap
     is_complete = floor_divide(reach_back, DAY) == floor_divide(reach_ahead, DAY)
-    undecided_or_wanted = daily.where(~is_complete | F.expr(having))
-    apart = undecided_or_wanted.withColumn("_apart", F.when(is_complete, F.col("first_at")))
+    undecided_or_wanted = ~is_complete | F.expr(having)
+
+    def daily_runs(rows: DataFrame) -> DataFrame:
+        # Slots leave their aggregation in this order. One without a close neighbour is a whole run, and is
+        # judged at once, so that only the others have to be sorted again.
+        in_day = Window.partitionBy(*key_columns, "_day").orderBy("_slot")
+        pause_before = micros_between(F.lag("last_at").over(in_day), "first_at")
+        pause_after = micros_between("last_at", F.lead("first_at").over(in_day))
+        slots = slots_of(rows, "_day").withColumn("_has_neighbour", F.least(pause_before, pause_after) <= gap)
+        return joined_up(slots.where(F.col("_has_neighbour") | undecided_or_wanted), "_day", order="_slot")
+
+    # One shuffle by key and day serves both slots and runs. Where that would send too many rows to one task,
+    # they shrink to slots first and take a second shuffle.
+    dated = timed.withColumn("_day", part_number("day", named(time)))
+    is_hot = find_hot_keys(dated, [*keys, "_day"]).contain([*key_columns, F.col("_day")])
+    gathered = dated.where(~is_hot).repartition(*key_columns, "_day")
+    daily = daily_runs(gathered).unionByName(daily_runs(dated.where(is_hot)))
+
+    apart = daily.where(undecided_or_wanted).withColumn("_apart", F.when(is_complete, F.col("first_at")))
     return joined_up(apart, "_apart").where(having)

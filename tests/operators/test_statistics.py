@@ -3,7 +3,7 @@
 import random
 import statistics
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +75,30 @@ def test_sessions_around_midnight_equal_a_walk_through_the_sorted_times(frame, m
     assert rows_of(sessions) == expected
 
 
+@pytest.mark.parametrize("hot", [False, True])
+@pytest.mark.parametrize("sizes", [(1, 1), (3, 1000)], ids=str)
+@pytest.mark.parametrize("max_gap", [timedelta(), timedelta(seconds=14), timedelta(minutes=59)], ids=str)
+def test_sessions_around_the_epoch_are_judged_whole(request, frame, max_gap, sizes, hot):
+    if hot:
+        request.getfixturevalue("small_keys_are_hot")
+    chance, rows, expected = random.Random(4), [], []
+    for key in ("a", None):
+        moment = datetime(1970, 1, 1, tzinfo=UTC) - 500 * max_gap - 20 * timedelta.resolution
+        for size in [600, *(chance.randint(1, 4) for _ in range(300))]:
+            first = moment = moment + max_gap + timedelta.resolution
+            rows.append((key, first))
+            for _ in range(size - 1):
+                moment += max_gap * chance.choice([0, 0.5, 1, 1])
+                rows.append((key, moment))
+            if sizes[0] <= size <= sizes[1]:
+                expected.append((key, first, moment, size))
+
+    chance.shuffle(rows)
+    table, measures = frame("key string, at timestamp", rows), {"size": Measure(F.count("*"), F.sum)}
+    sessions = sessionize(table, ["key"], "at", max_gap, measures, having=f"size BETWEEN {sizes[0]} AND {sizes[1]}")
+    assert rows_of(sessions) == expected
+
+
 def test_overlapping_periods_of_one_entity_count_once(frame):
     def day(number):
         return number and date(2025, 1, number)

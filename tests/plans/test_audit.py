@@ -62,6 +62,19 @@ def test_a_duplicate_follows_within_less_than_ten_seconds(frame):
     assert rows_of(duplicate_bursts(messages).select("keep_id", "row_count")) == [(1, 2), (3, 2)]
 
 
+def test_bursts_match_nulls_count_repeats_and_skip_rows_without_a_body_or_time(frame):
+    unsigned = {"content": "", "masked_from_addr": None, "direction": None}
+    rows = [
+        *(message(number, at(seconds), **unsigned) for number, seconds in ((None, -1), (7, -1), (2, 1))),
+        message(3, at(1), **{**unsigned, "masked_from_addr": ""}),
+        *(message(number, at(seconds), content="hi") for number, seconds in ((None, 109), (4, 111), (5, 121))),
+        *[message(6, at(500)), message(8, content=None), message(9, None)] * 2,
+    ]
+    bursts = duplicate_bursts(frame("messages", rows)).select("first_at", "last_at", "row_count", "keep_id")
+    assert rows_of(bursts) == [(at(-1), at(1), 3, 7), (at(109), at(111), 2, None), (at(500), at(500), 2, 6)]
+    assert duplicate_bursts(frame("messages", [])).isEmpty()
+
+
 def test_each_kind_of_issue_is_logged_once_per_message(frame):
     messages = frame(
         "messages",

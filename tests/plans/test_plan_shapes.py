@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallypost.plans.duplicates import duplicate_bursts
 from tallypost.plans.history import latest_versions, message_history
 from tallypost.queries import queries_by_name
 from tallypost.queries.common import loaded_tables
@@ -31,6 +32,7 @@ def count_steps(plan_text, operator):
         ("audit_status_order", 2, 2),
         ("audit_routing", 1, 1),
         ("audit_duplicate_messages", 1, 1),
+        ("duplicate_bursts", 1, 2),
         ("check_exclusive_ranges", 1, 1),
         ("check_cardinality_equality", 2, 1),
         ("check_not_empty_string", 1, 0),
@@ -48,6 +50,14 @@ def test_the_duplicate_check_shuffles_no_bodies(plan):
     assert "content" not in shuffled_columns
 
 
+def test_a_hot_day_is_counted_before_its_shuffle_and_its_burst_goes_on_past_midnight(frame, small_keys_are_hot):
+    # The messages are made up for the test.
+    before, after = (message(1, at(seconds, days=0.5), masked_from_addr=None) for seconds in (-1, 1))
+    bursts = duplicate_bursts(frame("messages", [*[before] * 50, after, message(2)]))
+    assert re.search(r"partial_count.*\n(.+\n)*\n\(\d+\) Exchange", plan_of(bursts))
+    assert rows_of(bursts.select("keep_id", "row_count")) == [(1, 51)]
+
+
 @pytest.mark.parametrize("name", ["read_fraction", "weekly_user_trends", "audit_routing", "check_last_status_matches"])
 def test_a_narrow_report_reads_no_bodies(plan, name):
     assert "content" not in plan(name)
